@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallygate.refresh.full import refresh
+from tallygate.refresh.full import refresh, refresh_from_drop
 from tallygate.refresh.gates import PUBLISHED, Findings, GateError
+from tallygate.sources.csv_drop import read_lines
 from tallygate.sources.csv_files import read_source_folder
 from tallygate.storage import SharedPath
 
@@ -63,3 +64,9 @@ def run_refresh(spark: SparkSession, source_dir: str, output_dir: str) -> Refres
     """Refresh from the three CSV sources in one folder and publish to another."""
     sources = read_source_folder(SharedPath(spark, source_dir))
     return attempt(lambda: refresh(sources, SharedPath(spark, output_dir)))
+
+
+def run_drop_refresh(spark: SparkSession, drop_dir: str, output_dir: str) -> RefreshStatus:
+    """Refresh from a folder with one subfolder of senders' files per feed."""
+    lines = read_lines(SharedPath(spark, drop_dir))
+    return attempt(lambda: refresh_from_drop(lines, SharedPath(spark, output_dir)))
