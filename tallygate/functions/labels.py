@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import long_division
+from tallygate.schema import MONEY_TOTAL
 
 THOUSAND = 1_000
 MILLION = 1_000_000
@@ -17,6 +18,8 @@ MILLION = 1_000_000
 
 def money_label(amount: Column) -> Column:
     """``$1.23M`` from one million up, otherwise whole thousands such as ``$456K``."""
+    # Spark would round the quotients of a wider type.
+    amount = amount.cast(MONEY_TOTAL)
     millions = F.concat(F.bround(amount / MILLION, 2).cast("string"), F.lit("M"))
     thousands = F.concat(F.bround(F.abs(amount) / THOUSAND, 0).cast("string"), F.lit("K"))
     size = F.when(amount >= MILLION, millions).otherwise(thousands)

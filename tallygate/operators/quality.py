@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.amounts import figure_totals
 from tallygate.functions.text import is_padded
 from tallygate.operators.kpis import attach_targets
-from tallygate.operators.staging import is_valid, standardize, with_month
+from tallygate.operators.staging import RULES, Rule, is_valid, standardize, with_month
 from tallygate.schema import CELL, DAY_KEY, FIGURES, SALES_COLUMNS, UNIT
 
 BLOCKING = "BLOCKING"
@@ -111,12 +111,14 @@ CHECKS = (
 SENDER_CHECKS = (NULL_KEYS, DUPLICATE_GRAIN, PROFIT_OVER_REVENUE)
 
 
-def profile_rows(raw: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def profile_rows(
+    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
+) -> DataFrame:
     """Row counts, staged figures and row-level check counters for each distinct row.
 
     Rows that differ in a ``by`` column are judged apart from each other.
     """
-    copies, valid = F.col("_copies"), is_valid()
+    copies, valid = F.col("_copies"), is_valid(rules)
     is_staged = valid & F.col("_padding").isNull()
     staged_rows = _count_if(is_staged)
     weights = {
@@ -141,20 +143,25 @@ def profile_rows(raw: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()
     )
 
 
-def profile_days(raw: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def profile_days(
+    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
+) -> DataFrame:
     """The row profile summed per day key, with the counters of the day-key checks."""
-    days = _roll_up(profile_rows(raw, checks, by), [*by, *DAY_KEY])
+    days = _roll_up(profile_rows(raw, checks, rules, by), [*by, *DAY_KEY])
     return days.withColumns(_failures(checks, Scope.DAY_KEY))
 
 
 def profile_cells(
-    raw: DataFrame, targets: DataFrame, checks: Sequence[Check] = CHECKS
+    raw: DataFrame,
+    targets: DataFrame,
+    checks: Sequence[Check] = CHECKS,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """The whole profile: per cell, the row counts, the figures, the target and every counter.
 
     Raw rows count toward the cell of their trimmed keys, undated ones under a null month.
     """
-    cells = _roll_up(with_month(profile_days(raw, checks)).drop("order_date"), CELL)
+    cells = _roll_up(with_month(profile_days(raw, checks, rules)).drop("order_date"), CELL)
     return attach_targets(cells, targets).withColumns(_failures(checks, Scope.CELL))
 
 
@@ -184,9 +191,14 @@ def check_results(
     return totals.select(F.inline(F.array(*results)), *keep)
 
 
-def run_checks(raw: DataFrame, targets: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
+def run_checks(
+    raw: DataFrame,
+    targets: DataFrame,
+    checks: Sequence[Check] = CHECKS,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
     """Run the checks and report one row for each."""
-    return check_results(tally(profile_cells(raw, targets, checks), checks), checks)
+    return check_results(tally(profile_cells(raw, targets, checks, rules), checks), checks)
 
 
 def row_accounting(raw: DataFrame) -> DataFrame:

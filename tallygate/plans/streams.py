@@ -66,7 +66,7 @@ def stream_gated_refresh(
     """Attempt a gated refresh after each batch, and show which publication stayed current."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir) / "gated_refresh"
-    return _replay_deliveries(GatedRefresh(folder, tables.sales, tables.targets), tables)
+    return _replay_deliveries(GatedRefresh(folder, tables.sources), tables)
 
 
 def _replay_deliveries(live: LiveTable, tables: Tables) -> DataFrame:

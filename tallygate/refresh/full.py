@@ -1,7 +1,7 @@
 """The full refresh: profile the feed, pass both gates, and only then publish."""
 
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -65,20 +65,17 @@ def refresh_from_drop(
 def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STANDARD_GATES) -> Draft:
     """Do all of a refresh except writing the log that would make it current."""
     # Loading the mapping now lets a malformed access file fail the run before it writes.
-    granted = checkpoint(grants(sources.access))
+    sources = sources._replace(access=checkpoint(sources.access))
     profile = checkpoint(profile_cells(sources.sales, sources.targets, gates.checks))
-    approval = gates.approve(profile)
-    companions = {"quarantine": quarantine(sources.sales), GRANTS_TABLE: granted}
-    return write_outputs(approval, companions, output)
+    return write_outputs(gates.approve(profile), sources, output)
 
 
-def write_outputs(
-    approval: Approval, companions: Mapping[str, DataFrame], output: SharedPath
-) -> Draft:
-    """Write the extract, the report tables and any companion tables as a new publication."""
+def write_outputs(approval: Approval, sources: Sources, output: SharedPath) -> Draft:
+    """Write the extract, the reports, the quarantine and the grants as a new publication."""
     publication = Publication.begin(output)
     tables = {
-        **companions,
+        "quarantine": quarantine(sources.sales),
+        GRANTS_TABLE: grants(sources.access),
         KPI_DATASET: approval.kpis,
         "quality_panel": reports.quality_panel(approval.check_results),
     }

@@ -14,6 +14,7 @@ from tallygate.refresh.gates import Findings, Gates
 from tallygate.refresh.publication import Publication
 from tallygate.refresh.scheduled import RefreshStatus, attempt
 from tallygate.schema import CELL, SALES_COLUMNS
+from tallygate.sources.feeds import Sources
 from tallygate.sources.records import from_records
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath, checkpoint
@@ -33,15 +34,9 @@ class GatedRefresh(LiveTable):
     is withdrawn. The base sales and the targets must stay the same for the life of the folder.
     """
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        sales: DataFrame,
-        targets: DataFrame,
-        gates: Gates = STANDARD_GATES,
-    ):
+    def __init__(self, folder: SharedPath, base: Sources, gates: Gates = STANDARD_GATES):
         super().__init__(folder)
-        self._sales, self._targets, self._gates = sales, targets, gates
+        self._base, self._gates = base, gates
         self._output = folder / "publications"
         self._records = StoredTable(folder / "records", ["record_id"])
         self._withdrawn = StoredTable(folder / "withdrawn", ["delivery_id"])
@@ -87,22 +82,22 @@ class GatedRefresh(LiveTable):
         started = time.monotonic()
         self._update_profile(changed_records)
         approval = self._gates.approve(checkpoint(self._profile.read()))
-        return write_outputs(approval, {}, self._output).commit(started)
+        return write_outputs(approval, self._base._replace(sales=self._feed()), self._output).commit(started)
 
     def _update_profile(self, changed_records: DataFrame) -> None:
         feed, checks = self._feed(), self._gates.checks
         if not self._profile.exists():
-            self._profile.replace(profile_cells(feed, self._targets, checks))
+            self._profile.replace(profile_cells(feed, self._base.targets, checks))
             return
         touched = checkpoint(with_month(standardize(changed_records)).select(CELL).distinct())
         keyed = with_month(standardize(feed.withColumn("raw", F.struct(*SALES_COLUMNS))))
         rows = lookup(keyed, touched, CELL, "left_semi").select("raw.*")
         # A cell that a withdrawal has emptied is overwritten with zeros.
-        counters = profile_cells(rows, self._targets, checks)
+        counters = profile_cells(rows, self._base.targets, checks)
         self._profile.upsert(lookup(touched, counters, CELL))
 
     def _feed(self) -> DataFrame:
         records = self._records.read()
         if self._withdrawn.exists():
             records = lookup(records, self._withdrawn.read(), ["delivery_id"], "left_anti")
-        return self._sales.unionByName(records.select(SALES_COLUMNS))
+        return self._base.sales.unionByName(records.select(SALES_COLUMNS))
