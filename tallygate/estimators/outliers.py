@@ -21,7 +21,7 @@ from tallygate.storage import checkpoint
 
 # Bins are 4% wide at first, which covers every possible amount with about a thousand of them.
 _BINS_PER_LOG_UNIT = 25
-_FINE_BINS = 1_000
+_FINE_BINS = 10_000
 
 # The clipping helpers travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,40 +33,53 @@ def revenue_outliers(staged: DataFrame, deviations: int = 4) -> DataFrame:
     Each step removes all rows more than ``deviations`` sample standard deviations from the mean
     of those that remain, which uncovers outliers that larger ones were hiding.
     """
-    cents = (F.col("revenue") * 100).cast("bigint")
-    rows = staged.select(*SALES_COLUMNS, cents.alias("cents"), F.lit(0).alias("steps_done"))
-    rows = rows.withColumn("bin", F.floor(F.log1p("cents") * _BINS_PER_LOG_UNIT))
-    removed = []
-    while True:
-        clippings = checkpoint(_clip_histograms(rows, deviations))
-        is_settled = clippings.where(~F.col("settled")).isEmpty()
-        last_fence = F.element_at("fences", -1)
-        remains = _is_inside(last_fence)
-        judged = lookup(rows, clippings.where(F.size("fences") > 0), UNIT, "inner")
-        if not is_settled:
-            judged = checkpoint(judged.where(~remains | ~F.col("settled")))
-
-        step = F.col("steps_done") + F.size(F.filter("fences", _is_inside)) + 1
-        outliers = judged.where(~remains).select(*SALES_COLUMNS, step.alias("removed_in_round"))
-        removed.append(outliers)
-        if is_settled:
-            return reduce(DataFrame.unionByName, removed)
-
-        low, high = last_fence["low"], last_fence["high"]
-        rows = judged.where(remains).select(
-            *SALES_COLUMNS,
-            "cents",
-            (F.col("steps_done") + F.size("fences")).alias("steps_done"),
-            F.floor((F.col("cents") - low) / (high - low + 1) * _FINE_BINS).alias("bin"),
-        )
+    rows = staged.select(*SALES_COLUMNS, (F.col("revenue") * 100).cast("bigint").alias("cents"))
+    coarse_bin = F.floor(F.log1p("cents") * _BINS_PER_LOG_UNIT)
+    clippings = _clip_histograms(rows.withColumn("count", F.lit(1)), coarse_bin, deviations)
+    judged = lookup(rows, clippings.where(F.size("fences") > 0), UNIT, "inner")
+    if not _all_settled(clippings):
+        suspects = checkpoint(judged.where(~_remains() | ~F.col("settled")))
+        unsettled = suspects.where(~F.col("settled")).select(rows.columns)
+        finished = _settle(unsettled, clippings, deviations)
+        judged = suspects.where("settled").unionByName(lookup(unsettled, finished, UNIT))
+
+    step = F.size(F.filter("fences", _is_inside)) + 1
+    return judged.where(~_remains()).select(*SALES_COLUMNS, step.alias("removed_in_round"))
+
+
+def _settle(rows: DataFrame, clippings: DataFrame, deviations: int) -> DataFrame:
+    """Carry on with the unsettled clippings until all have settled.
+
+    Each pass reads only the distinct amounts, whose number the range of revenues limits.
+    """
+    amounts = checkpoint(rows.groupBy(*UNIT, "cents").count())
+    low, high = (F.element_at("fences", -1)[end] for end in ("low", "high"))
+    fine_bin = F.floor((F.col("cents") - low) / (high - low + 1) * _FINE_BINS)
+    finished = []
+    while not _all_settled(clippings):
+        so_far = clippings.where(~F.col("settled")).drop("settled")
+        remaining = lookup(amounts, so_far, UNIT, "inner").where(_remains())
+        clippings = _clip_histograms(remaining, fine_bin, deviations, so_far)
+        finished.append(clippings.where("settled"))
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _all_settled(clippings: DataFrame) -> bool:
+    return clippings.where(~F.col("settled")).isEmpty()
 
 
 def _is_inside(fence: Column) -> Column:
     return F.col("cents").between(fence["low"], fence["high"])
 
 
-def _clip_histograms(rows: DataFrame, deviations: int) -> DataFrame:
-    """Per unit, the ``fences`` of each step and whether the clipping has ``settled``."""
+def _remains() -> Column:
+    return _is_inside(F.try_element_at("fences", F.lit(-1)))
+
+
+def _clip_histograms(
+    amounts: DataFrame, bin_of: Column, deviations: int, so_far: DataFrame | None = None
+) -> DataFrame:
+    """Per unit, the ``fences`` of all steps and whether the clipping has ``settled``."""
 
     @F.arrow_udf("fences array<struct<low: bigint, high: bigint>>, settled boolean")
     def clip(histograms: pa.Array) -> pa.Array:
@@ -78,18 +91,22 @@ def _clip_histograms(rows: DataFrame, deviations: int) -> DataFrame:
     summary = F.struct(
         F.min("cents").alias("low"),
         F.max("cents").alias("high"),
-        F.count("*").alias("count"),
-        F.sum(exact).alias("sum"),
-        F.sum(exact * exact).alias("squares"),
+        F.sum("count").alias("count"),
+        F.sum(exact * F.col("count")).alias("sum"),
+        F.sum(exact * exact * F.col("count")).alias("squares"),
     )
-    return (
-        rows.groupBy(*UNIT, "bin")
+    clippings = (
+        amounts.groupBy(*UNIT, bin_of)
         .agg(summary.alias("summary"))
         .groupBy(UNIT)
         .agg(F.sort_array(F.collect_list("summary")).alias("histogram"))
         .select(*UNIT, clip("histogram").alias("clipping"))
         .select(*UNIT, "clipping.*")
     )
+    if so_far is not None:
+        both = lookup(clippings, so_far.withColumnRenamed("fences", "earlier"), UNIT)
+        clippings = both.select(*UNIT, F.concat("earlier", "fences").alias("fences"), "settled")
+    return checkpoint(clippings)
 
 
 def _clip(bins: list[dict], deviations: int) -> dict:

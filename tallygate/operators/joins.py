@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any number per key, to a table on keys in which null matches null.
@@ -20,15 +22,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 32
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """A left ``lookup`` for stateful streams, which run without adaptive execution.
+    """A ``lookup`` that deals the rows of each key out to copies of the table by ``spread_by``.
 
-    The rows of each key are dealt out by ``spread_by`` to ``salts`` copies of the table.
+    It is for skew that adaptive execution misses: in stateful streams, which run without it,
+    and where a key is heavy only in the output because it has many rows on both sides.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return lookup(dealt, copies, [*keys, "_salt"]).drop("_salt")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lookup(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,12 +44,14 @@ def kpis_for_user(kpis: DataFrame, access: DataFrame, email: str) -> DataFrame:
 
 def entitlements(kpis: DataFrame, access: DataFrame) -> DataFrame:
     """Each KPI row once for every user who may see it."""
-    return lookup(kpis, grants(access), ["region"], "inner").select("user_email", *kpis.columns)
+    rows = salted_lookup(kpis, grants(access), ["region"], ["month", "department"], "inner")
+    return rows.select("user_email", *kpis.columns)
 
 
 def kpis_for_users(kpis: DataFrame, access: DataFrame, emails: Sequence[str]) -> DataFrame:
     """Several users' KPI rows from one pass, each user's numbered in report order."""
-    rows = entitlements(kpis, access.where(F.col("user_email").isin(list(emails))))
+    their_grants = grants(access.where(F.col("user_email").isin(list(emails))))
+    rows = lookup(kpis, their_grants, ["region"], "inner")
     numbered = with_position(rows, ["user_email"], report_order())
     return numbered.select("user_email", "position", *kpis.columns)
 

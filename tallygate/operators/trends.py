@@ -55,8 +55,18 @@ def year_to_date(kpis: DataFrame) -> DataFrame:
 
 
 def rolling_region_kpis(staged: DataFrame, days: int = 28) -> DataFrame:
-    """Each region's KPIs over the ``days`` calendar days that end on each of its trading days."""
-    trailing = Window.partitionBy("region").orderBy("day_number").rangeBetween(1 - days, 0)
+    """Each region's KPIs over the ``days`` calendar days that end on each of its trading days.
+
+    Spark sums a sliding frame afresh for every row. The difference of two running sums is just as
+    exact on decimals, and takes the same time however long the period is.
+    """
+    by_day = Window.partitionBy("region").orderBy("day_number")
+    until_today = by_day.rangeBetween(Window.unboundedPreceding, 0)
+    before_period = by_day.rangeBetween(Window.unboundedPreceding, -days)
+
+    def trailing(aggregate: Column) -> Column:
+        return aggregate.over(until_today) - F.zeroifnull(aggregate.over(before_period))
+
     return (
         staged.groupBy("region", "order_date")
         .agg(*figure_totals())
@@ -64,9 +74,12 @@ def rolling_region_kpis(staged: DataFrame, days: int = 28) -> DataFrame:
         .select(
             "region",
             "order_date",
-            F.count("*").over(trailing).alias("active_days"),
-            *[F.sum(name).over(trailing).alias(name) for name in FIGURES],
+            trailing(F.count("*")).alias("active_days"),
+            trailing(F.count("profit")).alias("days_with_profit"),
+            *[trailing(F.sum(name)).alias(name) for name in FIGURES],
         )
+        .withColumn("profit", F.when(F.col("days_with_profit") > 0, F.col("profit")))
+        .drop("days_with_profit")
         .select("*", *values_of([MARGIN, REVENUE_PER_ORDER]))
     )
 

@@ -39,14 +39,12 @@ class ParsedFeed:
     def errors(self) -> DataFrame:
         """One row per faulty line. A bad header is reported once, as line 1."""
         problem = F.col("problem")
+        # A plain filter would be pushed below the parsing and repeat it for every field.
+        judged = self.lines.select("file_id", "line_no", F.explode(F.array(problem)).alias("problem"))
+        line_no = F.when(problem == BAD_HEADER, 1).otherwise(F.col("line_no")).alias("line_no")
         return (
-            self.lines.where(problem.isNotNull())
-            .select(
-                F.lit(self.feed.name).alias("feed"),
-                "file_id",
-                F.when(problem == BAD_HEADER, 1).otherwise(F.col("line_no")).alias("line_no"),
-                "problem",
-            )
+            judged.where(problem.isNotNull())
+            .select(F.lit(self.feed.name).alias("feed"), "file_id", line_no, "problem")
             .distinct()
         )
 

@@ -77,8 +77,11 @@ class StoredTable:
         for name in self.partition_by:
             values = wanted.agg(F.collect_set(name)).first()[0]
             rows = rows.where(F.col(name).isin(values) | F.col(name).isNull())
-        keys = list(on or self.key)
-        return lookup(rows, wanted.select(keys).distinct(), keys, "left_semi")
+        # On the same key columns this join would share its shuffle with the one in ``read``,
+        # and Spark does not split a hot key under a shared shuffle.
+        key = F.struct(*(on or self.key)).alias("_key")
+        keys = wanted.select(key).distinct()
+        return lookup(rows.select("*", key), keys, ["_key"], "left_semi").drop("_key")
 
     @property
     def _versions(self) -> Versions:

@@ -131,7 +131,7 @@ class DeniedRequests(LiveTable):
         requests = stream.dropDuplicates(["request_id"])
         is_denied = F.col("allowed").isNull()
         counts = (
-            salted_lookup(requests, self._scopes, GRANT, spread_by="request_id")
+            salted_lookup(requests, self._scopes, GRANT, spread_by=["request_id"])
             .groupBy(utc_date("requested_at").alias("request_date"), "user_email")
             .agg(
                 F.count("*").alias("requests"),

@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -52,7 +53,7 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, how):
 def test_a_salted_lookup_splits_it_without_adaptive_execution(skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     sizes = skewed.groupBy("key").count()
-    plain, salted = lookup(skewed, sizes, ["key"]), salted_lookup(skewed, sizes, ["key"], "id")
+    plain, salted = lookup(skewed, sizes, ["key"]), salted_lookup(skewed, sizes, ["key"], ["id"])
     assert largest_task_share(salted) < 0.15 < 1 / 3 < largest_task_share(plain)
     assert bag(salted) == bag(plain)
 
