@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallygate.plans.catalog import jobs, purpose, stores_output
+from tallygate.refresh.audit import audit
 from tallygate.refresh.publication import EXTRACT, Publication
 from tallygate.refresh.scheduled import run_drop_refresh, run_refresh
 from tallygate.session import build_session, local_session
@@ -31,16 +32,18 @@ def _refresh(arguments: argparse.Namespace) -> int:
 
 
 def _export(arguments: argparse.Namespace) -> int:
-    spark = _session(arguments)
-    publication = Publication.current(SharedPath(spark, arguments.output_dir))
-    if publication is None:
-        logger.error("Nothing has been published to %s", arguments.output_dir)
-        return 1
-    rows = publication.kpis_for_user(arguments.email)
-    write_csv(rows, SharedPath(spark, arguments.export_dir), EXTRACT)
+    rows = _publication(arguments).kpis_for_user(arguments.email)
+    write_csv(rows, SharedPath(rows.sparkSession, arguments.export_dir), EXTRACT)
     return 0
 
 
+def _verify(arguments: argparse.Namespace) -> int:
+    figures = audit(_publication(arguments)).collect()
+    for figure, expected, found, passed in figures:
+        print(f"{'ok' if passed else 'WRONG':<7}{figure}: {found:,} (expected {expected:,})")
+    return 0 if all(figure.passed for figure in figures) else 1
+
+
 def _run(arguments: argparse.Namespace) -> int:
     spark, job = _session(arguments), jobs()[arguments.job]
     folder = SharedPath(spark, arguments.output_dir) / arguments.job
@@ -57,6 +60,13 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _publication(arguments: argparse.Namespace) -> Publication:
+    current = Publication.current(SharedPath(_session(arguments), arguments.output_dir))
+    if current is None:
+        raise SystemExit(f"Nothing has been published to {arguments.output_dir}")
+    return current
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return local_session(arguments.local) if arguments.local else build_session()
 
@@ -82,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("export_dir", help="a new folder for the CSV files")
     export.set_defaults(command=_export)
 
+    verify = commands.add_parser("verify", help="check the published files against their log")
+    verify.add_argument("output_dir", help="where publications are kept")
+    verify.set_defaults(command=_verify)
+
     run = commands.add_parser("run", help="run a ready-made job and store its result")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'jobs'")
     run.add_argument("data_dir", help="the folder of raw Parquet tables")

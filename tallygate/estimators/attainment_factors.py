@@ -11,6 +11,9 @@ from tallygate.operators.joins import lookup
 from tallygate.schema import UNIT
 from tallygate.storage import checkpoint
 
+# The iterations of one plan share their shuffles of the units; a checkpoint keeps plans short.
+_ITERATIONS_PER_PLAN = 5
+
 
 def attainment_factors(kpis: DataFrame, iterations: int = 10) -> DataFrame:
     """One ``factor`` per region and per department, from the rows with revenue and a target."""
@@ -27,8 +30,10 @@ def attainment_factors(kpis: DataFrame, iterations: int = 10) -> DataFrame:
         )
     )
     weighted = units.withColumn("factor", F.lit(1.0))
-    for _ in range(iterations):
-        regions = checkpoint(_refit(weighted, "region"))
+    for iterations_left in reversed(range(iterations)):
+        regions = _refit(weighted, "region")
+        if iterations_left % _ITERATIONS_PER_PLAN == 0:
+            regions = checkpoint(regions)
         departments = _refit(lookup(units, regions.drop("kpi_rows"), ["region"]), "department")
         weighted = lookup(units, departments.drop("kpi_rows"), ["department"])
     return _as_members(regions, "region").unionByName(_as_members(departments, "department"))

@@ -96,7 +96,8 @@ def _cases(staged: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _best_blends(past_cases: DataFrame) -> DataFrame:
     """For each situation, the ``weights`` with the least absolute error on past cases."""
-    error = F.abs(_blended(F.col("weights")) - F.col("actual"))
+    # Whole amounts add up the same in any order, so a near tie is always decided the same way.
+    error = F.rint(F.abs(_blended(F.col("weights")) - F.col("actual")))
     blends = F.from_json(F.lit(str(_BLENDS)), "array<array<double>>")
     return (
         past_cases.withColumn("actual", F.col("actual_revenue").cast("double"))

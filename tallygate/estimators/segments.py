@@ -36,10 +36,10 @@ def peer_segments(staged: DataFrame) -> DataFrame:
 
 def _standardized(rows: DataFrame, **features: Column) -> DataFrame:
     """Add the features scaled to mean 0 and deviation 1; a constant one becomes 0."""
-    moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in features.values()])
+    moments = [F.struct(F.avg(value), F.stddev_pop(value)) for value in features.values()]
     scaled = {
         name: (value - mean) / deviation if deviation else F.lit(0.0)
-        for (name, value), (mean, deviation) in zip(features.items(), moments.first())
+        for (name, value), (mean, deviation) in zip(features.items(), rows.agg(*moments).first())
     }
     return rows.withColumns(scaled)
 

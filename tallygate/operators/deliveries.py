@@ -39,21 +39,35 @@ def winning_records(deliveries: DataFrame) -> DataFrame:
 
 def restatements(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The cells of already reported months that the deliveries add or change, old beside new."""
-    winners = winning_records(deliveries).select(*CELL, "order_date", *FIGURES)
-    replaced = winners.select(*DAY_KEY, F.lit(False).alias("new"))
-    old_rows = lookup(staged.select(winners.columns), replaced, DAY_KEY)
-    rows = old_rows.withColumn("old", F.lit(True)).unionByName(winners, allowMissingColumns=True)
-
-    def sum_in(state: str, name: str):
-        add_up = F.sum if name == "order_count" else total
-        return add_up(F.when(F.col(state), F.col(name))).alias(f"{state}_{name}")
-
-    sums = [sum_in(state, name) for name in FIGURES for state in ("old", "new")]
-    cells = checkpoint(rows.fillna({"new": True}).groupBy(CELL).agg(*sums))
-
+    cells = checkpoint(_cells_before_and_after(staged, winning_records(deliveries)))
     was_reported = F.col("old_revenue").isNotNull()
     differs = [~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in FIGURES]
     reported_months = cells.where(was_reported).select("month").distinct()
     changed = lookup(cells.where(F.greatest(*differs)), reported_months, ["month"], "left_semi")
     change = F.when(was_reported, "restated").otherwise("added").alias("change")
     return changed.select(*CELL, change, *cells.drop(*CELL).columns)
+
+
+def _cells_before_and_after(staged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each cell's ``old_`` and ``new_`` figures. Both states meet per day key, without a join."""
+
+    def figures_of(rows: DataFrame, state: str) -> DataFrame:
+        return rows.select(*DAY_KEY, *[F.col(name).alias(f"{state}_{name}") for name in FIGURES])
+
+    sums = [
+        (F.sum if name == "order_count" else total)(f"{state}_{name}").alias(f"{state}_{name}")
+        for name in FIGURES
+        for state in ("old", "new")
+    ]
+    has_winner = F.col("new_revenue").isNotNull()
+    merged = {
+        f"new_{name}": F.when(has_winner, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}"))
+        for name in FIGURES
+    }
+    days = (
+        figures_of(staged, "old")
+        .unionByName(figures_of(winners, "new"), allowMissingColumns=True)
+        .groupBy(DAY_KEY)
+        .agg(*sums)
+    )
+    return with_month(days.withColumns(merged)).groupBy(CELL).agg(*sums)

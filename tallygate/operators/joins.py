@@ -35,7 +35,8 @@ def salted_lookup(
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return lookup(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+    # Spark's size estimate leaves the copying out, so it must not choose a broadcast by it.
+    return lookup(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

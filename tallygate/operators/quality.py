@@ -165,9 +165,11 @@ def profile_cells(
     return attach_targets(cells, targets).withColumns(_failures(checks, Scope.CELL))
 
 
-def tally(profile: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Sum a cell profile to one row of row counts, ``kpi_rows`` and check counters."""
-    return profile.agg(
+def tally(
+    profile: DataFrame, checks: Sequence[Check] = CHECKS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sum a cell profile's row counts, ``kpi_rows`` and check counters, in all or per group."""
+    return profile.groupBy(*by).agg(
         *_sums(ROW_COUNTS),
         F.count_if(F.col("staged_rows") > 0).alias("kpi_rows"),
         *_sums([check.counter for check in checks]),
@@ -201,6 +203,13 @@ def run_checks(
     return check_results(tally(profile_cells(raw, targets, checks, rules), checks), checks)
 
 
+def failures_by_region(raw: DataFrame, targets: DataFrame) -> DataFrame:
+    """The failed checks of each month and region. Per check they add up to ``run_checks``."""
+    place = ["month", "region"]
+    results = check_results(tally(profile_cells(raw, targets), by=place), keep=place)
+    return results.where(~F.col("passed")).select(*place, "check_name", "severity", "failed_rows")
+
+
 def row_accounting(raw: DataFrame) -> DataFrame:
     """One row that says what became of all raw rows, and how many KPI rows they make."""
     rows = with_month(profile_rows(raw, checks=())).drop("order_date")
@@ -257,4 +266,4 @@ def _count_if(condition: Column) -> Column:
 
 
 def _sums(counters: Sequence[str]) -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters]

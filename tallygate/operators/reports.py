@@ -4,13 +4,13 @@ Here a missing target counts as zero, and the target of a cell without sales is
 such a cell has no KPI row. ``measures.evaluate`` sums the whole plan instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
-from tallygate.functions.labels import money_label, percent_label
+from tallygate.functions.labels import count_label, money_label, percent_label
 from tallygate.operators.measures import ATTAINMENT, MARGIN, values_of
 from tallygate.operators.ordering import with_position
 from tallygate.operators.quality import BLOCKING
@@ -63,15 +63,28 @@ def labels(
     ]
 
 
-def dashboard(kpis: DataFrame) -> DataFrame:
-    """The labelled total, months and regions, all from one pass over the KPI rows."""
+def row_count_labels() -> list[Column]:
+    """The numbers of validated and of quarantined rows, as the dashboard's captions show them."""
+    return [
+        count_label(F.col("staged_rows")).alias("validated_label"),
+        count_label(F.col("rejected_rows")).alias("quarantined_label"),
+    ]
+
+
+def dashboard(kpis: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The labelled total, months and regions, all from one pass over the KPI rows.
+
+    With ``per``, each value of those columns gets a dashboard of its own.
+    """
     section = (
         F.when(F.grouping("month") == 0, "month")
         .when(F.grouping("region") == 0, "region")
         .otherwise("total")
     )
-    sections = kpis.groupingSets([[], ["month"], ["region"]], "month", "region")
+    groupings = [[*per], [*per, "month"], [*per, "region"]]
+    sections = kpis.groupingSets(groupings, *per, "month", "region")
     return sections.agg(section.alias("section"), *_totals()).select(
+        *per,
         "section",
         F.coalesce("month", "region").alias("item"),
         *labels(),
@@ -79,6 +92,11 @@ def dashboard(kpis: DataFrame) -> DataFrame:
     )
 
 
+def region_months(kpis: DataFrame) -> DataFrame:
+    """KPI rows summed over departments, which is all the detail that ``dashboard`` needs."""
+    return kpis.groupBy("month", "region").agg(*_totals())
+
+
 def _totals() -> list[Column]:
     return [
         F.zeroifnull(total("revenue")).alias("revenue"),

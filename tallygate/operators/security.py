@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
-from tallygate.operators.joins import lookup
+from tallygate.operators.joins import lookup, salted_lookup
 from tallygate.operators.kpis import cell_totals, report_order
 from tallygate.operators.measures import sales_and_targets, sums_for, values_of
 from tallygate.operators.ordering import with_position, with_previous
+from tallygate.operators.reports import dashboard, region_months
 from tallygate.schema import GRANT
 from tallygate.storage import checkpoint
 
@@ -67,6 +68,12 @@ def measures_by_user(staged: DataFrame, targets: DataFrame, access: DataFrame) -
     )
 
 
+def dashboards_by_user(kpis: DataFrame, access: DataFrame) -> DataFrame:
+    """The executive dashboard once per user, made of the KPI rows that the user may see."""
+    visible = lookup(grants(access), region_months(kpis), ["region"], "inner")
+    return dashboard(visible, per=["user_email"])
+
+
 def answer_requests(requests: DataFrame, access: DataFrame, staged: DataFrame) -> DataFrame:
     """Whether each request is allowed, and the size and totals of what it gets to see.
 

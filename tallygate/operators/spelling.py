@@ -26,7 +26,9 @@ def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFra
 
     wanted = _signatures(folded.select("text").distinct(), growths=[-1, 0, 1])
     offered = _signatures(spellings, growths=[0]).drop("text")
-    candidates = wanted.join(offered, "signature").select("text", "suggestion").distinct()
+    # Spark's size estimate counts names and not signatures, so it must not choose a broadcast.
+    shared = wanted.join(offered.hint("merge"), "signature")
+    candidates = shared.select("text", "suggestion").distinct()
 
     distance = F.levenshtein("text", F.lower("suggestion"), MAX_EDITS)
     nearest = (

@@ -27,6 +27,12 @@ def rls_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(totals)
 
 
+def rls_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each user's own dashboard, since the company-wide one shows every region."""
+    tables = Tables(spark, data_dir)
+    return security.dashboards_by_user(kpis_of(tables), tables.access)
+
+
 def rls_entitlement_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

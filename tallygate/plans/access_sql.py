@@ -1,5 +1,6 @@
 """What the row-level security jobs return, in DuckDB SQL."""
 
+from tallygate.plans.reporting_sql import LABELS, TOTALS
 from tallygate.plans.shared_sql import CELL, CELLS, GRANTS, KPIS, MEASURES, STAGED, SUMS
 
 RLS_USER_KPIS = f"""
@@ -21,6 +22,15 @@ planned AS (
 SELECT user_email, regions, {MEASURES}
 FROM users LEFT JOIN sold USING (user_email) LEFT JOIN planned USING (user_email)"""
 
+RLS_DASHBOARD = f"""
+WITH {KPIS}, {GRANTS}, seen AS (FROM grants JOIN kpis USING (region)),
+sections AS (
+    SELECT user_email, 'total' AS section, NULL AS item, {TOTALS} FROM seen GROUP BY user_email
+    UNION ALL SELECT user_email, 'month', month, {TOTALS} FROM seen GROUP BY user_email, month
+    UNION ALL SELECT user_email, 'region', region, {TOTALS} FROM seen GROUP BY user_email, region)
+SELECT user_email, section, item, {LABELS}, if(revenue >= revenue_target, 'good', 'bad') AS tone
+FROM sections"""
+
 RLS_ENTITLEMENT_TABLE = f"""
 WITH {KPIS}, {GRANTS} SELECT user_email, {CELL}, {MEASURES} FROM grants JOIN kpis USING (region)"""
 

@@ -19,6 +19,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_checks(tables.sales, tables.targets)
 
 
+def quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the check failures of the feed plus its deliveries among the regions that own them."""
+    tables = Tables(spark, data_dir)
+    return quality.failures_by_region(tables.sales_with_deliveries, tables.targets)
+
+
 def quality_gate_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail each upload by itself, so that one bad sender need not block all others."""
     return quality.judge_deliveries(Tables(spark, data_dir).deliveries)

@@ -9,12 +9,14 @@ from tallygate.plans.shared_sql import (
     KPIS,
     PLAIN_SALES,
     SALES,
+    SALES_WITH_DELIVERIES,
     STAGED,
     TARGETS_WITH_REVISIONS,
     checks,
     doubles,
     kpis,
     ratio,
+    staged,
     trimmed,
     utc,
     valid,
@@ -27,6 +29,28 @@ RECONCILIATION = """reconciliation AS (
 
 QUALITY_REPORT = f"WITH {STAGED}, {checks()} SELECT * FROM checks"
 
+QUALITY_BY_REGION = f"""
+WITH feed AS {SALES_WITH_DELIVERIES}, {staged("feed")},
+placed AS (
+    SELECT *, strftime(order_date, '%Y-%m') AS month, {trimmed("region")} AS place,
+           row_number() OVER (PARTITION BY {SALES}) AS nth
+    FROM feed)
+SELECT *, if(check_name ^@ 'staging', 'BLOCKING', 'WARNING') AS severity, count(*) AS failed_rows
+FROM (
+    SELECT month, place AS region, 'raw: missing OrderDate' AS check_name
+        FROM placed WHERE order_date IS NULL
+    UNION ALL SELECT month, place, 'raw: negative Revenue' FROM placed WHERE revenue < 0
+    UNION ALL SELECT month, place, 'raw: duplicate rows' FROM placed WHERE nth > 1
+    UNION ALL SELECT month, region, 'staging: null keys'
+        FROM staged WHERE region || department IS NULL
+    UNION ALL SELECT month, region, 'staging: duplicate grain (Date+Region+Department)'
+        FROM staged GROUP BY month, {DAY_KEY} HAVING count(*) > 1
+    UNION ALL SELECT month, region, 'staging: profit exceeds revenue'
+        FROM staged WHERE profit > revenue
+    UNION ALL SELECT month, region, 'targets: region-month without a target'
+        FROM staged ANTI JOIN kpi_targets USING ({CELL}) GROUP BY {CELL})
+GROUP BY ALL"""
+
 QUALITY_GATE_BY_DELIVERY = f"""
 WITH records AS (SELECT DISTINCT * FROM sales_deliveries),
 staged AS (
@@ -44,7 +68,7 @@ counted AS (
 SELECT *, null_keys + duplicate_grain + profit_over_revenue = 0 AS passed FROM counted"""
 
 QUALITY_BLOCKING_ROWS = f"""
-WITH feed AS (FROM sales_ops UNION ALL SELECT {SALES} FROM sales_deliveries),
+WITH feed AS {SALES_WITH_DELIVERIES},
 keyed AS (
     SELECT *, count(*) OVER (PARTITION BY {DAY_KEY}) AS rows_at_key
     FROM (SELECT DISTINCT {SALES} FROM {valid("feed")}))

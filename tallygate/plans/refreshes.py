@@ -1,17 +1,30 @@
 """Jobs that run the gated refresh and read back what it published or why it stopped."""
 
+from contextlib import suppress
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.concurrency import run_together
 from tallygate.functions.amounts import figure_totals
 from tallygate.operators.schedule import replay_schedule
-from tallygate.plans.support import output_folder, plain_numbers
+from tallygate.plans.support import (
+    output_folder,
+    plain_numbers,
+    updated_access,
+    updated_sales,
+    updated_targets,
+)
+from tallygate.refresh.audit import AUDIT_SCHEMA, audit
 from tallygate.refresh.full import draft_publication, refresh, refresh_from_drop
+from tallygate.refresh.gates import GateError
 from tallygate.refresh.publication import EXTRACT, LOG_SCHEMA, Publication
 from tallygate.refresh.scheduled import RefreshStatus, attempt, run_refresh
+from tallygate.schema import SALES_COLUMNS
 from tallygate.sources.csv_files import read_source_folder, write_source_folder
+from tallygate.sources.feeds import Sources
 from tallygate.sources.records import from_records
 from tallygate.sources.tables import Tables
 from tallygate.storage import SharedPath, scratch_folder
@@ -98,7 +111,8 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     see that both belong to the same, complete run.
     """
     output, source = _publications(spark, output_dir), _csv_sources(spark, data_dir)
-    attempt(lambda: draft_publication(read_source_folder(source), output).findings)
+    with suppress(GateError):
+        draft_publication(read_source_folder(source), output)
     status = run_refresh(spark, source.path, output.path)
     logged = _log(status, output).agg(F.max("kpi_rows")).first()[0]
     months = (
@@ -119,6 +133,32 @@ def csv_drop_refresh(
     return plain_numbers(_extract(status, output))
 
 
+def refresh_with_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge deliveries, revisions and access changes, then refresh and return the extract.
+
+    Appended as they are, deliveries fail the quality gate and revisions fail reconciliation.
+    This is the way to get both of them published.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    merges = (updated_sales, updated_targets, updated_access)
+    sales, targets, access = run_together(spark, [partial(run, tables, folder) for run in merges])
+    output = _publications(spark, folder.path)
+    status = attempt(lambda: refresh(Sources(sales.select(SALES_COLUMNS), targets, access), output))
+    return plain_numbers(_extract(status, output))
+
+
+def audit_publication(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh, then verify the current publication's files against its log and the catalog."""
+    output = _publications(spark, output_dir)
+    attempt(lambda: refresh(Tables(spark, data_dir).sources, output))
+    current = Publication.current(output)
+    return plain_numbers(audit(current) if current else from_records(spark, [], AUDIT_SCHEMA))
+
+
 def refresh_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out for each weekday run what it would load and whether it would pass the gate."""
     tables = Tables(spark, data_dir)

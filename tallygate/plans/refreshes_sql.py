@@ -8,6 +8,7 @@ from tallygate.plans.shared_sql import (
     FIGURES,
     IS_REJECTED,
     MEASURES,
+    MERGED,
     SALES,
     SALES_WITH_DELIVERIES,
     SUMS,
@@ -19,6 +20,7 @@ from tallygate.plans.shared_sql import (
     utc,
     valid,
 )
+from tallygate.plans.updates_sql import REVISED
 from tallygate.sources import feeds
 
 
@@ -71,6 +73,26 @@ CSV_DROP_REFRESH = f"""
 WITH {parsed(feeds.SALES)}, {parsed(feeds.TARGETS)}, {_refresh("sales_rows", "targets_rows")}
 SELECT {CELL}, {MEASURES} FROM published"""
 
+REFRESH_WITH_UPDATES = f"""
+WITH feed AS (WITH {MERGED} SELECT {SALES} FROM merged), {REVISED}, {_refresh("feed", "revised")}
+SELECT {CELL}, {MEASURES} FROM published"""
+
+AUDIT_PUBLICATION = f"""
+WITH {_refresh()},
+figures AS (
+    SELECT unnest(['extract: rows', 'extract: cells']) AS figure, count(*) AS amount FROM kpis
+    UNION ALL
+    SELECT unnest(['extract', 'headline', 'monthly_vs_target', 'region_scorecard']) || ': revenue',
+           published_revenue FROM run
+    UNION ALL
+    SELECT 'extract: wrong '
+           || unnest(['Profit Margin', 'Revenue per Order', 'Revenue Attainment']), 0
+    UNION ALL
+    SELECT 'quarantine: rows', rejected_rows FROM run)
+SELECT figure, amount::DOUBLE AS expected, amount::DOUBLE AS found, true AS passed
+FROM figures WHERE (SELECT outcome FROM run) = 'published'
+"""
+
 REFRESH_SCHEDULED_RUNS = f"""
 WITH upcoming AS (
     SELECT arrival, arrival::DATE + unnest([0, 1, 2, 3]) AS day

@@ -25,7 +25,8 @@ def _to_even(top: str, bottom: str) -> str:
 
 
 def _with_point(digits: str, places: int) -> str:
-    return f"({digits} // {10**places}) || '.' || lpad(({digits} % {10**places})::TEXT, {places}, '0')"
+    one = 10**places
+    return f"({digits} // {one}) || '.' || lpad(({digits} % {one})::TEXT, {places}, '0')"
 
 
 def _money(amount: str) -> str:
@@ -40,10 +41,10 @@ def _percent(top: str, bottom: str) -> str:
     return f"if(sign({top}) * sign({bottom}) < 0, '-', '') || {_with_point(tenths, 1)} || '%'"
 
 
-_LABELS = f"""{_money("revenue")} AS revenue_label, {_money("profit")} AS profit_label,
+LABELS = f"""{_money("revenue")} AS revenue_label, {_money("profit")} AS profit_label,
     {_money("revenue_target")} AS target_label, {_percent("profit", "revenue")} AS margin_label,
     {_percent("revenue", "revenue_target")} AS attainment_label"""
-_TOTALS = """coalesce(sum(revenue), 0) AS revenue, sum(profit) AS profit,
+TOTALS = """coalesce(sum(revenue), 0) AS revenue, sum(profit) AS profit,
     coalesce(sum(revenue_target), 0) AS revenue_target"""
 _SCORES = f"""{doubles("revenue, profit, revenue_target")}, {MARGIN}, {ATTAINMENT},
     revenue >= revenue_target AS on_target"""
@@ -54,26 +55,26 @@ _MISSES = """misses AS (
 DASHBOARD_PUBLISH = f"""
 WITH {KPIS},
 sections AS (
-    SELECT 'total' AS section, NULL AS item, {_TOTALS} FROM kpis HAVING count(*) > 0
-    UNION ALL SELECT 'month', month, {_TOTALS} FROM kpis GROUP BY month
-    UNION ALL SELECT 'region', region, {_TOTALS} FROM kpis GROUP BY region)
-SELECT section, item, {_LABELS}, if(revenue >= revenue_target, 'good', 'bad') AS tone
+    SELECT 'total' AS section, NULL AS item, {TOTALS} FROM kpis HAVING count(*) > 0
+    UNION ALL SELECT 'month', month, {TOTALS} FROM kpis GROUP BY month
+    UNION ALL SELECT 'region', region, {TOTALS} FROM kpis GROUP BY region)
+SELECT section, item, {LABELS}, if(revenue >= revenue_target, 'good', 'bad') AS tone
 FROM sections"""
 
-REPORT_HEADLINE = f"WITH {KPIS} SELECT {_SCORES} FROM (SELECT {_TOTALS} FROM kpis)"
+REPORT_HEADLINE = f"WITH {KPIS} SELECT {_SCORES} FROM (SELECT {TOTALS} FROM kpis)"
 
 REPORT_MONTHLY_VS_TARGET = f"""
 WITH {KPIS}
 SELECT month, row_number() OVER (ORDER BY month) AS position, {doubles("revenue, revenue_target")},
        revenue >= revenue_target AS on_target
-FROM (SELECT month, {_TOTALS} FROM kpis GROUP BY month)"""
+FROM (SELECT month, {TOTALS} FROM kpis GROUP BY month)"""
 
 REPORT_REGION_SCORECARD = f"""
 WITH {KPIS}
 SELECT region,
        row_number() OVER (ORDER BY r.revenue DESC, first_month, region NULLS LAST) AS position,
        {_SCORES}
-FROM (SELECT region, min(month) AS first_month, {_TOTALS} FROM kpis GROUP BY region) r"""
+FROM (SELECT region, min(month) AS first_month, {TOTALS} FROM kpis GROUP BY region) r"""
 
 REPORT_QUALITY_PANEL = f"""
 WITH feed AS {SALES_WITH_DELIVERIES}, {staged("feed")}, {checks("feed")}
@@ -82,7 +83,7 @@ SELECT * EXCLUDE (passed), if(passed, 'PASS', 'FLAGGED') AS result,
        (SELECT count(*) FROM feed WHERE {IS_REJECTED}) AS rejected_rows
 FROM checks"""
 
-REPORT_LABELS = f"WITH {KPIS} SELECT {CELL}, {_LABELS} FROM kpis"
+REPORT_LABELS = f"WITH {KPIS} SELECT {CELL}, {LABELS} FROM kpis"
 
 REPORT_TOP_SHORTFALLS = f"""
 WITH {KPIS}, {_MISSES},

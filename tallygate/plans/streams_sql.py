@@ -57,5 +57,6 @@ judged AS (
         AS is_denied
     FROM (SELECT DISTINCT * FROM kpi_requests) r)
 SELECT {utc("requested_at")}::DATE AS request_date, user_email, count(*) AS requests,
-       count(*) FILTER (is_denied) AS denied, min(requested_at) FILTER (is_denied) AS first_denied_at
+       count(*) FILTER (is_denied) AS denied,
+       min(requested_at) FILTER (is_denied) AS first_denied_at
 FROM judged GROUP BY 1, 2 HAVING bool_or(is_denied)"""

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from tallygate.operators.kpis import monthly_kpis
 from tallygate.operators.staging import stage
+from tallygate.refresh.merges import AccessStore, SalesStore, TargetStore
 from tallygate.sources.tables import Tables
 from tallygate.storage import SharedPath, scratch_folder
 
@@ -15,6 +16,33 @@ def kpis_of(tables: Tables) -> DataFrame:
     return monthly_kpis(stage(tables.sales), tables.targets)
 
 
+def updated_sales(tables: Tables, folder: SharedPath) -> DataFrame:
+    """The sales stored in a folder, or else the staged feed, after merging the deliveries."""
+    store = SalesStore(folder)
+    if not store.table.exists():
+        store.load(stage(tables.sales))
+    store.merge(tables.deliveries)
+    return store.table.read()
+
+
+def updated_targets(tables: Tables, folder: SharedPath) -> DataFrame:
+    """The targets stored in a folder, or else the plan, after merging the revisions."""
+    store = TargetStore(folder)
+    if not store.table.exists():
+        store.load(tables.targets)
+    store.merge(tables.revisions)
+    return store.table.read()
+
+
+def updated_access(tables: Tables, folder: SharedPath) -> DataFrame:
+    """The grants stored in a folder, or else the mapping, after merging the access changes."""
+    store = AccessStore(folder)
+    if not store.table.exists():
+        store.load(tables.access)
+    store.merge(tables.access_changes)
+    return store.table.read()
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     """The folder that a job writes to: the caller's, or else a new working folder."""
     return SharedPath(spark, output_dir) if output_dir else scratch_folder(spark, "output")

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.deliveries import restatements
 from tallygate.operators.staging import stage
-from tallygate.plans.support import output_folder, plain_numbers
+from tallygate.plans.support import (
+    output_folder,
+    plain_numbers,
+    updated_access,
+    updated_sales,
+    updated_targets,
+)
 from tallygate.refresh.incremental import KpiStore
-from tallygate.refresh.merges import AccessStore, SalesStore, TargetStore
 from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
 from tallygate.sources.tables import Tables
 
@@ -19,33 +24,23 @@ def merge_sales_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert late and corrected days into the stored sales, marking where each row came from."""
-    tables, store = Tables(spark, data_dir), SalesStore(output_folder(spark, output_dir))
-    if not store.table.exists():
-        store.load(stage(tables.sales))
-    store.merge(tables.deliveries)
-    return plain_numbers(store.table.read().select(*SALES_COLUMNS, "status", "record_id"))
+    sales = updated_sales(Tables(spark, data_dir), output_folder(spark, output_dir))
+    return plain_numbers(sales.select(*SALES_COLUMNS, "status", "record_id"))
 
 
 def merge_target_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert revisions into the stored plan, which appending them would make unreconcilable."""
-    tables, store = Tables(spark, data_dir), TargetStore(output_folder(spark, output_dir))
-    if not store.table.exists():
-        store.load(tables.targets)
-    store.merge(tables.revisions)
-    return plain_numbers(store.table.read().select(*TARGET_COLUMNS, "revision_id"))
+    targets = updated_targets(Tables(spark, data_dir), output_folder(spark, output_dir))
+    return plain_numbers(targets.select(*TARGET_COLUMNS, "revision_id"))
 
 
 def merge_access_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored access mapping in line with the latest grant or revocation of each pair."""
-    tables, store = Tables(spark, data_dir), AccessStore(output_folder(spark, output_dir))
-    if not store.table.exists():
-        store.load(tables.access)
-    store.merge(tables.access_changes)
-    return store.table.read()
+    return updated_access(Tables(spark, data_dir), output_folder(spark, output_dir))
 
 
 def refresh_incremental(

@@ -15,13 +15,14 @@ from tallygate.plans.shared_sql import (
 
 MERGE_SALES_DELIVERIES = f"WITH {MERGED} SELECT {PLAIN_SALES}, status, record_id FROM merged"
 
-MERGE_TARGET_REVISIONS = f"""
-WITH {PLAN},
+REVISED = f"""{PLAN},
 newest AS (
     SELECT DISTINCT ON ({CELL}) * FROM target_revisions
-    WHERE month || region || department IS NOT NULL ORDER BY revised_at DESC, revision_id DESC)
-SELECT {CELL}, {doubles("revenue_target")}, revision_id
-FROM (FROM newest UNION ALL BY NAME FROM planned ANTI JOIN newest USING ({CELL}))"""
+    WHERE month || region || department IS NOT NULL ORDER BY revised_at DESC, revision_id DESC),
+revised AS (FROM newest UNION ALL BY NAME FROM planned ANTI JOIN newest USING ({CELL}))"""
+
+MERGE_TARGET_REVISIONS = f"""
+WITH {REVISED} SELECT {CELL}, {doubles("revenue_target")}, revision_id FROM revised"""
 
 MERGE_ACCESS_CHANGES = f"""
 WITH {GRANTS},

@@ -1,22 +1,20 @@
 """The full refresh: profile the feed, pass both gates, and only then publish."""
 
 import time
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tallygate.concurrency import run_together
 from tallygate.operators import reports
 from tallygate.operators.kpis import KPI_DATASET
 from tallygate.operators.quality import profile_cells
 from tallygate.operators.security import grants
 from tallygate.operators.staging import quarantine
 from tallygate.refresh.gates import Approval, Findings, Gates
-from tallygate.refresh.publication import GRANTS_TABLE, Publication
+from tallygate.refresh.publication import GRANTS_TABLE, QUARANTINE_TABLE, Publication
 from tallygate.sources.csv_drop import load_feeds
 from tallygate.sources.feeds import FEEDS, Sources
 from tallygate.storage import SharedPath, checkpoint
@@ -74,10 +72,12 @@ def write_outputs(approval: Approval, sources: Sources, output: SharedPath) -> D
     """Write the extract, the reports, the quarantine and the grants as a new publication."""
     publication = Publication.begin(output)
     tables = {
-        "quarantine": quarantine(sources.sales),
+        QUARANTINE_TABLE: quarantine(sources.sales),
         GRANTS_TABLE: grants(sources.access),
         KPI_DATASET: approval.kpis,
-        "quality_panel": reports.quality_panel(approval.check_results),
+        "quality_panel": reports.quality_panel(approval.check_results).select(
+            "*", *reports.row_count_labels()
+        ),
     }
 
     def write_report(name: str) -> None:
@@ -88,13 +88,5 @@ def write_outputs(approval: Approval, sources: Sources, output: SharedPath) -> D
         *[partial(write_report, name) for name in REPORTS],
         *[partial(publication.write_table, name, rows) for name, rows in tables.items()],
     ]
-    _run_together(output.spark, writes)
+    run_together(output.spark, writes)
     return Draft(publication, approval.findings)
-
-
-def _run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
-    """Submit independent Spark actions at once, since none of them fills the cluster alone."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()

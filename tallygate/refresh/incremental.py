@@ -21,6 +21,7 @@ class KpiStore:
     def __init__(self, folder: SharedPath, targets: DataFrame):
         self.sales = SalesStore(folder)
         self.table = StoredTable(folder / KPI_DATASET, CELL, partition_by=["month"])
+        self.reconciliation = StoredTable(folder / "reconciliation")
         self._targets = targets
 
     def load(self, staged: DataFrame) -> None:
@@ -38,7 +39,8 @@ class KpiStore:
         self.table.upsert(monthly_kpis(self.sales.table.matching(winners, CELL), self._targets))
 
     def reconcile(self) -> Reconciliation:
-        """Compare the stored KPI revenue with the stored sales, and log the result."""
-        totals = Reconciliation(*reconcile(self.sales.table.read(), self.table.read()).first())
+        """Compare the stored KPI revenue with the stored sales, and store and log the result."""
+        self.reconciliation.replace(reconcile(self.sales.table.read(), self.table.read()))
+        totals = Reconciliation(*self.reconciliation.read().first())
         logger.log(logging.INFO if totals.passed else logging.WARNING, "%s", totals)
         return totals

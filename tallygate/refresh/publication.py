@@ -25,6 +25,7 @@ from tallygate.sources.records import from_records
 from tallygate.storage import SharedPath, Versions
 
 GRANTS_TABLE = "grants"
+QUARANTINE_TABLE = "quarantine"
 LOG_FILE = "refresh_log.json"
 LOG_SCHEMA = """
     refreshed_at string,
@@ -99,7 +100,8 @@ class Publication:
 
     def log(self) -> DataFrame:
         """The log, as one nested row."""
-        return self.folder.spark.read.json((self.folder / LOG_FILE).path, LOG_SCHEMA, multiLine=True)
+        log_file = self.folder / LOG_FILE
+        return log_file.spark.read.json(log_file.path, LOG_SCHEMA, multiLine=True)
 
     def kpis_for_user(self, email: str) -> DataFrame:
         """The published KPI rows that a user may see, by the grants published with them."""

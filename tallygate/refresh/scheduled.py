@@ -35,7 +35,7 @@ class RefreshStatus:
         """The outcome, the row counts, every check and the reconciliation, for people to read."""
         found = self.findings
         lines = [
-            f"Published {found.kpi_rows:,} KPI rows" if self.published else f"Stopped: {self.cause}",
+            f"Stopped: {self.cause}" if self.cause else f"Published {found.kpi_rows:,} KPI rows",
             f"{found.raw_rows:,} raw rows: {found.staged_rows:,} staged, "
             f"{found.rejected_rows:,} rejected, {found.duplicate_rows:,} duplicates, "
             f"{found.unclassified_rows:,} unclassified",

@@ -11,8 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh alone compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,6 +29,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(
         {
             "spark.master": f"local[{cores}]",
+            "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),

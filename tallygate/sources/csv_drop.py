@@ -8,12 +8,13 @@ tasks as a thousand small ones. A file with any faulty line is refused whole.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.concurrency import run_together
 from tallygate.functions.csv_fields import field_text, parse_value, split_fields
 from tallygate.operators.joins import lookup
 from tallygate.operators.ordering import with_position
@@ -40,7 +41,7 @@ class ParsedFeed:
         """One row per faulty line. A bad header is reported once, as line 1."""
         problem = F.col("problem")
         # A plain filter would be pushed below the parsing and repeat it for every field.
-        judged = self.lines.select("file_id", "line_no", F.explode(F.array(problem)).alias("problem"))
+        judged = self.lines.withColumn("problem", F.explode(F.array(problem)))
         line_no = F.when(problem == BAD_HEADER, 1).otherwise(F.col("line_no")).alias("line_no")
         return (
             judged.where(problem.isNotNull())
@@ -68,7 +69,11 @@ class ParsedFeed:
 
 def load_feeds(lines: DataFrame, feeds: Sequence[Feed], refusals: SharedPath) -> list[DataFrame]:
     """Return the rows of each feed's good files, and list the others in a table at ``refusals``."""
-    parsed = [ParsedFeed(feed, checkpoint(parse_feed(lines, feed).lines)) for feed in feeds]
+
+    def parse_once(feed: Feed) -> ParsedFeed:
+        return ParsedFeed(feed, checkpoint(parse_feed(lines, feed).lines))
+
+    parsed = run_together(lines.sparkSession, [partial(parse_once, feed) for feed in feeds])
     refused = reduce(DataFrame.unionByName, [feed.refused_files() for feed in parsed])
     if count := StoredTable(refusals).replace(refused).read().count():
         logger.warning("%d malformed files were refused; see %s", count, refusals.path)

@@ -4,10 +4,13 @@ This is the loader for a curated source folder, where one malformed value should
 ``csv_drop`` loads files from many senders and refuses the bad ones one by one.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from tallygate.concurrency import run_together
 from tallygate.functions.csv_fields import parse_value
 from tallygate.sources.feeds import FEEDS, Feed, Field, Sources
 from tallygate.storage import SharedPath
@@ -64,13 +67,17 @@ def read_csv(
 
 def read_source_folder(folder: SharedPath) -> Sources:
     """Read ``sales_ops.csv``, ``kpi_targets.csv`` and ``user_region.csv``."""
-    return Sources(*(read_csv(folder / f"{feed.table}.csv", feed) for feed in FEEDS))
+    reads = [partial(read_csv, folder / f"{feed.table}.csv", feed) for feed in FEEDS]
+    return Sources(*run_together(folder.spark, reads))
 
 
 def write_source_folder(sources: Sources, folder: SharedPath) -> SharedPath:
     """Export the three feeds, unchanged, in the layout that ``read_source_folder`` reads."""
-    for feed, rows in zip(FEEDS, sources):
-        write_csv(rows, folder / f"{feed.table}.csv", feed)
+    writes = [
+        partial(write_csv, rows, folder / f"{feed.table}.csv", feed)
+        for feed, rows in zip(FEEDS, sources)
+    ]
+    run_together(folder.spark, writes)
     return folder
 
 

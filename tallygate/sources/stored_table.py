@@ -83,6 +83,12 @@ class StoredTable:
         keys = wanted.select(key).distinct()
         return lookup(rows.select("*", key), keys, ["_key"], "left_semi").drop("_key")
 
+    def superseded(self) -> list[SharedPath]:
+        """The folders that ``read`` no longer uses. Deleting them is left to the table's owner."""
+        versions = self._versions.all()
+        snapshot, _ = self._live_versions()[0]
+        return versions[: versions.index(snapshot)]
+
     @property
     def _versions(self) -> Versions:
         return Versions(self.folder, _MARKER)

@@ -81,10 +81,13 @@ class Versions:
     folder: SharedPath
     marker: str
 
+    def all(self) -> list[SharedPath]:
+        """Every version, finished or not, oldest first."""
+        return [self._version(number) for number in sorted(self._numbers())]
+
     def complete(self) -> Iterator[SharedPath]:
         """The finished versions, newest first."""
-        versions = (self._version(number) for number in sorted(self._numbers(), reverse=True))
-        return (version for version in versions if (version / self.marker).exists())
+        return (version for version in reversed(self.all()) if (version / self.marker).exists())
 
     def next(self) -> SharedPath:
         """Where the next version goes. One writer at a time may ask."""

@@ -82,7 +82,8 @@ class GatedRefresh(LiveTable):
         started = time.monotonic()
         self._update_profile(changed_records)
         approval = self._gates.approve(checkpoint(self._profile.read()))
-        return write_outputs(approval, self._base._replace(sales=self._feed()), self._output).commit(started)
+        sources = self._base._replace(sales=self._feed())
+        return write_outputs(approval, sources, self._output).commit(started)
 
     def _update_profile(self, changed_records: DataFrame) -> None:
         feed, checks = self._feed(), self._gates.checks
@@ -92,8 +93,8 @@ class GatedRefresh(LiveTable):
         touched = checkpoint(with_month(standardize(changed_records)).select(CELL).distinct())
         keyed = with_month(standardize(feed.withColumn("raw", F.struct(*SALES_COLUMNS))))
         rows = lookup(keyed, touched, CELL, "left_semi").select("raw.*")
-        # A cell that a withdrawal has emptied is overwritten with zeros.
         counters = profile_cells(rows, self._base.targets, checks)
+        # The lookup gives a cell that a withdrawal has emptied a blank row to replace its old one.
         self._profile.upsert(lookup(touched, counters, CELL))
 
     def _feed(self) -> DataFrame:

@@ -97,6 +97,7 @@ class SilentRegions(LiveTable):
         super().__init__(folder)
         self._limit = hours * MICROS_PER_HOUR
         self._activity = StoredTable(folder / "activity", ["region", "period"])
+        self._silences = StoredTable(folder / "silences")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         period = F.floor(F.unix_micros("received_at") / self._limit).alias("period")
@@ -105,18 +106,22 @@ class SilentRegions(LiveTable):
             .groupBy(trim_spaces("region").alias("region"), period)
             .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         )
-        return {"activity": on_update(activity, self._activity.upsert)}
+        return {"activity": on_update(activity, self._find_silences)}
 
     def read(self) -> DataFrame:
         """A silence that still lasts, by the newest arrival of all, has no ``resumed_at``."""
-        activity = self._activity.read()
+        return self._silences.read()
+
+    def _find_silences(self, changed_periods: DataFrame) -> None:
+        # Any arrival moves the clock for all regions, so all of them are judged again.
+        activity = self._activity.upsert(changed_periods).read()
         now = activity.agg(F.max(F.unix_micros("last_at"))).first()[0]
         resumed_at = F.lead("first_at").over(Window.partitionBy("region").orderBy("period"))
         pauses = activity.select(
             "region", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at")
         )
         until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
-        return pauses.where(until - F.unix_micros("silent_from") > self._limit)
+        self._silences.replace(pauses.where(until - F.unix_micros("silent_from") > self._limit))
 
 
 class DeniedRequests(LiveTable):

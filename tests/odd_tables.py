@@ -11,8 +11,8 @@ from itertools import product
 
 from tests.support import instant, money
 
-REGIONS = ["West", "West", "West", "East", "East", " West", "West　", "west", "West\t", "Ünï"]
-DEPARTMENTS = ["Garden", "Garden", "Toys, Games", 'Screens 27"', " Garden", "  ", "", "茶器"]
+REGIONS = ["West", "West", "West", "East", "East", " West", "West\u3000", "west", "West\t", "Ünï"]
+DEPARTMENTS = ["Garden", "Garden", "Toys, Games", 'Screens 27"', "\u00a0Garden", "  ", "", "茶器"]
 USERS = [
     "online.lead@corp.example",
     "finance.chief@corp.example",
@@ -41,7 +41,7 @@ INSTANTS = [
 SALES_HEADER = "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource"
 CSV_FILES = [
     ("sales", [SALES_HEADER, "2025-09-01,West,Garden,10.5,-2,3,till", "", ",,,,,,"]),
-    ("sales", ["﻿" + SALES_HEADER, '2025-09-02," West ","27"" , ""x""","7","","0",""']),
+    ("sales", ["\ufeff" + SALES_HEADER, '2025-09-02," West ","27"" , ""x""","7","","0",""']),
     (
         "sales",
         [
@@ -118,7 +118,7 @@ def odd_tables(seed: int, passes_gates: bool = False) -> dict[str, list[tuple]]:
     delivered = with_padded_copies([sales_row() for _ in range(250)] + chance.sample(sales, 20))
     delivered.append((date(2025, 9, 1), "West", "Garden", Decimal(5), None, 1, "till"))
     pairs = [(pick(USERS), pick([*REGIONS, "*", "Gone"])) for _ in range(14)]
-    requests = product([*USERS, "visitor@corp.example", None], [None, *MONTHS[:2]], [None, *REGIONS])
+    asks = product([*USERS, "visitor@corp.example", None], [None, *MONTHS[:2]], [None, *REGIONS])
     return {
         "sales_ops": with_padded_copies(sales) + [(None,) * 7] * 2,
         "kpi_targets": targets,
@@ -137,12 +137,12 @@ def odd_tables(seed: int, passes_gates: bool = False) -> dict[str, list[tuple]]:
             (number, moment(), pick(USERS), pick(REGIONS), chance.random() < 0.5)
             for number in range(50)
         ],
-        "kpi_requests": with_copies([(number, moment(), *ask) for number, ask in enumerate(requests)]),
+        "kpi_requests": with_copies([(number, moment(), *ask) for number, ask in enumerate(asks)]),
     }
 
 
 def _without_blocking_rows(sales: list[tuple]) -> list[tuple]:
-    spaces = "  　"
+    spaces = " \u00a0\u3000"
     by_day_key = {}
     for row in sales:
         day, region, department, revenue, profit = row[:5]

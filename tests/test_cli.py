@@ -1,4 +1,5 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -45,12 +46,29 @@ def test_refresh_and_export_for_a_user(tmp_path, caplog):
     )
 
 
+def test_verify_notices_an_extract_that_was_edited(tmp_path, capsys):
+    output = tmp_path / "output"
+    assert main(["refresh", source_folder(tmp_path, SALES), str(output)]) == 0
+    assert main(["verify", str(output)]) == 0
+
+    for part in output.glob("*/fact_kpi_monthly.csv/*.csv"):
+        part.write_text(part.read_text().replace("800.00", "900.00"))
+        part.with_name(f".{part.name}.crc").unlink()
+    assert main(["verify", str(output)]) == 1
+    assert re.findall(r"WRONG +extract: (.*):", capsys.readouterr().out) == [
+        "revenue",
+        "wrong Profit Margin",
+        "wrong Revenue per Order",
+    ]
+
+
 def test_a_stopped_refresh_fails_with_its_cause_and_makes_no_folder(tmp_path, caplog):
     source = source_folder(tmp_path, SALES + "2026-01-06,West,Retail,100,500,1,POS\n")
     output = tmp_path / "output"
     assert main(["refresh", source, str(output)]) == 1
     assert "Stopped: blocking checks failed: staging: profit exceeds revenue" in caplog.text
-    assert main(["export", str(output), "west@example.com", str(tmp_path / "export")]) == 1
+    with pytest.raises(SystemExit, match="Nothing has been published"):
+        main(["verify", str(output)])
     assert not output.exists()
 
 

@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tallygate.sources.csv_drop import load_feeds, parse_feed, read_lines
 from tallygate.sources.csv_files import read_csv, write_csv
@@ -33,7 +33,7 @@ def lines_of(feed: str, *files: list[str]):
 
 def test_every_value_survives_a_trip_through_csv(folder):
     texts = ["", " ", None, "NA", "null", '"', '""', 'a,"b"', "\\", 'x\\"', "#x", "\ta\t", "茶😀"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "a\0b", "﻿a", "x" * 100_000]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "a\0b", "\ufeffa", "x" * 100_000]
     rows = [sale(region=text, department=text, by=text) for text in texts]
     rows += [(None,) * 7, sale("0001-01-01", revenue="-9999999999999999.99", orders=-(2**31))]
     write_csv(frame("sales_ops", rows), folder / "sales", SALES)
@@ -41,7 +41,7 @@ def test_every_value_survives_a_trip_through_csv(folder):
 
 
 def test_columns_are_bound_by_name_whatever_their_order(folder, tmp_path):
-    text = "﻿RevenueTarget,Note,Department,Region,Month\r\n200.0,x,Retail,West,2026-01\r\n"
+    text = "\ufeffRevenueTarget,Note,Department,Region,Month\r\n200.0,x,Retail,West,2026-01\r\n"
     write_files(tmp_path, plan=text)
     assert read_csv(folder / "plan.csv", TARGETS).collect() == [target()]
 
@@ -100,7 +100,11 @@ def test_a_drop_refuses_whole_files_and_lists_them(folder):
         ["UserEmail,Region", "d,West", "e", "f"],
     )
     [rows] = load_feeds(lines, [ACCESS], folder)
-    assert sorted(rows.collect()) == [(0, 2, "a", " West"), (0, 3, 'b "B"', None), (1, 2, "c", "East")]
+    assert sorted(rows.collect()) == [
+        (0, 2, "a", " West"),
+        (0, 3, 'b "B"', None),
+        (1, 2, "c", "East"),
+    ]
     assert StoredTable(folder).read().collect() == [("access", 2, 2, 3, "field count")]
 
 

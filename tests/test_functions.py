@@ -28,7 +28,7 @@ def test_space_separators_are_exactly_the_unicode_category():
 
 
 def test_trimming_strips_spaces_of_every_kind_and_nothing_else():
-    texts = [" a b ", "　é  ", "\ta\t", "a \n", "​a", " 😀 ", SPACE_SEPARATORS, ""]
+    texts = [" a b ", "\u3000é  ", "\ta\t", "a \n", "\u200ba", " 😀 ", SPACE_SEPARATORS, ""]
     trimmed = results("text string", [(text,) for text in [*texts, None]], trim_spaces("text"))
     assert trimmed == [*(text.strip(SPACE_SEPARATORS) for text in texts), None]
 

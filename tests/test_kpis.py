@@ -49,7 +49,8 @@ def test_a_filter_restricts_sales_and_targets_alike():
 
 
 def test_a_new_measure_needs_only_its_definition():
-    per_order = Measure("per_order", "Profit per Order", "Ops", Grain.DAY, ("profit", "order_count"))
+    quotient = ("profit", "order_count")
+    per_order = Measure("per_order", "Profit per Order", "Sales Ops", Grain.DAY, quotient)
     answer = evaluate(staged_and_kpis()[0], by=["data_source"], measures=[per_order])
     assert dict(answer.collect()) == {"POS": Decimal("3.75"), "ERP": None}
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tallygate.operators import quality
-from tallygate.operators.quality import BLOCKING, CHECKS, WARNING, Check, Scope
+from tallygate.operators.quality import BLOCKING, WARNING, Check, Scope
 from tallygate.operators.staging import RULES, Rule, dropped_rows, quarantine, stage
 from tests.support import bag, column, frame, sale
 from tests.worked_example import SALES, sources
@@ -63,7 +63,10 @@ def test_the_example_raises_only_warnings():
     [
         ([sale(region=None), sale(department="  ")], quality.NULL_KEYS),
         ([sale(revenue=101), sale(by="ERP")], quality.DUPLICATE_GRAIN),
-        ([sale("2026-01-06", profit=101), sale("2026-01-07", profit=100)], CHECKS[6]),
+        (
+            [sale("2026-01-06", profit=101), sale("2026-01-07", profit=100)],
+            quality.PROFIT_OVER_REVENUE,
+        ),
     ],
 )
 def test_each_blocking_check_catches_its_own_fault(rows, check):

@@ -33,6 +33,11 @@ def test_upserts_are_folded_into_a_snapshot_in_time(table):
     assert "Join" not in final_plan(table.read())
 
 
+def test_only_versions_before_the_newest_snapshot_are_superseded(table):
+    assert table.upsert(frame(ROWS, [("01", "a", 0)])).superseded() == []
+    assert [version.name for version in table.compact().superseded()] == ["v000001", "v000002"]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table):
     earlier = table.read()
     table.replace(frame(ROWS, []))

@@ -9,7 +9,7 @@ from tallygate.plans.support import plain_numbers
 from tallygate.refresh.full import refresh
 from tallygate.refresh.publication import Publication
 from tallygate.refresh.scheduled import attempt
-from tallygate.sources.tables import Tables
+from tallygate.sources.tables import SCHEMAS, Tables
 from tallygate.streaming import monitors
 from tallygate.streaming.gated_refresh import GatedRefresh
 from tallygate.streaming.live_table import LiveTable, read_inbox
@@ -70,10 +70,25 @@ def test_a_late_record_splits_the_silence_it_falls_in(folder):
     assert silences_after(13, 20) == [(13, 20), (20, 30)]
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, folder):
-    before = spark.conf.getAll
-    deliver(monitors.QualityMonitor(folder), frame("sales_deliveries", [record(1, "2026-01-06")]))
-    assert spark.conf.getAll == before
+def test_a_running_stream_restates_a_cell_after_each_correction(spark, folder):
+    live, inbox, settings = LiveKpis(folder, sources().targets), folder / "inbox", spark.conf.getAll
+
+    def send(*records: tuple) -> None:
+        frame("sales_deliveries", records).write.mode("append").parquet(inbox.path)
+
+    def figures() -> list[tuple]:
+        query.processAllAvailable()
+        return live.read().select("revenue", "profit").collect()
+
+    send(record(1, "2026-01-06"))
+    [query] = live.start(read_inbox(inbox, SCHEMAS["sales_deliveries"]), every="200 milliseconds")
+    try:
+        assert spark.conf.getAll == settings
+        assert figures() == [(100, 20)]
+        send(record(2, "2026-01-09", revenue=60, profit=None), record(3, "2026-01-08", revenue=1))
+        assert figures() == [(60, None)]
+    finally:
+        query.stop()
 
 
 def test_the_last_good_publication_stays_until_bad_deliveries_are_withdrawn(folder):
