@@ -10,8 +10,8 @@ _MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def month_of(day: Column | str) -> Column:
-    """The ``yyyy-MM`` key of a date."""
-    return F.date_format(day, "yyyy-MM")
+    """The ``yyyy-MM`` key of a date, cut from its ISO text."""
+    return F.substring_index(day, "-", 2)
 
 
 def is_month(text: Column | str) -> Column:

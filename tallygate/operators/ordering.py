@@ -23,6 +23,7 @@ def with_position(
     blocks = _in_blocks(rows, group, order)
     piece = ["_block", *group]
     pieces = blocks.groupBy(piece).agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+    # However large a group is, this window sees only one row for each block that it reaches.
     rows_before = F.zeroifnull(F.sum("_rows").over(_preceding(group, "_block")))
     shifts = pieces.select(*piece, (rows_before + 1 - F.col("_first")).alias("_shift"))
     position = F.col("_index") + F.col("_shift")
@@ -43,7 +44,8 @@ def with_previous(
         .where(F.col("_carried").isNotNull())
     )
     within_block = blocks.withColumn(name, F.last(value, True).over(_preceding(piece, "_index")))
-    return lookup(within_block, carried, piece).select(
+    # Only the group that straddles a block's start is carried into it: one row per block at most.
+    return lookup(within_block, F.broadcast(carried), piece).select(
         *rows.columns, F.coalesce(name, "_carried").alias(name)
     )
 

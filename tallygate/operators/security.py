@@ -133,22 +133,22 @@ def audit_access(access: DataFrame, staged: DataFrame) -> DataFrame:
 def authorised_at_request(requests: DataFrame, access: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether each request for a region was allowed when it was made, and by which change.
 
-    Requests and changes are merged into one timeline per user and region, so the work is linear
-    in their number. A change takes effect for requests made at the same instant.
+    The starting grants, the changes and the requests are merged into one timeline per user and
+    region, so the work is linear in their number. A change applies to requests of its own instant.
     """
     asked = requests.dropna(subset="region").select(
         "request_id", *GRANT, F.col("requested_at").alias("at")
     )
-    changed = changes.dropna(subset=GRANT).select(
+    at_start = grants(access).withColumn("is_granted", F.lit(True))
+    changed = at_start.unionByName(changes.dropna(subset=GRANT), allowMissingColumns=True).select(
         *GRANT, F.col("changed_at").alias("at"), F.struct("change_id", "is_granted").alias("change")
     )
     timeline = asked.distinct().unionByName(changed, allowMissingColumns=True)
-    order = ["at", F.asc_nulls_last("change.change_id"), "request_id"]
+    order = [F.asc_nulls_first("at"), F.asc_nulls_last("change.change_id"), "request_id"]
     decided = with_previous(timeline, GRANT, order, "change", "decision")
-    held = grants(access).withColumn("held_at_start", F.lit(True))
-    return lookup(decided.where(F.col("change").isNull()), held, GRANT).select(
+    return decided.where(F.col("change").isNull()).select(
         "request_id",
-        F.coalesce("decision.is_granted", "held_at_start", F.lit(False)).alias("allowed"),
+        F.coalesce("decision.is_granted", F.lit(False)).alias("allowed"),
         "decision.change_id",
     )
 

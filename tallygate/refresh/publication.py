@@ -88,7 +88,7 @@ class Publication:
         # Spark writes the totals as exact JSON numbers, which Python's encoder cannot.
         typed = from_records(self.folder.spark, [record], LOG_SCHEMA)
         text = typed.select(F.to_json(F.struct("*"), {"pretty": "true"})).first()[0]
-        (self.folder / LOG_FILE).write_text(text)
+        (self.folder / LOG_FILE).write_text(f"{text}\n")
 
     def extract(self) -> DataFrame:
         """The KPI rows of the CSV extract."""

@@ -18,6 +18,11 @@ SETTINGS = {
 _THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether a session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and the resources to ``spark-submit``."""
     builder = SparkSession.builder.appName("tallygate")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,29 +59,27 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        live = self._live_versions()
-        snapshot, *upserts = [self._rows_of(version, marker) for version, marker in live]
-        if not upserts:
-            return snapshot
-        key = live[-1][1]["key"]
-        changes = upserts[0] if len(upserts) == 1 else _newest_rows(upserts, key)
-        kept = lookup(snapshot, changes.select(key), key, "left_anti")
-        return kept.unionByName(changes)
+        return self._overlay(lambda rows: rows)
 
     def matching(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that share their key, or the ``on`` columns, with a wanted row.
+        """The current rows that agree with a wanted row in the key, or in columns it determines.
 
         Only the partitions that occur in ``wanted`` are read.
         """
-        rows = self.read()
+        in_partitions = F.lit(True)
         for name in self.partition_by:
             values = wanted.agg(F.collect_set(name)).first()[0]
-            rows = rows.where(F.col(name).isin(values) | F.col(name).isNull())
-        # On the same key columns this join would share its shuffle with the one in ``read``,
+            in_partitions &= F.col(name).isin(values) | F.col(name).isNull()
+        # On the bare key columns this join would share its shuffle with that of the overlay,
         # and Spark does not split a hot key under a shared shuffle.
         key = F.struct(*(on or self.key)).alias("_key")
         keys = wanted.select(key).distinct()
-        return lookup(rows.select("*", key), keys, ["_key"], "left_semi").drop("_key")
+
+        def restrict(rows: DataFrame) -> DataFrame:
+            keyed = rows.where(in_partitions).select("*", key)
+            return lookup(keyed, keys, ["_key"], "left_semi").drop("_key")
+
+        return self._overlay(restrict)
 
     def superseded(self) -> list[SharedPath]:
         """The folders that ``read`` no longer uses. Deleting them is left to the table's owner."""
@@ -100,6 +98,19 @@ class StoredTable:
         (version / _MARKER).write_text(json.dumps(marker))
         return self
 
+    def _overlay(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the upserts over the snapshot, after narrowing both down with ``restrict``."""
+        live = self._live_versions()
+        snapshot, *upserts = [self._rows_of(version, marker) for version, marker in live]
+        if not upserts:
+            return restrict(snapshot)
+        key = live[-1][1]["key"]
+        numbered = [rows.withColumn("_upsert", F.lit(nth)) for nth, rows in enumerate(upserts)]
+        changes = restrict(reduce(DataFrame.unionByName, numbered))
+        kept = lookup(restrict(snapshot), changes.select(key), key, "left_anti")
+        newest = latest(changes, key, ["_upsert"]) if len(upserts) > 1 else changes
+        return kept.unionByName(newest.drop("_upsert"))
+
     def _live_versions(self) -> list[tuple[SharedPath, dict]]:
         """The newest snapshot and the upserts after it, oldest first, with their markers."""
         live = []
@@ -113,8 +124,3 @@ class StoredTable:
     def _rows_of(self, version: SharedPath, marker: dict) -> DataFrame:
         schema = StructType.fromJson(marker["schema"])
         return self.folder.spark.read.schema(schema).parquet(version.path).select(schema.names)
-
-
-def _newest_rows(upserts: list[DataFrame], key: list[str]) -> DataFrame:
-    numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
-    return latest(reduce(DataFrame.unionByName, numbered), key, ["_upsert"]).drop("_upsert")

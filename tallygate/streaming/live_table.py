@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallygate.session import is_local
 from tallygate.storage import SharedPath
 
 # State is never evicted, so it belongs on the executors' disks and not on their heaps.
@@ -18,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class LiveTable(ABC):
@@ -38,7 +41,7 @@ class LiveTable(ABC):
         """Run at an interval such as ``"1 minute"``, or else until the stream has no more."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.folder / "checkpoints"
-        with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        with _state_defaults(stream.sparkSession):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=(checkpoints / name).path)
                 for name, writer in self.writers(stream).items()
@@ -87,13 +90,18 @@ def replay(table: LiveTable, history: DataFrame, time_column: str, batches: int
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them at its start."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 stores would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
