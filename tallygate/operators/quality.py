@@ -1,9 +1,9 @@
 """The governed quality checks.
 
-All checks are counted on one way up from rows to cells: raw rows are reduced to distinct rows,
-those to day keys, and those to cells. Each check adds a counter at its own level. The feed is
-thus scanned once however many checks there are, and the resulting *profile* also carries the
-row accounting and the sums that the KPI table is built from.
+All checks are counted on one way up: raw rows are reduced to distinct rows, and those to cells.
+Each check adds a counter at its own level. The feed is thus scanned once and shuffled twice
+however many checks there are, and the resulting *profile* also carries the row accounting and
+the sums that the KPI table is built from.
 """
 
 from collections.abc import Sequence
@@ -42,8 +42,8 @@ class Scope(Enum):
 class Check:
     """A count, kept in the column ``counter``, of the things for which ``failing`` is true.
 
-    ``failing`` is an SQL condition. On rows it may use the sales columns. On day keys and cells
-    it may use the keys, the summed figures and the row counts, and on cells also
+    ``failing`` is an SQL condition. On rows it may use the sales columns, and on day keys their
+    number of ``staged_rows``. On cells it may use the keys, the summed figures, the row counts,
     ``revenue_target`` and ``target_rows``.
     """
 
@@ -111,46 +111,6 @@ CHECKS = (
 SENDER_CHECKS = (NULL_KEYS, DUPLICATE_GRAIN, PROFIT_OVER_REVENUE)
 
 
-def profile_rows(
-    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Row counts, staged figures and row-level check counters for each distinct row.
-
-    Rows that differ in a ``by`` column are judged apart from each other.
-    """
-    copies, valid = F.col("_copies"), is_valid(rules)
-    is_staged = valid & F.col("_padding").isNull()
-    staged_rows = _count_if(is_staged)
-    weights = {
-        Scope.RAW_ROW: copies,
-        Scope.RAW_REPEAT: F.greatest(copies - 1, F.lit(0)),
-        Scope.STAGED_ROW: staged_rows,
-    }
-    counters = {
-        "raw_rows": copies,
-        "staged_rows": staged_rows,
-        "rejected_rows": _count_if(~valid) * copies,
-        "duplicate_rows": _count_if(valid) * copies - staged_rows,
-        "unclassified_rows": _count_if(valid.isNull()) * copies,
-    }
-    for scope, weight in weights.items():
-        counters |= {name: hit * weight for name, hit in _failures(checks, scope).items()}
-    return _distinct_rows(raw, by).select(
-        *by,
-        *DAY_KEY,
-        *[F.when(is_staged, F.col(name)).alias(name) for name in FIGURES],
-        *[count.alias(name) for name, count in counters.items()],
-    )
-
-
-def profile_days(
-    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """The row profile summed per day key, with the counters of the day-key checks."""
-    days = _roll_up(profile_rows(raw, checks, rules, by), [*by, *DAY_KEY])
-    return days.withColumns(_failures(checks, Scope.DAY_KEY))
-
-
 def profile_cells(
     raw: DataFrame,
     targets: DataFrame,
@@ -161,7 +121,7 @@ def profile_cells(
 
     Raw rows count toward the cell of their trimmed keys, undated ones under a null month.
     """
-    cells = _roll_up(with_month(profile_days(raw, checks, rules)).drop("order_date"), CELL)
+    cells = _count_per_cell(raw, checks, rules)
     return attach_targets(cells, targets).withColumns(_failures(checks, Scope.CELL))
 
 
@@ -212,8 +172,7 @@ def failures_by_region(raw: DataFrame, targets: DataFrame) -> DataFrame:
 
 def row_accounting(raw: DataFrame) -> DataFrame:
     """One row that says what became of all raw rows, and how many KPI rows they make."""
-    rows = with_month(profile_rows(raw, checks=())).drop("order_date")
-    return tally(_roll_up(rows, CELL), checks=())
+    return tally(_count_per_cell(raw, checks=()), checks=())
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -221,7 +180,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     counters = [check.counter for check in SENDER_CHECKS]
     records = deliveries.select("record_id", "delivery_id", *SALES_COLUMNS).distinct()
     return (
-        profile_days(records, SENDER_CHECKS, by=["delivery_id"])
+        _count_per_cell(records, SENDER_CHECKS, by=["delivery_id"])
         .withColumnRenamed("raw_rows", "records")
         .groupBy("delivery_id")
         .agg(*_sums(["records", "rejected_rows", "staged_rows", *counters]))
@@ -234,6 +193,62 @@ def all_pass(checks: Sequence[Check]) -> Column:
     return reduce(and_, [F.col(check.counter) == 0 for check in checks])
 
 
+def _count_per_cell(
+    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """The profile without targets. Rows that differ in a ``by`` column are judged apart."""
+    rows = _count_per_row(raw, checks, rules, by)
+    counters = rows.drop(*by, *DAY_KEY, *FIGURES).columns
+    # A cell has 31 day keys at most. Counting them side by side saves a shuffle by day key.
+    staged_day = F.when(F.col("staged_rows") > 0, F.dayofmonth("order_date"))
+    per_day = ", ".join(f"count_if(_staged_day = {day})" for day in range(1, 32))
+    failing_days = {
+        check.counter: F.expr(f"size(filter(_per_day, staged_rows -> {check.failing}))")
+        for check in checks
+        if check.scope is Scope.DAY_KEY
+    }
+    return (
+        with_month(rows.withColumn("_staged_day", staged_day))
+        .groupBy(*by, *CELL)
+        .agg(
+            *figure_totals(),
+            *_sums(counters),
+            F.expr(f"array_remove(array({per_day}), 0)").alias("_per_day"),
+        )
+        .withColumns(failing_days)
+        .drop("_per_day")
+    )
+
+
+def _count_per_row(
+    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule], by: Sequence[str]
+) -> DataFrame:
+    """For each distinct row: its figures if it is staged, its row counts and its failures."""
+    copies, valid = F.col("_copies"), is_valid(rules)
+    is_staged = valid & F.col("_padding").isNull()
+    staged_rows = _one_if(is_staged)
+    counters = {
+        "raw_rows": copies,
+        "staged_rows": staged_rows,
+        "rejected_rows": _one_if(~valid) * copies,
+        "duplicate_rows": _one_if(valid) * copies - staged_rows,
+        "unclassified_rows": _one_if(valid.isNull()) * copies,
+    }
+    weights = {
+        Scope.RAW_ROW: copies,
+        Scope.RAW_REPEAT: F.greatest(copies - 1, F.lit(0)),
+        Scope.STAGED_ROW: staged_rows,
+    }
+    for scope, weight in weights.items():
+        counters |= {name: hit * weight for name, hit in _failures(checks, scope).items()}
+    return _distinct_rows(raw, by).select(
+        *by,
+        *DAY_KEY,
+        *[F.when(is_staged, F.col(name)).alias(name) for name in FIGURES],
+        *[count.alias(name) for name, count in counters.items()],
+    )
+
+
 def _distinct_rows(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     """Group the feed by trimmed values and ``_padding``, counting raw rows in ``_copies``.
 
@@ -251,17 +266,12 @@ def _distinct_rows(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _roll_up(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counters = [name for name in profile.columns if name not in (*keys, *FIGURES)]
-    return profile.groupBy(*keys).agg(*figure_totals(), *_sums(counters))
-
-
 def _failures(checks: Sequence[Check], scope: Scope) -> dict[str, Column]:
     in_scope = [check for check in checks if check.scope is scope]
-    return {check.counter: _count_if(F.expr(check.failing)) for check in in_scope}
+    return {check.counter: _one_if(F.expr(check.failing)) for check in in_scope}
 
 
-def _count_if(condition: Column) -> Column:
+def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 

@@ -93,9 +93,9 @@ def test_further_checks_can_be_declared_at_every_level():
     checks = [
         Check("no_orders", "null orders", WARNING, Scope.RAW_ROW, "order_count IS NULL"),
         Check("losses", "loss", WARNING, Scope.STAGED_ROW, "profit < 0"),
-        Check("lost_days", "only bad rows", WARNING, Scope.DAY_KEY, "staged_rows = 0"),
+        Check("lone_days", "unconfirmed", WARNING, Scope.DAY_KEY, "staged_rows < 2"),
         Check("zero_plan", "zero target", BLOCKING, Scope.CELL, "revenue_target = 0"),
     ]
     raw, targets, _ = sources()
     found = failures(quality.run_checks(raw, targets, checks))
-    assert found == {"null orders": 1, "loss": 1, "only bad rows": 5, "zero target": 1}
+    assert found == {"null orders": 1, "loss": 1, "unconfirmed": 4, "zero target": 1}
