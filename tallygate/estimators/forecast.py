@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
 from tallygate.functions.dates import days_in_month, month_number, month_of
+from tallygate.functions.literals import literal
 from tallygate.operators.joins import lookup
 from tallygate.operators.kpis import attach_targets
 from tallygate.schema import CELL, UNIT
@@ -98,7 +99,7 @@ def _best_blends(past_cases: DataFrame) -> DataFrame:
     """For each situation, the ``weights`` with the least absolute error on past cases."""
     # Whole amounts add up the same in any order, so a near tie is always decided the same way.
     error = F.rint(F.abs(_blended(F.col("weights")) - F.col("actual")))
-    blends = F.from_json(F.lit(str(_BLENDS)), "array<array<double>>")
+    blends = literal(_BLENDS, "array<array<double>>")
     return (
         past_cases.withColumn("actual", F.col("actual_revenue").cast("double"))
         .select("*", F.posexplode(blends).alias("blend", "weights"))

@@ -47,7 +47,7 @@ def _standardized(rows: DataFrame, **features: Column) -> DataFrame:
 def _learn_segments(points: DataFrame) -> Column:
     """Run Lloyd's algorithm, one aggregate per step, and return the final assignment."""
     segment = (F.col("x") > 0).cast("int") * 2 + (F.col("y") > 0).cast("int")
-    groups = _describe(points, segment, previous=segment, distance=F.lit(1.0))
+    groups = _describe(points, segment, previous=F.lit(None), distance=F.lit(1.0))
     while groups:
         centres = [(group.x, group.y) for group in groups]
         distance, *outsider = max(group.farthest for group in groups)

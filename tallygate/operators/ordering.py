@@ -1,8 +1,8 @@
 """Row numbers and look-backs over groups that are too large for one task.
 
 A window sends each group to a single task. These operators cut the sorted rows into blocks of
-similar size instead, wherever the groups begin and end, and pass one summary row per block and
-group from each block to the next.
+similar size instead, wherever the groups begin and end, and pass one summary row from each block
+to the next. There are as many blocks as shuffle partitions.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallygate.functions.literals import literal
 from tallygate.operators.joins import lookup
 from tallygate.storage import checkpoint
 
@@ -21,13 +22,19 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group from 1. ``order`` must leave no ties within a group."""
     blocks = _in_blocks(rows, group, order)
-    piece = ["_block", *group]
-    pieces = blocks.groupBy(piece).agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
-    # However large a group is, this window sees only one row for each block that it reaches.
-    rows_before = F.zeroifnull(F.sum("_rows").over(_preceding(group, "_block")))
-    shifts = pieces.select(*piece, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    position = F.col("_index") + F.col("_shift")
-    return lookup(blocks, shifts, piece).select(*rows.columns, position.alias(name))
+    sizes = blocks.groupBy("_block").agg(F.count("*"), F.min("_index"))
+    shifts, rows_before = {}, 0
+    for block, size, first_index in sorted(sizes.collect()):
+        shifts[block] = rows_before + 1 - first_index
+        rows_before += size
+    by_block = [shifts.get(block) for block in range(max(shifts, default=0) + 1)]
+    shift = literal(by_block, "array<bigint>")
+    overall = blocks.select(*rows.columns, (F.col("_index") + shift[F.col("_block")]).alias(name))
+    if not group:
+        return overall
+    starts = overall.groupBy(*group).agg(F.min(name).alias("_start"))
+    within_group = (F.col(name) - F.col("_start") + 1).alias(name)
+    return lookup(overall, starts, group).select(*rows.columns, within_group)
 
 
 def with_previous(

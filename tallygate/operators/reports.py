@@ -6,7 +6,7 @@ such a cell has no KPI row. ``measures.evaluate`` sums the whole plan instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
@@ -30,10 +30,12 @@ def headline(kpis: DataFrame) -> DataFrame:
 
 def monthly_vs_target(kpis: DataFrame) -> DataFrame:
     """Revenue against target for each month, numbered in calendar order."""
-    # One row per month is left by then, so the window is small however large the table is.
-    position = F.row_number().over(Window.orderBy("month")).cast("bigint").alias("position")
     months = kpis.groupBy("month").agg(*_totals())
-    return months.select("month", position, "revenue", "revenue_target", _on_target())
+    # The series has one entry per calendar month, however large the KPI table is.
+    series = months.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("series"))
+    numbered = series.select(F.posexplode("series")).select("pos", "col.*")
+    position = (F.col("pos") + 1).cast("bigint").alias("position")
+    return numbered.select("month", position, "revenue", "revenue_target", _on_target())
 
 
 def region_scorecard(kpis: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def refresh_incremental(
 ) -> DataFrame:
     """Update the stored KPI table in just the cells that deliveries touch, and reconcile it."""
     tables = Tables(spark, data_dir)
-    store = KpiStore(output_folder(spark, output_dir), tables.targets)
+    store = KpiStore(output_folder(spark, output_dir) / "incremental", tables.targets)
     if not store.table.exists():
         store.load(stage(tables.sales))
     store.apply(tables.deliveries)

@@ -27,6 +27,8 @@ _DIALECT = {
 _READ_OPTIONS = {
     **_DIALECT,
     "mode": "FAILFAST",
+    # A parser that skips unused columns does not notice a wrong number of fields.
+    "columnPruning": False,
     # Compare each file's header with the columns instead of binding them by position.
     "enforceSchema": False,
     # An empty field is null whatever this says. Left at its default, it would also turn the

@@ -1,17 +1,17 @@
 """A few Python records, such as the verdict of a gate, as a DataFrame."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.literals import literal
+
 
 def from_records(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """One row per record. Missing fields are null and fields outside the schema are ignored.
 
     The rows are a literal in the plan, so using them starts no Python worker.
     """
-    text = json.dumps(list(records), default=str)
-    rows = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    rows = literal(list(records), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))

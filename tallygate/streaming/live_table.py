@@ -24,7 +24,10 @@ _SETTINGS_LOCK = Lock()
 
 
 class LiveTable(ABC):
-    """Output and checkpoints in one folder. Starting on the same folder again resumes."""
+    """Output and checkpoints in one folder. Starting on the same folder again resumes.
+
+    A record that is sent more than once counts once, so senders may retry freely.
+    """
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
@@ -69,15 +72,14 @@ def read_inbox(inbox: SharedPath, schema: StructType | str) -> DataFrame:
 
 
 def replay(table: LiveTable, history: DataFrame, time_column: str, batches: int = 3) -> DataFrame:
-    """Backfill a new live table from stored rows, oldest first, and return its content.
+    """Backfill a live table from stored rows, oldest first, and return its content.
 
     The stream stops after each batch and resumes from its checkpoint for the next. Each batch
     reaches four times as far into the history as the one before, so that a mistake shows on a
-    small first batch and not at the end of a large one.
+    small first batch and not at the end of a large one. A backfill that was cut short is simply
+    run again.
     """
     inbox = table.folder / "inbox"
-    if inbox.exists():
-        raise FileExistsError(f"{table.folder.path} has been backfilled already")
     instant = F.unix_micros(time_column)
     first, last = history.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
     start = first

@@ -19,7 +19,8 @@ class LiveStaging(LiveTable):
     """Batch staging's rules on a stream, appended exactly once to two Parquet tables."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        outputs = {"staged": stage(stream), "quarantine": quarantine(stream)}
+        rejected = quarantine(stream).dropDuplicates(["record_id"])
+        outputs = {"staged": stage(stream), "quarantine": rejected}
         return {
             name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
             for name, rows in outputs.items()

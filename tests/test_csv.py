@@ -66,15 +66,16 @@ def test_a_missing_column_is_named(folder, tmp_path):
     [
         {"a": f"{HEADER}\n2026-01,West,Retail,lots\n"},
         {"a": f"{HEADER}\n2026-01,West,Retail\n"},
-        {"a": f"{HEADER},Note\n2026-01,West,Toys, Games,5,x\n"},
+        {"a": f"{HEADER},Note\n2026-01,West,Aisle 1,2,5,x\n"},
         {"a": f"{HEADER}\n", "b": "Month,Department,Region,RevenueTarget\n2026-01,x,y,1\n"},
     ],
 )
-def test_a_curated_source_fails_instead_of_guessing(folder, tmp_path, settings, files):
+@pytest.mark.parametrize("split_above", [0, 1_000])
+def test_a_curated_source_fails_instead_of_guessing(folder, tmp_path, settings, files, split_above):
     settings({"spark.sql.ansi.enabled": "false"})
     write_files(tmp_path, **files)
     with pytest.raises(SPARK_ERRORS):
-        read_csv(folder, TARGETS).collect()
+        read_csv(folder, TARGETS, split_above).collect()
 
 
 def test_a_drop_reports_the_first_problem_of_each_line():

@@ -12,7 +12,7 @@ from tallygate.refresh.scheduled import attempt
 from tallygate.sources.tables import SCHEMAS, Tables
 from tallygate.streaming import monitors
 from tallygate.streaming.gated_refresh import GatedRefresh
-from tallygate.streaming.live_table import LiveTable, read_inbox
+from tallygate.streaming.live_table import LiveTable, read_inbox, replay
 from tallygate.streaming.sales import LiveKpis, LiveStaging
 from tests.support import bag, frame, record, run_sql, sale, target
 from tests.worked_example import MANAGER, sources
@@ -55,7 +55,14 @@ def test_arrival_order_and_a_crash_do_not_matter(spark, odd_data, folder, tmp_pa
     assert expected.num_rows > 0
     assert bag(plain_numbers(restarted.read())) == bag(expected)
     if isinstance(restarted, LiveStaging):
-        assert bag(restarted.quarantined()) == bag(quarantine(rows))
+        assert bag(restarted.quarantined()) == bag(quarantine(rows).distinct())
+
+
+def test_a_backfill_that_was_cut_short_is_finished_by_a_rerun(spark, odd_data, folder):
+    deliveries, live = Tables(spark, odd_data).deliveries, monitors.QualityMonitor(folder)
+    deliver(live, deliveries.where("received_at < '2025-01-05'"))
+    counts = replay(live, deliveries, "received_at", batches=2)
+    assert bag(counts) == bag(run_sql(streams_sql.STREAM_QUALITY_MONITOR, odd_data))
 
 
 def test_a_late_record_splits_the_silence_it_falls_in(folder):
