@@ -2,7 +2,7 @@
 
 A window sends each group to a single task. These operators cut the sorted rows into blocks of
 similar size instead, wherever the groups begin and end, and pass one summary row from each block
-to the next. There are as many blocks as shuffle partitions.
+to the next. There are no more blocks than shuffle partitions.
 """
 
 from collections.abc import Sequence

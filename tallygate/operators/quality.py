@@ -111,18 +111,52 @@ CHECKS = (
 SENDER_CHECKS = (NULL_KEYS, DUPLICATE_GRAIN, PROFIT_OVER_REVENUE)
 
 
+def profile_sales(
+    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per cell: the figures, the row counts and the counters of the row and day-key checks.
+
+    Raw rows count toward the cell of their trimmed keys, undated ones under a null month. Rows
+    that differ in a ``by`` column are judged apart from each other.
+    """
+    rows = _count_per_row(raw, checks, rules, by)
+    counters = rows.drop(*by, *DAY_KEY, *FIGURES).columns
+    # A cell has 31 day keys at most. Counting them side by side saves a shuffle by day key.
+    staged_day = F.when(F.col("staged_rows") > 0, F.dayofmonth("order_date"))
+    per_day = ", ".join(f"count_if(_staged_day = {day})" for day in range(1, 32))
+    failing_days = {
+        check.counter: F.expr(f"size(filter(_per_day, staged_rows -> {check.failing}))")
+        for check in checks
+        if check.scope is Scope.DAY_KEY
+    }
+    return (
+        with_month(rows.withColumn("_staged_day", staged_day))
+        .groupBy(*by, *CELL)
+        .agg(
+            *figure_totals(),
+            *_sums(counters),
+            F.expr(f"array_remove(array({per_day}), 0)").alias("_per_day"),
+        )
+        .withColumns(failing_days)
+        .drop("_per_day")
+    )
+
+
+def check_against_plan(
+    sales_profile: DataFrame, targets: DataFrame, checks: Sequence[Check]
+) -> DataFrame:
+    """Complete a profile with each cell's target and the counters of the cell checks."""
+    return attach_targets(sales_profile, targets).withColumns(_failures(checks, Scope.CELL))
+
+
 def profile_cells(
     raw: DataFrame,
     targets: DataFrame,
     checks: Sequence[Check] = CHECKS,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """The whole profile: per cell, the row counts, the figures, the target and every counter.
-
-    Raw rows count toward the cell of their trimmed keys, undated ones under a null month.
-    """
-    cells = _count_per_cell(raw, checks, rules)
-    return attach_targets(cells, targets).withColumns(_failures(checks, Scope.CELL))
+    """The whole profile of a feed and its plan, one row per cell."""
+    return check_against_plan(profile_sales(raw, checks, rules), targets, checks)
 
 
 def tally(
@@ -172,7 +206,7 @@ def failures_by_region(raw: DataFrame, targets: DataFrame) -> DataFrame:
 
 def row_accounting(raw: DataFrame) -> DataFrame:
     """One row that says what became of all raw rows, and how many KPI rows they make."""
-    return tally(_count_per_cell(raw, checks=()), checks=())
+    return tally(profile_sales(raw, checks=()), checks=())
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -180,7 +214,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     counters = [check.counter for check in SENDER_CHECKS]
     records = deliveries.select("record_id", "delivery_id", *SALES_COLUMNS).distinct()
     return (
-        _count_per_cell(records, SENDER_CHECKS, by=["delivery_id"])
+        profile_sales(records, SENDER_CHECKS, by=["delivery_id"])
         .withColumnRenamed("raw_rows", "records")
         .groupBy("delivery_id")
         .agg(*_sums(["records", "rejected_rows", "staged_rows", *counters]))
@@ -193,33 +227,6 @@ def all_pass(checks: Sequence[Check]) -> Column:
     return reduce(and_, [F.col(check.counter) == 0 for check in checks])
 
 
-def _count_per_cell(
-    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """The profile without targets. Rows that differ in a ``by`` column are judged apart."""
-    rows = _count_per_row(raw, checks, rules, by)
-    counters = rows.drop(*by, *DAY_KEY, *FIGURES).columns
-    # A cell has 31 day keys at most. Counting them side by side saves a shuffle by day key.
-    staged_day = F.when(F.col("staged_rows") > 0, F.dayofmonth("order_date"))
-    per_day = ", ".join(f"count_if(_staged_day = {day})" for day in range(1, 32))
-    failing_days = {
-        check.counter: F.expr(f"size(filter(_per_day, staged_rows -> {check.failing}))")
-        for check in checks
-        if check.scope is Scope.DAY_KEY
-    }
-    return (
-        with_month(rows.withColumn("_staged_day", staged_day))
-        .groupBy(*by, *CELL)
-        .agg(
-            *figure_totals(),
-            *_sums(counters),
-            F.expr(f"array_remove(array({per_day}), 0)").alias("_per_day"),
-        )
-        .withColumns(failing_days)
-        .drop("_per_day")
-    )
-
-
 def _count_per_row(
     raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule], by: Sequence[str]
 ) -> DataFrame:

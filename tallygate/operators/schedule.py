@@ -4,8 +4,6 @@ The feed is not staged again for every run. Each row, and each conflict, is cred
 run that sees it, and a running sum over the runs gives every run's totals.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tallygate.operators.staging import is_valid, valid_rows
 from tallygate.schema import DAY_KEY, SALES_COLUMNS
 
 RUN_HOUR_UTC = 11
-_BEFORE_ALL_RUNS = date(1900, 1, 1)
+_BEFORE_ALL_RUNS = "DATE '0000-01-01'"
 
 
 def next_run_date(instant: Column | str, hour: int = RUN_HOUR_UTC) -> Column:
@@ -34,7 +32,7 @@ def next_run_date(instant: Column | str, hour: int = RUN_HOUR_UTC) -> Column:
 
 def replay_schedule(raw: DataFrame, deliveries: DataFrame, hour: int = RUN_HOUR_UTC) -> DataFrame:
     """One row per run that finds new deliveries: its counts and whether its gate passes."""
-    feed = raw.withColumn("run_date", F.lit(_BEFORE_ALL_RUNS)).unionByName(
+    feed = raw.withColumn("run_date", F.expr(_BEFORE_ALL_RUNS)).unionByName(
         deliveries.select(*SALES_COLUMNS, next_run_date("received_at", hour).alias("run_date"))
     )
     loaded = feed.groupBy("run_date").agg(
@@ -48,7 +46,7 @@ def replay_schedule(raw: DataFrame, deliveries: DataFrame, hour: int = RUN_HOUR_
     last_good_run = F.max(F.when(F.col("gate_passed"), F.col("run_date"))).over(so_far)
     return (
         added.withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in counts})
-        .where(F.col("run_date") != _BEFORE_ALL_RUNS)
+        .where(f"run_date > {_BEFORE_ALL_RUNS}")
         .withColumn("gate_passed", all_pass(SENDER_CHECKS))
         .withColumn("last_good_run", last_good_run)
     )

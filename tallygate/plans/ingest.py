@@ -1,14 +1,12 @@
 """Jobs that load unparsed source files and stage the sales feed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.kpis import REJECTED_VIEW, STAGED_VIEW
 from tallygate.operators.staging import dropped_rows, quarantine, stage
 from tallygate.plans.support import output_folder, plain_numbers
-from tallygate.sources.csv_drop import load_feeds, parse_feed
-from tallygate.sources.feeds import ACCESS, FEEDS, SALES, TARGETS, Feed
+from tallygate.sources.csv_drop import line_errors, load_feeds
+from tallygate.sources.feeds import ACCESS, SALES, TARGETS, Feed
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
 
@@ -36,8 +34,7 @@ def source_access_csv(
 
 def source_csv_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the line and the problem behind every refused file, for its sender to fix."""
-    lines = Tables(spark, data_dir).csv_lines
-    return reduce(DataFrame.unionByName, [parse_feed(lines, feed).errors() for feed in FEEDS])
+    return line_errors(Tables(spark, data_dir).csv_lines)
 
 
 def stage_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from tallygate.concurrency import run_together
 from tallygate.operators import reports
 from tallygate.operators.kpis import KPI_DATASET
-from tallygate.operators.quality import profile_cells
 from tallygate.operators.security import grants
-from tallygate.operators.staging import quarantine
-from tallygate.refresh.gates import Approval, Findings, Gates
+from tallygate.refresh.gates import STANDARD_GATES, Approval, Findings, Gates
 from tallygate.refresh.publication import GRANTS_TABLE, QUARANTINE_TABLE, Publication
 from tallygate.sources.csv_drop import load_feeds
 from tallygate.sources.feeds import FEEDS, Sources
@@ -27,7 +25,6 @@ REPORTS = {
     "dashboard": reports.dashboard,
 }
 REFUSED_FILES_TABLE = "refused_files"
-STANDARD_GATES = Gates()
 
 
 class Draft(NamedTuple):
@@ -63,21 +60,19 @@ def refresh_from_drop(
 def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STANDARD_GATES) -> Draft:
     """Do all of a refresh except writing the log that would make it current."""
     # Loading the mapping now lets a malformed access file fail the run before it writes.
-    sources = sources._replace(access=checkpoint(sources.access))
-    profile = checkpoint(profile_cells(sources.sales, sources.targets, gates.checks))
-    return write_outputs(gates.approve(profile), sources, output)
+    access = checkpoint(sources.access)
+    return write_outputs(gates.approve(sources), access, output)
 
 
-def write_outputs(approval: Approval, sources: Sources, output: SharedPath) -> Draft:
+def write_outputs(approval: Approval, access: DataFrame, output: SharedPath) -> Draft:
     """Write the extract, the reports, the quarantine and the grants as a new publication."""
     publication = Publication.begin(output)
+    panel = reports.quality_panel(approval.check_results)
     tables = {
-        QUARANTINE_TABLE: quarantine(sources.sales),
-        GRANTS_TABLE: grants(sources.access),
+        QUARANTINE_TABLE: approval.quarantine,
+        GRANTS_TABLE: grants(access),
         KPI_DATASET: approval.kpis,
-        "quality_panel": reports.quality_panel(approval.check_results).select(
-            "*", *reports.row_count_labels()
-        ),
+        "quality_panel": panel.select("*", *reports.row_count_labels()),
     }
 
     def write_report(name: str) -> None:

@@ -6,11 +6,15 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallygate.operators import quality
 from tallygate.operators.kpis import kpis_of_cells
-from tallygate.operators.quality import BLOCKING, CHECKS, ROW_COUNTS, Check, check_results, tally
 from tallygate.operators.reconciliation import TOLERANCE, reconcile
+from tallygate.operators.staging import RULES, Rule, quarantine
+from tallygate.sources.feeds import Sources
+from tallygate.storage import checkpoint
 
 PUBLISHED = "published"
+_COUNTS = [*quality.ROW_COUNTS, "kpi_rows"]
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Findings:
 
     @property
     def blocking_failures(self) -> list[CheckResult]:
-        blocking = (check for check in self.quality_checks if check.severity == BLOCKING)
+        blocking = (check for check in self.quality_checks if check.severity == quality.BLOCKING)
         return [check for check in blocking if not check.passed]
 
 
@@ -70,9 +74,10 @@ class ReconciliationError(GateError):
 
 
 class Approval(NamedTuple):
-    """KPI rows that have passed both gates, with the evidence."""
+    """KPI rows that have passed both gates, with the rows set aside and the evidence."""
 
     kpis: DataFrame
+    quarantine: DataFrame
     check_results: DataFrame
     findings: Findings
 
@@ -81,33 +86,55 @@ class Approval(NamedTuple):
 class Gates:
     """The conditions for publishing: no blocking check fails, and revenue reconciles."""
 
-    checks: tuple[Check, ...] = CHECKS
+    rules: tuple[Rule, ...] = RULES
+    checks: tuple[quality.Check, ...] = quality.CHECKS
     tolerance: Decimal = TOLERANCE
 
-    def approve(self, profile: DataFrame) -> Approval:
-        """Judge a stored result of ``profile_cells``; raise a ``GateError`` if it fails."""
-        counts = [*ROW_COUNTS, "kpi_rows"]
-        results = check_results(tally(profile, self.checks), self.checks, keep=counts)
-        rows = results.collect()
-        findings = Findings(
-            **{name: rows[0][name] for name in counts},
-            quality_checks=tuple(
-                CheckResult(row.check_name, row.severity, row.failed_rows, row.passed)
-                for row in rows
-            ),
+    def profile(self, sales: DataFrame) -> DataFrame:
+        """Reduce raw sales to the one row per cell that the gates need."""
+        return quality.profile_sales(sales, self.checks, self.rules)
+
+    def approve(self, sources: Sources, sales_profile: DataFrame | None = None) -> Approval:
+        """Judge the sources, by the ``profile`` of their sales if one is at hand already.
+
+        Raises a ``GateError`` unless they pass.
+        """
+        if sales_profile is None:
+            sales_profile = self.profile(sources.sales)
+        cells = checkpoint(quality.check_against_plan(sales_profile, sources.targets, self.checks))
+        results = quality.check_results(quality.tally(cells, self.checks), self.checks, _COUNTS)
+        findings = _enforce_quality(results)
+
+        sold = cells.where("staged_rows > 0")
+        kpis = kpis_of_cells(sold)
+        findings = _enforce_reconciliation(reconcile(sold, kpis, self.tolerance), findings)
+        return Approval(kpis, quarantine(sources.sales, self.rules), results, findings)
+
+
+STANDARD_GATES = Gates()
+
+
+def _enforce_quality(results: DataFrame) -> Findings:
+    rows = results.collect()
+    checks = tuple(
+        CheckResult(row.check_name, row.severity, row.failed_rows, row.passed) for row in rows
+    )
+    findings = Findings(**{name: rows[0][name] for name in _COUNTS}, quality_checks=checks)
+    if failures := findings.blocking_failures:
+        listed = "; ".join(f"{check.check_name} ({check.failed_rows})" for check in failures)
+        raise QualityGateError(f"blocking checks failed: {listed}", findings)
+    return findings
+
+
+def _enforce_reconciliation(reconciliation: DataFrame, findings: Findings) -> Findings:
+    totals = Reconciliation(*reconciliation.first())
+    findings = replace(findings, reconciliation=totals)
+    if not findings.staged_rows:
+        raise ReconciliationError("no row was staged, so there is no revenue to publish", findings)
+    if not totals.passed:
+        raise ReconciliationError(
+            f"revenue does not reconcile: {totals.staged_revenue} is staged, "
+            f"{totals.published_revenue} would be published",
+            findings,
         )
-        if failures := findings.blocking_failures:
-            listed = "; ".join(f"{check.check_name} ({check.failed_rows})" for check in failures)
-            raise QualityGateError(f"blocking checks failed: {listed}", findings)
-
-        cells = profile.where("staged_rows > 0")
-        kpis = kpis_of_cells(cells)
-        totals = Reconciliation(*reconcile(cells, kpis, self.tolerance).first())
-        findings = replace(findings, reconciliation=totals)
-        if not totals.passed:
-            raise ReconciliationError(
-                f"revenue does not reconcile: {totals.staged_revenue} is staged, "
-                f"{totals.published_revenue} would be published",
-                findings,
-            )
-        return Approval(kpis, results, findings)
+    return findings

@@ -7,7 +7,6 @@ tasks as a thousand small ones. A file with any faulty line is refused whole.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_, or_
 
@@ -29,59 +28,47 @@ BAD_QUOTING = "bad quoting"
 FIELD_COUNT = "field count"
 BAD_VALUE = "bad value"
 
-
-@dataclass(frozen=True)
-class ParsedFeed:
-    """The lines of one feed, each with its typed values and its ``problem``, if any."""
-
-    feed: Feed
-    lines: DataFrame
-
-    def errors(self) -> DataFrame:
-        """One row per faulty line. A bad header is reported once, as line 1."""
-        problem = F.col("problem")
-        # A plain filter would be pushed below the parsing and repeat it for every field.
-        judged = self.lines.withColumn("problem", F.explode(F.array(problem)))
-        line_no = F.when(problem == BAD_HEADER, 1).otherwise(F.col("line_no")).alias("line_no")
-        return (
-            judged.where(problem.isNotNull())
-            .select(F.lit(self.feed.name).alias("feed"), "file_id", line_no, "problem")
-            .distinct()
-        )
-
-    def refused_files(self) -> DataFrame:
-        """One row per refused file, with its number of faulty lines and its first fault."""
-        return (
-            self.errors()
-            .groupBy("feed", "file_id")
-            .agg(
-                F.count("*").alias("faulty_lines"),
-                F.min("line_no").alias("first_line_no"),
-                F.min_by("problem", "line_no").alias("first_problem"),
-            )
-        )
-
-    def rows(self) -> DataFrame:
-        """The typed data lines of the files that have no fault."""
-        refused = self.lines.where(F.col("problem").isNotNull()).select("file_id").distinct()
-        return lookup(self.lines.drop("problem"), refused, ["file_id"], "left_anti")
+_FILE = ["feed", "file_id"]
 
 
 def load_feeds(lines: DataFrame, feeds: Sequence[Feed], refusals: SharedPath) -> list[DataFrame]:
     """Return the rows of each feed's good files, and list the others in a table at ``refusals``."""
 
-    def parse_once(feed: Feed) -> ParsedFeed:
-        return ParsedFeed(feed, checkpoint(parse_feed(lines, feed).lines))
+    def parse_once(feed: Feed) -> DataFrame:
+        return checkpoint(_parse(lines, feed))
 
     parsed = run_together(lines.sparkSession, [partial(parse_once, feed) for feed in feeds])
-    refused = reduce(DataFrame.unionByName, [feed.refused_files() for feed in parsed])
-    if count := StoredTable(refusals).replace(refused).read().count():
+    refused = StoredTable(refusals).replace(_refused_files(_errors(parsed))).read()
+    if count := refused.count():
         logger.warning("%d malformed files were refused; see %s", count, refusals.path)
-    return [feed.rows() for feed in parsed]
+    return [lookup(rows, refused, _FILE, "left_anti").drop("feed", "problem") for rows in parsed]
+
+
+def line_errors(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per faulty line, with its first problem. A bad header is reported once, as line 1."""
+    return _errors([_parse(lines, feed) for feed in feeds])
+
+
+def read_lines(drop: SharedPath, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Read a folder with one subfolder of files per feed as lines; ``file_id`` is the path."""
+    texts = [
+        drop.spark.read.text((drop / feed.name).path).select(
+            F.lit(feed.name).alias("feed"),
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            # A split is always read from its start to its end, also when a task is retried.
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
+        for feed in feeds
+    ]
+    order = ["split_start", "read_order"]
+    lines = reduce(DataFrame.unionByName, texts)
+    return with_position(lines, ["file_id"], order, "line_no").drop(*order)
 
 
-def parse_feed(lines: DataFrame, feed: Feed) -> ParsedFeed:
-    """Judge and convert every line of a feed's files."""
+def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines of a feed's files, each with its typed values and its ``problem``, if any."""
     lines = lines.where(F.col("feed") == feed.name)
     has_no_header = F.col("width").isNull()
     is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
@@ -103,31 +90,12 @@ def parse_feed(lines: DataFrame, feed: Feed) -> ParsedFeed:
         .when(F.size("fields") != F.col("width"), FIELD_COUNT)
         .when(reduce(or_, malformed), BAD_VALUE)
     )
-    judged = typed.select(
-        "file_id",
+    return typed.select(
+        *_FILE,
         "line_no",
         *[F.col(f"{name}_value").alias(name) for name in values],
         problem.alias("problem"),
     )
-    return ParsedFeed(feed, judged)
-
-
-def read_lines(drop: SharedPath, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Read a folder with one subfolder of files per feed as lines; ``file_id`` is the path."""
-    texts = [
-        drop.spark.read.text((drop / feed.name).path).select(
-            F.lit(feed.name).alias("feed"),
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            # A split is always read from its start to its end, also when a task is retried.
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-        for feed in feeds
-    ]
-    order = ["split_start", "read_order"]
-    lines = reduce(DataFrame.unionByName, texts)
-    return with_position(lines, ["file_id"], order, "line_no").drop(*order)
 
 
 def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -146,3 +114,21 @@ def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def _named_once(header: str) -> Column:
     return F.size(F.filter("names", lambda name: name == header)) == 1
+
+
+def _errors(parsed_feeds: list[DataFrame]) -> DataFrame:
+    problem = F.col("problem")
+    # A plain filter on the problem would be pushed below the parsing and repeat it per field.
+    unpushed = F.explode(F.array(problem)).alias("problem")
+    judged = [rows.select(*_FILE, "line_no", unpushed) for rows in parsed_feeds]
+    faulty = reduce(DataFrame.unionByName, judged).where(problem.isNotNull())
+    line_no = F.when(problem == BAD_HEADER, 1).otherwise(F.col("line_no"))
+    return faulty.withColumn("line_no", line_no).distinct()
+
+
+def _refused_files(errors: DataFrame) -> DataFrame:
+    return errors.groupBy(_FILE).agg(
+        F.count("*").alias("faulty_lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.min_by("problem", "line_no").alias("first_problem"),
+    )

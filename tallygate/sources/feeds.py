@@ -27,6 +27,10 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in self.fields)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The feed's columns of a table from any other source, cast to their declared types."""
+        return rows.select([rows[field.name].cast(field.data_type) for field in self.fields])
+
 
 SALES = Feed(
     "sales",

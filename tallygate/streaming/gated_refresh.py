@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygate.operators.joins import lookup
-from tallygate.operators.quality import profile_cells
 from tallygate.operators.staging import standardize, with_month
-from tallygate.refresh.full import STANDARD_GATES, write_outputs
-from tallygate.refresh.gates import Findings, Gates
+from tallygate.refresh.full import write_outputs
+from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
 from tallygate.refresh.publication import Publication
 from tallygate.refresh.scheduled import RefreshStatus, attempt
 from tallygate.schema import CELL, SALES_COLUMNS
@@ -31,7 +30,7 @@ class GatedRefresh(LiveTable):
 
     The gates read a stored cell profile, and a batch profiles again only the cells it touches.
     Once a bad delivery has arrived, the last good publication stays current until that delivery
-    is withdrawn. The base sales and the targets must stay the same for the life of the folder.
+    is withdrawn. Targets and grants may change between runs, but the base sales may not.
     """
 
     def __init__(self, folder: SharedPath, base: Sources, gates: Gates = STANDARD_GATES):
@@ -81,21 +80,20 @@ class GatedRefresh(LiveTable):
     def _refresh(self, changed_records: DataFrame) -> Findings:
         started = time.monotonic()
         self._update_profile(changed_records)
-        approval = self._gates.approve(checkpoint(self._profile.read()))
-        sources = self._base._replace(sales=self._feed())
-        return write_outputs(approval, sources, self._output).commit(started)
+        profile = self._profile.read().dropna(subset="raw_rows")
+        approval = self._gates.approve(self._base._replace(sales=self._feed()), profile)
+        return write_outputs(approval, self._base.access, self._output).commit(started)
 
     def _update_profile(self, changed_records: DataFrame) -> None:
-        feed, checks = self._feed(), self._gates.checks
+        feed = self._feed()
         if not self._profile.exists():
-            self._profile.replace(profile_cells(feed, self._base.targets, checks))
+            self._profile.replace(self._gates.profile(feed))
             return
         touched = checkpoint(with_month(standardize(changed_records)).select(CELL).distinct())
         keyed = with_month(standardize(feed.withColumn("raw", F.struct(*SALES_COLUMNS))))
         rows = lookup(keyed, touched, CELL, "left_semi").select("raw.*")
-        counters = profile_cells(rows, self._base.targets, checks)
         # The lookup gives a cell that a withdrawal has emptied a blank row to replace its old one.
-        self._profile.upsert(lookup(touched, counters, CELL))
+        self._profile.upsert(lookup(touched, self._gates.profile(rows), CELL))
 
     def _feed(self) -> DataFrame:
         records = self._records.read()

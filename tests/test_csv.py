@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallygate.sources.csv_drop import load_feeds, parse_feed, read_lines
+from tallygate.sources.csv_drop import line_errors, load_feeds, read_lines
 from tallygate.sources.csv_files import read_csv, write_csv
 from tallygate.sources.feeds import ACCESS, SALES, TARGETS
 from tallygate.sources.stored_table import StoredTable
@@ -84,7 +84,7 @@ def test_a_drop_reports_the_first_problem_of_each_line():
         [HEADER, "m,r,d,1", 'm,"r,d', "m,r,x", "", "m,r,d,1.234", HEADER],
         ["Month,Region,Region,Department,RevenueTarget", "m,r,r,d,x"],
     )
-    assert sorted(parse_feed(lines, TARGETS).errors().collect()) == [
+    assert sorted(line_errors(lines).collect()) == [
         ("targets", 0, 3, "bad quoting"),
         ("targets", 0, 4, "field count"),
         ("targets", 0, 6, "bad value"),

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tallygate.operators.staging import RULES, Rule
 from tallygate.refresh.full import REPORTS, refresh
 from tallygate.refresh.gates import Gates, QualityGateError, ReconciliationError
 from tallygate.refresh.publication import LOG_FILE, Publication
@@ -104,6 +105,9 @@ def test_a_run_that_dies_before_its_log_is_never_current(folder, monkeypatch):
     assert current.table("monthly_vs_target").count() == 3
 
 
-def test_the_tolerance_can_be_changed(folder):
-    findings = refresh(sources(targets=[target()]), folder, Gates(tolerance=Decimal(201)))
+def test_rules_and_tolerance_can_be_changed(folder):
+    impossible = Rule("impossible profit", "profit IS NULL OR profit <= revenue")
+    gates = Gates(rules=(*RULES, impossible), tolerance=Decimal(201))
+    findings = refresh(sources([sale(profit=500)], [target()]), folder, gates)
     assert findings.reconciliation.passed
+    assert impossible.reason in column(Publication.current(folder).table("quarantine"), "reason")

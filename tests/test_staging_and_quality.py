@@ -1,8 +1,11 @@
+import math
+
 import pytest
 
 from tallygate.operators import quality
 from tallygate.operators.quality import BLOCKING, WARNING, Check, Scope
 from tallygate.operators.staging import RULES, Rule, dropped_rows, quarantine, stage
+from tallygate.sources import feeds
 from tests.support import bag, column, frame, sale
 from tests.worked_example import SALES, sources
 
@@ -21,6 +24,15 @@ def test_staging_twice_or_in_other_partitions_changes_nothing():
     assert bag(stage(stage(raw))) == bag(stage(raw.repartition(7))) == bag(stage(raw))
 
 
+def test_loosely_typed_rows_are_staged_once_they_conform():
+    schema = (
+        "note string, order_date string, region string, department string, revenue double, "
+        "profit double, order_count bigint, data_source string"
+    )
+    rows = [("", "2026-01-05", "West", "Retail", x, 20.0, 1, "POS") for x in (100.004, math.nan)]
+    assert bag(stage(feeds.SALES.conform(frame(schema, rows)))) == {(*sale(), "2026-01"): 1}
+
+
 def test_quarantine_gives_the_first_reason_and_keeps_rows_as_they_came():
     padded = sale(region=" West ", orders=-3)
     assert bag(quarantine(sources([padded, padded]).sales)) == {
