@@ -56,12 +56,12 @@ def valid_rows(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def stage(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The staged table: each distinct valid row once, with its month. Also works on a stream.
+    """The staged table: each distinct valid row once, with its month.
 
     Rows that share a day key but differ elsewhere all stay. Such a conflict has to stop a
     refresh, so it is never settled here by picking one of them.
     """
-    return with_month(valid_rows(raw, rules).select(SALES_COLUMNS).dropDuplicates())
+    return with_month(valid_rows(raw, rules).select(SALES_COLUMNS).distinct())
 
 
 def quarantine(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

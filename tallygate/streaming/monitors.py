@@ -20,6 +20,7 @@ from tallygate.schema import DAY_KEY, GRANT, SALES_COLUMNS
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath, checkpoint
 from tallygate.streaming.live_table import LiveTable, on_update
+from tallygate.streaming.repeats import first_arrivals
 
 
 class QualityMonitor(LiveTable):
@@ -37,7 +38,7 @@ class QualityMonitor(LiveTable):
             **{check.counter: is_valid() & F.expr(check.failing) for check in blocking},
         }
         counts = (
-            stream.dropDuplicates(["record_id"])
+            first_arrivals(stream, "record_id")
             .groupBy(utc_date("received_at").alias("received_date"), "data_source")
             .agg(
                 F.count("*").alias("records"),
@@ -133,7 +134,7 @@ class DeniedRequests(LiveTable):
         self._counts = StoredTable(folder / "denials", ["request_date", "user_email"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = stream.dropDuplicates(["request_id"])
+        requests = first_arrivals(stream, "request_id")
         is_denied = F.col("allowed").isNull()
         counts = (
             salted_lookup(requests, self._scopes, GRANT, spread_by=["request_id"])

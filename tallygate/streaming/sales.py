@@ -8,19 +8,22 @@ from tallygate.functions.amounts import figure_totals
 from tallygate.operators.deliveries import ARRIVAL_ORDER, usable_records
 from tallygate.operators.kpis import KPI_DATASET, attach_targets
 from tallygate.operators.measures import values_of
-from tallygate.operators.staging import quarantine, stage, with_month
-from tallygate.schema import CELL, FIGURES
+from tallygate.operators.staging import quarantine, valid_rows, with_month
+from tallygate.schema import CELL, FIGURES, SALES_COLUMNS
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath
 from tallygate.streaming.live_table import LiveTable, on_update
+from tallygate.streaming.repeats import first_arrivals
 
 
 class LiveStaging(LiveTable):
     """Batch staging's rules on a stream, appended exactly once to two Parquet tables."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rejected = quarantine(stream).dropDuplicates(["record_id"])
-        outputs = {"staged": stage(stream), "quarantine": rejected}
+        outputs = {
+            "staged": with_month(first_arrivals(valid_rows(stream).select(SALES_COLUMNS))),
+            "quarantine": first_arrivals(quarantine(stream), "record_id"),
+        }
         return {
             name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
             for name, rows in outputs.items()

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tallygate.operators.joins import lookup, salted_lookup
 from tallygate.operators.ordering import with_position, with_previous
 from tallygate.plans import checks, metrics, reporting
-from tests.support import bag, final_plan, frame
+from tallygate.sources.tables import SCHEMAS
+from tallygate.streaming.live_table import read_inbox
+from tallygate.streaming.repeats import first_arrivals
+from tests.support import bag, final_plan, frame, record
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,6 +74,18 @@ def test_a_value_is_carried_across_blocks_but_not_across_groups(timeline):
     assert bag(with_previous(timeline, ["name"], ["at"], "value", "previous")) == bag(expected)
 
 
+def test_copies_in_a_stream_are_thinned_out_before_they_reach_the_state(folder):
+    records = [record(1, "2026-01-06")] * 30_000 + [record(2, "2026-01-06", region=None)] * 2
+    frame("sales_deliveries", records).write.parquet((folder / "inbox").path)
+    rows = first_arrivals(read_inbox(folder / "inbox", SCHEMAS["sales_deliveries"]), "record_id")
+    query = rows.writeStream.trigger(availableNow=True).start(
+        (folder / "rows").path, checkpointLocation=(folder / "checkpoint").path
+    )
+    query.awaitTermination()
+    assert bag(folder.spark.read.parquet((folder / "rows").path)) == dict.fromkeys(records, 1)
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_top_shortfalls_are_cut_down_before_the_shuffle(spark, small_sample):
     plan = final_plan(reporting.report_top_shortfalls(spark, small_sample))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
