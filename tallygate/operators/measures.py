@@ -54,6 +54,7 @@ class Measure:
         return ratio(numerator, denominator, self.places)
 
 
+# The catalog: the owning teams, and each measure with its column, title, owner and grain.
 FINANCE, SALES_OPS, ANALYTICS = "Finance", "Sales Ops", "Business Analytics"
 
 REVENUE = Measure("revenue", "Revenue", FINANCE, Grain.DAY)

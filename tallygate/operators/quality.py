@@ -54,6 +54,7 @@ class Check:
     failing: str
 
 
+# The eight governed checks, under the names and in the order in which they are reported.
 MISSING_DATE = Check(
     "missing_date", "raw: missing OrderDate", WARNING, Scope.RAW_ROW, "order_date IS NULL"
 )

@@ -9,6 +9,7 @@ from tallygate.functions.amounts import total
 from tallygate.operators.kpis import attach_targets
 from tallygate.schema import CELL
 
+# The smallest difference between the two totals that stops a refresh.
 TOLERANCE = Decimal("0.05")
 
 

@@ -19,6 +19,7 @@ from tallygate.operators.quality import (
 from tallygate.operators.staging import is_valid, valid_rows
 from tallygate.schema import DAY_KEY, SALES_COLUMNS
 
+# The refresh is scheduled for this hour, Monday to Friday.
 RUN_HOUR_UTC = 11
 _BEFORE_ALL_RUNS = "DATE '0000-01-01'"
 

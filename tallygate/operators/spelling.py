@@ -1,19 +1,20 @@
 """Matching names that are at most two edits apart, without comparing all pairs.
 
-Each name is given signatures such that any two names within two edits share one. An equi-join on
-signatures then finds every match, and the edit distance is computed only for what it finds.
+Two such names become equal when at most two characters are deleted from each, so an equi-join on
+what is left finds every match. Few deletions have to be tried: the first edit can always be put
+where the names' common beginning ends, and the second where their common ending begins. Those
+places are *forks*, at which names with the same beginning or ending part ways, and even a very
+long name has few of them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.operators.joins import lookup
+from tallygate.storage import checkpoint
 
-MAX_EDITS = 2
-_SHORT_NAME = 48
-_SEGMENTS = 24
+_MAX_EDITS = 2
+_PIECE = 64
 
 
 def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
@@ -23,16 +24,9 @@ def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFra
     """
     folded = rows.withColumn("text", F.lower(column))
     spellings = known.groupBy(F.lower(column).alias("text")).agg(F.min(column).alias("suggestion"))
-
-    wanted = _signatures(folded.select("text").distinct(), growths=[-1, 0, 1])
-    offered = _signatures(spellings, growths=[0]).drop("text")
-    # Spark's size estimate counts names and not signatures, so it must not choose a broadcast.
-    shared = wanted.join(offered.hint("merge"), "signature")
-    candidates = shared.select("text", "suggestion").distinct()
-
-    distance = F.levenshtein("text", F.lower("suggestion"), MAX_EDITS)
     nearest = (
-        candidates.withColumn("distance", distance)
+        _candidates(folded.select("text").distinct(), spellings)
+        .withColumn("distance", F.levenshtein("text", F.lower("suggestion"), _MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("text")
         .agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
@@ -41,59 +35,74 @@ def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFra
     return matched.select(*rows.columns, "nearest.suggestion", "nearest.distance")
 
 
-def _signatures(names: DataFrame, growths: Sequence[int]) -> DataFrame:
-    """All signatures of each ``text``. Names near the length limit get both kinds."""
-    # Each name grows into hundreds of rows, so spread the names before that and not after.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = names.repartition(tasks, "text")
-    short = _without_two_characters(names.where(F.length("text") <= _SHORT_NAME + MAX_EDITS))
-    long = _without_two_segments(names.where(F.length("text") > _SHORT_NAME), growths)
-    return short.unionByName(long)
+def _candidates(unknown: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The pairs of an unknown ``text`` and a ``suggestion`` that deletions make equal."""
+    # Each name grows into dozens of rows, so spread the names before that and not after.
+    tasks = int(unknown.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = unknown.unionByName(spellings, allowMissingColumns=True)
+    names = both.withColumn("name", F.xxhash64("text")).repartition(tasks, "name")
+    remains = _after_deletions(checkpoint(names.join(_forks(names), "name", "left")))
 
+    wanted = remains.where(F.col("suggestion").isNull()).drop("suggestion")
+    offered = remains.where(F.col("suggestion").isNotNull()).drop("text")
+    # Spark's size estimate counts names and not deletions, so it must not choose a broadcast.
+    return wanted.join(offered.hint("merge"), "remains").drop("remains").distinct()
 
-def _without_two_characters(names: DataFrame) -> DataFrame:
-    """Hash every way of deleting up to two characters; near names have a result in common.
 
-    The two extra positions lie past the end, where deleting changes nothing.
-    """
-    first, second, length = F.col("first"), F.col("second"), F.length("text")
-    rest = F.concat(_part(F.lit(0), first), _part(first + 1, second), _part(second + 1, length))
-    return _with_pairs(names, length + 2).select(*names.columns, _signature(rest))
+def _forks(names: DataFrame) -> DataFrame:
+    """Per name, the positions at which it can first and last differ from one of the other side."""
+    steps = _steps(names)
+    is_fork = (F.min("next") != F.max("next")) & (F.min("is_known") != F.max("is_known"))
+    forks = steps.groupBy("stem").agg(is_fork.alias("is_fork")).where("is_fork")
+    return (
+        lookup(steps, forks, ["stem"], "left_semi")
+        .groupBy("name")
+        .agg(F.collect_set("first").alias("firsts"), F.collect_set("last").alias("lasts"))
+    )
 
 
-def _without_two_segments(names: DataFrame, growths: Sequence[int]) -> DataFrame:
-    """Hash every way of leaving out two segments, which costs time linear in a name's length.
+def _steps(names: DataFrame) -> DataFrame:
+    """Read each name forwards and backwards: per step, the ``stem`` so far and what comes ``next``.
 
-    Two edits touch at most two of a known name's segments, and can be assigned to a pair so that
-    each grows by at most one character. A misspelling is cut once for every such growth.
+    A name is read in pieces, so that a long one is not hashed from its start at every step.
     """
-    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
-    known_length = F.length("text") - first_growth - second_growth
-
-    def start(segment: Column) -> Column:
-        return F.floor(segment.cast("bigint") * known_length / _SEGMENTS).cast("int")
-
-    first, second = F.col("first"), F.col("second")
-    before = _part(F.lit(0), start(first))
-    between = _part(start(first + 1) + first_growth, start(second) + first_growth)
-    after = _part(start(second + 1) + first_growth + second_growth, F.length("text"))
-    return (
-        _with_pairs(names, F.lit(_SEGMENTS))
-        .withColumn("first_growth", F.explode(F.lit(list(growths))))
-        .withColumn("second_growth", F.explode(F.lit(list(growths))))
-        .select(*names.columns, _signature(known_length, before, between, after))
+    readings = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading")
+    start, offset, length = F.col("start"), F.col("offset"), F.col("length")
+    pieces = (
+        names.select("*", F.length("text").alias("length"), readings)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length, F.lit(_PIECE))))
+        .withColumn("before", F.xxhash64("backwards", F.left("reading", start)))
+        .withColumn("piece", F.substring("reading", start + 1, _PIECE))
+    )
+    offsets = F.sequence(F.lit(0), F.least(length - start, F.lit(_PIECE - 1)))
+    return pieces.withColumn("offset", F.explode(offsets)).select(
+        "name",
+        F.col("suggestion").isNotNull().alias("is_known"),
+        F.xxhash64("before", F.left("piece", offset)).alias("stem"),
+        F.xxhash64(F.substring("piece", offset + 1, 1)).alias("next"),
+        F.when(F.col("backwards") == 0, start + offset).alias("first"),
+        F.when(F.col("backwards") == 1, length - 1 - start - offset).alias("last"),
     )
 
 
-def _with_pairs(names: DataFrame, positions: Column) -> DataFrame:
-    """Repeat each row for every ``first`` < ``second`` below ``positions``."""
-    firsts = names.withColumn("first", F.explode(F.sequence(F.lit(0), positions - 2)))
-    return firsts.withColumn("second", F.explode(F.sequence(F.col("first") + 1, positions - 1)))
+def _after_deletions(names: DataFrame) -> DataFrame:
+    """A hash of what ``remains`` of each name, for every choice of deletions at its forks.
 
+    The positions just outside a name stand for deleting nothing. Two neighbours are tried as
+    well, since in a run like "aaaa" the common beginning and ending can overlap.
+    """
+    first, last, length = F.col("first"), F.col("last"), F.length("text")
 
-def _part(start: Column, end: Column) -> Column:
-    return F.substring("text", start + 1, end - start)
+    def each_of(forks: str, *others: Column) -> Column:
+        return F.explode(F.array_union(F.coalesce(forks, F.array()), F.array(*others)))
 
+    def part(start: Column, end: Column) -> Column:
+        return F.substring("text", start + 1, end - start)
 
-def _signature(*parts: Column) -> Column:
-    return F.xxhash64(*parts).alias("signature")
+    remains = F.concat(part(F.lit(0), first), part(first + 1, last), part(last + 1, length))
+    return (
+        names.withColumn("first", each_of("firsts", F.lit(-1)))
+        .withColumn("last", each_of("lasts", first + 1, length))
+        .where(first < last)
+        .select("text", "suggestion", F.xxhash64(remains).alias("remains"))
+    )

@@ -23,6 +23,7 @@ class Rule(NamedTuple):
     condition: str
 
 
+# The rules of the sales feed, in the order in which their reasons take precedence.
 RULES = (
     Rule("missing OrderDate", "order_date IS NOT NULL"),
     Rule("negative Revenue", "revenue >= 0"),

@@ -38,6 +38,7 @@ LOG_SCHEMA = """
     duration_s decimal(12,3)
 """
 
+# The columns of the CSV extract, under the headers that its consumers know.
 EXTRACT = Feed(
     "extract",
     KPI_DATASET,

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 
-from tests.support import instant, money
+from tests.support import instant, money, sale, target
 
 REGIONS = ["West", "West", "West", "East", "East", " West", "West\u3000", "west", "West\t", "Ünï"]
 DEPARTMENTS = ["Garden", "Garden", "Toys, Games", 'Screens 27"', "\u00a0Garden", "  ", "", "茶器"]
@@ -36,6 +36,14 @@ INSTANTS = [
     "2025-01-12T23:30:00",
     "2025-03-01T00:00:00",
 ]
+# Against a revenue of 100: runs of misses that end at a tie, a null target and a missing month.
+STREAKY_TARGETS = {
+    **dict.fromkeys(["2023-11", "2023-12", "2024-01"], 101),
+    "2024-02": 100,
+    **dict.fromkeys(["2024-03", "2024-04"], 150),
+    "2024-05": None,
+    **dict.fromkeys(["2024-06", "2024-07", "2024-09", "2024-10", "2024-11", "2024-12"], 200),
+}
 
 # Deliberately corrupted CSV text, one entry per file.
 SALES_HEADER = "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource"
@@ -112,6 +120,9 @@ def odd_tables(seed: int, passes_gates: bool = False) -> dict[str, list[tuple]]:
     sales, targets = [sales_row() for _ in range(500)], [target_row() for _ in range(400)]
     sales.append((date(2023, 6, 1), "Vast", "Garden", Decimal(HUGE), Decimal(f"-{HUGE}"), 1, None))
     targets.append(("2023-06", "Vast", "Garden", Decimal("0.01")))
+    for month, amount in STREAKY_TARGETS.items():
+        sales.append(sale(f"{month}-10", "Streaky", revenue=100))
+        targets.append(target(month, "Streaky", amount=amount))
     if passes_gates:
         sales, targets = _without_blocking_rows(sales), list({t[:3]: t for t in targets}.values())
 

@@ -43,3 +43,9 @@ def test_job_matches_its_statement(name, data_dir, results):
     expected = run_sql(statement_of(STATED_JOBS[name]), data_dir)
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_the_odd_tables_give_the_job_something_to_return(name, odd_data, publishable_odd_data):
+    statement = statement_of(STATED_JOBS[name])
+    assert any(run_sql(statement, tables).num_rows for tables in (odd_data, publishable_odd_data))

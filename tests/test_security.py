@@ -29,6 +29,7 @@ def test_the_chief_sees_every_granted_region(kpis):
     assert {row.region for row in rows} == {"West", "East"}
 
 
+# The callers and the injection attempt are made up for the test.
 @pytest.mark.parametrize("email", [STRANGER, CHIEF.upper(), f" {CHIEF}", "%", "' OR '1'='1", None])
 def test_everybody_else_sees_nothing(kpis, email):
     access = frame("user_region", [*ACCESS, (STRANGER, "*"), (STRANGER, None), (None, "West")])

@@ -1,4 +1,7 @@
+"""All names and their misspellings here are made up for the tests."""
+
 import random
+from itertools import product
 
 import pytest
 
@@ -25,7 +28,7 @@ def misspell(name: str, alphabet: str, chance: random.Random) -> str:
     return name
 
 
-@pytest.mark.parametrize("lengths", [(0, 7), (45, 53), (70, 75)], ids=["short", "border", "long"])
+@pytest.mark.parametrize("lengths", [(0, 7), (45, 53), (61, 67), (70, 75), (126, 130)], ids=str)
 def test_matches_equal_those_of_comparing_all_pairs(lengths):
     chance, alphabet = random.Random(0), "abAÉé茶😀 "
     known = ["".join(chance.choices(alphabet, k=chance.randint(*lengths))) for _ in range(12)]
@@ -39,6 +42,19 @@ def test_matches_equal_those_of_comparing_all_pairs(lengths):
     assert sorted(with_nearest_name(*frames, "name").collect()) == sorted(map(nearest, names))
 
 
+def test_a_pair_is_found_without_the_forks_of_other_names():
+    """Each pair is wrapped in a letter of its own, so that it shares no stem with another."""
+    words = ["".join(letters) for size in range(6) for letters in product("ab", repeat=size)]
+    pairs = [
+        tuple(chr(ord("一") + number) * 2 + word + chr(ord("一") + number) * 2 for word in pair)
+        for number, pair in enumerate(product(words, repeat=2))
+    ]
+    frames = [frame("name string", [(name,) for name in side]) for side in zip(*pairs)]
+    found = with_nearest_name(*frames, "name").dropna().collect()
+    distances = [(*pair, edit_distance(*pair)) for pair in pairs]
+    assert sorted(found) == sorted(match for match in distances if match[2] <= 2)
+
+
 def test_only_unplanned_regions_are_listed(spark, write_tables):
     sold = ["West", " West", "WEST", "WEST", "Wset", "Eest\t", "Nowhere", "  ", None]
     planned = ["West ", "East", "Best", None]
