@@ -25,9 +25,7 @@ def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFra
     folded = rows.withColumn("text", F.lower(column))
     spellings = known.groupBy(F.lower(column).alias("text")).agg(F.min(column).alias("suggestion"))
     nearest = (
-        _candidates(folded.select("text").distinct(), spellings)
-        .withColumn("distance", F.levenshtein("text", F.lower("suggestion"), _MAX_EDITS))
-        .where(F.col("distance") >= 0)
+        _near_pairs(folded.select("text").distinct(), spellings)
         .groupBy("text")
         .agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
     )
@@ -35,18 +33,26 @@ def with_nearest_name(rows: DataFrame, known: DataFrame, column: str) -> DataFra
     return matched.select(*rows.columns, "nearest.suggestion", "nearest.distance")
 
 
-def _candidates(unknown: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The pairs of an unknown ``text`` and a ``suggestion`` that deletions make equal."""
+def _near_pairs(unknown: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each unknown ``text`` with every ``suggestion`` within two edits, and the ``distance``."""
     # Each name grows into dozens of rows, so spread the names before that and not after.
     tasks = int(unknown.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = unknown.unionByName(spellings, allowMissingColumns=True)
     names = both.withColumn("name", F.xxhash64("text")).repartition(tasks, "name")
     remains = _after_deletions(checkpoint(names.join(_forks(names), "name", "left")))
 
-    wanted = remains.where(F.col("suggestion").isNull()).drop("suggestion")
-    offered = remains.where(F.col("suggestion").isNotNull()).drop("text")
-    # Spark's size estimate counts names and not deletions, so it must not choose a broadcast.
-    return wanted.join(offered.hint("merge"), "remains").drop("remains").distinct()
+    is_known = F.col("suggestion").isNotNull()
+    wanted = remains.where(~is_known).select("text", "remains", F.col("gaps").alias("own_gaps"))
+    offered = remains.where(is_known).select("suggestion", "remains", "gaps")
+    # A gap in one name is an insertion or a deletion; the same gap in both is one substitution.
+    edits = F.size(F.array_union("own_gaps", "gaps"))
+    return (
+        # Spark's size estimate counts names and not deletions, so it must not choose a broadcast.
+        wanted.join(offered.hint("merge"), "remains")
+        .where(edits <= _MAX_EDITS)
+        .groupBy("text", "suggestion")
+        .agg(F.min(edits).alias("distance"))
+    )
 
 
 def _forks(names: DataFrame) -> DataFrame:
@@ -86,10 +92,11 @@ def _steps(names: DataFrame) -> DataFrame:
 
 
 def _after_deletions(names: DataFrame) -> DataFrame:
-    """A hash of what ``remains`` of each name, for every choice of deletions at its forks.
+    """For every choice of deletions at a name's forks: a hash of what ``remains``, and the gaps.
 
     The positions just outside a name stand for deleting nothing. Two neighbours are tried as
-    well, since in a run like "aaaa" the common beginning and ending can overlap.
+    well, since in a run like "aaaa" the common beginning and ending can overlap. They leave two
+    gaps at one place, and the second is numbered below zero to tell it from the first.
     """
     first, last, length = F.col("first"), F.col("last"), F.length("text")
 
@@ -100,9 +107,11 @@ def _after_deletions(names: DataFrame) -> DataFrame:
         return F.substring("text", start + 1, end - start)
 
     remains = F.concat(part(F.lit(0), first), part(first + 1, last), part(last + 1, length))
+    last_gap = F.when(first < 0, last).when(last == first + 1, -last).otherwise(last - 1)
+    gaps = F.array_compact(F.array(F.when(first >= 0, first), F.when(last < length, last_gap)))
     return (
         names.withColumn("first", each_of("firsts", F.lit(-1)))
         .withColumn("last", each_of("lasts", first + 1, length))
-        .where(first < last)
-        .select("text", "suggestion", F.xxhash64(remains).alias("remains"))
+        .where((first < last) & (last <= length))
+        .select("text", "suggestion", F.unhex(F.md5(remains)).alias("remains"), gaps.alias("gaps"))
     )
