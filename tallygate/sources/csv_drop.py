@@ -78,7 +78,7 @@ def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     texts = split.withColumns(
-        {field.name: F.try_element_at("fields", f"{field.name}_at") for field in feed.fields}
+        {field.name: F.get("fields", f"{field.name}_at") for field in feed.fields}
     ).withColumns({field.name: field_text(F.col(field.name)) for field in feed.fields})
     values = {field.name: parse_value(F.col(field.name), field.data_type) for field in feed.fields}
     typed = texts.withColumns({f"{name}_value": value for name, value in values.items()})
@@ -99,17 +99,17 @@ def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _layouts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """For each file with a good header: its ``width`` and the position of every feed column."""
+    """Per header: the index of every feed column, and its ``width``, null if it is bad."""
     header = F.regexp_replace("line_text", "\\A\ufeff", "")
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id", F.transform(split_fields(header), field_text).alias("names")
     )
     positions = [
-        F.array_position("names", field.header).cast("int").alias(f"{field.name}_at")
+        (F.array_position("names", field.header) - 1).cast("int").alias(f"{field.name}_at")
         for field in feed.fields
     ]
     is_good = reduce(and_, [_named_once(field.header) for field in feed.fields])
-    return headers.where(is_good).select("file_id", F.size("names").alias("width"), *positions)
+    return headers.select("file_id", F.when(is_good, F.size("names")).alias("width"), *positions)
 
 
 def _named_once(header: str) -> Column:
