@@ -22,6 +22,7 @@ from tallygate.storage import checkpoint
 # Bins are 4% wide at first, which covers every possible amount with about a thousand of them.
 _BINS_PER_LOG_UNIT = 25
 _FINE_BINS = 10_000
+_LOW_BITS = 30
 
 # The clipping helpers travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,13 +88,15 @@ def _clip_histograms(
         result = pa.struct([("fences", pa.list_(fence)), ("settled", pa.bool_())])
         return pa.array([_clip(bins.as_py(), deviations) for bins in histograms], result)
 
-    exact = F.col("cents").cast("decimal(18,0)")
+    weighted = F.col("cents").cast("decimal(18,0)") * F.col("count")
     summary = F.struct(
         F.min("cents").alias("low"),
         F.max("cents").alias("high"),
         F.sum("count").alias("count"),
-        F.sum(exact * F.col("count")).alias("sum"),
-        F.sum(exact * exact * F.col("count")).alias("squares"),
+        F.sum(weighted).alias("sum"),
+        # In two parts, since squares of the largest amounts would overflow a decimal sum.
+        F.sum(weighted * F.shiftright("cents", _LOW_BITS)).alias("squares_high"),
+        F.sum(weighted * (F.col("cents") % 2**_LOW_BITS)).alias("squares_low"),
     )
     clippings = (
         amounts.groupBy(*UNIT, bin_of)
@@ -126,8 +129,10 @@ def _clip(bins: list[dict], deviations: int) -> dict:
 
 def _fence(bins: list[dict], deviations: int) -> tuple[int, int]:
     """The lowest and highest amount that stay, in integers, so that a tie is never misjudged."""
-    count, total, squares = (
-        sum(int(entry[moment]) for entry in bins) for moment in ("count", "sum", "squares")
+    count, total, squares_high, squares_low = (
+        sum(int(entry[moment]) for entry in bins)
+        for moment in ("count", "sum", "squares_high", "squares_low")
     )
+    squares = (squares_high << _LOW_BITS) + squares_low
     reach = math.isqrt(deviations**2 * count * (count * squares - total**2) // max(count - 1, 1))
     return -((reach - total) // count), (total + reach) // count

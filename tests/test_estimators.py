@@ -115,6 +115,7 @@ def test_outliers_of_awkward_units():
         "a cent apart": [2500] * 60 + [2500.01, 2600],
         "low side": [0] + [1000 + offset for offset in range(50)],
         "vast": [1] * 30 + ["9999999999999999.99"],
+        "mostly vast": ["9999999999999999.99"] * 150 + ["9999999999999999.98", 1],
         "staircase": [1] * 40 + [10**power for power in range(1, 13)],
         None: [round(1000 + chance.paretovariate(1.1), 2) for _ in range(3_000)],
     }
