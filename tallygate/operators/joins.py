@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+KEY_BUCKETS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +40,17 @@ def salted_lookup(
     return lookup(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def possibly_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``table``, and all rows of some other keys, without a shuffle.
+
+    Keys are compared by hash bucket, so at most ``KEY_BUCKETS`` numbers are broadcast however
+    large the table is. The more keys it has, the more other keys get through.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket")
+    occupied = F.broadcast(table.select(bucket).distinct())
+    return rows.select("*", bucket).join(occupied, "_bucket", "left_semi").drop("_bucket")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the ``order`` columns, nulls coming first.
 

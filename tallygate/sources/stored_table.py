@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.operators.joins import latest, lookup
+from tallygate.operators.joins import latest, lookup, possibly_matching
 from tallygate.storage import SharedPath, Versions
 
 _MARKER = "_version.json"
@@ -76,7 +76,7 @@ class StoredTable:
         keys = wanted.select(key).distinct()
 
         def restrict(rows: DataFrame) -> DataFrame:
-            keyed = rows.where(in_partitions).select("*", key)
+            keyed = possibly_matching(rows.where(in_partitions).select("*", key), keys, ["_key"])
             return lookup(keyed, keys, ["_key"], "left_semi").drop("_key")
 
         return self._overlay(restrict)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygate.operators.joins import lookup
+from tallygate.operators.joins import lookup, possibly_matching
 from tallygate.operators.staging import standardize, with_month
 from tallygate.refresh.full import write_outputs
 from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
@@ -91,7 +91,7 @@ class GatedRefresh(LiveTable):
             return
         touched = checkpoint(with_month(standardize(changed_records)).select(CELL).distinct())
         keyed = with_month(standardize(feed.withColumn("raw", F.struct(*SALES_COLUMNS))))
-        rows = lookup(keyed, touched, CELL, "left_semi").select("raw.*")
+        rows = possibly_matching(keyed, touched, CELL).select("raw.*")
         # The lookup gives a cell that a withdrawal has emptied a blank row to replace its old one.
         self._profile.upsert(lookup(touched, self._gates.profile(rows), CELL))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallygate.operators import joins
 from tallygate.operators.joins import lookup, salted_lookup
 from tallygate.operators.ordering import with_position, with_previous
 from tallygate.plans import checks, metrics, reporting
@@ -61,6 +62,14 @@ def test_a_salted_lookup_splits_it_without_adaptive_execution(skewed, settings):
     assert bag(salted) == bag(plain)
 
 
+def test_the_bucket_filter_keeps_every_wanted_key_and_splits_none(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 64)
+    kept = joins.possibly_matching(skewed, frame("key bigint", [(7,), (None,)]), ["key"])
+    before, after = (dict(rows.groupBy("key").count().collect()) for rows in (skewed, kept))
+    assert {7, None} < after.keys() and len(after) < 50
+    assert after.items() <= before.items()
+
+
 @pytest.mark.parametrize("group", [["name"], []])
 def test_positions_equal_those_of_a_window(timeline, group):
     position = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("at")))
