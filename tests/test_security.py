@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tallygate.operators import security
@@ -54,6 +55,14 @@ def test_the_secured_table_gives_each_user_their_secured_read(kpis, folder):
     assert "PartitionFilters: [isnotnull(user_bucket" in final_plan(table.read_as(MANAGER))
 
 
+def test_a_users_rows_lie_together_in_each_file(folder, tmp_path):
+    rows = [(f"{number % 300}@example.com", "West") for number in range(3_000)]
+    SecuredTable(folder).replace(frame("user_region", rows))
+    files = [pq.read_table(path)["user_email"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == len(rows)
+    assert all(emails == sorted(emails) for emails in files)
+
+
 def test_replacing_the_secured_table_takes_revoked_access_away(kpis, folder):
     table = SecuredTable(folder)
     table.replace(security.entitlements(kpis, sources().access))
