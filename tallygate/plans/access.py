@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators import security
 from tallygate.operators.staging import stage
-from tallygate.plans.support import kpis_of, output_folder, plain_numbers
+from tallygate.plans.support import kpis_of, plain_numbers
 from tallygate.sources.secured_table import SecuredTable
 from tallygate.sources.tables import Tables
+from tallygate.storage import output_folder
 
 # A regional manager, the finance chief, and somebody without any grant.
 CALLERS = ("online.lead@corp.example", "finance.chief@corp.example", "visitor@corp.example")

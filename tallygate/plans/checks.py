@@ -7,10 +7,10 @@ from tallygate.operators.kpis import attach_targets, cell_totals, kpis_of_cells
 from tallygate.operators.reconciliation import reconcile, unreconciled_cells
 from tallygate.operators.staging import stage, valid_rows, with_month
 from tallygate.operators.targets import audit_targets, uncovered_cells
-from tallygate.plans.support import output_folder, plain_numbers
+from tallygate.plans.support import plain_numbers
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
-from tallygate.storage import checkpoint
+from tallygate.storage import checkpoint, output_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

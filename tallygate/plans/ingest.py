@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.kpis import REJECTED_VIEW, STAGED_VIEW
 from tallygate.operators.staging import dropped_rows, quarantine, stage
-from tallygate.plans.support import output_folder, plain_numbers
+from tallygate.plans.support import plain_numbers
 from tallygate.sources.csv_drop import line_errors, load_feeds
 from tallygate.sources.feeds import ACCESS, SALES, TARGETS, Feed
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
+from tallygate.storage import output_folder
 
 
 def source_sales_csv(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators import kpis, measures, targets, trends
 from tallygate.operators.staging import stage
-from tallygate.plans.support import kpis_of, output_folder, plain_numbers
+from tallygate.plans.support import kpis_of, plain_numbers
 from tallygate.schema import DAY_KEY
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
+from tallygate.storage import output_folder
 
 FIRST_QUARTER_CORE_RANGE = MappingProxyType(
     {

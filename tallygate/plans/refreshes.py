@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.concurrency import run_together
 from tallygate.functions.amounts import figure_totals
 from tallygate.operators.schedule import replay_schedule
-from tallygate.plans.support import (
-    output_folder,
-    plain_numbers,
-    updated_access,
-    updated_sales,
-    updated_targets,
-)
+from tallygate.plans.support import plain_numbers, updated_access, updated_sales, updated_targets
 from tallygate.refresh.audit import AUDIT_SCHEMA, audit
 from tallygate.refresh.full import draft_publication, refresh, refresh_from_drop
 from tallygate.refresh.gates import GateError
@@ -27,7 +21,7 @@ from tallygate.sources.csv_files import read_source_folder, write_source_folder
 from tallygate.sources.feeds import Sources
 from tallygate.sources.records import from_records
 from tallygate.sources.tables import Tables
-from tallygate.storage import SharedPath, scratch_folder
+from tallygate.storage import SharedPath, output_folder, scratch_folder
 
 
 def refresh_end_to_end(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.plans.support import output_folder, plain_numbers
+from tallygate.plans.support import plain_numbers
 from tallygate.sources.tables import Tables
+from tallygate.storage import output_folder
 from tallygate.streaming import monitors
 from tallygate.streaming.gated_refresh import GatedRefresh
 from tallygate.streaming.live_table import LiveTable, replay

@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.deliveries import restatements
 from tallygate.operators.staging import stage
-from tallygate.plans.support import (
-    output_folder,
-    plain_numbers,
-    updated_access,
-    updated_sales,
-    updated_targets,
-)
+from tallygate.plans.support import plain_numbers, updated_access, updated_sales, updated_targets
 from tallygate.refresh.incremental import KpiStore
 from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
 from tallygate.sources.tables import Tables
+from tallygate.storage import output_folder
 
 
 def merge_sales_deliveries(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,9 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.session import is_local
+from tallygate.session import is_local, overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class SharedPath:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -46,11 +53,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears under its name only once it is complete."""
         draft = self._location.suffix(".draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._location):
@@ -103,6 +113,37 @@ class Versions:
         return self.folder / f"v{number:06d}"
 
 
+class Workspace:
+    """The intermediate tables of one operator, in a new folder on shared storage.
+
+    A stored table outlives any executor, and unlike a checkpoint it is read by column and has a
+    known size. In a ``with`` block the folder is removed at the end of the block; otherwise it
+    lasts as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = scratch_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, and free the shuffle files that it took."""
+        spark, table = rows.sparkSession, self._folder / f"table-{next(self._numbers)}"
+        with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.options(**_QUICK_COMPRESSION).parquet(table.path)
+        return spark.read.schema(rows.schema).parquet(table.path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder._file_system.delete(self._folder._location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table on shared storage that lasts as long as the application."""
+    return Workspace(rows.sparkSession, "rows").store(rows)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor."""
     _checkpoint_root(rows.sparkSession)
@@ -114,6 +155,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, _checkpoint_root(spark)).new_temporary_folder(purpose)
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
+    """The folder that a job writes to: the caller's, or else a new working folder."""
+    return SharedPath(spark, output_dir) if output_dir else scratch_folder(spark, "output")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
