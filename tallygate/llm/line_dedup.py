@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.llm.columns import differing_bits, prefixed, unused_name
+from tallygate.llm.columns import prefixed, unused_name
 from tallygate.operators.joins import SALTS, lookup
 from tallygate.storage import Workspace, materialize
 
@@ -30,11 +30,17 @@ _LEVELS_PER_DOUBLING = 2
 _NEIGHBOURS = 8
 # A token that stands in more than this share of the lines is spread over several tasks.
 _COMMON_SHARE = 1 / 256
+_TOKEN_BITS = 40
+# Lines of more tokens than this would saturate 64 bits, and get a bitmap of 128.
+_SHORT_LINE = 80
+# Up to this many hashes of lines are broadcast to fetch their texts; more are joined by a shuffle.
+_MOST_BROADCAST_LINES = 4_000_000
 
 # A line is known by its document and its place: a hash of the text, then the line number.
 _LINE = ["document", "place"]
 _OTHER_LINE = [f"other_{name}" for name in _LINE]
-_BITMAP = ["even_bits", "odd_bits"]
+_BITMAP = ["bits", "upper_bits"]
+_PROBES, _INDEXED = 1, 2
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -59,8 +65,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         summaries = work.store(_summaries(lines, _rarity_levels(lines, line_count), jaccard))
 
         settled = _confirmed(_neighbour_candidates(summaries, jaccard), lines, jaccard, work)
-        still_open = summaries.join(settled, _LINE, "left_anti")
-        candidates = _prefix_candidates(still_open, summaries, jaccard, line_count)
+        settled = work.store(settled)
+        candidates = _prefix_candidates(summaries, settled, jaccard, line_count)
         removed = settled.union(_confirmed(candidates, lines, jaccard, work))
         kept = materialize(_numbers_by_row(lines.select(_LINE).join(removed, _LINE, "left_anti")))
     return _rebuilt(documents, kept)
@@ -103,8 +109,13 @@ class _Jaccard:
         return self.reached_by(F.shiftright(F.expr("size + other_size") - _bitmap_distance(), 1))
 
 
+def _words(line: str) -> Column:
+    """The pieces of a normalised line, among which runs of spaces leave empty ones."""
+    return F.split(line, " ")
+
+
 def _tokens(line: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0))
+    return F.array_distinct(F.array_remove(_words(line), ""))
 
 
 def _has_tokens(text: Column) -> Column:
@@ -116,31 +127,39 @@ def _document() -> Column:
 
 
 def _bitmap_distance() -> Column:
-    return differing_bits((F.col(word), F.col(f"other_{word}")) for word in _BITMAP)
+    """At least so many tokens stand in only one of two lines."""
+    whole, upper = (F.col(word).bitwiseXOR(F.col(f"other_{word}")) for word in _BITMAP)
+    by_halves = F.bit_count(upper) + F.bit_count(whole.bitwiseXOR(upper))
+    return F.coalesce(by_halves, F.bit_count(whole))
 
 
 def _first_occurrences(documents: DataFrame) -> DataFrame:
-    """Each distinct line where it first stands. Its later copies need no further thought."""
-    lines = documents.select(
+    """Each distinct normalised line where it first stands. Its later copies need no thought."""
+    texts = documents.select(
         _document().alias("document"),
         F.shiftleft(F.hash("text").cast("bigint"), 32).alias("start"),
-        F.posexplode(F.split("text", "\n")).alias("number", "line"),
+        F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ").alias("text"),
     )
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     where = F.struct("document", F.expr("start + number").alias("place"))
-    firsts = lines.where(_has_tokens(F.col("line"))).groupBy("line").agg(F.min(where).alias("at"))
+    firsts = lines.where("trim(line) != ''").groupBy("line").agg(F.min(where).alias("at"))
     return firsts.select("at.*", "line")
 
 
+def _slot(token_hash: Column, slots: int) -> Column:
+    return token_hash.bitwiseAND(F.lit(slots - 1).cast("bigint")).cast("int")
+
+
 def _rarity_levels(lines: DataFrame, line_count: int) -> bytes:
-    """For each hash slot, the logarithm of the number of lines with a token in that slot.
+    """For each hash slot, the logarithm of how often its tokens occur in all distinct lines.
 
     Tokens that share a slot look more common than they are. That costs time but no matches,
     since the filters hold for any order that all lines agree on.
     """
-    size = min(RARITY_SLOTS, _SLOTS_PER_ROW + 8 * line_count)
-    used = lines.select(F.explode(_tokens("line")).alias("token"))
-    used = used.select(F.pmod(F.hash("token"), F.lit(size)).cast("bigint").alias("slot"))
-    counts = used.union(lines.sparkSession.range(size)).groupBy("slot").count()
+    slots = min(RARITY_SLOTS, 8 << line_count.bit_length())
+    words = lines.select(F.explode(_words("line")).alias("word"))
+    used = words.select(_slot(F.xxhash64("word"), slots).alias("slot"))
+    counts = used.union(lines.sparkSession.range(slots)).groupBy("slot").count()
     level = F.char(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).alias("level")
     in_order = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
     rows = counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(F.array_join(in_order, ""))
@@ -151,21 +170,22 @@ def _summaries(lines: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
     """Each line's size, bitmap and prefix. A prefix token is its level, followed by its hash."""
 
     def ranked(token_hash: Column) -> Column:
-        level = F.substring(F.lit(levels), F.pmod(token_hash, F.lit(len(levels))) + 1, 1)
-        return F.shiftleft(F.ascii(level.cast("string")).cast("bigint"), 32) + token_hash
+        level = F.substring(F.lit(levels), _slot(token_hash, len(levels)) + 1, 1)
+        leading = F.shiftleft(F.ascii(level.cast("string")).cast("bigint"), _TOKEN_BITS)
+        return leading.bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _TOKEN_BITS))
 
     def parities(is_counted: str) -> Column:
-        flip = f"shiftleft(bigint({is_counted}), h >> 1)"
+        flip = f"shiftleft({is_counted}, int(h & 63L))"
         return F.expr(f"aggregate(hashes, 0L, (bits, h) -> bits ^ {flip})")
 
-    hashes = F.transform(_tokens("line"), lambda token: F.hash(token))
-    hashed = lines.select(*_LINE, hashes.alias("hashes")).withColumn("size", F.size("hashes"))
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    hashed = lines.select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
     rarest_first = F.sort_array(F.transform("hashes", ranked))
-    return hashed.select(
+    return hashed.withColumn("size", F.size("hashes")).select(
         *_LINE,
         "size",
-        parities("~h & 1").alias("even_bits"),
-        parities("h & 1").alias("odd_bits"),
+        parities("1L").alias("bits"),
+        F.when(F.col("size") > _SHORT_LINE, parities("h >>> 63")).alias("upper_bits"),
         F.slice(rarest_first, 1, jaccard.prefix_length()).alias("prefix"),
     )
 
@@ -187,24 +207,38 @@ def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _prefix_candidates(
-    probing: DataFrame, indexed: DataFrame, jaccard: _Jaccard, line_count: int
+    summaries: DataFrame, settled: DataFrame, jaccard: _Jaccard, line_count: int
 ) -> DataFrame:
-    """Pair each probing line with all earlier lines that pass the filters.
+    """Pair each line that is not settled with all earlier lines that pass the filters.
 
-    The index entries of a common token are salted, and its probes are copied to every salt.
+    A line is indexed under one salt of a common token, and probes all of them. Other tokens have
+    a single salt, so most entries serve both sides of the join and are shuffled only once.
     """
-
-    def entries(summaries: DataFrame) -> DataFrame:
-        prefix_tokens = F.posexplode("prefix").alias("position", "token")
-        return summaries.select(*_LINE, "size", *_BITMAP, prefix_tokens)
-
     common_level = math.ceil(math.log2(SALTS + line_count * _COMMON_SHARE) * _LEVELS_PER_DOUBLING)
-    salts = F.when(F.col("token") >= common_level << 32, SALTS).otherwise(1)
-    first_key = F.col("token") * SALTS
-    index = entries(indexed).withColumn("token", first_key + F.pmod(F.hash(*_LINE), salts))
-    probes = entries(probing).withColumn(
-        "token", F.explode(F.sequence(first_key, first_key + salts - 1))
+    is_common = f"token >= {common_level << _TOKEN_BITS}"
+    entries = (
+        summaries.join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+        .withColumn("own_salt", F.pmod(F.hash(*_LINE), SALTS))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .selectExpr(
+            "*",
+            f"""explode_outer(CASE WHEN {is_common} THEN
+                    IF(settled, array(own_salt), sequence(0, {SALTS - 1})) END) AS salt""",
+        )
+        .selectExpr(
+            *_LINE,
+            "size",
+            *_BITMAP,
+            "position",
+            f"token % {2**_TOKEN_BITS} + coalesce(salt, 0) AS token",
+            f"IF(salt != own_salt, {_PROBES}, IF(settled, {_INDEXED}, NULL)) AS only_role",
+        )
+        .repartition("token")
     )
+    # Plain filters would be pushed below the shuffle, and each side would then get its own.
+    entries = entries.withColumn("only_role", F.explode(F.array("only_role")))
+    probes = entries.where(f"only_role IS DISTINCT FROM {_INDEXED}")
+    index = entries.where(f"only_role IS DISTINCT FROM {_PROBES}")
     return probes.join(
         prefixed(index, "other_").hint("merge"),
         [
@@ -223,8 +257,11 @@ def _confirmed(
     """The lines that truly match one of their candidates. The likeliest one is tried first."""
     distance = F.min(_bitmap_distance()).alias("distance")
     pairs = work.store(candidates.groupBy(*_LINE, *_OTHER_LINE).agg(distance))
-    involved = pairs.select(_LINE).union(pairs.select(_OTHER_LINE)).distinct()
-    texts = work.store(lines.join(involved, _LINE, "left_semi"))
+    ends = F.explode(F.array(F.xxhash64(*_LINE), F.xxhash64(*_OTHER_LINE)))
+    involved = pairs.select(ends.alias("involved")).distinct()
+    if involved.count() <= _MOST_BROADCAST_LINES:
+        involved = F.broadcast(involved)
+    texts = work.store(lines.join(involved, F.xxhash64(*_LINE) == F.col("involved"), "left_semi"))
 
     def matching(tried: DataFrame) -> DataFrame:
         both = lookup(tried, texts, _LINE, "inner")
