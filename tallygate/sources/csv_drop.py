@@ -18,6 +18,7 @@ from tallygate.functions.csv_fields import field_text, parse_value, split_fields
 from tallygate.operators.joins import lookup
 from tallygate.operators.ordering import with_position
 from tallygate.sources.feeds import FEEDS, Feed
+from tallygate.sources.records import from_records
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath, checkpoint
 
@@ -50,21 +51,36 @@ def line_errors(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 
 def read_lines(drop: SharedPath, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Read a folder with one subfolder of files per feed as lines; ``file_id`` is the path."""
-    texts = [
-        drop.spark.read.text((drop / feed.name).path).select(
-            F.lit(feed.name).alias("feed"),
+    """Read a folder with one subfolder of files per feed as lines; ``file_id`` is the path.
+
+    A file without any bytes gets one empty line, so that it is refused and not overlooked.
+    """
+    texts = {feed.name: drop.spark.read.text((drop / feed.name).path) for feed in feeds}
+    by_feed = [
+        text.select(
+            F.lit(name).alias("feed"),
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             # A split is always read from its start to its end, also when a task is retried.
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
         )
-        for feed in feeds
+        for name, text in texts.items()
     ]
+    # A scan and a listing spell a path without a host differently.
+    path = F.regexp_replace("file_id", r"^(\w+):///", "$1:/")
     order = ["split_start", "read_order"]
-    lines = reduce(DataFrame.unionByName, texts)
-    return with_position(lines, ["file_id"], order, "line_no").drop(*order)
+    lines = reduce(DataFrame.unionByName, by_feed).withColumn("file_id", path)
+    lines = with_position(lines, ["file_id"], order, "line_no").drop(*order)
+
+    listing = [
+        {"feed": name, "file_id": file, "line_text": "", "line_no": 1}
+        for name, text in texts.items()
+        for file in text.inputFiles()
+    ]
+    schema = "feed string, file_id string, line_text string, line_no bigint"
+    listed = from_records(drop.spark, listing, schema).withColumn("file_id", path)
+    return lines.unionByName(listed.join(lines.select("file_id").distinct(), "file_id", "anti"))
 
 
 def _parse(lines: DataFrame, feed: Feed) -> DataFrame:

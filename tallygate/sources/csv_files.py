@@ -2,21 +2,25 @@
 
 This is the loader for a curated source folder, where one malformed value should fail the run.
 ``csv_drop`` loads files from many senders and refuses the bad ones one by one.
+
+Files of any size are split among tasks at line feeds. A line with an odd number of quotes opens or
+closes a value that spans lines, so counting such lines through a file tells which lines belong
+together, wherever the splits fall.
 """
 
-from functools import partial
+import csv
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from tallygate.concurrency import run_together
-from tallygate.functions.csv_fields import parse_value
+from tallygate.functions.csv_fields import field_text, parse_value, split_fields
 from tallygate.sources.feeds import FEEDS, Feed, Field, Sources
-from tallygate.storage import SharedPath
-
-# Larger files are split among tasks at line ends, so their values may not hold line breaks.
-SPLIT_FILES_ABOVE_BYTES = 1 << 30
+from tallygate.storage import SharedPath, checkpoint
 
 _DIALECT = {
     "header": True,
@@ -24,17 +28,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {
-    **_DIALECT,
-    "mode": "FAILFAST",
-    # A parser that skips unused columns does not notice a wrong number of fields.
-    "columnPruning": False,
-    # Compare each file's header with the columns instead of binding them by position.
-    "enforceSchema": False,
-    # An empty field is null whatever this says. Left at its default, it would also turn the
-    # quoted empty text "" into null.
-    "nullValue": "\0null\0",
-}
+_SPLIT = ["file", "split_start"]
 
 
 def write_csv(rows: DataFrame, target: SharedPath, feed: Feed) -> None:
@@ -43,34 +37,18 @@ def write_csv(rows: DataFrame, target: SharedPath, feed: Feed) -> None:
     named.write.options(**_DIALECT).csv(target.path)
 
 
-def read_csv(
-    source: SharedPath, feed: Feed, split_above_bytes: int = SPLIT_FILES_ABOVE_BYTES
-) -> DataFrame:
+def read_csv(source: SharedPath, feed: Feed) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header, as typed rows.
 
-    Columns are bound by header name, in any order, and other columns are ignored.
+    Columns are bound by header name, in any order, and other columns are ignored. An empty field
+    is null, a quoted one is empty text, and empty lines are skipped.
     """
-
-    def reader(multi_line: bool):
-        return source.spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
-
-    header = reader(multi_line=False).csv(source.path).schema
-    missing = [field.header for field in feed.fields if field.header not in header.names]
-    if missing:
-        raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}")
-
-    # Spark applies a filter on file size while it lists files, so each file is read once.
-    is_large = F.col("_metadata.file_size") > split_above_bytes
-    values = [_typed(field).alias(field.name) for field in feed.fields]
-    whole = reader(multi_line=True).schema(header).csv(source.path).where(~is_large)
-    split = reader(multi_line=False).schema(header).csv(source.path).where(is_large)
-    return whole.select(values).unionByName(split.select(values))
+    return _read({feed: source})[0]
 
 
 def read_source_folder(folder: SharedPath) -> Sources:
     """Read ``sales_ops.csv``, ``kpi_targets.csv`` and ``user_region.csv``."""
-    reads = [partial(read_csv, folder / f"{feed.table}.csv", feed) for feed in FEEDS]
-    return Sources(*run_together(folder.spark, reads))
+    return Sources(*_read({feed: folder / f"{feed.table}.csv" for feed in FEEDS}))
 
 
 def write_source_folder(sources: Sources, folder: SharedPath) -> SharedPath:
@@ -83,6 +61,105 @@ def write_source_folder(sources: Sources, folder: SharedPath) -> SharedPath:
     return folder
 
 
+def _read(sources: Mapping[Feed, SharedPath]) -> list[DataFrame]:
+    """Look over all files in one job that parses nothing, and plan the parsing from that."""
+    spark = next(iter(sources.values())).spark
+    lines = run_together(spark, [partial(_lines, *source) for source in sources.items()])
+    header = "min_by(line, IF(line IN ('', '\\r'), NULL, (split_start, read_order))) AS header"
+    counts = ["sum(toggles) AS toggles", "sum(headings) AS headings"]
+    by_file = reduce(DataFrame.union, lines).groupBy("feed", "file")
+    files = by_file.agg(*map(F.expr, [header, *counts])).dropna().collect()
+    plans = [
+        partial(_rows, own_lines, [file for file in files if file.feed == feed.name], feed, source)
+        for own_lines, (feed, source) in zip(lines, sources.items())
+    ]
+    return run_together(spark, plans)
+
+
+def _lines(feed: Feed, source: SharedPath) -> DataFrame:
+    """Lines with their place, and a 1 if they open or close a quote or look like the header."""
+    names_all = reduce(and_, (F.col("value").contains(field.header) for field in feed.fields))
+    return source.spark.read.text(source.path, lineSep="\n").select(
+        F.lit(feed.name).alias("feed"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles"""),
+        names_all.cast("int").alias("headings"),
+    )
+
+
+def _rows(lines: DataFrame, files: list[Row], feed: Feed, source: SharedPath) -> DataFrame:
+    names = _shared_header(files, feed, source)
+    if unclosed := [file.file for file in files if file.toggles % 2]:
+        raise ValueError(f"{unclosed[0]} has a quote that is never closed")
+
+    records = lines.where("headings = 0")
+    if intricate := [file.file for file in files if file.toggles or file.headings > 1]:
+        is_intricate = F.col("file").isin(intricate)
+        plain = records.where(~is_intricate).select("line")
+        records = plain.union(_rejoined_records(lines.where(is_intricate)))
+
+    record = F.expr("IF(endswith(line, '\\r'), left(line, length(line) - 1), line)").alias("line")
+    records = records.where("line NOT IN ('', '\\r')").select(record)
+    split = records.withColumn("fields", split_fields(F.col("line")))
+    fields = F.when(F.size("fields") == len(names), F.col("fields")).otherwise(_malformed_record())
+    checked = split.select(fields.alias("fields"))
+    texts = checked.select([_text(names.index(f.header)).alias(f.header) for f in feed.fields])
+    return texts.select([_typed(field).alias(field.name) for field in feed.fields])
+
+
+def _shared_header(files: list[Row], feed: Feed, source: SharedPath) -> tuple[str, ...]:
+    headers = {tuple(next(csv.reader([file.header]))) for file in files} or {()}
+    if len(headers) > 1:
+        raise ValueError(f"the files of {source.path} do not share one header")
+    [names] = headers
+    if missing := [field.header for field in feed.fields if field.header not in names]:
+        raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}")
+    if repeated := [field.header for field in feed.fields if names.count(field.header) > 1]:
+        raise ValueError(f"{source.path} repeats the columns {', '.join(repeated)}")
+    return names
+
+
+def _rejoined_records(lines: DataFrame) -> DataFrame:
+    """The records of files in which a line cannot be understood without those before it.
+
+    Counts are carried from split to split, so no task sees more than one split of a file.
+    """
+
+    def counts_before(group: list[str], order: str) -> list[Column]:
+        window = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.zeroifnull(F.sum(mark).over(window)) for mark in ("toggles", "headings")]
+
+    lines = checkpoint(lines)
+    splits = lines.groupBy(_SPLIT).sum("toggles", "headings").toDF(*_SPLIT, "toggles", "headings")
+    carried = F.array(*counts_before(["file"], "split_start")).alias("carried")
+    toggles, headings = counts_before(_SPLIT, "read_order")
+    counted = lines.join(splits.select(*_SPLIT, carried), _SPLIT).withColumns(
+        {"toggled": F.col("carried")[0] + toggles, "headed": F.col("carried")[1] + headings}
+    )
+    data, is_fragment = counted.where("headed > 0"), F.expr("toggles = 1 OR toggled % 2 = 1")
+
+    # A stray quote fails here, before it can draw the following lines into one record.
+    opens_a_field = split_fields(F.concat("line", F.lit('"'))).isNotNull()
+    fragment = F.when(F.expr("toggled % 2 = 1") | opens_a_field, F.col("line"))
+    fragments = data.where(is_fragment).withColumn("line", fragment.otherwise(_malformed_record()))
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "read_order", "line")))["line"]
+    by_record = fragments.groupBy("file", F.expr("toggled DIV 2"))
+    rejoined = by_record.agg(F.array_join(in_order, "\n").alias("line"))
+    return data.where(~is_fragment).select("line").union(rejoined.select("line"))
+
+
+def _malformed_record() -> Column:
+    return F.expr("raise_error('malformed record: ' || left(line, 200))")
+
+
+def _text(position: int) -> Column:
+    field = F.col("fields")[position]
+    return F.when(field == '""', "").otherwise(field_text(field))
+
+
 def _typed(field: Field) -> Column:
     """A column in its declared type. A malformed value fails the job, in ANSI mode or not."""
     text = F.col(field.header)

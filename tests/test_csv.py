@@ -10,7 +10,7 @@ from tallygate.sources.csv_drop import line_errors, load_feeds, read_lines
 from tallygate.sources.csv_files import read_csv, write_csv
 from tallygate.sources.feeds import ACCESS, SALES, TARGETS
 from tallygate.sources.stored_table import StoredTable
-from tests.support import bag, frame, sale, target
+from tests.support import bag, final_plan, frame, sale, target
 
 HEADER = "Month,Region,Department,RevenueTarget"
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -46,13 +46,31 @@ def test_columns_are_bound_by_name_whatever_their_order(folder, tmp_path):
     assert read_csv(folder / "plan.csv", TARGETS).collect() == [target()]
 
 
-def test_large_files_are_split_and_small_ones_read_whole(folder, tmp_path, settings):
+@pytest.mark.parametrize("split_bytes", [170, 2**20])
+def test_files_and_splits_do_not_change_the_rows(folder, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    regions = ["West", "We\nst", "a\r\n\n\nb", '"\n"', f"x\n{HEADER}\n", "long\n" * 80]
+    regions.append("West\n2026-01,East,Retail,999.00\n")
+    rows = [target(region=regions[n % len(regions)], amount=n) for n in range(21)]
+    records = [f"""{m},"{r.replace('"', '""')}",{d},{amount}\r\n""" for m, r, d, amount in rows]
+    write_files(tmp_path / "one", all="".join([f"{HEADER}\r\n", *records]))
+    parts = {f"part{n}": "".join([f"{HEADER}\n", *records[n::7]]) for n in range(7)}
+    write_files(tmp_path / "many", **parts)
+    for layout in ("one", "many"):
+        assert bag(read_csv(folder / layout, TARGETS)) == dict.fromkeys(rows, 1)
+
+
+def test_one_file_is_parsed_by_many_tasks_without_a_shuffle(folder, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    many = "".join(f"2026-01,West,{number},1\n" for number in range(1_000))
-    write_files(tmp_path, large=f"{HEADER}\n{many}", small=f'{HEADER}\n2026-01,"a\nb",c,1\n')
-    rows = read_csv(folder, TARGETS, split_above_bytes=1_000)
-    assert rows.rdd.getNumPartitions() > 5
-    assert list(bag(rows).values()) == [1] * 1_001
+    write_files(tmp_path, plan=HEADER + "".join(f"\n2026-01,West,{n},1" for n in range(1_000)))
+    rows = read_csv(folder, TARGETS)
+    assert len(bag(rows.selectExpr("spark_partition_id()"))) > 5
+    assert list(bag(rows).values()) == [1] * 1_000 and "Exchange" not in final_plan(rows)
+
+
+def test_a_row_that_looks_like_the_header_is_data(folder, tmp_path):
+    write_files(tmp_path, grants="\nUserEmail,Region\n\nUserEmail,Region\n", nothing="")
+    assert read_csv(folder, ACCESS).collect() == [("UserEmail", "Region")]
 
 
 def test_a_missing_column_is_named(folder, tmp_path):
@@ -68,14 +86,15 @@ def test_a_missing_column_is_named(folder, tmp_path):
         {"a": f"{HEADER}\n2026-01,West,Retail\n"},
         {"a": f"{HEADER},Note\n2026-01,West,Aisle 1,2,5,x\n"},
         {"a": f"{HEADER}\n", "b": "Month,Department,Region,RevenueTarget\n2026-01,x,y,1\n"},
+        {"a": f'{HEADER}\n2026-01,"West,Retail,1\n'},
+        {"a": f'{HEADER}\n2026-01,West,27" screens,1\n2026-01,East,32" screens,1\n'},
     ],
 )
-@pytest.mark.parametrize("split_above", [0, 1_000])
-def test_a_curated_source_fails_instead_of_guessing(folder, tmp_path, settings, files, split_above):
+def test_a_curated_source_fails_instead_of_guessing(folder, tmp_path, settings, files):
     settings({"spark.sql.ansi.enabled": "false"})
     write_files(tmp_path, **files)
-    with pytest.raises(SPARK_ERRORS):
-        read_csv(folder, TARGETS, split_above).collect()
+    with pytest.raises((ValueError, *SPARK_ERRORS), match="malformed|one header|never closed"):
+        read_csv(folder, TARGETS).collect()
 
 
 def test_a_drop_reports_the_first_problem_of_each_line():
@@ -116,3 +135,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(folder, tmp_path, settin
     lines = read_lines(folder, [ACCESS]).collect()
     assert len(lines) == 1_002
     assert all(line.line_text == str(line.line_no) for line in lines)
+
+
+def test_a_file_without_any_bytes_is_refused(folder, tmp_path):
+    write_files(tmp_path / "access", **{"a file": "UserEmail,Region\na,West", "empty": ""})
+    [rows] = load_feeds(read_lines(folder, [ACCESS]), [ACCESS], folder / "refused")
+    [refused] = StoredTable(folder / "refused").read().collect()
+    assert refused.file_id.endswith("empty.csv") and refused.first_problem == "bad header"
+    assert rows.count() == 1
