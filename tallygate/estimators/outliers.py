@@ -1,138 +1,80 @@
 """Implausible daily revenues, found by repeated sigma clipping within each unit.
 
-A unit may have any number of rows, so no task receives them. Spark reduces them to a histogram
-of bounded size that keeps exact moments per bin, and the clipping is replayed on that. It is
-exact as long as every fence falls between bins. A unit whose fence cuts through a bin is binned
-again, more finely, and carries on from there.
+A unit may have any number of rows, so no task receives them. Each pass aggregates the moments of
+the units, and carries on only with those whose lowest or highest amount lies too far out.
 """
 
-import math
-import sys
 from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.observation import observed
 from tallygate.operators.joins import lookup
 from tallygate.schema import SALES_COLUMNS, UNIT
-from tallygate.storage import checkpoint
-
-# Bins are 4% wide at first, which covers every possible amount with about a thousand of them.
-_BINS_PER_LOG_UNIT = 25
-_FINE_BINS = 10_000
-_LOW_BITS = 30
-
-# The clipping helpers travel with their tasks, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallygate.storage import Workspace, materialize
 
 
 def revenue_outliers(staged: DataFrame, deviations: int = 4) -> DataFrame:
     """The rows that clipping removes until none is left to remove, with ``removed_in_round``.
 
     Each step removes all rows more than ``deviations`` sample standard deviations from the mean
-    of those that remain, which uncovers outliers that larger ones were hiding.
+    of those that remain, which uncovers outliers that larger ones were hiding. Amounts are
+    compared in whole numbers, so that a tie is never misjudged, and in double precision only
+    where those would exceed 38 digits.
     """
-    rows = staged.select(*SALES_COLUMNS, (F.col("revenue") * 100).cast("bigint").alias("cents"))
-    coarse_bin = F.floor(F.log1p("cents") * _BINS_PER_LOG_UNIT)
-    clippings = _clip_histograms(rows.withColumn("count", F.lit(1)), coarse_bin, deviations)
-    judged = lookup(rows, clippings.where(F.size("fences") > 0), UNIT, "inner")
-    if not _all_settled(clippings):
-        suspects = checkpoint(judged.where(~_remains() | ~F.col("settled")))
-        unsettled = suspects.where(~F.col("settled")).select(rows.columns)
-        finished = _settle(unsettled, clippings, deviations)
-        judged = suspects.where("settled").unionByName(lookup(unsettled, finished, UNIT))
-
-    step = F.size(F.filter("fences", _is_inside)) + 1
-    return judged.where(~_remains()).select(*SALES_COLUMNS, step.alias("removed_in_round"))
-
-
-def _settle(rows: DataFrame, clippings: DataFrame, deviations: int) -> DataFrame:
-    """Carry on with the unsettled clippings until all have settled.
-
-    Each pass reads only the distinct amounts, whose number the range of revenues limits.
+    start = ["bigint(revenue * 100) AS cents", "1 AS removed_in_round"]
+    with Workspace(staged.sparkSession, "outliers") as work:
+        remaining = work.store(staged.selectExpr(*SALES_COLUMNS, *start))
+        removed, rows_left = [], True
+        while rows_left:
+            judged = _clip_once(remaining, deviations)
+            judged, seen = observed(judged, [F.count("*").alias("rows")], work.store)
+            removed.append(judged.where("is_far").select(*SALES_COLUMNS, "removed_in_round"))
+            next_step = "removed_in_round + int(is_judged) AS removed_in_round"
+            remaining = judged.where("NOT is_far").selectExpr(*SALES_COLUMNS, "cents", next_step)
+            rows_left = seen["rows"] > 0
+        return materialize(reduce(DataFrame.union, removed))
+
+
+def _clip_once(rows: DataFrame, deviations: int) -> DataFrame:
+    """The rows of the units that are not done, with their amounts counted from the lowest.
+
+    A unit whose moments overflow is not judged until its amounts have been shifted like that,
+    because large amounts that lie close together would be alike in double precision.
     """
-    amounts = checkpoint(rows.groupBy(*UNIT, "cents").count())
-    low, high = (F.element_at("fences", -1)[end] for end in ("low", "high"))
-    fine_bin = F.floor((F.col("cents") - low) / (high - low + 1) * _FINE_BINS)
-    finished = []
-    while not _all_settled(clippings):
-        so_far = clippings.where(~F.col("settled")).drop("settled")
-        remaining = lookup(amounts, so_far, UNIT, "inner").where(_remains())
-        clippings = _clip_histograms(remaining, fine_bin, deviations, so_far)
-        finished.append(clippings.where("settled"))
-    return reduce(DataFrame.unionByName, finished)
-
-
-def _all_settled(clippings: DataFrame) -> bool:
-    return clippings.where(~F.col("settled")).isEmpty()
-
-
-def _is_inside(fence: Column) -> Column:
-    return F.col("cents").between(fence["low"], fence["high"])
 
-
-def _remains() -> Column:
-    return _is_inside(F.try_element_at("fences", F.lit(-1)))
-
-
-def _clip_histograms(
-    amounts: DataFrame, bin_of: Column, deviations: int, so_far: DataFrame | None = None
-) -> DataFrame:
-    """Per unit, the ``fences`` of all steps and whether the clipping has ``settled``."""
-
-    @F.arrow_udf("fences array<struct<low: bigint, high: bigint>>, settled boolean")
-    def clip(histograms: pa.Array) -> pa.Array:
-        fence = pa.struct([("low", pa.int64()), ("high", pa.int64())])
-        result = pa.struct([("fences", pa.list_(fence)), ("settled", pa.bool_())])
-        return pa.array([_clip(bins.as_py(), deviations) for bins in histograms], result)
-
-    weighted = F.col("cents").cast("decimal(18,0)") * F.col("count")
-    summary = F.struct(
-        F.min("cents").alias("low"),
-        F.max("cents").alias("high"),
-        F.sum("count").alias("count"),
-        F.sum(weighted).alias("sum"),
-        # In two parts, since squares of the largest amounts would overflow a decimal sum.
-        F.sum(weighted * F.shiftright("cents", _LOW_BITS)).alias("squares_high"),
-        F.sum(weighted * (F.col("cents") % 2**_LOW_BITS)).alias("squares_low"),
+    def exactly_far(cents: str) -> Column:
+        # (x - mean)² > k² × variance, multiplied by n² (n - 1) to leave no fractions.
+        distance = F.try_subtract(F.try_multiply("n", cents), "total")
+        return F.try_multiply(F.try_multiply(distance, distance), F.col("n") - 1) > F.col("reach")
+
+    def is_far(cents: str) -> Column:
+        roughly = F.abs(F.col(cents) - F.col("mean")) > deviations * F.col("deviation")
+        return F.coalesce(exactly_far(cents), roughly, F.lit(False))
+
+    whole = F.col("cents").cast("decimal(18,0)")
+    spread = F.try_subtract(F.try_multiply("n", "squares"), F.try_multiply("total", "total"))
+    fits = exactly_far("low").isNotNull() & exactly_far("high").isNotNull()
+    units = (
+        rows.groupBy(UNIT)
+        .agg(
+            F.count("*").cast("decimal(18,0)").alias("n"),
+            F.try_sum(whole).alias("total"),
+            F.try_sum(whole * whole).alias("squares"),
+            F.avg("cents").alias("mean"),
+            F.stddev_samp("cents").alias("deviation"),
+            F.min("cents").alias("low"),
+            F.max("cents").alias("high"),
+        )
+        .withColumn("reach", F.try_multiply(spread, F.col("n") * deviations**2))
+        .withColumn("is_judged", fits | (F.col("low") == 0))
     )
-    clippings = (
-        amounts.groupBy(*UNIT, bin_of)
-        .agg(summary.alias("summary"))
-        .groupBy(UNIT)
-        .agg(F.sort_array(F.collect_list("summary")).alias("histogram"))
-        .select(*UNIT, clip("histogram").alias("clipping"))
-        .select(*UNIT, "clipping.*")
-    )
-    if so_far is not None:
-        both = lookup(clippings, so_far.withColumnRenamed("fences", "earlier"), UNIT)
-        clippings = both.select(*UNIT, F.concat("earlier", "fences").alias("fences"), "settled")
-    return checkpoint(clippings)
-
-
-def _clip(bins: list[dict], deviations: int) -> dict:
-    """Clip a sorted histogram until nothing is removed or a fence cuts through a bin."""
-    fences = []
-    while True:
-        span = bins[0]["low"], bins[-1]["high"]
-        low, high = _fence(bins, deviations)
-        low, high = max(low, span[0]), min(high, span[1])
-        if (low, high) == span:
-            return {"fences": fences, "settled": True}
-        fences.append({"low": low, "high": high})
-        bins = [entry for entry in bins if entry["high"] >= low and entry["low"] <= high]
-        if bins[0]["low"] < low or bins[-1]["high"] > high:
-            return {"fences": fences, "settled": False}
-
-
-def _fence(bins: list[dict], deviations: int) -> tuple[int, int]:
-    """The lowest and highest amount that stay, in integers, so that a tie is never misjudged."""
-    count, total, squares_high, squares_low = (
-        sum(int(entry[moment]) for entry in bins)
-        for moment in ("count", "sum", "squares_high", "squares_low")
+    unfinished = units.where(~F.col("is_judged") | is_far("low") | is_far("high"))
+    return lookup(rows, unfinished, UNIT, "inner").select(
+        *SALES_COLUMNS,
+        "removed_in_round",
+        "is_judged",
+        (F.col("is_judged") & is_far("cents")).alias("is_far"),
+        (F.col("cents") - F.col("low")).alias("cents"),
     )
-    squares = (squares_high << _LOW_BITS) + squares_low
-    reach = math.isqrt(deviations**2 * count * (count * squares - total**2) // max(count - 1, 1))
-    return -((reach - total) // count), (total + reach) // count

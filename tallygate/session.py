@@ -29,7 +29,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     changed = {key: value for key, value in settings.items() if value != before[key]}
     for key, value in changed.items():
         spark.conf.set(key, value)
@@ -37,7 +37,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
     finally:
         for key in changed:
-            spark.conf.set(key, before[key])
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -45,6 +45,20 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def stamp(self) -> str:
+        """The path, size and time of a file, which together change whenever it is rewritten."""
+        status = self._file_system.getFileStatus(self._location)
+        return f"{self.path} {status.getLen()} {status.getModificationTime()}"
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give a file or folder a new name, which must be free."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._location)
         try:
@@ -101,6 +115,12 @@ class Versions:
         """The finished versions, newest first."""
         return (version for version in reversed(self.all()) if (version / self.marker).exists())
 
+    def current(self) -> SharedPath:
+        """The newest finished version."""
+        for version in self.complete():
+            return version
+        raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
+
     def next(self) -> SharedPath:
         """Where the next version goes. One writer at a time may ask."""
         return self._version(max(self._numbers(), default=0) + 1)
@@ -127,7 +147,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and free the shuffle files that it took."""
-        spark, table = rows.sparkSession, self._folder / f"table-{next(self._numbers)}"
+        spark, table = self._folder.spark, self._folder / f"table-{next(self._numbers)}"
         with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             rows.write.options(**_QUICK_COMPRESSION).parquet(table.path)
         return spark.read.schema(rows.schema).parquet(table.path)
