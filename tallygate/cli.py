@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallygate.plans.catalog import jobs, purpose, stores_output
 from tallygate.refresh.audit import audit
+from tallygate.refresh.certified import CertifiedData
 from tallygate.refresh.publication import EXTRACT, Publication
 from tallygate.refresh.scheduled import run_drop_refresh, run_refresh
 from tallygate.session import build_session, local_session
@@ -37,10 +38,19 @@ def _export(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _ask(arguments: argparse.Namespace) -> int:
+    data = CertifiedData(_publication(arguments), arguments.email)
+    folder = SharedPath(data.publication.folder.spark, arguments.export_dir)
+    data.export(data.sql(arguments.question), folder).show()
+    return 0
+
+
 def _verify(arguments: argparse.Namespace) -> int:
     figures = audit(_publication(arguments)).collect()
-    for figure, expected, found, passed in figures:
-        print(f"{'ok' if passed else 'WRONG':<7}{figure}: {found:,} (expected {expected:,})")
+    for dataset, figure, expected, found, passed in figures:
+        verdict = "ok" if passed else "WRONG"
+        value = "unreadable" if found is None else f"{found:,}"
+        print(f"{verdict:<7}{dataset}: {figure}: {value} (expected {expected:,})")
     return 0 if all(figure.passed for figure in figures) else 1
 
 
@@ -92,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("export_dir", help="a new folder for the CSV files")
     export.set_defaults(command=_export)
 
+    ask = commands.add_parser("ask", help="run SQL on the certified rows that a user may see")
+    ask.add_argument("output_dir", help="where publications are kept")
+    ask.add_argument("email")
+    ask.add_argument("question", help="for example: SELECT * FROM fact_kpi_monthly")
+    ask.add_argument("export_dir", help="where the answer is stored with its provenance")
+    ask.set_defaults(command=_ask)
+
     verify = commands.add_parser("verify", help="check the published files against their log")
     verify.add_argument("output_dir", help="where publications are kept")
     verify.set_defaults(command=_verify)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
+from tallygate.functions.dates import month_of, utc_date
 from tallygate.operators.joins import latest, lookup
 from tallygate.operators.staging import RULES, Rule, quarantine, valid_rows, with_month
 from tallygate.schema import CELL, DAY_KEY, FIGURES, SALES_COLUMNS
@@ -32,6 +33,11 @@ def unusable_records(deliveries: DataFrame) -> DataFrame:
     return quarantine(deliveries, DELIVERY_RULES).distinct()
 
 
+def with_received_month(records: DataFrame) -> DataFrame:
+    """Add the UTC month of arrival, by which stored records are filed."""
+    return records.withColumn("received_month", month_of(utc_date("received_at")))
+
+
 def winning_records(deliveries: DataFrame) -> DataFrame:
     """The usable record that arrived last for each day key, with its month."""
     return with_month(latest(usable_records(deliveries), DAY_KEY, ARRIVAL_ORDER))

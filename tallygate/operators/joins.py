@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
-KEY_BUCKETS = 2**21
+HEAVY_KEY_ROWS = 500
+MOST_HEAVY_KEYS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,8 +32,8 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that deals the rows of each key out to copies of the table by ``spread_by``.
 
-    It is for skew that adaptive execution misses: in stateful streams, which run without it,
-    and where a key is heavy only in the output because it has many rows on both sides.
+    It is for skew that adaptive execution misses, where a key is heavy only in the output because
+    it has many rows on both sides.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -40,15 +41,29 @@ def salted_lookup(
     return lookup(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def possibly_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``table``, and all rows of some other keys, without a shuffle.
+def skewed_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` that counts the keys of ``rows`` first and salts only the heavy ones.
 
-    Keys are compared by hash bucket, so at most ``KEY_BUCKETS`` numbers are broadcast however
-    large the table is. The more keys it has, the more other keys get through.
+    The rows of a key are dealt out by all their columns, so they should differ from each other.
+    At most ``MOST_HEAVY_KEYS`` hashes are broadcast, however large the tables are.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("_bucket")
-    occupied = F.broadcast(table.select(bucket).distinct())
-    return rows.select("*", bucket).join(occupied, "_bucket", "left_semi").drop("_bucket")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    counts = rows.groupBy(key_hash).count().where(F.col("count") > HEAVY_KEY_ROWS)
+    heaviest = counts.orderBy(F.desc("count"), "_key_hash").limit(MOST_HEAVY_KEYS)
+    salts = F.least(F.ceil(F.col("count") / HEAVY_KEY_ROWS), F.lit(4 * partitions))
+    heavy = F.broadcast(heaviest.select("_key_hash", salts.alias("_salts")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", key_hash).join(heavy, "_key_hash", "left").fillna({"_salts": 1})
+
+    own_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts")).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    dealt = with_salts(rows).select(*rows.columns, own_salt)
+    copies = with_salts(table).select(*table.columns, every_salt)
+    return lookup(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

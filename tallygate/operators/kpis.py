@@ -1,6 +1,7 @@
 """The monthly KPI table: one row per cell that has sales."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from tallygate.operators.measures import ATTAINMENT, KPIS, values_of
 from tallygate.operators.staging import quarantine, stage
 from tallygate.schema import CELL, MONEY_TOTAL
 
-# The names under which analysts find the certified datasets.
+# The names under which analysts find the datasets.
 STAGED_VIEW = "stg_sales_ops"
 REJECTED_VIEW = "stg_rejected"
 KPI_DATASET = "fact_kpi_monthly"
+TARGETS_VIEW = "kpi_targets"
+
+_VIEW_LOCK = RLock()
 
 
 def cell_totals(staged: DataFrame) -> DataFrame:
@@ -39,21 +43,25 @@ def attach_targets(totals: DataFrame, targets: DataFrame) -> DataFrame:
     return totals.join(planned_cells(targets), CELL, "left").fillna({"target_rows": 0})
 
 
-def kpis_of_cells(cells: DataFrame) -> DataFrame:
-    """Turn cell totals with their targets attached into KPI rows.
+def counted(figure: str) -> Column:
+    """A cell's sum as the KPI table states it: once per target row, or once if there is none.
 
-    A cell's sales count once per target row, as they do in any tool that joins the two tables.
-    A repeated target thus inflates revenue, and reconciliation stops the refresh until the plan
-    is repaired. Multiplying the sums gives that result without ever making the joined rows.
+    That is what any tool gets that joins the two tables. A repeated target thus inflates revenue,
+    and reconciliation stops the refresh until the plan is repaired. Multiplying the sums gives
+    that result without ever making the joined rows.
     """
-    matches = F.greatest("target_rows", F.lit(1))
-    counted = {
-        "revenue": (F.col("revenue") * matches).cast(MONEY_TOTAL),
-        "profit": (F.col("profit") * matches).cast(MONEY_TOTAL),
-        "order_count": F.col("order_count") * matches,
+    return F.expr(f"{figure} * greatest(target_rows, 1)")
+
+
+def kpis_of_cells(cells: DataFrame) -> DataFrame:
+    """Turn cell totals with their targets attached into KPI rows."""
+    figures = {
+        "revenue": counted("revenue").cast(MONEY_TOTAL),
+        "profit": counted("profit").cast(MONEY_TOTAL),
+        "order_count": counted("order_count"),
         "revenue_target": F.col("revenue_target").cast(MONEY_TOTAL),
     }
-    return cells.withColumns(counted).select(*CELL, *values_of())
+    return cells.withColumns(figures).select(*CELL, *values_of())
 
 
 def monthly_kpis(staged: DataFrame, targets: DataFrame) -> DataFrame:
@@ -66,12 +74,25 @@ def report_order(keys: Sequence[str] = tuple(CELL)) -> list[Column]:
     return [F.asc_nulls_last(key) for key in keys]
 
 
-def expose_views(raw: DataFrame, targets: DataFrame) -> None:
-    """Offer the certified datasets to the session's SQL, replacing earlier ones."""
+def expose_views(datasets: Mapping[str, DataFrame]) -> None:
+    """Offer tables to the session's SQL under these names, replacing earlier ones."""
+    with _VIEW_LOCK:
+        for name, rows in datasets.items():
+            rows.createOrReplaceTempView(name)
+
+
+def ask(question: str, datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Expose the tables and bind an SQL question to them, before another thread replaces them."""
+    with _VIEW_LOCK:
+        expose_views(datasets)
+        return next(iter(datasets.values())).sparkSession.sql(question)
+
+
+def ungated_datasets(raw: DataFrame, targets: DataFrame) -> dict[str, DataFrame]:
+    """The staged, rejected and KPI rows of a feed as it is; ``CertifiedData`` has gated ones."""
     staged = stage(raw)
-    staged.createOrReplaceTempView(STAGED_VIEW)
-    quarantine(raw).createOrReplaceTempView(REJECTED_VIEW)
-    monthly_kpis(staged, targets).createOrReplaceTempView(KPI_DATASET)
+    kpis = monthly_kpis(staged, targets)
+    return {STAGED_VIEW: staged, REJECTED_VIEW: quarantine(raw), KPI_DATASET: kpis}
 
 
 def catalog_values(kpis: DataFrame) -> DataFrame:

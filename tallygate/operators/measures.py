@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,25 @@ class GrainError(ValueError):
     """A measure was asked for at a finer grain than it is defined for."""
 
 
+class Validation(NamedTuple):
+    """How a published value is held against the sales and the plan.
+
+    Without a ``tolerance`` it must equal the value recomputed from them. With one, a ratio may lie
+    that far from the unrounded quotient.
+    """
+
+    rule: str
+    tolerance: Decimal | None = None
+
+
+EXACT = Validation("Equals the value recomputed from the staged sales, each row counted once")
+CLOSE = Validation("Within 0.0001 of the quotient of the recomputed sums", Decimal("0.0001"))
+EVERY_WEEKDAY = "Every weekday at 11:00 UTC"
+
+
 @dataclass(frozen=True)
 class Measure:
-    """A column that is summed or, if ``quotient`` names two such sums, their ratio."""
+    """A column of the ``source`` table that is summed, or the ``quotient`` of two such sums."""
 
     name: str
     title: str
@@ -37,6 +55,10 @@ class Measure:
     grain: Grain
     quotient: tuple[str, str] | None = None
     places: int = 2
+    definition: str = ""
+    source: str | None = None
+    validation: Validation | None = EXACT
+    refresh_expectation: str = EVERY_WEEKDAY
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -54,24 +76,70 @@ class Measure:
         return ratio(numerator, denominator, self.places)
 
 
-# The catalog: the owning teams, and each measure with its column, title, owner and grain.
+# The catalog: the owning teams, and each measure with its owner, grain and approved wording.
 FINANCE, SALES_OPS, ANALYTICS = "Finance", "Sales Ops", "Business Analytics"
-
-REVENUE = Measure("revenue", "Revenue", FINANCE, Grain.DAY)
-PROFIT = Measure("profit", "Profit", FINANCE, Grain.DAY)
-ORDERS = Measure("order_count", "Orders", SALES_OPS, Grain.DAY, places=0)
-MARGIN = Measure("profit_margin", "Profit Margin", FINANCE, Grain.DAY, ("profit", "revenue"), 4)
+DATA_ENGINEERING = "Data Engineering"
+
+REVENUE = Measure(
+    "revenue",
+    "Revenue",
+    FINANCE,
+    Grain.DAY,
+    definition="Sum of recognized sales revenue",
+    source="sales_ops",
+)
+PROFIT = Measure(
+    "profit",
+    "Profit",
+    FINANCE,
+    Grain.DAY,
+    definition="Revenue minus recognized cost",
+    source="sales_ops",
+)
+ORDERS = Measure(
+    "order_count",
+    "Orders",
+    SALES_OPS,
+    Grain.DAY,
+    places=0,
+    definition="Sum of valid orders",
+    source="sales_ops",
+)
+MARGIN = Measure(
+    "profit_margin",
+    "Profit Margin",
+    FINANCE,
+    Grain.DAY,
+    quotient=("profit", "revenue"),
+    places=4,
+    definition="Profit divided by Revenue",
+    validation=CLOSE,
+)
 REVENUE_PER_ORDER = Measure(
-    "revenue_per_order", "Revenue per Order", ANALYTICS, Grain.MONTH, ("revenue", "order_count")
+    "revenue_per_order",
+    "Revenue per Order",
+    ANALYTICS,
+    Grain.MONTH,
+    quotient=("revenue", "order_count"),
+    definition="Revenue divided by Orders",
+)
+TARGET = Measure(
+    "revenue_target",
+    "Target Revenue",
+    ANALYTICS,
+    Grain.MONTH,
+    definition="Sum of planned revenue",
+    source="kpi_targets",
 )
-TARGET = Measure("revenue_target", "Target Revenue", ANALYTICS, Grain.MONTH)
 ATTAINMENT = Measure(
     "revenue_attainment",
     "Revenue Attainment",
     ANALYTICS,
     Grain.MONTH,
-    ("revenue", "revenue_target"),
-    4,
+    quotient=("revenue", "revenue_target"),
+    places=4,
+    definition="Actual revenue / target revenue",
+    validation=CLOSE,
 )
 
 MEASURES = (REVENUE, PROFIT, ORDERS, MARGIN, REVENUE_PER_ORDER, TARGET, ATTAINMENT)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.amounts import figure_totals
 from tallygate.functions.text import is_padded
 from tallygate.operators.kpis import attach_targets
-from tallygate.operators.staging import RULES, Rule, is_valid, standardize, with_month
+from tallygate.operators.staging import RULES, Rule, is_valid, quarantine, standardize, with_month
 from tallygate.schema import CELL, DAY_KEY, FIGURES, SALES_COLUMNS, UNIT
 
 BLOCKING = "BLOCKING"
@@ -27,6 +27,9 @@ WARNING = "WARNING"
 # Every raw row is counted in the first of these and in exactly one of the others.
 ROW_COUNTS = ["raw_rows", "staged_rows", "rejected_rows", "duplicate_rows", "unclassified_rows"]
 
+_BLOCK_COPIES = 10_000
+_QUARANTINE_ROWS_PER_TASK = 2_000_000
+
 
 class Scope(Enum):
     """What a check counts."""
@@ -112,6 +115,41 @@ CHECKS = (
 SENDER_CHECKS = (NULL_KEYS, DUPLICATE_GRAIN, PROFIT_OVER_REVENUE)
 
 
+def distinct_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Group the feed by trimmed values and ``_padding``, counting raw rows in ``_copies``.
+
+    Raw repeats are judged before trimming and staged repeats after it. One shuffle serves both:
+    a padded row is counted under its own spelling and also vouches, with no copies, for the
+    unpadded row that staging makes of it.
+    """
+    as_padded = F.when(is_padded(*UNIT), F.lit([True, False])).otherwise(F.lit([None]))
+    spelled = raw.select(*by, *SALES_COLUMNS, F.explode(as_padded).alias("_as_padded"))
+    padding = F.when(F.col("_as_padded"), F.struct(*UNIT))
+    return (
+        standardize(spelled.withColumn("_padding", padding))
+        .groupBy(*by, *SALES_COLUMNS, "_padding")
+        .agg(F.count_if(F.coalesce("_as_padded", F.lit(True))).alias("_copies"))
+    )
+
+
+def staged_of(distinct: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """What ``staging.stage`` makes of a feed, taken from its ``distinct_rows``."""
+    return with_month(distinct.where(is_valid(rules) & F.isnull("_padding")).select(SALES_COLUMNS))
+
+
+def quarantine_of(distinct: DataFrame, rules: Sequence[Rule], rejected_rows: int) -> DataFrame:
+    """What ``staging.quarantine`` makes of a feed, taken from its ``distinct_rows``.
+
+    Copies are restored in blocks, so that those of one row are spread over several tasks.
+    """
+    spelled = {name: F.coalesce(F.col("_padding")[name], name) for name in UNIT}
+    rejected = quarantine(distinct.where("_copies > 0"), rules).withColumns(spelled)
+    blocks = rejected.selectExpr("*", f"explode(sequence(_copies, 1, -{_BLOCK_COPIES})) AS _left")
+    copies = F.expr(f"explode(sequence(1, least(_left, {_BLOCK_COPIES})))")
+    spread = blocks.repartition(rejected_rows // _QUARANTINE_ROWS_PER_TASK + 1)
+    return spread.withColumn("_copy", copies).select(*SALES_COLUMNS, "reason")
+
+
 def profile_sales(
     raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -120,7 +158,14 @@ def profile_sales(
     Raw rows count toward the cell of their trimmed keys, undated ones under a null month. Rows
     that differ in a ``by`` column are judged apart from each other.
     """
-    rows = _count_per_row(raw, checks, rules, by)
+    return profile_distinct_rows(distinct_rows(raw, by), checks, rules, by)
+
+
+def profile_distinct_rows(
+    distinct: DataFrame, checks: Sequence[Check], rules: Sequence[Rule], by: Sequence[str] = ()
+) -> DataFrame:
+    """The same profile from a feed's ``distinct_rows``."""
+    rows = _count_per_row(distinct, checks, rules, by)
     counters = rows.drop(*by, *DAY_KEY, *FIGURES).columns
     # A cell has 31 day keys at most. Counting them side by side saves a shuffle by day key.
     staged_day = F.when(F.col("staged_rows") > 0, F.dayofmonth("order_date"))
@@ -164,11 +209,13 @@ def tally(
     profile: DataFrame, checks: Sequence[Check] = CHECKS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum a cell profile's row counts, ``kpi_rows`` and check counters, in all or per group."""
-    return profile.groupBy(*by).agg(
-        *_sums(ROW_COUNTS),
-        F.count_if(F.col("staged_rows") > 0).alias("kpi_rows"),
-        *_sums([check.counter for check in checks]),
-    )
+    return profile.groupBy(*by).agg(*tally_sums(checks))
+
+
+def tally_sums(checks: Sequence[Check]) -> list[Column]:
+    """The aggregates of a ``tally``."""
+    kpi_rows = F.expr("count(IF(staged_rows > 0, 1, NULL)) AS kpi_rows")
+    return [*_sums(ROW_COUNTS), kpi_rows, *_sums([check.counter for check in checks])]
 
 
 def check_results(
@@ -229,7 +276,7 @@ def all_pass(checks: Sequence[Check]) -> Column:
 
 
 def _count_per_row(
-    raw: DataFrame, checks: Sequence[Check], rules: Sequence[Rule], by: Sequence[str]
+    distinct: DataFrame, checks: Sequence[Check], rules: Sequence[Rule], by: Sequence[str]
 ) -> DataFrame:
     """For each distinct row: its figures if it is staged, its row counts and its failures."""
     copies, valid = F.col("_copies"), is_valid(rules)
@@ -249,7 +296,7 @@ def _count_per_row(
     }
     for scope, weight in weights.items():
         counters |= {name: hit * weight for name, hit in _failures(checks, scope).items()}
-    return _distinct_rows(raw, by).select(
+    return distinct.select(
         *by,
         *DAY_KEY,
         *[F.when(is_staged, F.col(name)).alias(name) for name in FIGURES],
@@ -257,23 +304,6 @@ def _count_per_row(
     )
 
 
-def _distinct_rows(raw: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Group the feed by trimmed values and ``_padding``, counting raw rows in ``_copies``.
-
-    Raw repeats are judged before trimming and staged repeats after it. One shuffle serves both:
-    a padded row is counted under its own padding and also vouches, with no copies, for the
-    unpadded row that staging makes of it.
-    """
-    as_padded = F.when(is_padded(*UNIT), F.lit([True, False])).otherwise(F.lit([None]))
-    spelled = raw.select(*by, *SALES_COLUMNS, F.explode(as_padded).alias("_as_padded"))
-    padding = F.when(F.col("_as_padded"), F.concat_ws("|", *UNIT))
-    return (
-        standardize(spelled.withColumn("_padding", padding))
-        .groupBy(*by, *SALES_COLUMNS, "_padding")
-        .agg(F.count_if(F.coalesce("_as_padded", F.lit(True))).alias("_copies"))
-    )
-
-
 def _failures(checks: Sequence[Check], scope: Scope) -> dict[str, Column]:
     in_scope = [check for check in checks if check.scope is scope]
     return {check.counter: _one_if(F.expr(check.failing)) for check in in_scope}

@@ -4,7 +4,7 @@ Here a missing target counts as zero, and the target of a cell without sales is
 such a cell has no KPI row. ``measures.evaluate`` sums the whole plan instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tallygate.functions.labels import count_label, money_label, percent_label
 from tallygate.operators.measures import ATTAINMENT, MARGIN, values_of
 from tallygate.operators.ordering import with_position
 from tallygate.operators.quality import BLOCKING
+from tallygate.storage import checkpoint
 
 MONEY_LABELS = {
     "revenue_label": "revenue",
@@ -30,19 +31,23 @@ def headline(kpis: DataFrame) -> DataFrame:
 
 def monthly_vs_target(kpis: DataFrame) -> DataFrame:
     """Revenue against target for each month, numbered in calendar order."""
-    months = kpis.groupBy("month").agg(*_totals())
-    # The series has one entry per calendar month, however large the KPI table is.
-    series = months.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("series"))
-    numbered = series.select(F.posexplode("series")).select("pos", "col.*")
-    position = (F.col("pos") + 1).cast("bigint").alias("position")
-    return numbered.select("month", position, "revenue", "revenue_target", _on_target())
+    return _month_series(kpis.groupBy("month").agg(*_totals()))
 
 
 def region_scorecard(kpis: DataFrame) -> DataFrame:
     """Every region's figures, numbered by revenue; of equal regions the older comes first."""
-    regions = kpis.groupBy("region").agg(*_totals(), F.min("month").alias("first_month"))
-    by_revenue = [F.desc("revenue"), "first_month", F.asc_nulls_last("region")]
-    return with_position(regions, [], by_revenue).select("region", "position", *_scores())
+    return _scorecard(kpis.groupBy("region").agg(*_totals(), F.min("month").alias("first_month")))
+
+
+def dashboard_tables(kpis: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Roll the KPI rows up once, and give a builder for each report that is made from that."""
+    sections = checkpoint(_sections(kpis))
+    return {
+        "headline": lambda: sections.where("section = 'total'").select(*_scores()),
+        "monthly_vs_target": lambda: _month_series(sections.where("section = 'month'")),
+        "region_scorecard": lambda: _scorecard(sections.where("section = 'region'")),
+        "dashboard": lambda: _labelled(sections),
+    }
 
 
 def quality_panel(results: DataFrame) -> DataFrame:
@@ -78,6 +83,16 @@ def dashboard(kpis: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     With ``per``, each value of those columns gets a dashboard of its own.
     """
+    return _labelled(_sections(kpis, per), per)
+
+
+def region_months(kpis: DataFrame) -> DataFrame:
+    """KPI rows summed over departments, which is all the detail that ``dashboard`` needs."""
+    return kpis.groupBy("month", "region").agg(*_totals())
+
+
+def _sections(kpis: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The totals of everything, of each month and of each region, named in ``section``."""
     section = (
         F.when(F.grouping("month") == 0, "month")
         .when(F.grouping("region") == 0, "region")
@@ -85,7 +100,11 @@ def dashboard(kpis: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
     groupings = [[*per], [*per, "month"], [*per, "region"]]
     sections = kpis.groupingSets(groupings, *per, "month", "region")
-    return sections.agg(section.alias("section"), *_totals()).select(
+    return sections.agg(section.alias("section"), *_totals(), F.min("month").alias("first_month"))
+
+
+def _labelled(sections: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return sections.select(
         *per,
         "section",
         F.coalesce("month", "region").alias("item"),
@@ -94,9 +113,18 @@ def dashboard(kpis: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def region_months(kpis: DataFrame) -> DataFrame:
-    """KPI rows summed over departments, which is all the detail that ``dashboard`` needs."""
-    return kpis.groupBy("month", "region").agg(*_totals())
+def _month_series(months: DataFrame) -> DataFrame:
+    # The series has one entry per calendar month, however large the KPI table is.
+    entries = F.collect_list(F.struct("month", "revenue", "revenue_target"))
+    series = months.agg(F.sort_array(entries).alias("series"))
+    numbered = series.select(F.posexplode("series")).select("pos", "col.*")
+    position = (F.col("pos") + 1).cast("bigint").alias("position")
+    return numbered.select("month", position, "revenue", "revenue_target", _on_target())
+
+
+def _scorecard(regions: DataFrame) -> DataFrame:
+    by_revenue = [F.desc("revenue"), "first_month", F.asc_nulls_last("region")]
+    return with_position(regions, [], by_revenue).select("region", "position", *_scores())
 
 
 def _totals() -> list[Column]:

@@ -9,6 +9,7 @@ from tallygate.plans import (
     access,
     checks,
     estimates,
+    governance,
     ingest,
     metrics,
     refreshes,
@@ -19,7 +20,18 @@ from tallygate.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (refreshes, ingest, checks, metrics, reporting, access, updates, streams, estimates)
+_MODULES = (
+    refreshes,
+    ingest,
+    checks,
+    metrics,
+    reporting,
+    access,
+    governance,
+    updates,
+    streams,
+    estimates,
+)
 
 
 def jobs() -> dict[str, Job]:

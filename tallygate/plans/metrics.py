@@ -73,8 +73,7 @@ def sql_over_views(
 ) -> DataFrame:
     """Run an analyst's SQL over the staged, rejected and KPI datasets."""
     tables = Tables(spark, data_dir)
-    kpis.expose_views(tables.sales, tables.targets)
-    return plain_numbers(spark.sql(question))
+    return plain_numbers(kpis.ask(question, kpis.ungated_datasets(tables.sales, tables.targets)))
 
 
 def kpi_catalog_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import asdict
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,33 +10,52 @@ from pyspark.sql import functions as F
 
 from tallygate.concurrency import run_together
 from tallygate.functions.amounts import figure_totals
+from tallygate.operators.joins import lookup
 from tallygate.operators.schedule import replay_schedule
-from tallygate.plans.support import plain_numbers, updated_access, updated_sales, updated_targets
+from tallygate.plans.support import (
+    plain_numbers,
+    publications,
+    updated_access,
+    updated_sales,
+    updated_targets,
+)
 from tallygate.refresh.audit import AUDIT_SCHEMA, audit
 from tallygate.refresh.full import draft_publication, refresh, refresh_from_drop
 from tallygate.refresh.gates import GateError
+from tallygate.refresh.merges import SalesStore
 from tallygate.refresh.publication import EXTRACT, LOG_SCHEMA, Publication
+from tallygate.refresh.recovery import judge_in_order
 from tallygate.refresh.scheduled import RefreshStatus, attempt, run_refresh
-from tallygate.schema import SALES_COLUMNS
+from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
 from tallygate.sources.csv_files import read_source_folder, write_source_folder
 from tallygate.sources.feeds import Sources
 from tallygate.sources.records import from_records
+from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
 from tallygate.storage import SharedPath, output_folder, scratch_folder
 
+FIRST_RUN_AFTER_THE_FEED = datetime(2025, 7, 1, 11, tzinfo=UTC)
+OFFICIAL_REPORTS = (
+    "kpi_extract",
+    "headline",
+    "monthly_vs_target",
+    "region_scorecard",
+    "quality_panel",
+)
+
 
 def refresh_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh from CSV sources and return the published extract; no rows if a gate stops it."""
-    output = _publications(spark, output_dir)
+    output = publications(spark, output_dir)
     status = run_refresh(spark, _csv_sources(spark, data_dir).path, output.path)
     return plain_numbers(_extract(status, output))
 
 
 def refresh_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh from CSV sources and return the audit log it wrote, one row per check."""
-    output = _publications(spark, output_dir)
+    output = publications(spark, output_dir)
     status = run_refresh(spark, _csv_sources(spark, data_dir).path, output.path)
     checks = _log(status, output).select(
         F.inline("quality_checks"),
@@ -54,7 +74,7 @@ def refresh_entry_point(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh through the scheduler's entry point and return the status that it ends with."""
-    output = _publications(spark, output_dir)
+    output = publications(spark, output_dir)
     status = run_refresh(spark, _csv_sources(spark, data_dir).path, output.path)
     found = status.findings
     summary = {
@@ -77,7 +97,7 @@ def refresh_blocked_by_quality(
     """Try to refresh the feed plus all its deliveries, and list the checks that block it."""
     tables = Tables(spark, data_dir)
     sources = tables.sources._replace(sales=tables.sales_with_deliveries)
-    status = attempt(lambda: refresh(sources, _publications(spark, output_dir)))
+    status = attempt(lambda: refresh(sources, publications(spark, output_dir)))
     failures = [asdict(check) for check in status.findings.blocking_failures]
     return from_records(spark, failures, "check_name string, severity string, failed_rows bigint")
 
@@ -88,7 +108,7 @@ def refresh_blocked_by_reconciliation(
     """Try to refresh with revisions appended to the plan, and give both revenue totals."""
     tables = Tables(spark, data_dir)
     sources = tables.sources._replace(targets=tables.targets_with_revisions)
-    status = attempt(lambda: refresh(sources, _publications(spark, output_dir)))
+    status = attempt(lambda: refresh(sources, publications(spark, output_dir)))
     totals = status.findings.reconciliation
     verdict = {"outcome": status.outcome, **(asdict(totals) if totals else {})}
     schema = (
@@ -104,7 +124,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     The monthly totals of the extract come with the row count of the log, so that a reader can
     see that both belong to the same, complete run.
     """
-    output, source = _publications(spark, output_dir), _csv_sources(spark, data_dir)
+    output, source = publications(spark, output_dir), _csv_sources(spark, data_dir)
     with suppress(GateError):
         draft_publication(read_source_folder(source), output)
     status = run_refresh(spark, source.path, output.path)
@@ -122,7 +142,7 @@ def csv_drop_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh from the well-formed files of a drop and return the published extract."""
-    output = _publications(spark, output_dir)
+    output = publications(spark, output_dir)
     status = attempt(lambda: refresh_from_drop(Tables(spark, data_dir).csv_lines, output))
     return plain_numbers(_extract(status, output))
 
@@ -133,22 +153,65 @@ def refresh_with_updates(
     """Merge deliveries, revisions and access changes, then refresh and return the extract.
 
     Appended as they are, deliveries fail the quality gate and revisions fail reconciliation.
-    This is the way to get both of them published.
+    This is the way to get both of them published. Like any full refresh it starts from the
+    sources on every run, so nothing stored earlier can reach the publication.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    merged = scratch_folder(spark, "merges")
     merges = (updated_sales, updated_targets, updated_access)
-    sales, targets, access = run_together(spark, [partial(run, tables, folder) for run in merges])
-    output = _publications(spark, folder.path)
-    status = attempt(lambda: refresh(Sources(sales.select(SALES_COLUMNS), targets, access), output))
-    return plain_numbers(_extract(status, output))
+    sales, targets, access = run_together(spark, [partial(run, tables, merged) for run in merges])
+    StoredTable(folder / "records_left_out").replace(SalesStore(merged).unusable.read())
+    sources = Sources(sales.select(SALES_COLUMNS), targets.select(TARGET_COLUMNS), access)
+    output = publications(spark, folder.path)
+    return plain_numbers(_extract(attempt(lambda: refresh(sources, output)), output))
+
+
+def refresh_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Withdraw the deliveries that block the feed, publish the rest, and list each decision."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    verdicts = judge_in_order(tables.sales, tables.deliveries)
+    reasons = verdicts.select("delivery_id", "failed_check").dropna()
+    withdrawn, kept = (
+        lookup(tables.deliveries, reasons, ["delivery_id"], how) for how in ("inner", "left_anti")
+    )
+    StoredTable(folder / "withdrawn_records").replace(withdrawn.distinct())
+    sources = tables.sources._replace(sales=tables.sales.unionByName(kept.select(SALES_COLUMNS)))
+    attempt(lambda: refresh(sources, publications(spark, folder.path)))
+    return plain_numbers(verdicts)
+
+
+def report_provenance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refreshed_at: datetime | None = FIRST_RUN_AFTER_THE_FEED,
+) -> DataFrame:
+    """Refresh from CSV sources and return what each official report states about its origin.
+
+    Pass ``refreshed_at=None`` to publish under the current time.
+    """
+    output = publications(spark, output_dir)
+    status = run_refresh(spark, _csv_sources(spark, data_dir).path, output.path, refreshed_at)
+    reports = OFFICIAL_REPORTS if status.published else ()
+    stated = [Publication.current(output).provenance(report) for report in reports]
+    schema = """report string, dataset string, owner string, report_rows bigint, first_month string,
+        last_month string, refreshed_at string, staged_rows bigint, rejected_rows bigint,
+        reconciled boolean"""
+    return from_records(spark, stated, schema)
 
 
 def audit_publication(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh, then verify the current publication's files against its log and the catalog."""
-    output = _publications(spark, output_dir)
-    attempt(lambda: refresh(Tables(spark, data_dir).sources, output))
+    """Verify every dataset of the current publication against its log and the catalog.
+
+    An existing publication is audited as it is. Only if there is none is one made first.
+    """
+    output = publications(spark, output_dir)
+    if not Publication.current(output):
+        attempt(lambda: refresh(Tables(spark, data_dir).sources, output))
     current = Publication.current(output)
     return plain_numbers(audit(current) if current else from_records(spark, [], AUDIT_SCHEMA))
 
@@ -159,10 +222,6 @@ def refresh_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(replay_schedule(tables.sales, tables.deliveries))
 
 
-def _publications(spark: SparkSession, output_dir: str | None) -> SharedPath:
-    return output_folder(spark, output_dir) / "publications"
-
-
 def _csv_sources(spark: SparkSession, data_dir: str) -> SharedPath:
     """The three source tables, exported as the CSV folder that a scheduled refresh reads."""
     return write_source_folder(Tables(spark, data_dir).sources, scratch_folder(spark, "sources"))

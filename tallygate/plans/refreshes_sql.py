@@ -6,6 +6,7 @@ from tallygate.plans.shared_sql import (
     CELL,
     DAY_KEY,
     FIGURES,
+    GRANTS,
     IS_REJECTED,
     MEASURES,
     MERGED,
@@ -24,7 +25,7 @@ from tallygate.plans.updates_sql import REVISED
 from tallygate.sources import feeds
 
 
-def _refresh(feed: str = "sales_ops", targets: str = "kpi_targets") -> str:
+def gated_refresh(feed: str = "sales_ops", targets: str = "kpi_targets") -> str:
     """Defines ``checks``, the one-row ``run``, and the ``published`` KPI rows."""
     return f"""{staged(feed)}, {checks(feed, targets)}, {kpis("staged", targets)}, {RECONCILIATION},
     run AS (
@@ -39,17 +40,17 @@ def _refresh(feed: str = "sales_ops", targets: str = "kpi_targets") -> str:
     published AS (FROM kpis WHERE (SELECT outcome FROM run) = 'published')"""
 
 
-REFRESH_END_TO_END = f"WITH {_refresh()} SELECT {CELL}, {MEASURES} FROM published"
+REFRESH_END_TO_END = f"WITH {gated_refresh()} SELECT {CELL}, {MEASURES} FROM published"
 
 REFRESH_LOG = f"""
-WITH {_refresh()}
+WITH {gated_refresh()}
 SELECT checks.* EXCLUDE (ordinal), raw_rows, staged_rows, rejected_rows,
        (SELECT count(*) FROM published) AS kpi_rows, {doubles("staged_revenue, published_revenue")},
        run.passed AS reconciled
 FROM checks JOIN run ON outcome = 'published'"""
 
 REFRESH_ENTRY_POINT = f"""
-WITH {_refresh()}
+WITH {gated_refresh()}
 SELECT outcome, (outcome <> 'published')::INT AS exit_code, raw_rows, staged_rows, rejected_rows,
        raw_rows - staged_rows - rejected_rows AS duplicates_removed,
        (SELECT count(*) FROM published) AS kpi_rows
@@ -60,39 +61,65 @@ WITH feed AS {SALES_WITH_DELIVERIES}, {staged("feed")}, {checks("feed")}
 SELECT check_name, severity, failed_rows FROM checks WHERE severity = 'BLOCKING' AND NOT passed"""
 
 REFRESH_BLOCKED_BY_RECONCILIATION = f"""
-WITH targets AS {TARGETS_WITH_REVISIONS}, {_refresh(targets="targets")}
+WITH targets AS {TARGETS_WITH_REVISIONS}, {gated_refresh(targets="targets")}
 SELECT outcome, {doubles("staged_revenue, published_revenue")}, passed
 FROM (SELECT outcome FROM run) LEFT JOIN reconciliation ON outcome <> 'quality_failed'"""
 
 REFRESH_RESTART = f"""
-WITH {_refresh()}
+WITH {gated_refresh()}
 SELECT month, kpi_rows, {FIGURES}, (SELECT count(*) FROM published) AS logged_kpi_rows
 FROM (SELECT month, count(*) AS kpi_rows, {SUMS} FROM published GROUP BY ALL)"""
 
 CSV_DROP_REFRESH = f"""
-WITH {parsed(feeds.SALES)}, {parsed(feeds.TARGETS)}, {_refresh("sales_rows", "targets_rows")}
+WITH {parsed(feeds.SALES)}, {parsed(feeds.TARGETS)},
+{gated_refresh("sales_rows", "targets_rows")}
 SELECT {CELL}, {MEASURES} FROM published"""
 
 REFRESH_WITH_UPDATES = f"""
-WITH feed AS (WITH {MERGED} SELECT {SALES} FROM merged), {REVISED}, {_refresh("feed", "revised")}
+WITH feed AS (WITH {MERGED} SELECT {SALES} FROM merged), {REVISED},
+{gated_refresh("feed", "revised")}
 SELECT {CELL}, {MEASURES} FROM published"""
 
+_DATASET_SIZES = f"""{GRANTS}, sizes(dataset, size) AS (
+    SELECT unnest(['kpi_extract', 'fact_kpi_monthly']), count(*) FROM kpis
+    UNION ALL SELECT 'headline', 1
+    UNION ALL SELECT 'monthly_vs_target', count(DISTINCT month) FROM kpis
+    UNION ALL SELECT 'region_scorecard', count(DISTINCT region) FROM kpis
+    UNION ALL SELECT 'dashboard', 1 + count(DISTINCT month) + count(DISTINCT region) FROM kpis
+    UNION ALL SELECT 'quality_panel', count(*) FROM checks
+    UNION ALL SELECT 'stg_sales_ops', staged_rows FROM run
+    UNION ALL SELECT 'quarantine', rejected_rows FROM run
+    UNION ALL SELECT 'kpi_targets', count(*) FROM kpi_targets
+    UNION ALL SELECT 'grants', count(*) FROM grants)"""
+
 AUDIT_PUBLICATION = f"""
-WITH {_refresh()},
+WITH {gated_refresh()}, {_DATASET_SIZES},
 figures AS (
-    SELECT unnest(['extract: rows', 'extract: cells']) AS figure, count(*) AS amount FROM kpis
+    SELECT dataset, unnest(['rows', 'altered']) AS figure, unnest([size, 0]) AS amount FROM sizes
     UNION ALL
-    SELECT unnest(['extract', 'headline', 'monthly_vs_target', 'region_scorecard']) || ': revenue',
+    SELECT unnest(['kpi_extract', 'headline', 'monthly_vs_target', 'region_scorecard']), 'revenue',
            published_revenue FROM run
+    UNION ALL SELECT 'kpi_extract', 'cells', count(*) FROM kpis
     UNION ALL
-    SELECT 'extract: wrong '
-           || unnest(['Profit Margin', 'Revenue per Order', 'Revenue Attainment']), 0
-    UNION ALL
-    SELECT 'quarantine: rows', rejected_rows FROM run)
-SELECT figure, amount::DOUBLE AS expected, amount::DOUBLE AS found, true AS passed
+    SELECT 'kpi_extract',
+           'wrong ' || unnest(['Profit Margin', 'Revenue per Order', 'Revenue Attainment']), 0)
+SELECT dataset, figure, amount::DOUBLE AS expected, amount::DOUBLE AS found, true AS passed
 FROM figures WHERE (SELECT outcome FROM run) = 'published'
 """
 
+REPORT_PROVENANCE = f"""
+WITH {gated_refresh()}, {_DATASET_SIZES}
+SELECT sizes.dataset AS report,
+       if(report = 'quality_panel', 'refresh_log', 'fact_kpi_monthly') AS dataset,
+       if(report = 'quality_panel', 'Data Engineering', 'Business Analytics') AS owner,
+       size AS report_rows, (SELECT min(month) FROM kpis) AS first_month,
+       (SELECT max(month) FROM kpis) AS last_month, '2025-07-01T11:00:00+00:00' AS refreshed_at,
+       staged_rows, rejected_rows, passed AS reconciled
+FROM sizes JOIN run ON outcome = 'published'
+WHERE sizes.dataset IN
+    ('kpi_extract', 'headline', 'monthly_vs_target', 'region_scorecard', 'quality_panel')
+"""
+
 REFRESH_SCHEDULED_RUNS = f"""
 WITH upcoming AS (
     SELECT arrival, arrival::DATE + unnest([0, 1, 2, 3]) AS day

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.plans.support import plain_numbers
+from tallygate.sources.feeds import ACCESS
 from tallygate.sources.tables import Tables
 from tallygate.storage import output_folder
 from tallygate.streaming import monitors
@@ -67,7 +68,8 @@ def stream_gated_refresh(
     """Attempt a gated refresh after each batch, and show which publication stayed current."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir) / "gated_refresh"
-    return _replay_deliveries(GatedRefresh(folder, tables.sources), tables)
+    access = tables.access if tables.has(ACCESS.table) else None
+    return _replay_deliveries(GatedRefresh(folder, tables.sales, tables.targets, access), tables)
 
 
 def _replay_deliveries(live: LiveTable, tables: Tables) -> DataFrame:

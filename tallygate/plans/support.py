@@ -1,6 +1,6 @@
 """Helpers shared by the jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -8,7 +8,7 @@ from tallygate.operators.kpis import monthly_kpis
 from tallygate.operators.staging import stage
 from tallygate.refresh.merges import AccessStore, SalesStore, TargetStore
 from tallygate.sources.tables import Tables
-from tallygate.storage import SharedPath
+from tallygate.storage import SharedPath, output_folder
 
 
 def kpis_of(tables: Tables) -> DataFrame:
@@ -43,6 +43,11 @@ def updated_access(tables: Tables, folder: SharedPath) -> DataFrame:
     return store.table.read()
 
 
+def publications(spark: SparkSession, output_dir: str | None) -> SharedPath:
+    """Where the jobs that share an output folder publish."""
+    return output_folder(spark, output_dir) / "publications"
+
+
 def plain_numbers(rows: DataFrame) -> DataFrame:
     """Hand out finished figures: decimals as doubles, and orders as ``bigint`` at any grain."""
     types = {

@@ -1,55 +1,70 @@
 """Verification of a publication from its files.
 
-The gates judge data before it is written. This reads back what consumers get, so it also notices
-a lost part file or an extract that was edited by hand.
+The gates judge data before it is written. This reads back every dataset that consumers get, so it
+also notices a lost part file, an added grant or an extract that was edited by hand.
 """
 
-from functools import reduce
+import logging
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.concurrency import run_together
 from tallygate.operators.measures import MEASURES
-from tallygate.refresh.publication import QUARANTINE_TABLE, Publication
-from tallygate.schema import CELL, MONEY_TOTAL
+from tallygate.refresh.publication import KPI_EXTRACT, Publication, seal
+from tallygate.schema import CELL
+from tallygate.sources.records import from_records
 
-AUDIT_SCHEMA = "figure string, expected decimal(28,2), found decimal(28,2), passed boolean"
+logger = logging.getLogger(__name__)
+
+AUDIT_SCHEMA = """dataset string, figure string, expected decimal(28,2), found decimal(28,2),
+    passed boolean"""
+_STATING_ALL_REVENUE = (KPI_EXTRACT, "headline", "monthly_vs_target", "region_scorecard")
 
 
 def audit(publication: Publication) -> DataFrame:
-    """One row per figure: what the log and the KPI catalog promise, and what the files hold."""
-    log = publication.log().first()
-    revenue = log.reconciliation.published_revenue
-    extract_figures = {
-        "extract: rows": (log.kpi_rows, F.count("*")),
-        "extract: cells": (log.kpi_rows, F.count_distinct(F.struct(*CELL))),
-        "extract: revenue": (revenue, F.sum("revenue")),
+    """One row per dataset and figure: what the log and the catalog promise, and what is found.
+
+    Every dataset is held to its logged number of rows and digest. One that cannot be read at all
+    gets a single failed row, in which nothing is found.
+    """
+    spark, log = publication.folder.spark, publication.log_record()
+    audits = [partial(_audit_dataset, publication, logged, log) for logged in log["datasets"]]
+    figures = [figure for dataset in run_together(spark, audits) for figure in dataset]
+    return from_records(spark, figures, AUDIT_SCHEMA)
+
+
+def _audit_dataset(publication: Publication, logged: dict, log: dict) -> list[dict]:
+    def result(figure: str, expected: object, found: object) -> dict:
+        values = {"expected": expected, "found": found, "passed": expected == found}
+        return {"dataset": logged["name"], "figure": figure, **values}
+
+    try:
+        rows = publication.table(logged["name"])
+        figures = _figures(rows, logged, log)
+        found = rows.agg(*(F.zeroifnull(aggregate) for _, aggregate in figures.values())).first()
+    except (PySparkException, Py4JJavaError, ValueError):
+        logger.warning("%s cannot be read", logged["name"], exc_info=True)
+        return [result("rows", logged["row_count"], None)]
+    return [result(figure, figures[figure][0], value) for figure, value in zip(figures, found)]
+
+
+def _figures(rows: DataFrame, logged: dict, log: dict) -> dict[str, tuple[object, Column]]:
+    """By figure, its expected value and the aggregate that finds it."""
+    row_count, digest = seal(rows)
+    figures = {
+        "rows": (logged["row_count"], row_count),
+        "altered": (0, (digest != logged["digest"]).cast("int")),
     }
-    for measure in MEASURES:
-        if measure.quotient:
-            is_off = ~measure.of(*measure.quotient).eqNullSafe(F.col(measure.name))
-            extract_figures[f"extract: wrong {measure.title}"] = (0, F.count_if(is_off))
-
-    rejected = {"quarantine: rows": (log.rejected_rows, F.count("*"))}
-    comparisons = [
-        _compare(publication.extract(), extract_figures),
-        _compare(publication.table(QUARANTINE_TABLE), rejected),
-        *[
-            _compare(publication.table(name), {f"{name}: revenue": (revenue, F.sum("revenue"))})
-            for name in ("headline", "monthly_vs_target", "region_scorecard")
-        ],
-    ]
-    return reduce(DataFrame.unionByName, comparisons)
-
-
-def _compare(rows: DataFrame, figures: dict[str, tuple[object, Column]]) -> DataFrame:
-    pairs = [
-        F.struct(
-            F.lit(figure).alias("figure"),
-            F.lit(expected).cast(MONEY_TOTAL).alias("expected"),
-            F.zeroifnull(found).cast(MONEY_TOTAL).alias("found"),
-        )
-        for figure, (expected, found) in figures.items()
-    ]
-    compared = rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-    return compared.withColumn("passed", F.col("expected") == F.col("found"))
+    if logged["name"] in _STATING_ALL_REVENUE:
+        figures["revenue"] = (log["reconciliation"]["published_revenue"], F.sum("revenue"))
+    if logged["name"] == KPI_EXTRACT:
+        figures["cells"] = (log["kpi_rows"], F.count_distinct(F.struct(*CELL)))
+        for measure in MEASURES:
+            if measure.quotient:
+                is_off = ~measure.of(*measure.quotient).eqNullSafe(F.col(measure.name))
+                figures[f"wrong {measure.title}"] = (0, F.count_if(is_off))
+    return figures

@@ -1,87 +1,164 @@
-"""The full refresh: profile the feed, pass both gates, and only then publish."""
+"""The full refresh: read the sources once, pass both gates, and only then publish."""
 
 import time
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygate.concurrency import run_together
-from tallygate.operators import reports
-from tallygate.operators.kpis import KPI_DATASET
+from tallygate.observation import observed
+from tallygate.operators import quality, reports
+from tallygate.operators.kpis import KPI_DATASET, STAGED_VIEW, TARGETS_VIEW, kpis_of_cells
+from tallygate.operators.measures import ANALYTICS, DATA_ENGINEERING
 from tallygate.operators.security import grants
-from tallygate.refresh.gates import STANDARD_GATES, Approval, Findings, Gates
-from tallygate.refresh.publication import GRANTS_TABLE, QUARANTINE_TABLE, Publication
+from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
+from tallygate.refresh.publication import GRANTS_TABLE, KPI_EXTRACT, QUARANTINE_TABLE, Publication
 from tallygate.sources.csv_drop import load_feeds
 from tallygate.sources.feeds import FEEDS, Sources
-from tallygate.storage import SharedPath, checkpoint
+from tallygate.sources.records import from_records
+from tallygate.storage import SharedPath, Workspace, checkpoint
 
-# The dashboard's tables, by the name they are published under.
+REFUSED_FILES_TABLE = "refused_files"
+QUALITY_PANEL = "quality_panel"
+# The reports, each with the dataset that it is made from and the team that answers for it.
 REPORTS = {
-    "headline": reports.headline,
-    "monthly_vs_target": reports.monthly_vs_target,
-    "region_scorecard": reports.region_scorecard,
-    "dashboard": reports.dashboard,
+    KPI_EXTRACT: (KPI_DATASET, ANALYTICS),
+    "headline": (KPI_DATASET, ANALYTICS),
+    "monthly_vs_target": (KPI_DATASET, ANALYTICS),
+    "region_scorecard": (KPI_DATASET, ANALYTICS),
+    "dashboard": (KPI_DATASET, ANALYTICS),
+    QUALITY_PANEL: ("refresh_log", DATA_ENGINEERING),
 }
-REFUSED_FILES_TABLE = "refused_files"
+
+# Tables by name. Each is planned only in the thread that writes it.
+Builders = Mapping[str, Callable[[], DataFrame]]
 
 
 class Draft(NamedTuple):
-    """A publication that is fully written but for its log, and therefore not yet current."""
+    """A publication whose tables are written but not its log, and that is thus not yet current."""
 
     publication: Publication
     findings: Findings
-
-    def commit(self, started: float) -> Findings:
-        """Write the log of a run that began at the given ``time.monotonic``."""
-        self.publication.write_log(self.findings, datetime.now(UTC), time.monotonic() - started)
+    seals: dict[str, dict]
+
+    def commit(self, started: float, refreshed_at: datetime | None = None) -> Findings:
+        """Write the provenance and the log of a run that began at the given ``time.monotonic``."""
+        instant = (refreshed_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="seconds")
+        of_run = {
+            "first_month": self.seals[KPI_DATASET]["first_month"],
+            "last_month": self.seals[KPI_DATASET]["last_month"],
+            "refreshed_at": instant,
+            "staged_rows": self.findings.staged_rows,
+            "rejected_rows": self.findings.rejected_rows,
+            "reconciled": self.findings.reconciliation.passed,
+        }
+
+        def state(report: str, dataset: str, owner: str) -> None:
+            rows = self.seals[report]["row_count"]
+            own = {"report": report, "dataset": dataset, "owner": owner, "report_rows": rows}
+            self.publication.write_provenance(report, own | of_run)
+
+        spark, seals = self.publication.folder.spark, list(self.seals.values())
+        run_together(spark, [partial(state, name, *about) for name, about in REPORTS.items()])
+        self.publication.write_log(self.findings, seals, instant, time.monotonic() - started)
         return self.findings
 
 
-def refresh(sources: Sources, output: SharedPath, gates: Gates = STANDARD_GATES) -> Findings:
-    """Publish the sources' KPIs to ``output``, or raise a ``GateError`` and write nothing."""
+def refresh(
+    sources: Sources,
+    output: SharedPath,
+    gates: Gates = STANDARD_GATES,
+    refreshed_at: datetime | None = None,
+) -> Findings:
+    """Publish the sources' KPIs to ``output``, or raise a ``GateError`` and write nothing.
+
+    The publication states ``refreshed_at`` as its time, by default the current one.
+    """
     started = time.monotonic()
-    return draft_publication(sources, output, gates).commit(started)
+    return draft_publication(sources, output, gates).commit(started, refreshed_at)
 
 
 def refresh_from_drop(
-    lines: DataFrame, output: SharedPath, gates: Gates = STANDARD_GATES
+    lines: DataFrame,
+    output: SharedPath,
+    gates: Gates = STANDARD_GATES,
+    started: float | None = None,
 ) -> Findings:
     """Refresh from unparsed files, leaving out those that are malformed.
 
     The refused files are listed beside the publications, so that their senders can be told even
-    when a gate stops the run.
+    when a gate stops the run. ``started`` is when reading the lines began, if that was earlier.
     """
+    started = started or time.monotonic()
     loaded = load_feeds(lines, FEEDS, output / REFUSED_FILES_TABLE)
-    return refresh(Sources(*(rows.drop("file_id", "line_no") for rows in loaded)), output, gates)
+    sources = Sources(*(rows.drop("file_id", "line_no") for rows in loaded))
+    return draft_publication(sources, output, gates).commit(started)
 
 
 def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STANDARD_GATES) -> Draft:
-    """Do all of a refresh except writing the log that would make it current."""
-    # Loading the mapping now lets a malformed access file fail the run before it writes.
-    access = checkpoint(sources.access)
-    return write_outputs(gates.approve(sources), access, output)
-
-
-def write_outputs(approval: Approval, access: DataFrame, output: SharedPath) -> Draft:
-    """Write the extract, the reports, the quarantine and the grants as a new publication."""
-    publication = Publication.begin(output)
-    panel = reports.quality_panel(approval.check_results)
-    tables = {
-        QUARANTINE_TABLE: approval.quarantine,
-        GRANTS_TABLE: grants(access),
-        KPI_DATASET: approval.kpis,
-        "quality_panel": panel.select("*", *reports.row_count_labels()),
+    """Do all of a refresh except writing the log that would make it current.
+
+    Each source is read exactly once, before the gates. What is published is therefore what was
+    judged, even if a source changes meanwhile.
+    """
+    spark = output.spark
+    with Workspace(spark, "refresh") as work:
+        loads = [
+            lambda: work.store(quality.distinct_rows(sources.sales)),
+            lambda: work.store(sources.targets),
+            lambda: work.store(sources.access),
+        ]
+        rows, targets, access = run_together(spark, loads)
+        cells, totals = observed(gates.profile(rows, targets), gates.totals(), checkpoint)
+        findings = gates.judge(totals)
+        rejected = findings.rejected_rows
+        companions = {
+            STAGED_VIEW: lambda: quality.staged_of(rows, gates.rules),
+            QUARANTINE_TABLE: lambda: quality.quarantine_of(rows, gates.rules, rejected),
+            TARGETS_VIEW: lambda: targets,
+            GRANTS_TABLE: lambda: grants(access),
+        }
+        kpis = kpis_of_cells(cells.where("staged_rows > 0"))
+        return write_outputs(kpis, findings, companions, output)
+
+
+def write_outputs(
+    kpis: DataFrame, findings: Findings, companions: Builders, output: SharedPath
+) -> Draft:
+    """Write approved KPI rows, their reports and the companion tables as a new publication."""
+    spark, publication = output.spark, Publication.begin(output)
+    period = [F.min("month").alias("first_month"), F.max("month").alias("last_month")]
+
+    def write(name: str, build: Callable[[], DataFrame]) -> dict:
+        return publication.write_table(name, build(), period if name == KPI_DATASET else ())
+
+    def write_all(tables: Builders) -> list[dict]:
+        return run_together(spark, [partial(write, *table) for table in tables.items()])
+
+    direct = {
+        KPI_EXTRACT: lambda: kpis,
+        KPI_DATASET: lambda: kpis,
+        QUALITY_PANEL: lambda: _quality_panel(spark, findings),
+        **companions,
     }
+    groups = [lambda: write_all(reports.dashboard_tables(kpis)), lambda: write_all(direct)]
+    seals = {seal["name"]: seal for group in run_together(spark, groups) for seal in group}
+    return Draft(publication, findings, seals)
 
-    def write_report(name: str) -> None:
-        publication.write_table(name, REPORTS[name](approval.kpis))
 
-    writes = [
-        partial(publication.write_extract, approval.kpis),
-        *[partial(write_report, name) for name in REPORTS],
-        *[partial(publication.write_table, name, rows) for name, rows in tables.items()],
+def _quality_panel(spark: SparkSession, findings: Findings) -> DataFrame:
+    record = asdict(findings)
+    results = [
+        {"ordinal": ordinal, **check, **record}
+        for ordinal, check in enumerate(record.pop("quality_checks"), start=1)
     ]
-    run_together(output.spark, writes)
-    return Draft(publication, approval.findings)
+    schema = """ordinal int, check_name string, severity string, failed_rows bigint, passed boolean,
+        raw_rows bigint, staged_rows bigint, rejected_rows bigint, duplicate_rows bigint,
+        unclassified_rows bigint, kpi_rows bigint"""
+    panel = reports.quality_panel(from_records(spark, results, schema))
+    return panel.select("*", *reports.row_count_labels())

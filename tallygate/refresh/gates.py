@@ -1,17 +1,17 @@
 """The two gates that stand between a feed and its publication."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tallygate.functions.amounts import total
 from tallygate.operators import quality
-from tallygate.operators.kpis import kpis_of_cells
-from tallygate.operators.reconciliation import TOLERANCE, reconcile
-from tallygate.operators.staging import RULES, Rule, quarantine
-from tallygate.sources.feeds import Sources
-from tallygate.storage import checkpoint
+from tallygate.operators.kpis import counted
+from tallygate.operators.reconciliation import TOLERANCE
+from tallygate.operators.staging import RULES, Rule
 
 PUBLISHED = "published"
 _COUNTS = [*quality.ROW_COUNTS, "kpi_rows"]
@@ -73,15 +73,6 @@ class ReconciliationError(GateError):
     outcome = "reconciliation_failed"
 
 
-class Approval(NamedTuple):
-    """KPI rows that have passed both gates, with the rows set aside and the evidence."""
-
-    kpis: DataFrame
-    quarantine: DataFrame
-    check_results: DataFrame
-    findings: Findings
-
-
 @dataclass(frozen=True)
 class Gates:
     """The conditions for publishing: no blocking check fails, and revenue reconciles."""
@@ -90,51 +81,45 @@ class Gates:
     checks: tuple[quality.Check, ...] = quality.CHECKS
     tolerance: Decimal = TOLERANCE
 
-    def profile(self, sales: DataFrame) -> DataFrame:
-        """Reduce raw sales to the one row per cell that the gates need."""
-        return quality.profile_sales(sales, self.checks, self.rules)
-
-    def approve(self, sources: Sources, sales_profile: DataFrame | None = None) -> Approval:
-        """Judge the sources, by the ``profile`` of their sales if one is at hand already.
-
-        Raises a ``GateError`` unless they pass.
-        """
-        if sales_profile is None:
-            sales_profile = self.profile(sources.sales)
-        cells = checkpoint(quality.check_against_plan(sales_profile, sources.targets, self.checks))
-        results = quality.check_results(quality.tally(cells, self.checks), self.checks, _COUNTS)
-        findings = _enforce_quality(results)
-
-        sold = cells.where("staged_rows > 0")
-        kpis = kpis_of_cells(sold)
-        findings = _enforce_reconciliation(reconcile(sold, kpis, self.tolerance), findings)
-        return Approval(kpis, quarantine(sources.sales, self.rules), results, findings)
+    def profile(self, distinct_rows: DataFrame, targets: DataFrame) -> DataFrame:
+        """Reduce a feed's distinct rows and its plan to the one row per cell that is judged."""
+        sales = quality.profile_distinct_rows(distinct_rows, self.checks, self.rules)
+        return quality.check_against_plan(sales, targets, self.checks)
+
+    def totals(self) -> list[Column]:
+        """The sums over a ``profile`` that decide both gates."""
+        return [
+            *quality.tally_sums(self.checks),
+            total("revenue").alias("staged_revenue"),
+            total(counted("revenue")).alias("published_revenue"),
+        ]
+
+    def judge(self, totals: Mapping[str, int | Decimal | None]) -> Findings:
+        """Pass the ``totals`` through the two gates in order, or raise a ``GateError``."""
+        results = tuple(
+            CheckResult(check.name, check.severity, failed, failed == 0)
+            for check, failed in ((check, int(totals[check.counter])) for check in self.checks)
+        )
+        findings = Findings(**{name: int(totals[name]) for name in _COUNTS}, quality_checks=results)
+        if failures := findings.blocking_failures:
+            listed = "; ".join(f"{check.check_name} ({check.failed_rows})" for check in failures)
+            raise QualityGateError(f"blocking checks failed: {listed}", findings)
+        return self._reconciled(findings, totals["staged_revenue"], totals["published_revenue"])
+
+    def _reconciled(self, findings: Findings, staged: Decimal, published: Decimal) -> Findings:
+        if not findings.staged_rows:
+            raise ReconciliationError(
+                "no row was staged, so there is no revenue to publish",
+                replace(findings, reconciliation=Reconciliation(None, None, False)),
+            )
+        passed = abs(published - staged) < self.tolerance
+        findings = replace(findings, reconciliation=Reconciliation(staged, published, passed))
+        if not passed:
+            raise ReconciliationError(
+                f"revenue does not reconcile: {staged} is staged, {published} would be published",
+                findings,
+            )
+        return findings
 
 
 STANDARD_GATES = Gates()
-
-
-def _enforce_quality(results: DataFrame) -> Findings:
-    rows = results.collect()
-    checks = tuple(
-        CheckResult(row.check_name, row.severity, row.failed_rows, row.passed) for row in rows
-    )
-    findings = Findings(**{name: rows[0][name] for name in _COUNTS}, quality_checks=checks)
-    if failures := findings.blocking_failures:
-        listed = "; ".join(f"{check.check_name} ({check.failed_rows})" for check in failures)
-        raise QualityGateError(f"blocking checks failed: {listed}", findings)
-    return findings
-
-
-def _enforce_reconciliation(reconciliation: DataFrame, findings: Findings) -> Findings:
-    totals = Reconciliation(*reconciliation.first())
-    findings = replace(findings, reconciliation=totals)
-    if not findings.staged_rows:
-        raise ReconciliationError("no row was staged, so there is no revenue to publish", findings)
-    if not totals.passed:
-        raise ReconciliationError(
-            f"revenue does not reconcile: {totals.staged_revenue} is staged, "
-            f"{totals.published_revenue} would be published",
-            findings,
-        )
-    return findings

@@ -4,11 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tallygate.operators.kpis import KPI_DATASET, monthly_kpis
+from tallygate.operators.kpis import (
+    KPI_DATASET,
+    attach_targets,
+    cell_totals,
+    kpis_of_cells,
+    monthly_kpis,
+)
 from tallygate.operators.reconciliation import reconcile
 from tallygate.refresh.gates import Reconciliation
 from tallygate.refresh.merges import SalesStore
 from tallygate.schema import CELL
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath
 
@@ -20,7 +27,7 @@ class KpiStore:
 
     def __init__(self, folder: SharedPath, targets: DataFrame):
         self.sales = SalesStore(folder)
-        self.table = StoredTable(folder / KPI_DATASET, CELL, partition_by=["month"])
+        self.table = KeyedTable(folder / KPI_DATASET, CELL, "month")
         self.reconciliation = StoredTable(folder / "reconciliation")
         self._targets = targets
 
@@ -36,7 +43,9 @@ class KpiStore:
         between the two steps is thus completed by running it again.
         """
         winners = self.sales.merge(deliveries)
-        self.table.upsert(monthly_kpis(self.sales.table.matching(winners, CELL), self._targets))
+        nearby = cell_totals(self.sales.table.near(winners))
+        touched = nearby.join(winners.select(CELL).distinct(), CELL, "left_semi")
+        self.table.upsert(kpis_of_cells(attach_targets(touched, self._targets)))
 
     def reconcile(self) -> Reconciliation:
         """Compare the stored KPI revenue with the stored sales, and store and log the result."""

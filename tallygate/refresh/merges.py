@@ -10,11 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.operators.deliveries import ARRIVAL_ORDER, unusable_records, winning_records
+from tallygate.operators.deliveries import (
+    ARRIVAL_ORDER,
+    unusable_records,
+    winning_records,
+    with_received_month,
+)
 from tallygate.operators.joins import latest, lookup
 from tallygate.operators.kpis import planned_cells
 from tallygate.operators.security import grants
-from tallygate.schema import CELL, DAY_KEY, GRANT
+from tallygate.schema import CELL, DAY_KEY, GRANT, UNIT
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.stored_table import StoredTable
 from tallygate.storage import SharedPath, checkpoint
 
@@ -25,8 +31,8 @@ class SalesStore:
     """Staged sales, in which delivered records replace or add whole day keys."""
 
     def __init__(self, folder: SharedPath):
-        self.table = StoredTable(folder / "sales", DAY_KEY, partition_by=["month"])
-        self.unusable = StoredTable(folder / "unusable_records", ["record_id"])
+        self.table = KeyedTable(folder / "sales", DAY_KEY, "month", UNIT, repeated_keys=True)
+        self.unusable = KeyedTable(folder / "unusable_records", ["record_id"], "received_month")
 
     def load(self, staged: DataFrame) -> None:
         """Start over from these staged rows."""
@@ -34,9 +40,9 @@ class SalesStore:
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Upsert the winning records, set the unusable ones aside, and return the winners."""
-        self.unusable.upsert(unusable_records(deliveries))
+        self.unusable.upsert(with_received_month(unusable_records(deliveries)))
         winners = checkpoint(winning_records(deliveries))
-        changes = _superseding(winners, self.table.matching(winners), DAY_KEY, ARRIVAL_ORDER)
+        changes = _superseding(winners, self.table.near(winners), DAY_KEY, ARRIVAL_ORDER)
         status = F.when(F.col("stored.status").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         self.table.upsert(changes.withColumn("status", status).drop("stored"))
         return winners
@@ -48,7 +54,7 @@ class TargetStore:
     _ORDER = ("revised_at", "revision_id")
 
     def __init__(self, folder: SharedPath):
-        self.table = StoredTable(folder / "targets", CELL)
+        self.table = KeyedTable(folder / "targets", CELL)
 
     def load(self, targets: DataFrame) -> None:
         """Start over from the largest amount of each cell."""
@@ -58,7 +64,7 @@ class TargetStore:
     def merge(self, revisions: DataFrame) -> None:
         """Give each revised cell the amount of its newest revision."""
         newest = latest(revisions.dropna(subset=CELL), CELL, self._ORDER)
-        changes = _superseding(newest, self.table.matching(newest), CELL, self._ORDER)
+        changes = _superseding(newest, self.table.near(newest), CELL, self._ORDER)
         self.table.upsert(changes.drop("stored"))
 
 
@@ -73,7 +79,7 @@ class AccessStore:
 
     def __init__(self, folder: SharedPath):
         self.table = StoredTable(folder / "grants")
-        self._decisions = StoredTable(folder / "access_decisions", GRANT)
+        self._decisions = KeyedTable(folder / "access_decisions", GRANT)
 
     def load(self, access: DataFrame) -> None:
         """Store the starting mapping. Decisions that were merged earlier still apply to it."""
@@ -83,7 +89,7 @@ class AccessStore:
         """Add the granted pairs and delete the revoked ones."""
         newest = latest(changes.dropna(subset=GRANT), GRANT, self._ORDER)
         if self._decisions.exists():
-            earlier = self._decisions.matching(newest)
+            earlier = self._decisions.near(newest)
             newest = _superseding(newest, earlier, GRANT, self._ORDER).drop("stored")
         self._decisions.upsert(newest)
         self._store(self.table.read())
@@ -105,7 +111,10 @@ def _unset(order: Sequence[str]) -> dict[str, Column]:
 def _superseding(
     changes: DataFrame, stored: DataFrame, keys: list[str], order: Sequence[str]
 ) -> DataFrame:
-    """The changes that are later than their key's stored row, which is added as ``stored``."""
+    """The changes that are later than their key's stored row, which is added as ``stored``.
+
+    Stored rows are reduced to one per key before the join, so no key is heavy in it.
+    """
     rows = latest(stored, keys, order).select(*keys, F.struct("*").alias("stored"))
     stored_order = F.struct(*[f"stored.{name}" for name in order])
     return lookup(changes, rows, keys).where(F.struct(*order) > stored_order)

@@ -6,14 +6,18 @@ is the current publication, so readers never see parts of two runs or of an unfi
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallygate.functions.amounts import ratio_type
+from tallygate.observation import observed
 from tallygate.operators.kpis import KPI_DATASET
 from tallygate.operators.measures import ATTAINMENT, MARGIN, REVENUE_PER_ORDER
 from tallygate.operators.security import kpis_for_user
@@ -24,8 +28,10 @@ from tallygate.sources.feeds import Feed, Field
 from tallygate.sources.records import from_records
 from tallygate.storage import SharedPath, Versions
 
+KPI_EXTRACT = "kpi_extract"
 GRANTS_TABLE = "grants"
 QUARANTINE_TABLE = "quarantine"
+PROVENANCE_FILE = "_provenance.json"
 LOG_FILE = "refresh_log.json"
 LOG_SCHEMA = """
     refreshed_at string,
@@ -35,6 +41,7 @@ LOG_SCHEMA = """
         check_name: string, severity: string, failed_rows: bigint, passed: boolean>>,
     reconciliation struct<
         staged_revenue: decimal(28,2), published_revenue: decimal(28,2), passed: boolean>,
+    datasets array<struct<name: string, row_count: bigint, digest: string>>,
     duration_s decimal(12,3)
 """
 
@@ -73,17 +80,23 @@ class Publication:
         """A new publication, which stays invisible to readers until ``write_log``."""
         return cls(Versions(output, LOG_FILE).next())
 
-    def write_extract(self, kpis: DataFrame) -> None:
-        write_csv(kpis, self._extract_path, EXTRACT)
+    def write_table(self, name: str, rows: DataFrame, also: Sequence[Column] = ()) -> dict:
+        """Write a dataset, and return its ``seal`` together with any other aggregates of it."""
+        _, figures = observed(rows, [*seal(rows), *also], partial(self._store, name))
+        return {"name": name, **figures}
 
-    def write_table(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet((self.folder / name).path)
+    def write_provenance(self, report: str, provenance: Mapping) -> None:
+        """Put a report's statement about itself into its folder, where table readers skip it."""
+        (self._location(report) / PROVENANCE_FILE).write_text(json.dumps(provenance, indent=2))
 
-    def write_log(self, findings: Findings, refreshed_at: datetime, duration_s: float) -> None:
+    def write_log(
+        self, findings: Findings, seals: Sequence[Mapping], refreshed_at: str, duration_s: float
+    ) -> None:
         """Record the run, and with that make this publication the current one."""
         record = {
-            "refreshed_at": refreshed_at.astimezone(UTC).isoformat(timespec="seconds"),
+            "refreshed_at": refreshed_at,
             **asdict(findings),
+            "datasets": seals,
             "duration_s": duration_s,
         }
         # Spark writes the totals as exact JSON numbers, which Python's encoder cannot.
@@ -93,11 +106,21 @@ class Publication:
 
     def extract(self) -> DataFrame:
         """The KPI rows of the CSV extract."""
-        return read_csv(self._extract_path, EXTRACT)
+        return self.table(KPI_EXTRACT)
 
     def table(self, name: str) -> DataFrame:
-        """One of the Parquet tables."""
-        return self.folder.spark.read.parquet((self.folder / name).path)
+        """One of the datasets."""
+        if name == KPI_EXTRACT:
+            return read_csv(self._location(name), EXTRACT)
+        return self.folder.spark.read.parquet(self._location(name).path)
+
+    def provenance(self, report: str) -> dict:
+        """What a report states about itself: its dataset, owner, period and refresh."""
+        return json.loads((self._location(report) / PROVENANCE_FILE).read_text())
+
+    def log_record(self) -> dict:
+        """The log, with its amounts as exact decimals."""
+        return json.loads((self.folder / LOG_FILE).read_text(), parse_float=Decimal)
 
     def log(self) -> DataFrame:
         """The log, as one nested row."""
@@ -108,6 +131,19 @@ class Publication:
         """The published KPI rows that a user may see, by the grants published with them."""
         return kpis_for_user(self.table(KPI_DATASET), self.table(GRANTS_TABLE), email)
 
-    @property
-    def _extract_path(self) -> SharedPath:
-        return self.folder / f"{EXTRACT.table}.csv"
+    def _location(self, name: str) -> SharedPath:
+        return self.folder / (f"{EXTRACT.table}.csv" if name == KPI_EXTRACT else name)
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        if name == KPI_EXTRACT:
+            write_csv(rows, self._location(name), EXTRACT)
+        else:
+            rows.write.parquet(self._location(name).path)
+
+
+def seal(rows: DataFrame) -> list[Column]:
+    """The ``row_count`` of a table, and a ``digest`` of its values that ignores their order."""
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    digest = f"string(coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(28, 0))), 0)) AS digest"
+    return [F.expr("count(*) AS row_count"), F.expr(digest)]

@@ -1,12 +1,14 @@
 """The refresh as a scheduler runs it: from folder to folder, ending in a status."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tallygate.refresh.full import refresh, refresh_from_drop
+from tallygate.refresh.full import draft_publication, refresh_from_drop
 from tallygate.refresh.gates import PUBLISHED, Findings, GateError
 from tallygate.sources.csv_drop import read_lines
 from tallygate.sources.csv_files import read_source_folder
@@ -60,13 +62,18 @@ def attempt(run: Callable[[], Findings]) -> RefreshStatus:
     return status
 
 
-def run_refresh(spark: SparkSession, source_dir: str, output_dir: str) -> RefreshStatus:
+def run_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str, refreshed_at: datetime | None = None
+) -> RefreshStatus:
     """Refresh from the three CSV sources in one folder and publish to another."""
+    started = time.monotonic()
     sources = read_source_folder(SharedPath(spark, source_dir))
-    return attempt(lambda: refresh(sources, SharedPath(spark, output_dir)))
+    output = SharedPath(spark, output_dir)
+    return attempt(lambda: draft_publication(sources, output).commit(started, refreshed_at))
 
 
 def run_drop_refresh(spark: SparkSession, drop_dir: str, output_dir: str) -> RefreshStatus:
     """Refresh from a folder with one subfolder of senders' files per feed."""
+    started = time.monotonic()
     lines = read_lines(SharedPath(spark, drop_dir))
-    return attempt(lambda: refresh_from_drop(lines, SharedPath(spark, output_dir)))
+    return attempt(lambda: refresh_from_drop(lines, SharedPath(spark, output_dir), started=started))

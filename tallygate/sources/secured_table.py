@@ -1,34 +1,64 @@
 """A stored table of rows per user, laid out so that one user's rows are quick to find."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallygate.sources.stored_table import StoredTable
-from tallygate.storage import SharedPath
+from tallygate.storage import SharedPath, Versions
 
 _BUCKET = "user_bucket"
 _BUCKETS = 32
+_SCHEMA_FILE = "_schema.json"
 
 
 class SecuredTable:
-    """Users are hashed into a fixed number of folders and sorted within each file."""
+    """A plain Parquet folder with only the current rows, for any tool to read at a fixed path.
+
+    Users are hashed into a fixed number of subfolders and sorted within each file. New content is
+    prepared in a sibling folder, ``<name>_history``, and replaced content is retired to it.
+    Readers should be given access to the table's own folder only.
+    """
 
     def __init__(self, folder: SharedPath):
-        self._table = StoredTable(folder, partition_by=[_BUCKET], sort_by=["user_email"])
+        self._folder = folder
+        history = SharedPath(folder.spark, f"{folder.path.rstrip('/')}_history")
+        self._history = Versions(history, _SCHEMA_FILE)
 
     def replace(self, rows: DataFrame) -> None:
-        """Store rows that have a ``user_email``. Whatever is not among them is revoked."""
-        self._table.replace(rows.withColumn(_BUCKET, _bucket_of(F.col("user_email"))))
+        """Store rows that have a ``user_email``. Whatever is not among them is revoked.
+
+        A run that dies leaves the old rows, the new ones or no table, but never a mixture.
+        """
+        if self._folder.exists() and not (self._folder / _SCHEMA_FILE).exists():
+            raise FileExistsError(f"{self._folder.path} exists and is not a secured table")
+        rows = rows.withColumn(_BUCKET, _bucket_of(F.col("user_email")))
+        draft = self._history.next()
+        by_user = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, "user_email")
+        by_user.write.partitionBy(_BUCKET).parquet(draft.path)
+        (draft / _SCHEMA_FILE).write_text(rows.schema.json())
+        if self._folder.exists():
+            self._folder.move_to(self._history.next())
+        draft.move_to(self._folder)
 
     def read_all(self) -> DataFrame:
         """Every user's rows."""
-        return self._table.read().drop(_BUCKET)
+        return self._read().drop(_BUCKET)
 
     def read_as(self, email: str) -> DataFrame:
         """One user's rows, read from their folder only."""
         user = F.lit(email)
         is_theirs = (F.col(_BUCKET) == _bucket_of(user)) & (F.col("user_email") == user)
-        return self._table.read().where(is_theirs).drop(_BUCKET)
+        return self._read().where(is_theirs).drop(_BUCKET)
+
+    def superseded(self) -> list[SharedPath]:
+        """The retired folders. Deleting them is left to the table's owner."""
+        return self._history.all()
+
+    def _read(self) -> DataFrame:
+        schema = StructType.fromJson(json.loads((self._folder / _SCHEMA_FILE).read_text()))
+        return self._folder.spark.read.schema(schema).parquet(self._folder.path)
 
 
 def _bucket_of(email: Column) -> Column:

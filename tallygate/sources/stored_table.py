@@ -1,17 +1,14 @@
-"""Parquet output that can be replaced or upserted while others read it."""
+"""Parquet output that can be replaced while others read it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygate.operators.joins import latest, lookup, possibly_matching
 from tallygate.storage import SharedPath, Versions
 
 _MARKER = "_version.json"
@@ -19,18 +16,10 @@ _MARKER = "_version.json"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table kept as a full snapshot plus the rows upserted since.
-
-    Late rows reach into every month, so rewriting the partitions they touch would rewrite the
-    table. An upsert instead writes only its own rows, and ``read`` lays them over the snapshot.
-    Every ``compact_after`` upserts they are folded into a new snapshot.
-    """
+    """A table that is always written whole, as a new version. ``KeyedTable`` takes upserts."""
 
     folder: SharedPath
-    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    compact_after: int = 32
 
     def exists(self) -> bool:
         return any(self._versions.complete())
@@ -40,87 +29,22 @@ class StoredTable:
         if self.partition_by:
             # Unlike ``repartition``, rebalancing spreads a hot partition value over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return self._add_version(rows, is_snapshot=True)
-
-    def upsert(self, rows: DataFrame) -> StoredTable:
-        """Let each row, one per key, take the place of all stored rows with its key."""
-        if not self.key:
-            raise ValueError(f"the table at {self.folder.path} has no key to upsert by")
-        if not self.exists():
-            return self.replace(rows)
-        self._add_version(rows, is_snapshot=False)
-        return self.compact() if len(self._live_versions()) > self.compact_after else self
-
-    def compact(self) -> StoredTable:
-        """Fold the upserts into a snapshot, which any Parquet reader can use on its own."""
-        return self.replace(self.read())
+        version = self._versions.next()
+        rows.write.partitionBy(*self.partition_by).parquet(version.path)
+        (version / _MARKER).write_text(json.dumps({"schema": rows.schema.jsonValue()}))
+        return self
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._overlay(lambda rows: rows)
-
-    def matching(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that agree with a wanted row in the key, or in columns it determines.
-
-        Only the partitions that occur in ``wanted`` are read.
-        """
-        in_partitions = F.lit(True)
-        for name in self.partition_by:
-            values = wanted.agg(F.collect_set(name)).first()[0]
-            in_partitions &= F.col(name).isin(values) | F.col(name).isNull()
-        # On the bare key columns this join would share its shuffle with that of the overlay,
-        # and Spark does not split a hot key under a shared shuffle.
-        key = F.struct(*(on or self.key)).alias("_key")
-        keys = wanted.select(key).distinct()
-
-        def restrict(rows: DataFrame) -> DataFrame:
-            keyed = possibly_matching(rows.where(in_partitions).select("*", key), keys, ["_key"])
-            return lookup(keyed, keys, ["_key"], "left_semi").drop("_key")
-
-        return self._overlay(restrict)
+        version = self._versions.current()
+        schema = StructType.fromJson(json.loads((version / _MARKER).read_text())["schema"])
+        return self.folder.spark.read.schema(schema).parquet(version.path).select(schema.names)
 
     def superseded(self) -> list[SharedPath]:
         """The folders that ``read`` no longer uses. Deleting them is left to the table's owner."""
         versions = self._versions.all()
-        snapshot, _ = self._live_versions()[0]
-        return versions[: versions.index(snapshot)]
+        return versions[: versions.index(self._versions.current())]
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.folder, _MARKER)
-
-    def _add_version(self, rows: DataFrame, is_snapshot: bool) -> StoredTable:
-        version = self._versions.next()
-        rows.write.partitionBy(*(self.partition_by if is_snapshot else ())).parquet(version.path)
-        marker = {"snapshot": is_snapshot, "key": list(self.key), "schema": rows.schema.jsonValue()}
-        (version / _MARKER).write_text(json.dumps(marker))
-        return self
-
-    def _overlay(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay the upserts over the snapshot, after narrowing both down with ``restrict``."""
-        live = self._live_versions()
-        snapshot, *upserts = [self._rows_of(version, marker) for version, marker in live]
-        if not upserts:
-            return restrict(snapshot)
-        key = live[-1][1]["key"]
-        numbered = [rows.withColumn("_upsert", F.lit(nth)) for nth, rows in enumerate(upserts)]
-        changes = restrict(reduce(DataFrame.unionByName, numbered))
-        kept = lookup(restrict(snapshot), changes.select(key), key, "left_anti")
-        newest = latest(changes, key, ["_upsert"]) if len(upserts) > 1 else changes
-        return kept.unionByName(newest.drop("_upsert"))
-
-    def _live_versions(self) -> list[tuple[SharedPath, dict]]:
-        """The newest snapshot and the upserts after it, oldest first, with their markers."""
-        live = []
-        for version in self._versions.complete():
-            marker = json.loads((version / _MARKER).read_text())
-            live.insert(0, (version, marker))
-            if marker["snapshot"]:
-                return live
-        raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-
-    def _rows_of(self, version: SharedPath, marker: dict) -> DataFrame:
-        schema = StructType.fromJson(marker["schema"])
-        return self.folder.spark.read.schema(schema).parquet(version.path).select(schema.names)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
 from tallygate.sources.feeds import ACCESS, SALES, TARGETS, Sources
+from tallygate.storage import SharedPath
 
 SCHEMAS = {
     SALES.table: SALES.schema,
@@ -34,7 +35,10 @@ class Tables:
     data_dir: str
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._location(table).path)
+
+    def has(self, table: str) -> bool:
+        return self._location(table).exists()
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -90,3 +94,6 @@ class Tables:
     def targets_with_revisions(self) -> DataFrame:
         """The plan with every revision simply appended, so that revised cells repeat."""
         return self.targets.unionByName(self.revisions.select(TARGET_COLUMNS))
+
+    def _location(self, table: str) -> SharedPath:
+        return SharedPath(self.spark, self.data_dir) / f"{table}.parquet"

@@ -1,49 +1,77 @@
 """A refresh after every batch of deliveries, behind the same two gates as the full one."""
 
+import hashlib
 import time
+from decimal import Decimal
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygate.operators.joins import lookup, possibly_matching
-from tallygate.operators.staging import standardize, with_month
+from tallygate.concurrency import run_together
+from tallygate.operators.joins import lookup
+from tallygate.operators.kpis import kpis_of_cells
+from tallygate.operators.quality import distinct_rows
+from tallygate.operators.security import grants
+from tallygate.operators.staging import quarantine, standardize, with_month
 from tallygate.refresh.full import write_outputs
 from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
-from tallygate.refresh.publication import Publication
+from tallygate.refresh.publication import GRANTS_TABLE, QUARANTINE_TABLE, Publication
 from tallygate.refresh.scheduled import RefreshStatus, attempt
-from tallygate.schema import CELL, SALES_COLUMNS
-from tallygate.sources.feeds import Sources
+from tallygate.schema import CELL, SALES_COLUMNS, UNIT
+from tallygate.sources.feeds import ACCESS
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.records import from_records
 from tallygate.sources.stored_table import StoredTable
-from tallygate.storage import SharedPath, checkpoint
-from tallygate.streaming.live_table import LiveTable
+from tallygate.sources.tables import SCHEMAS
+from tallygate.storage import SharedPath, Workspace, checkpoint
+from tallygate.streaming.live_table import LiveTable, on_update
+from tallygate.streaming.sinks import AppendedRows
 
 _ATTEMPT_SCHEMA = """
     batch_id bigint, outcome string, cause string, raw_rows bigint, staged_rows bigint,
     current_publication string, published_kpi_rows bigint, published_revenue decimal(28,2)
 """
+_RECORD_IDS = ["record_id", "delivery_id"]
 
 
 class GatedRefresh(LiveTable):
-    """Publishes the feed plus all deliveries so far whenever they pass both gates.
+    """Publishes the feed, and then the feed plus all deliveries whenever they pass both gates.
 
-    The gates read a stored cell profile, and a batch profiles again only the cells it touches.
+    The feed is stored once, by month and bucket of units. A batch reads only the buckets that it
+    touches, profiles their cells again and moves the gates' running totals by the difference.
     Once a bad delivery has arrived, the last good publication stays current until that delivery
-    is withdrawn. Targets and grants may change between runs, but the base sales may not.
+    is withdrawn. If the files of the feed or of the plan have changed when the stream starts,
+    they are loaded anew. Without an access mapping, publications grant nothing to anybody.
     """
 
-    def __init__(self, folder: SharedPath, base: Sources, gates: Gates = STANDARD_GATES):
+    def __init__(
+        self,
+        folder: SharedPath,
+        sales: DataFrame,
+        targets: DataFrame,
+        access: DataFrame | None = None,
+        gates: Gates = STANDARD_GATES,
+    ):
         super().__init__(folder)
-        self._base, self._gates = base, gates
+        self._sales, self._targets, self._gates = sales, targets, gates
+        self._access = from_records(folder.spark, [], ACCESS.schema) if access is None else access
         self._output = folder / "publications"
-        self._records = StoredTable(folder / "records", ["record_id"])
-        self._withdrawn = StoredTable(folder / "withdrawn", ["delivery_id"])
-        self._profile = StoredTable(folder / "profile", CELL)
-        self._attempts = StoredTable(folder / "attempts", ["batch_id"])
+        self._base = KeyedTable(folder / "base", CELL, "month", UNIT)
+        self._records = KeyedTable(folder / "records", ["record_id"], "month", UNIT)
+        self._cells = KeyedTable(folder / "cells", CELL, "month", UNIT)
+        self._rejected_base = StoredTable(folder / "rejected_base")
+        self._rejected_records = AppendedRows(folder / "rejected_records")
+        self._withdrawn = KeyedTable(folder / "withdrawn", ["delivery_id"])
+        self._attempts = AppendedRows(folder / "attempts")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"refresh": stream.writeStream.foreachBatch(self._receive)}
+        basis = self._basis()
+        if (self._cells.note() or {}).get("basis") != basis:
+            self._load(basis)
+        return {"refresh": on_update(stream, self._receive)}
 
     def read(self) -> DataFrame:
         """One row per batch: how its refresh ended, and what readers saw afterwards."""
@@ -54,15 +82,43 @@ class GatedRefresh(LiveTable):
         return Publication.current(self._output)
 
     def withdraw(self, deliveries: DataFrame) -> RefreshStatus:
-        """Take the given ``delivery_id`` values out of the feed, while the stream is stopped."""
-        ids = checkpoint(deliveries.select("delivery_id").distinct())
+        """Take the given ``delivery_id`` values out of the feed, while the stream is stopped.
+
+        A withdrawal that was cut short has to be made again.
+        """
+        started, ids = time.monotonic(), checkpoint(deliveries.select("delivery_id").distinct())
         self._withdrawn.upsert(ids)
-        records = lookup(self._records.read(), ids, ["delivery_id"], "left_semi")
-        return attempt(lambda: self._refresh(records))
+        self._profile_again(lookup(self._records.read(), ids, ["delivery_id"], "left_semi"))
+        return attempt(partial(self._publish, started))
+
+    def _basis(self) -> str:
+        """A digest of all that the stored cells depend on, apart from deliveries."""
+        files = sorted([*self._sales.inputFiles(), *self._targets.inputFiles()])
+        stamps = [SharedPath(self.folder.spark, unquote(file)).stamp() for file in files]
+        return hashlib.sha256(repr([self._gates, *stamps]).encode()).hexdigest()
+
+    def _load(self, basis: str) -> None:
+        """Store and judge the feed. The cells are stored last, which marks the load as done."""
+        spark, started = self.folder.spark, time.monotonic()
+        if not self._records.exists():
+            self._store_records(from_records(spark, [], SCHEMAS["sales_deliveries"]), batch_id=-1)
+        feed = self._sales.unionByName(self._in_force(self._records.read()).select("raw.*"))
+        with Workspace(spark, "cells") as work:
+            steps = [
+                lambda: work.store(self._gates.profile(distinct_rows(feed), self._targets)),
+                lambda: self._base.replace(_by_cell(self._sales)),
+                lambda: self._rejected_base.replace(quarantine(self._sales, self._gates.rules)),
+            ]
+            cells, *_ = run_together(spark, steps)
+            totals = self._totals(cells)
+            attempt(partial(self._publish_cells, cells, totals, started))
+            self._cells.replace(cells, {"basis": basis, "totals": _as_text(totals)})
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.upsert(batch.distinct())
-        status = attempt(lambda: self._refresh(batch))
+        started = time.monotonic()
+        self._store_records(batch.distinct(), batch_id)
+        self._profile_again(_by_cell(batch))
+        status = attempt(partial(self._publish, started))
         entry = {
             "batch_id": batch_id,
             "outcome": status.outcome,
@@ -71,32 +127,67 @@ class GatedRefresh(LiveTable):
             "staged_rows": status.findings.staged_rows,
         }
         if current := self.publication():
-            log = current.log().first()
+            log = current.log_record()
             entry["current_publication"] = current.folder.name
-            entry["published_kpi_rows"] = log.kpi_rows
-            entry["published_revenue"] = log.reconciliation.published_revenue
-        self._attempts.upsert(from_records(self.folder.spark, [entry], _ATTEMPT_SCHEMA))
+            entry["published_kpi_rows"] = log["kpi_rows"]
+            entry["published_revenue"] = log["reconciliation"]["published_revenue"]
+        self._attempts.add(from_records(self.folder.spark, [entry], _ATTEMPT_SCHEMA), batch_id)
+
+    def _store_records(self, records: DataFrame, batch_id: int) -> None:
+        self._rejected_records.add(quarantine(records, self._gates.rules), batch_id)
+        self._records.upsert(_by_cell(records, *_RECORD_IDS))
+
+    def _profile_again(self, changed: DataFrame) -> None:
+        """Replace the cells of the changed records, and the totals with them in one step."""
+        spark, note = self.folder.spark, self._cells.note()
+        with Workspace(spark, "cells") as work:
+            touched = work.store(changed.select(CELL).distinct())
+            tables = self._base, self._records, self._cells
+            base, records, old = run_together(spark, [partial(t.near, touched) for t in tables])
+            rows = base.select("raw.*").union(self._in_force(records).select("raw.*"))
+            months = touched.agg(F.collect_set("month")).first()[0]
+            targets = self._targets.where(F.col("month").isin(months))
+            profile = self._gates.profile(distinct_rows(rows), targets)
+            # The lookup gives a cell that a withdrawal has emptied a blank row for its old one.
+            new = work.store(lookup(touched, profile, CELL))
+            sides = new, lookup(old, touched, CELL, "left_semi")
+            added, removed = run_together(spark, [partial(self._totals, side) for side in sides])
+            totals = {
+                name: Decimal(total) + added[name] - removed[name]
+                for name, total in note["totals"].items()
+            }
+            self._cells.upsert(new, {**note, "totals": _as_text(totals)})
+
+    def _totals(self, cells: DataFrame) -> dict[str, Decimal]:
+        totals = cells.agg(*self._gates.totals()).first().asDict()
+        return {name: Decimal(total or 0) for name, total in totals.items()}
+
+    def _publish(self, started: float) -> Findings:
+        totals = {name: Decimal(total) for name, total in self._cells.note()["totals"].items()}
+        return self._publish_cells(self._cells.read(), totals, started)
+
+    def _publish_cells(self, cells: DataFrame, totals: dict, started: float) -> Findings:
+        findings = self._gates.judge(totals)
+        rejected = self._rejected_base.read()
+        delivered = self._in_force(self._rejected_records.read().distinct())
+        companions = {
+            QUARANTINE_TABLE: lambda: rejected.union(delivered.select(rejected.columns)),
+            GRANTS_TABLE: lambda: grants(self._access),
+        }
+        kpis = kpis_of_cells(cells.where("staged_rows > 0"))
+        return write_outputs(kpis, findings, companions, self._output).commit(started)
 
-    def _refresh(self, changed_records: DataFrame) -> Findings:
-        started = time.monotonic()
-        self._update_profile(changed_records)
-        profile = self._profile.read().dropna(subset="raw_rows")
-        approval = self._gates.approve(self._base._replace(sales=self._feed()), profile)
-        return write_outputs(approval, self._base.access, self._output).commit(started)
-
-    def _update_profile(self, changed_records: DataFrame) -> None:
-        feed = self._feed()
-        if not self._profile.exists():
-            self._profile.replace(self._gates.profile(feed))
-            return
-        touched = checkpoint(with_month(standardize(changed_records)).select(CELL).distinct())
-        keyed = with_month(standardize(feed.withColumn("raw", F.struct(*SALES_COLUMNS))))
-        rows = possibly_matching(keyed, touched, CELL).select("raw.*")
-        # The lookup gives a cell that a withdrawal has emptied a blank row to replace its old one.
-        self._profile.upsert(lookup(touched, self._gates.profile(rows), CELL))
-
-    def _feed(self) -> DataFrame:
-        records = self._records.read()
-        if self._withdrawn.exists():
-            records = lookup(records, self._withdrawn.read(), ["delivery_id"], "left_anti")
-        return self._base.sales.unionByName(records.select(SALES_COLUMNS))
+    def _in_force(self, records: DataFrame) -> DataFrame:
+        if not self._withdrawn.exists():
+            return records
+        return lookup(records, self._withdrawn.read(), ["delivery_id"], "left_anti")
+
+
+def _by_cell(rows: DataFrame, *keep: str) -> DataFrame:
+    """Raw sales rows, untouched in ``raw``, under the cell that they count toward."""
+    packed = rows.withColumn("raw", F.struct(*SALES_COLUMNS))
+    return with_month(standardize(packed)).select(*CELL, *keep, "raw")
+
+
+def _as_text(totals: dict[str, Decimal]) -> dict[str, str]:
+    return {name: str(total) for name, total in totals.items()}

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallygate.session import is_local
-from tallygate.storage import SharedPath
+from tallygate.session import is_local, overridden
+from tallygate.storage import SharedPath, Workspace
+
+BATCH_BYTES = 64 * 2**30
 
 # State is never evicted, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -61,33 +64,41 @@ class LiveTable(ABC):
                 query.stop()
 
 
-def on_update(aggregate: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand each batch's changed groups to ``apply``, which may see a batch again after a crash."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+def on_update(rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand each batch's new or changed rows and its number to ``apply``; after a crash, again.
+
+    The batch is stored first. It can then be used several times, and in the caller's session,
+    where adaptive execution is not switched off as it is inside a stateful stream.
+    """
+
+    def apply_stored(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(rows.sparkSession, "batch") as work:
+            apply(work.store(batch), batch_id)
 
+    return rows.writeStream.outputMode("update").foreachBatch(apply_stored)
 
-def read_inbox(inbox: SharedPath, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return inbox.spark.readStream.schema(schema).parquet(inbox.path)
+
+def read_inbox(
+    inbox: SharedPath, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream that takes a backlog in batches."""
+    reader = inbox.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(schema).parquet(inbox.path)
 
 
 def replay(table: LiveTable, history: DataFrame, time_column: str, batches: int = 3) -> DataFrame:
     """Backfill a live table from stored rows, oldest first, and return its content.
 
-    The stream stops after each batch and resumes from its checkpoint for the next. Each batch
-    reaches four times as far into the history as the one before, so that a mistake shows on a
-    small first batch and not at the end of a large one. A backfill that was cut short is simply
-    run again.
+    The history is cut into batches of similar size. The stream stops after each and resumes from
+    its checkpoint for the next. A backfill that was cut short is simply run again.
     """
     inbox = table.folder / "inbox"
     instant = F.unix_micros(time_column)
-    first, last = history.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
-    start = first
-    for batches_left in reversed(range(batches)):
-        end = first + (last - first) // 4**batches_left
-        history.where(instant.between(start, end)).write.mode("append").parquet(inbox.path)
+    shares = [(number + 1) / batches for number in range(batches)]
+    *cuts, _ = history.agg(F.percentile_approx(instant, shares)).first()[0] or [None]
+    for after, until in pairwise([-(2**63), *sorted(set(cuts)), 2**63 - 1]):
+        history.where(instant.between(after + 1, until)).write.mode("append").parquet(inbox.path)
         table.catch_up(read_inbox(inbox, history.schema))
-        start = end + 1
     return table.read()
 
 
@@ -99,11 +110,6 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # State partitions are never coalesced, and 200 stores would swamp a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
+        unset = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
+        with overridden(spark, unset):
             yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -1,12 +1,12 @@
 """Early warnings from the streams of deliveries and of requests."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygate.functions.dates import MICROS_PER_HOUR, utc_date
 from tallygate.functions.text import trim_spaces
-from tallygate.operators.joins import lookup, salted_lookup
+from tallygate.operators.joins import lookup
 from tallygate.operators.quality import (
     MISSING_DATE,
     NEGATIVE_REVENUE,
@@ -17,10 +17,13 @@ from tallygate.operators.quality import (
 from tallygate.operators.security import allowed_scopes
 from tallygate.operators.staging import is_valid, valid_rows, with_month
 from tallygate.schema import DAY_KEY, GRANT, SALES_COLUMNS
-from tallygate.sources.stored_table import StoredTable
-from tallygate.storage import SharedPath, checkpoint
+from tallygate.sources.keyed_table import KeyedTable
+from tallygate.storage import SharedPath
 from tallygate.streaming.live_table import LiveTable, on_update
 from tallygate.streaming.repeats import first_arrivals
+from tallygate.streaming.sinks import DailyTotals
+
+_BLOCKING_DEFECTS = (NULL_KEYS, PROFIT_OVER_REVENUE)
 
 
 class QualityMonitor(LiveTable):
@@ -28,41 +31,44 @@ class QualityMonitor(LiveTable):
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self._counts = StoredTable(folder / "defects", ["received_date", "data_source"])
+        self._counts = DailyTotals(folder / "defects", "received_date", "data_source")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        blocking = (NULL_KEYS, PROFIT_OVER_REVENUE)
         defects = {
             **{check.counter: F.expr(check.failing) for check in (MISSING_DATE, NEGATIVE_REVENUE)},
             "negative_orders": F.col("order_count") < 0,
-            **{check.counter: is_valid() & F.expr(check.failing) for check in blocking},
+            **{check.counter: is_valid() & F.expr(check.failing) for check in _BLOCKING_DEFECTS},
         }
-        counts = (
-            first_arrivals(stream, "record_id")
-            .groupBy(utc_date("received_at").alias("received_date"), "data_source")
-            .agg(
-                F.count("*").alias("records"),
-                *[F.count_if(defect).alias(name) for name, defect in defects.items()],
-            )
-            .withColumn("would_block", ~all_pass(blocking))
+        judged = stream.select(
+            "record_id",
+            utc_date("received_at").alias("received_date"),
+            "data_source",
+            *[defect.alias(name) for name, defect in defects.items()],
         )
-        return {"defects": on_update(counts, self._counts.upsert)}
+
+        def count(records: DataFrame, batch_id: int) -> None:
+            counts = records.groupBy("received_date", "data_source").agg(
+                F.count("*").alias("records"), *[F.count_if(name).alias(name) for name in defects]
+            )
+            self._counts.add(counts, batch_id)
+
+        return {"defects": on_update(first_arrivals(judged), count)}
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().withColumn("would_block", ~all_pass(_BLOCKING_DEFECTS))
 
 
 class GrainConflicts(LiveTable):
     """The day keys for which deliveries have brought different rows, their *versions*.
 
     State is kept per version and not per day key, so a key with very many versions is spread
-    over the cluster like any other rows.
+    over the cluster like any other rows. A batch reads only the key buckets that it touches.
     """
 
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self._versions = StoredTable(folder / "versions", SALES_COLUMNS, partition_by=["month"])
-        self._conflicts = StoredTable(folder / "conflicts", DAY_KEY)
+        self._versions = KeyedTable(folder / "versions", SALES_COLUMNS, "month", DAY_KEY)
+        self._conflicts = KeyedTable(folder / "conflicts", DAY_KEY, "month")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         first_seen = F.min("received_at").alias("first_seen")
@@ -70,11 +76,10 @@ class GrainConflicts(LiveTable):
         return {"versions": on_update(versions, self._rejudge_keys)}
 
     def read(self) -> DataFrame:
-        return self._conflicts.read()
+        return self._conflicts.read().drop("month")
 
-    def _rejudge_keys(self, batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        versions = checkpoint(self._versions.upsert(changed).matching(changed, DAY_KEY))
+    def _rejudge_keys(self, changed: DataFrame, _: int) -> None:
+        versions = self._versions.upsert(changed).near(changed)
         spans = versions.groupBy(DAY_KEY).agg(
             F.count("*").alias("versions"),
             F.min("revenue").alias("min_revenue"),
@@ -84,7 +89,7 @@ class GrainConflicts(LiveTable):
         arrival = F.row_number().over(Window.partitionBy(DAY_KEY).orderBy("first_seen"))
         seconds = versions.withColumn("arrival", arrival).where("arrival = 2")
         began = seconds.select(*DAY_KEY, F.col("first_seen").alias("conflict_at"))
-        self._conflicts.upsert(lookup(spans.where("versions > 1"), began, DAY_KEY))
+        self._conflicts.upsert(with_month(lookup(spans.where("versions > 1"), began, DAY_KEY)))
 
 
 class SilentRegions(LiveTable):
@@ -97,8 +102,8 @@ class SilentRegions(LiveTable):
     def __init__(self, folder: SharedPath, hours: int = 72):
         super().__init__(folder)
         self._limit = hours * MICROS_PER_HOUR
-        self._activity = StoredTable(folder / "activity", ["region", "period"])
-        self._silences = StoredTable(folder / "silences")
+        self._activity = KeyedTable(folder / "activity", ["region", "period"], bucket_by=["region"])
+        self._regions = KeyedTable(folder / "regions", ["region"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         period = F.floor(F.unix_micros("received_at") / self._limit).alias("period")
@@ -111,18 +116,31 @@ class SilentRegions(LiveTable):
 
     def read(self) -> DataFrame:
         """A silence that still lasts, by the newest arrival of all, has no ``resumed_at``."""
-        return self._silences.read()
+        regions = self._regions.read()
+        now = regions.agg(F.max("last_at")).scalar()
+        lasting = regions.where(self._is_silence(F.col("last_at"), now)).select(
+            "region", F.col("last_at").alias("silent_from")
+        )
+        ended = regions.select("region", F.inline("ended_silences"))
+        return ended.unionByName(lasting, allowMissingColumns=True)
 
-    def _find_silences(self, changed_periods: DataFrame) -> None:
-        # Any arrival moves the clock for all regions, so all of them are judged again.
-        activity = self._activity.upsert(changed_periods).read()
-        now = activity.agg(F.max(F.unix_micros("last_at"))).first()[0]
+    def _is_silence(self, start: Column, end: Column) -> Column:
+        return F.unix_micros(end) - F.unix_micros(start) > self._limit
+
+    def _find_silences(self, changed: DataFrame, _: int) -> None:
+        """Restate the regions of a batch: their last arrival and a silence per period at most."""
+        nearby = self._activity.upsert(changed).near(changed)
+        activity = nearby.join(changed.select("region").distinct(), "region", "left_semi")
         resumed_at = F.lead("first_at").over(Window.partitionBy("region").orderBy("period"))
-        pauses = activity.select(
-            "region", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at")
+        silence = F.when(
+            self._is_silence(F.col("last_at"), F.col("resumed_at")),
+            F.struct(F.col("last_at").alias("silent_from"), "resumed_at"),
+        )
+        self._regions.upsert(
+            activity.withColumn("resumed_at", resumed_at)
+            .groupBy("region")
+            .agg(F.max("last_at").alias("last_at"), F.collect_list(silence).alias("ended_silences"))
         )
-        until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
-        self._silences.replace(pauses.where(until - F.unix_micros("silent_from") > self._limit))
 
 
 class DeniedRequests(LiveTable):
@@ -131,22 +149,28 @@ class DeniedRequests(LiveTable):
     def __init__(self, folder: SharedPath, access: DataFrame):
         super().__init__(folder)
         self._scopes = allowed_scopes(access)
-        self._counts = StoredTable(folder / "denials", ["request_date", "user_email"])
+        self._counts = DailyTotals(folder / "requests", "request_date", "user_email")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = first_arrivals(stream, "request_id")
+        requests = first_arrivals(stream.select("request_id", "requested_at", *GRANT))
+        return {"denials": on_update(requests, self._count)}
+
+    def read(self) -> DataFrame:
+        return self._counts.read().where("denied > 0")
+
+    def _count(self, requests: DataFrame, batch_id: int) -> None:
+        # Counted per day first, no user or region is heavy in the join with the grants.
+        asked = requests.groupBy(utc_date("requested_at").alias("request_date"), *GRANT).agg(
+            F.count("*").alias("requests"), F.min("requested_at").alias("first_at")
+        )
         is_denied = F.col("allowed").isNull()
         counts = (
-            salted_lookup(requests, self._scopes, GRANT, spread_by=["request_id"])
-            .groupBy(utc_date("requested_at").alias("request_date"), "user_email")
+            lookup(asked, self._scopes, GRANT)
+            .groupBy("request_date", "user_email")
             .agg(
-                F.count("*").alias("requests"),
-                F.count_if(is_denied).alias("denied"),
-                F.min(F.when(is_denied, F.col("requested_at"))).alias("first_denied_at"),
+                F.sum("requests").alias("requests"),
+                F.sum(F.when(is_denied, F.col("requests")).otherwise(0)).alias("denied"),
+                F.min(F.when(is_denied, F.col("first_at"))).alias("first_denied_at"),
             )
-            .where("denied > 0")
         )
-        return {"denials": on_update(counts, self._counts.upsert)}
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
+        self._counts.add(counts, batch_id, earliest=["first_denied_at"])

@@ -1,22 +1,17 @@
 """Dropping repeats from a stream in which one row may have been sent very many times."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, id_column: str | None = None) -> DataFrame:
-    """Each row once. If repeats share an id, only the ids are kept as state.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Write it with ``on_update``.
 
-    Unlike its batch form, a streaming ``dropDuplicates`` shuffles every copy of a row to the one
-    task that holds its state. Each task therefore thins out its own copies first.
+    A streaming ``dropDuplicates`` shuffles every copy of a row to the one task that holds its
+    state, whereas an aggregate combines copies before the shuffle. All rows of a batch get the
+    same time, also when it is run again, so a row is new while it has only one such time.
     """
-
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    thinned = stream.mapInArrow(without_local_copies, stream.schema)
-    return thinned.dropDuplicates([id_column] if id_column else stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    rows = timed.groupBy(stream.columns).agg(is_new.alias("_is_new"))
+    return rows.where("_is_new").drop("_is_new")

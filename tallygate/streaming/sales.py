@@ -10,31 +10,34 @@ from tallygate.operators.kpis import KPI_DATASET, attach_targets
 from tallygate.operators.measures import values_of
 from tallygate.operators.staging import quarantine, valid_rows, with_month
 from tallygate.schema import CELL, FIGURES, SALES_COLUMNS
-from tallygate.sources.stored_table import StoredTable
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.storage import SharedPath
 from tallygate.streaming.live_table import LiveTable, on_update
 from tallygate.streaming.repeats import first_arrivals
+from tallygate.streaming.sinks import AppendedRows
 
 
 class LiveStaging(LiveTable):
-    """Batch staging's rules on a stream, appended exactly once to two Parquet tables."""
+    """Batch staging's rules on a stream, appended exactly once to two tables."""
+
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder)
+        self._staged = AppendedRows(folder / "staged")
+        self._quarantine = AppendedRows(folder / "quarantine")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        outputs = {
-            "staged": with_month(first_arrivals(valid_rows(stream).select(SALES_COLUMNS))),
-            "quarantine": first_arrivals(quarantine(stream), "record_id"),
-        }
+        staged = with_month(first_arrivals(valid_rows(stream).select(SALES_COLUMNS)))
         return {
-            name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
-            for name, rows in outputs.items()
+            "staged": on_update(staged, self._staged.add),
+            "quarantine": on_update(first_arrivals(quarantine(stream)), self._quarantine.add),
         }
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / "staged").path)
+        return self._staged.read()
 
     def quarantined(self) -> DataFrame:
         """The rejected records, with their ids and their reason."""
-        return self.folder.spark.read.parquet((self.folder / "quarantine").path)
+        return self._quarantine.read()
 
 
 class LiveKpis(LiveTable):
@@ -47,7 +50,7 @@ class LiveKpis(LiveTable):
     def __init__(self, folder: SharedPath, targets: DataFrame):
         super().__init__(folder)
         self._targets = targets
-        self._table = StoredTable(folder / KPI_DATASET, CELL)
+        self._table = KeyedTable(folder / KPI_DATASET, CELL, "month")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         records = with_month(usable_records(stream)).select(
@@ -62,6 +65,6 @@ class LiveKpis(LiveTable):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _restate(self, cells: DataFrame) -> None:
+    def _restate(self, cells: DataFrame, _: int) -> None:
         totals = cells.select(*CELL, F.inline("winners")).groupBy(CELL).agg(*figure_totals())
         self._table.upsert(attach_targets(totals, self._targets).select(*CELL, *values_of()))

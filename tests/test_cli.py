@@ -2,6 +2,7 @@ import csv
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallygate.cli import main
@@ -45,6 +46,10 @@ def test_refresh_and_export_for_a_user(tmp_path, caplog):
         "1.2005",
     )
 
+    question = "SELECT region FROM stg_sales_ops"
+    assert main(["ask", output, "west@example.com", question, str(tmp_path / "answers")]) == 0
+    assert pq.read_table(tmp_path / "answers" / "v000001").to_pylist() == [{"region": "West"}]
+
 
 def test_verify_notices_an_extract_that_was_edited(tmp_path, capsys):
     output = tmp_path / "output"
@@ -55,7 +60,8 @@ def test_verify_notices_an_extract_that_was_edited(tmp_path, capsys):
         part.write_text(part.read_text().replace("800.00", "900.00"))
         part.with_name(f".{part.name}.crc").unlink()
     assert main(["verify", str(output)]) == 1
-    assert re.findall(r"WRONG +extract: (.*):", capsys.readouterr().out) == [
+    assert re.findall(r"WRONG +kpi_extract: (.*):", capsys.readouterr().out) == [
+        "altered",
         "revenue",
         "wrong Profit Margin",
         "wrong Revenue per Order",

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallygate.operators import joins
-from tallygate.operators.joins import lookup, salted_lookup
+from tallygate.operators.joins import lookup, salted_lookup, skewed_lookup
 from tallygate.operators.ordering import with_position, with_previous
 from tallygate.plans import checks, metrics, reporting
 from tallygate.sources.tables import SCHEMAS
-from tallygate.streaming.live_table import read_inbox
+from tallygate.streaming.live_table import on_update, read_inbox
 from tallygate.streaming.repeats import first_arrivals
 from tests.support import bag, final_plan, frame, record
 
@@ -62,12 +61,14 @@ def test_a_salted_lookup_splits_it_without_adaptive_execution(skewed, settings):
     assert bag(salted) == bag(plain)
 
 
-def test_the_bucket_filter_keeps_every_wanted_key_and_splits_none(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "KEY_BUCKETS", 64)
-    kept = joins.possibly_matching(skewed, frame("key bigint", [(7,), (None,)]), ["key"])
-    before, after = (dict(rows.groupBy("key").count().collect()) for rows in (skewed, kept))
-    assert {7, None} < after.keys() and len(after) < 50
-    assert after.items() <= before.items()
+def test_a_skewed_lookup_splits_a_key_that_a_single_task_has_read(skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows, sizes = skewed.coalesce(1), skewed.groupBy("key").count()
+    joined = skewed_lookup(rows, sizes, ["key"])
+    assert largest_task_share(joined) < 0.12
+    assert bag(joined) == bag(lookup(rows, sizes, ["key"]))
+    without_hot_key = skewed_lookup(rows, frame("key bigint", [(None,)]), ["key"], "anti")
+    assert without_hot_key.count() == 40_000
 
 
 @pytest.mark.parametrize("group", [["name"], []])
@@ -83,16 +84,17 @@ def test_a_value_is_carried_across_blocks_but_not_across_groups(timeline):
     assert bag(with_previous(timeline, ["name"], ["at"], "value", "previous")) == bag(expected)
 
 
-def test_copies_in_a_stream_are_thinned_out_before_they_reach_the_state(folder):
-    records = [record(1, "2026-01-06")] * 30_000 + [record(2, "2026-01-06", region=None)] * 2
+def test_copies_in_a_stream_are_combined_before_they_are_shuffled(folder):
+    records, arrived = [record(1, "2026-01-06")] * 30_000 + [record(2, "2026-01-06")] * 2, []
     frame("sales_deliveries", records).write.parquet((folder / "inbox").path)
-    rows = first_arrivals(read_inbox(folder / "inbox", SCHEMAS["sales_deliveries"]), "record_id")
-    query = rows.writeStream.trigger(availableNow=True).start(
-        (folder / "rows").path, checkpointLocation=(folder / "checkpoint").path
-    )
+    rows = first_arrivals(read_inbox(folder / "inbox", SCHEMAS["sales_deliveries"]))
+    writer = on_update(rows, lambda batch, _: arrived.append(bag(batch)))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=(folder / "state").path)
     query.awaitTermination()
-    assert bag(folder.spark.read.parquet((folder / "rows").path)) == dict.fromkeys(records, 1)
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+    assert arrived == [dict.fromkeys(records, 1)]
+    plan = query._jsq.explainInternal(False)
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_min", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_top_shortfalls_are_cut_down_before_the_shuffle(spark, small_sample):

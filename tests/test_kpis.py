@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from tallygate.operators import measures, reports
-from tallygate.operators.kpis import expose_views, monthly_kpis, report_order
+from tallygate.operators.kpis import expose_views, monthly_kpis, report_order, ungated_datasets
 from tallygate.operators.measures import Grain, GrainError, Measure, evaluate
 from tallygate.operators.reconciliation import reconcile, unreconciled_cells
 from tallygate.operators.staging import stage
@@ -95,7 +95,7 @@ def test_regions_of_equal_revenue_are_ordered_by_age_then_name_with_null_last():
 
 def test_exposing_the_views_again_replaces_them(spark):
     raw, targets, _ = sources()
-    expose_views(raw, targets)
-    expose_views(raw.where("region = 'East'"), targets)
+    expose_views(ungated_datasets(raw, targets))
+    expose_views(ungated_datasets(raw.where("region = 'East'"), targets))
     views = ["stg_sales_ops", "stg_rejected", "fact_kpi_monthly"]
     assert [spark.table(view).count() for view in views] == [1, 3, 1]

@@ -7,6 +7,7 @@ from tallygate.plans import updates, updates_sql
 from tallygate.plans.support import plain_numbers
 from tallygate.refresh.incremental import KpiStore
 from tallygate.refresh.merges import AccessStore, SalesStore, TargetStore
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
 from tests.support import bag, frame, record, run_sql
@@ -18,13 +19,14 @@ def newer_then_older(changes, time_column: str) -> list:
     return [changes.where(is_newer), changes.where(f"NOT {is_newer}")]
 
 
-def assert_holds(table: StoredTable, statement: str, data_dir: str) -> None:
+def assert_holds(table: KeyedTable | StoredTable, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert bag(plain_numbers(table.read().select(expected.column_names))) == bag(expected)
 
 
 def fail_first_write(monkeypatch, method: str, folder_name: str) -> None:
-    original = getattr(StoredTable, method)
+    kind = KeyedTable if method == "upsert" else StoredTable
+    original = getattr(kind, method)
 
     def fail(table, rows):
         if table.folder.name == folder_name and table.exists():
@@ -32,7 +34,7 @@ def fail_first_write(monkeypatch, method: str, folder_name: str) -> None:
             raise OSError("the machine went down")
         return original(table, rows)
 
-    monkeypatch.setattr(StoredTable, method, fail)
+    monkeypatch.setattr(kind, method, fail)
 
 
 def test_sales(spark, odd_data, folder):
@@ -93,15 +95,18 @@ def test_kpis(spark, publishable_odd_data, folder):
     assert store.reconcile().passed
 
 
-def test_only_touched_cells_are_written(spark, folder):
+def test_only_touched_cells_are_rebuilt_and_only_their_parts_written(folder, tmp_path):
     raw, targets, _ = sources()
-    store = KpiStore(folder, targets)
-    store.load(stage(raw))
+    KpiStore(folder, targets).load(stage(raw))
+    store = KpiStore(folder, targets.limit(0))
     store.apply(frame("sales_deliveries", [record(1, "2026-02-01", revenue=300)]))
-    written = spark.read.parquet((store.table.folder / "v000002").path).collect()
-    assert [(row.month, row.region, float(row.revenue)) for row in written] == [
-        ("2026-01", "West", 400.01)
+    cells = plain_numbers(store.table.read().select("month", "region", "revenue", "revenue_target"))
+    assert sorted(cells.collect()) == [
+        ("2026-01", "East", 0, 0),
+        ("2026-01", "West", 400.01, None),
+        ("2026-02", "West", 50, None),
     ]
+    assert {part.name for part in tmp_path.glob("*/v000002/_part=*")} == {"_part=2026-01_0"}
 
 
 @pytest.mark.parametrize(

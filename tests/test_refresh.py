@@ -1,19 +1,26 @@
 import json
 import re
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tallygate.operators.staging import RULES, Rule
+from tallygate.operators import quality
+from tallygate.operators.staging import RULES, Rule, quarantine, stage
+from tallygate.plans.refreshes import audit_publication, refresh_with_updates
 from tallygate.refresh.full import REPORTS, refresh
 from tallygate.refresh.gates import Gates, QualityGateError, ReconciliationError
 from tallygate.refresh.publication import LOG_FILE, Publication
 from tallygate.sources.feeds import Sources
+from tallygate.sources.tables import Tables
 from tallygate.storage import SharedPath
-from tests.support import bag, column, frame, sale, target
+from tests.support import bag, column, frame, record, sale, target
 from tests.worked_example import ACCESS, MANAGER, sources
 
 
@@ -58,6 +65,8 @@ def test_extract_reports_and_quarantine_are_published_together(output):
     assert bag(publication.extract()) == bag(publication.table("fact_kpi_monthly"))
     sizes = {name: publication.table(name).count() for name in [*REPORTS, "quarantine"]}
     assert sizes == {
+        "kpi_extract": 72,
+        "quality_panel": 8,
         "headline": 1,
         "monthly_vs_target": 6,
         "region_scorecard": 4,
@@ -111,3 +120,87 @@ def test_rules_and_tolerance_can_be_changed(folder):
     findings = refresh(sources([sale(profit=500)], [target()]), folder, gates)
     assert findings.reconciliation.passed
     assert impossible.reason in column(Publication.current(folder).table("quarantine"), "reason")
+
+
+def test_every_source_row_is_read_once(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting(region):
+        reads.add(1)
+        return region
+
+    given = sources()
+    watched = (rows.withColumn("region", counting.asNondeterministic()("region")) for rows in given)
+    refresh(Sources(*watched), folder)
+    assert reads.value == sum(rows.count() for rows in given)
+
+
+def test_distinct_rows_give_back_the_staged_and_the_rejected_ones(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(quality, "_BLOCK_COPIES", 2)
+    raw = Tables(spark, odd_data).sales.union(frame("sales_ops", [sale(None, " West")] * 5))
+    distinct = quality.distinct_rows(raw)
+    assert bag(quality.staged_of(distinct)) == bag(stage(raw))
+    assert bag(quality.quarantine_of(distinct, RULES, 5_000_000)) == bag(quarantine(raw))
+
+
+def test_every_report_states_its_origin(output):
+    publication = Publication.current(output)
+    assert publication.provenance("region_scorecard") == {
+        "report": "region_scorecard",
+        "dataset": "fact_kpi_monthly",
+        "owner": "Business Analytics",
+        "report_rows": 4,
+        "first_month": "2026-01",
+        "last_month": "2026-06",
+        "refreshed_at": publication.log_record()["refreshed_at"],
+        "staged_rows": 2152,
+        "rejected_rows": 20,
+        "reconciled": True,
+    }
+    assert publication.provenance("quality_panel")["owner"] == "Data Engineering"
+
+
+def edit_a_value(part: Path) -> None:
+    if part.suffix == ".csv":
+        part.write_text(part.read_text().replace("2026-", "2025-", 1))
+    else:
+        table = pq.read_table(part)
+        place = next(at for at, values in enumerate(table.columns) if values[0].is_valid)
+        edited = pa.array([None, *table[place].to_pylist()[1:]], table[place].type)
+        pq.write_table(table.set_column(place, table.column_names[place], edited), part)
+    part.with_name(f".{part.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        edit_a_value,
+        Path.unlink,
+        lambda part: shutil.copy(part, part.with_name(f"again{part.suffix}")),
+    ],
+    ids=["edited", "lost", "doubled"],
+)
+@pytest.mark.parametrize("half", [0, 1])
+def test_the_audit_names_exactly_the_damaged_datasets(spark, output, tmp_path, damage, half):
+    copy = shutil.copytree(output.path, tmp_path / "publications") / "v000001"
+    folders = sorted(path for path in copy.iterdir() if path.is_dir())
+    assert len(folders) == 11
+    for dataset in folders[half::2]:
+        damage(max(dataset.glob("part-*"), key=lambda part: part.stat().st_size))
+    figures = audit_publication(spark, "no tables are read", str(tmp_path))
+    names = {path.name.replace("fact_kpi_monthly.csv", "kpi_extract") for path in folders[half::2]}
+    assert set(column(figures.where("NOT passed"), "dataset")) == names
+
+
+def test_a_refresh_with_updates_sees_changed_sources(spark, folder, write_tables):
+    def published(sales: list, amount: int, grants: list) -> list[tuple]:
+        correction = record(1, "2026-02-01", revenue=70)
+        tables = {"sales_ops": sales, "kpi_targets": [target(amount=amount)], "user_region": grants}
+        data_dir = write_tables({**tables, "sales_deliveries": [correction]})
+        rows = refresh_with_updates(spark, data_dir, folder.path)
+        return rows.select("month", "revenue", "revenue_target").collect()
+
+    assert published([sale(), sale("2026-01-06")], 200, ACCESS) == [("2026-01", 170, 200)]
+    assert published([sale()], 300, []) == [("2026-01", 70, 300)]
+    assert Publication.current(folder / "publications").kpis_for_user(MANAGER).isEmpty()

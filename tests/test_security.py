@@ -47,7 +47,7 @@ def test_measures_for_all_users_equal_a_filtered_evaluation_for_each():
 
 
 def test_the_secured_table_gives_each_user_their_secured_read(kpis, folder):
-    access, table = sources().access, SecuredTable(folder)
+    access, table = sources().access, SecuredTable(folder / "secured")
     table.replace(security.entitlements(kpis, access))
     for email in (MANAGER, CHIEF, STRANGER):
         stored = table.read_as(email).drop("user_email")
@@ -57,15 +57,23 @@ def test_the_secured_table_gives_each_user_their_secured_read(kpis, folder):
 
 def test_a_users_rows_lie_together_in_each_file(folder, tmp_path):
     rows = [(f"{number % 300}@example.com", "West") for number in range(3_000)]
-    SecuredTable(folder).replace(frame("user_region", rows))
+    SecuredTable(folder / "secured").replace(frame("user_region", rows))
     files = [pq.read_table(path)["user_email"].to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == len(rows)
     assert all(emails == sorted(emails) for emails in files)
 
 
 def test_replacing_the_secured_table_takes_revoked_access_away(kpis, folder):
-    table = SecuredTable(folder)
+    table = SecuredTable(folder / "secured")
     table.replace(security.entitlements(kpis, sources().access))
     table.replace(security.entitlements(kpis, frame("user_region", [(CHIEF, "East")])))
     assert table.read_as(MANAGER).isEmpty()
     assert table.read_all().count() == 1
+    by_any_tool = folder.spark.read.parquet((folder / "secured").path)
+    assert by_any_tool.select("user_email", "region").collect() == [(CHIEF, "East")]
+    assert ["secured_history" in retired.path for retired in table.superseded()] == [True]
+
+
+def test_a_secured_table_never_takes_the_place_of_another_folder(folder):
+    with pytest.raises(FileExistsError):
+        SecuredTable(folder).replace(frame("user_region", []))

@@ -1,23 +1,25 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from tallygate.sources import keyed_table
+from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.stored_table import StoredTable
-from tallygate.storage import CHECKPOINT_SETTING, checkpoint, scratch_folder
+from tallygate.storage import CHECKPOINT_SETTING, SharedPath, Workspace, checkpoint, scratch_folder
 from tests.support import bag, final_plan, frame
 
 ROWS = "month string, name string, amount int"
+START = [("01", "a", 1), ("01", "a", 2), ("01", None, 3), ("02", "b", 4)]
 
 
-def content(table: StoredTable) -> list[tuple]:
+def content(table: KeyedTable | StoredTable) -> list[tuple]:
     return sorted(bag(table.read()).elements(), key=str)
 
 
 @pytest.fixture
-def table(folder) -> StoredTable:
-    start = [("01", "a", 1), ("01", "a", 2), ("01", None, 3), ("02", "b", 4)]
-    table = StoredTable(folder, ["month", "name"], partition_by=["month"], compact_after=3)
-    return table.replace(frame(ROWS, start))
+def table(folder) -> KeyedTable:
+    return KeyedTable(folder, ["month", "name"], period="month").replace(frame(ROWS, START))
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_null_ones_too(table):
@@ -26,16 +28,44 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_ones_too(table):
     assert content(table) == [("01", "a", 10), ("01", None, 30), ("02", "b", 4), ("03", "c", None)]
 
 
-def test_upserts_are_folded_into_a_snapshot_in_time(table):
-    for amount in range(3):
-        table.upsert(frame(ROWS, [("01", "a", amount)]))
-    assert content(table) == [("01", "a", 2), ("01", None, 3), ("02", "b", 4)]
-    assert "Join" not in final_plan(table.read())
+def test_an_upserted_table_is_read_by_a_plain_scan(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for amount in range(2):
+        table.upsert(frame(ROWS, [("01", "a", amount)]), note={"last": amount})
+    assert content(table) == [("01", "a", 1), ("01", None, 3), ("02", "b", 4)]
+    assert table.note() == {"last": 1}
+    assert not re.search("Join|Exchange", final_plan(table.read()))
 
 
-def test_only_versions_before_the_newest_snapshot_are_superseded(table):
+def test_a_version_is_superseded_once_none_of_its_parts_is_used(table):
     assert table.upsert(frame(ROWS, [("01", "a", 0)])).superseded() == []
-    assert [version.name for version in table.compact().superseded()] == ["v000001", "v000002"]
+    superseded = table.upsert(frame(ROWS, [("02", "b", 0)])).superseded()
+    assert [version.name for version in superseded] == ["v000001"]
+
+
+def test_a_large_period_is_split_and_an_upsert_rewrites_one_bucket(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "PART_BYTES", 12_000)
+    rows = [("01", str(number), number) for number in range(5_000)]
+    table.replace(frame(ROWS, rows))
+    change = frame(ROWS, [("01", "0", -1)])
+    assert 0 < table.near(change).count() < len(rows) / 4
+    assert bag(table.upsert(change).read()) == dict.fromkeys([("01", "0", -1), *rows[1:]], 1)
+    assert len(list(max(tmp_path.iterdir()).glob("_part=*"))) == 1
+
+
+def test_a_whole_table_is_replaced_by_a_new_version(folder):
+    table = StoredTable(folder, partition_by=["month"]).replace(frame(ROWS, START))
+    earlier = table.read()
+    assert content(table.replace(frame(ROWS, []))) == [] and earlier.count() == 4
+    assert [version.name for version in table.superseded()] == ["v000001"]
+
+
+def test_a_workspace_is_removed_at_the_end_of_its_block(spark):
+    with Workspace(spark, "test") as work:
+        stored = work.store(frame(ROWS, START))
+        file = SharedPath(spark, stored.inputFiles()[0])
+        assert stored.count() == 4 and file.exists()
+    assert not file.exists()
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table):
@@ -52,17 +82,16 @@ def test_an_unfinished_version_is_neither_read_nor_reused(table, tmp_path):
     assert content(table.upsert(frame(ROWS, [("03", "c", 5)]))) == [*before, ("03", "c", 5)]
 
 
-def test_matching_reads_only_the_wanted_partitions(table, tmp_path):
-    for unwanted in (tmp_path / "v000001" / "month=01").glob("*.parquet"):
+def test_only_the_wanted_parts_are_opened(table, tmp_path):
+    for unwanted in (tmp_path / "v000001" / "_part=01_0").glob("*.parquet"):
         unwanted.write_bytes(b"made unreadable for the test")
-    assert table.matching(frame(ROWS, [("02", "b", 0)])).collect() == [("02", "b", 4)]
+    assert table.near(frame(ROWS, [("02", "b", 0)])).collect() == [("02", "b", 4)]
 
 
-def test_a_missing_table_and_a_missing_key_are_errors(folder):
-    with pytest.raises(FileNotFoundError):
-        StoredTable(folder).read()
-    with pytest.raises(ValueError, match="no key"):
-        StoredTable(folder).upsert(frame(ROWS, []))
+def test_a_missing_table_is_an_error(folder):
+    for table in (StoredTable(folder), KeyedTable(folder, ["name"])):
+        with pytest.raises(FileNotFoundError):
+            table.read()
 
 
 def test_working_space_lies_in_the_folder_that_the_session_names(spark):

@@ -1,5 +1,8 @@
+import os
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tallygate.streaming.gated_refresh import GatedRefresh
 from tallygate.streaming.live_table import LiveTable, read_inbox, replay
 from tallygate.streaming.sales import LiveKpis, LiveStaging
 from tests.support import bag, frame, record, run_sql, sale, target
-from tests.worked_example import MANAGER, sources
+from tests.worked_example import MANAGER, SALES, TARGETS, sources
 
 LIVE_TABLES = {
     "STREAM_STAGE_SALES": lambda folder, _: LiveStaging(folder),
@@ -100,7 +103,7 @@ def test_a_running_stream_restates_a_cell_after_each_correction(spark, folder):
 
 def test_the_last_good_publication_stays_until_bad_deliveries_are_withdrawn(folder):
     repeated_target = [target("2026-03")]
-    live = GatedRefresh(folder / "live", sources(targets=repeated_target))
+    live = GatedRefresh(folder / "live", *sources(targets=repeated_target))
     good = record(1, "2026-02-03", delivery_id=1, day="2026-02-02", region="West ")
     inflating = record(2, "2026-03-02", delivery_id=2, day="2026-03-01")
     conflicting = record(3, "2026-03-03", delivery_id=3, revenue=70)
@@ -109,25 +112,56 @@ def test_the_last_good_publication_stays_until_bad_deliveries_are_withdrawn(fold
 
     attempts = live.read().select("batch_id", "outcome", "current_publication", "raw_rows")
     assert sorted(attempts.collect()) == [
-        (0, "published", "v000001", 12),
-        (1, "reconciliation_failed", "v000001", 13),
-        (2, "quality_failed", "v000001", 14),
+        (0, "published", "v000002", 12),
+        (1, "reconciliation_failed", "v000002", 13),
+        (2, "quality_failed", "v000002", 14),
     ]
 
     status = live.withdraw(frame("delivery_id bigint", [(2,), (3,)]))
     in_full = refresh(sources([sale("2026-02-02", "West ")], repeated_target), folder / "full")
     assert status.published and status.findings == in_full
-    assert live.publication().folder.name == "v000002"
+    assert live.publication().folder.name == "v000003"
     assert bag(live.publication().extract()) == bag(Publication.current(folder / "full").extract())
     assert live.publication().kpis_for_user(MANAGER).count() == 2
 
 
+def test_a_batch_reads_neither_the_feed_nor_its_untouched_parts(spark, folder, write_tables):
+    tables = Tables(spark, write_tables({"sales_ops": SALES, "kpi_targets": TARGETS}))
+    live = GatedRefresh(folder, tables.sales, tables.targets)
+    deliver(live, frame("sales_deliveries", [record(1, "2026-02-03", day="2026-02-02", orders=-1)]))
+
+    feed = Path(tables.data_dir, "sales_ops.parquet")
+    for file in [feed, *Path(folder.path).glob("base/*/_part=2026-01*/*.parquet")]:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver(live, frame("sales_deliveries", [record(2, "2026-02-04", day="2026-02-03")]))
+
+    log = live.publication().log_record()
+    assert (log["raw_rows"], log["staged_rows"], log["rejected_rows"]) == (13, 5, 4)
+    assert live.publication().table("quarantine").count() == 4
+
+
+def test_a_changed_feed_is_loaded_anew_when_the_stream_starts(spark, folder, write_tables):
+    for record_id, sales in enumerate([SALES, [sale(revenue=30)]], start=1):
+        tables = Tables(spark, write_tables({"sales_ops": sales}))
+        live = GatedRefresh(folder, tables.sales, tables.targets)
+        arrival = record(record_id, "2026-03-09", day=f"2026-03-0{record_id}")
+        deliver(live, frame("sales_deliveries", [arrival]))
+    months = live.publication().extract().select("month", "revenue")
+    assert sorted(months.collect()) == [("2026-01", 30), ("2026-03", 200)]
+
+
 def test_the_last_batch_is_judged_like_a_full_refresh(spark, small_sample, folder):
     tables = Tables(spark, small_sample)
     feed = tables.sales.unionByName(tables.deliveries.distinct().select(tables.sales.columns))
     in_full = attempt(lambda: refresh(tables.sources._replace(sales=feed), folder))
 
-    first, *_, last = sorted(streams.stream_gated_refresh(spark, small_sample).collect())
-    assert first.outcome == "published" and last.current_publication is not None
+    for table in ("sales_ops", "sales_deliveries", "kpi_targets"):
+        shutil.copy(Path(small_sample, f"{table}.parquet"), folder.path)
+    *_, last = attempts = sorted(streams.stream_gated_refresh(spark, folder.path).collect())
+    sizes = np.diff([tables.sales.count(), *(attempt.raw_rows for attempt in attempts)])
+    assert len(sizes) == 3 and sizes.max() < 1.2 * sizes.min()
+    assert last.current_publication is not None
     assert (last.outcome, last.cause) == (in_full.outcome, in_full.cause)
     assert (last.raw_rows, last.staged_rows) == (feed.count(), in_full.findings.staged_rows)
