@@ -15,6 +15,8 @@ Everything runs in built-in Spark functions.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,21 +28,23 @@ from tallygate.storage import Workspace, materialize
 # Tokens are counted by hash slot, so the table that orders them has this many bytes at most.
 RARITY_SLOTS = 2**20
 _SLOTS_PER_ROW = 2**10
-_LEVELS_PER_DOUBLING = 2
+_LEVELS_PER_DOUBLING = 3
 _NEIGHBOURS = 8
+_NEIGHBOURHOOD_LINES = 1024
 # A token that stands in more than this share of the lines is spread over several tasks.
 _COMMON_SHARE = 1 / 256
 _TOKEN_BITS = 40
 # Lines of more tokens than this would saturate 64 bits, and get a bitmap of 128.
 _SHORT_LINE = 80
-# Up to this many hashes of lines are broadcast to fetch their texts; more are joined by a shuffle.
-_MOST_BROADCAST_LINES = 4_000_000
+# The ids of up to this many lines are broadcast; more are joined by a shuffle.
+_MOST_BROADCAST_LINES = 1_000_000
 
-# A line is known by its document and its place: a hash of the text, then the line number.
+# A line is known by its document and its place: the text's variant, then the line number.
 _LINE = ["document", "place"]
 _OTHER_LINE = [f"other_{name}" for name in _LINE]
 _BITMAP = ["bits", "upper_bits"]
 _PROBES, _INDEXED = 1, 2
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -59,17 +63,18 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    variant = _variant(documents)
     with Workspace(documents.sparkSession, "line-dedup") as work:
-        lines = work.store(_first_occurrences(documents))
+        lines = work.store(_first_occurrences(documents, variant))
         line_count = lines.count()
         summaries = work.store(_summaries(lines, _rarity_levels(lines, line_count), jaccard))
 
-        settled = _confirmed(_neighbour_candidates(summaries, jaccard), lines, jaccard, work)
-        settled = work.store(settled)
+        neighbours = _neighbour_candidates(summaries, jaccard)
+        settled = work.store(_confirmed(neighbours, lines, jaccard, work))
         candidates = _prefix_candidates(summaries, settled, jaccard, line_count)
         removed = settled.union(_confirmed(candidates, lines, jaccard, work))
         kept = materialize(_numbers_by_row(lines.select(_LINE).join(removed, _LINE, "left_anti")))
-    return _rebuilt(documents, kept)
+    return _rebuilt(documents, variant, kept)
 
 
 def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -103,7 +108,14 @@ class _Jaccard:
         return self.reached_by(F.least("size", "other_size"))
 
     def positional_filter(self) -> Column:
-        return self.reached_by(F.expr("least(size - position, other_size - other_position)"))
+        """Whether both lines have enough tokens from the shared one on.
+
+        Nearly all pairs of a token end here, so both margins are tested by one sign and no branch.
+        """
+        needed = f"(size + other_size) * {self.shared}L"
+        weight = self.whole + self.shared
+        own, other = (f"{rest} * {weight}L - {needed}" for rest in ("rest", "other_rest"))
+        return F.expr(f"({own}) | ({other}) >= 0")
 
     def bitmap_filter(self) -> Column:
         return self.reached_by(F.shiftright(F.expr("size + other_size") - _bitmap_distance(), 1))
@@ -126,6 +138,21 @@ def _document() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
 
 
+def _variant(documents: DataFrame) -> Column:
+    """What tells texts under one id apart: their hash, or nothing if every id stands once."""
+    shared_ids = documents.groupBy(_document()).count().where("count > 1")
+    return F.lit(0) if shared_ids.isEmpty() else F.hash("text")
+
+
+def _broadcast_if_few(line_ids: DataFrame) -> DataFrame:
+    return F.broadcast(line_ids) if line_ids.count() <= _MOST_BROADCAST_LINES else line_ids
+
+
+def _least_common_token(line_count: int) -> int:
+    level = math.ceil(math.log2(SALTS + line_count * _COMMON_SHARE) * _LEVELS_PER_DOUBLING)
+    return level << _TOKEN_BITS
+
+
 def _bitmap_distance() -> Column:
     """At least so many tokens stand in only one of two lines."""
     whole, upper = (F.col(word).bitwiseXOR(F.col(f"other_{word}")) for word in _BITMAP)
@@ -133,12 +160,15 @@ def _bitmap_distance() -> Column:
     return F.coalesce(by_halves, F.bit_count(whole))
 
 
-def _first_occurrences(documents: DataFrame) -> DataFrame:
+def _first_occurrences(documents: DataFrame, variant: Column) -> DataFrame:
     """Each distinct normalised line where it first stands. Its later copies need no thought."""
+    # Looking for these characters is several times cheaper than running the pattern.
+    has_others = reduce(or_, map(F.col("text").contains, _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " "))
     texts = documents.select(
         _document().alias("document"),
-        F.shiftleft(F.hash("text").cast("bigint"), 32).alias("start"),
-        F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ").alias("text"),
+        F.shiftleft(variant.cast("bigint"), 32).alias("start"),
+        F.lower(F.coalesce(spaced, "text")).alias("text"),
     )
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     where = F.struct("document", F.expr("start + number").alias("place"))
@@ -160,7 +190,7 @@ def _rarity_levels(lines: DataFrame, line_count: int) -> bytes:
     words = lines.select(F.explode(_words("line")).alias("word"))
     used = words.select(_slot(F.xxhash64("word"), slots).alias("slot"))
     counts = used.union(lines.sparkSession.range(slots)).groupBy("slot").count()
-    level = F.char(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).alias("level")
+    level = F.expr(f"char(least(floor(log2(count) * {_LEVELS_PER_DOUBLING}), 127)) AS level")
     in_order = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
     rows = counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(F.array_join(in_order, ""))
     return "".join(levels for _, levels in sorted(rows.collect())).encode()
@@ -193,15 +223,16 @@ def _summaries(lines: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
 def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Pair each line with the few before it whose prefix ends in the same token.
 
-    Lines are range-partitioned first, so that a large group is cut into several windows.
+    The token's level bounds how many lines can share it, and they are dealt into windows by that.
     """
     columns = [*_LINE, "size", *_BITMAP]
-    ranged = summaries.select(*columns, F.element_at("prefix", -1).alias("token"))
-    ranged = ranged.repartitionByRange("token", *_LINE).withColumn("range", F.spark_partition_id())
-    window = Window.partitionBy("range", "token").orderBy(*_LINE)
-    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in columns))
+    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in columns)).alias("other")
+    lines = summaries.select(*columns, other, F.element_at("prefix", -1).alias("token"))
+    most_lines = F.pow(2.0, F.shiftright("token", _TOKEN_BITS) / _LEVELS_PER_DOUBLING)
+    salt = F.pmod(F.xxhash64(*_LINE), F.ceil(most_lines / _NEIGHBOURHOOD_LINES))
+    window = Window.partitionBy("neighbourhood").orderBy(*_LINE)
     before = F.array(*(F.lag("other", steps + 1).over(window) for steps in range(_NEIGHBOURS)))
-    pairs = ranged.withColumn("other", other).select(*columns, before.alias("before"))
+    pairs = lines.withColumn("neighbourhood", F.col("token") + salt).withColumn("before", before)
     pairs = pairs.select(*columns, F.inline("before"))
     return pairs.where(jaccard.length_filter() & jaccard.bitmap_filter())
 
@@ -214,10 +245,9 @@ def _prefix_candidates(
     A line is indexed under one salt of a common token, and probes all of them. Other tokens have
     a single salt, so most entries serve both sides of the join and are shuffled only once.
     """
-    common_level = math.ceil(math.log2(SALTS + line_count * _COMMON_SHARE) * _LEVELS_PER_DOUBLING)
-    is_common = f"token >= {common_level << _TOKEN_BITS}"
+    is_common = f"token >= {_least_common_token(line_count)}"
     entries = (
-        summaries.join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+        summaries.join(_broadcast_if_few(settled.withColumn("settled", F.lit(True))), _LINE, "left")
         .withColumn("own_salt", F.pmod(F.hash(*_LINE), SALTS))
         .select("*", F.posexplode("prefix").alias("position", "token"))
         .selectExpr(
@@ -227,9 +257,10 @@ def _prefix_candidates(
         )
         .selectExpr(
             *_LINE,
-            "size",
             *_BITMAP,
-            "position",
+            "size",
+            "size - position AS rest",
+            f"IF({is_common}, get(prefix, position - 1), NULL) AS previous_token",
             f"token % {2**_TOKEN_BITS} + coalesce(salt, 0) AS token",
             f"IF(salt != own_salt, {_PROBES}, IF(settled, {_INDEXED}, NULL)) AS only_role",
         )
@@ -243,10 +274,12 @@ def _prefix_candidates(
         prefixed(index, "other_").hint("merge"),
         [
             F.col("token") == F.col("other_token"),
-            jaccard.length_filter(),
             jaccard.positional_filter(),
+            jaccard.length_filter(),
             jaccard.bitmap_filter(),
             F.struct(*_OTHER_LINE) < F.struct(*_LINE),
+            # Lines that also share the token before this one have been paired there already.
+            F.expr("(previous_token = other_previous_token) IS NOT TRUE"),
         ],
     )
 
@@ -258,9 +291,7 @@ def _confirmed(
     distance = F.min(_bitmap_distance()).alias("distance")
     pairs = work.store(candidates.groupBy(*_LINE, *_OTHER_LINE).agg(distance))
     ends = F.explode(F.array(F.xxhash64(*_LINE), F.xxhash64(*_OTHER_LINE)))
-    involved = pairs.select(ends.alias("involved")).distinct()
-    if involved.count() <= _MOST_BROADCAST_LINES:
-        involved = F.broadcast(involved)
+    involved = _broadcast_if_few(pairs.select(ends.alias("involved")).distinct())
     texts = work.store(lines.join(involved, F.xxhash64(*_LINE) == F.col("involved"), "left_semi"))
 
     def matching(tried: DataFrame) -> DataFrame:
@@ -278,14 +309,14 @@ def _confirmed(
 
 def _numbers_by_row(kept: DataFrame) -> DataFrame:
     """The kept line numbers of each text: a list no longer than the text itself."""
-    text_hash = F.shiftright("place", 32).cast("int").alias("text_hash")
+    variant = F.shiftright("place", 32).cast("int").alias("variant")
     number = F.col("place").bitwiseAND(2**32 - 1).cast("int")
-    return kept.groupBy("document", text_hash).agg(F.collect_list(number).alias("numbers"))
+    return kept.groupBy("document", variant).agg(F.collect_list(number).alias("numbers"))
 
 
-def _rebuilt(documents: DataFrame, kept: DataFrame) -> DataFrame:
+def _rebuilt(documents: DataFrame, variant: Column, kept: DataFrame) -> DataFrame:
     found, lines, numbers = (unused_name(documents, n) for n in ("found", "lines", "numbers"))
-    same_row = [_document() == F.col(found).document, F.hash("text") == F.col(found).text_hash]
+    same_row = [_document() == F.col(found).document, variant == F.col(found).variant]
     rows = documents.join(kept.select(F.struct("*").alias(found)), same_row, "left")
     blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~_has_tokens(line), i)))
     staying = F.sort_array(F.concat(F.coalesce(F.col(found).numbers, F.array()), blank))
