@@ -15,6 +15,16 @@ from tallygate.storage import Workspace
 _EXAMPLES_PER_TASK = 50_000
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` distinct rows: those whose keys have the lowest hashes.
+
+    Most rows are ruled out where they are read, so only about twice that many are ever shuffled.
+    """
+    rank = F.pmod(F.xxhash64(key), F.lit(2**53)) / 2**53
+    keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    return rows.where(rank * keys <= 2 * size).distinct().orderBy(rank, *rows.columns).limit(size)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """The size of an ensemble, and how much each tree may correct the ones before it."""

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.llm.boosting import BoostedClassifier, Boosting
+from tallygate.llm.boosting import BoostedClassifier, Boosting, bounded_sample
 from tallygate.llm.columns import text_or_empty, unused_name
 from tallygate.llm.tasks import Columns, per_text
 from tallygate.llm.words import Words, translate
@@ -44,7 +44,8 @@ _LONGEST_TERM = 40
 _MIN_PRECISION = 0.7
 _MIN_EVIDENCE = 5.0
 _VOTES_PER_EXAMPLE = 3
-_MIN_VOTES = 2
+# Votes times evidence: a weak term needs two votes, and a strong one only one.
+_MIN_SUPPORT = 2 * _MIN_EVIDENCE
 _CALIBRATION_ONE_IN = 5
 
 
@@ -170,9 +171,8 @@ def _distinct_plain_words(texts: pa.Array) -> Columns:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).dropna()
+    chosen = bounded_sample(usable, "doc_id", max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy(text_or_empty().alias("text")).agg(F.max("label").alias("label"))
     return examples.withColumn("calibrates", F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0)
@@ -220,5 +220,6 @@ def _learn_lexicon(examples: DataFrame, work: Workspace) -> dict[str, float]:
     )
     place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("evidence"), "term"))
     votes = best_forms.withColumn("place", place).where(F.col("place") <= _VOTES_PER_EXAMPLE)
-    elected = votes.groupBy("term", "evidence").count().where(F.col("count") >= _MIN_VOTES)
+    support = F.col("count") * F.col("evidence")
+    elected = votes.groupBy("term", "evidence").count().where(support >= _MIN_SUPPORT)
     return dict(sorted(elected.select("term", "evidence").collect()))

@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.llm.boosting import BoostedClassifier, Boosting
+from tallygate.llm.boosting import BoostedClassifier, Boosting, bounded_sample
 from tallygate.llm.columns import ascii_lower, text_or_empty, unused_name
 from tallygate.storage import materialize
 
@@ -86,8 +86,7 @@ class UrlFilter:
         label = (F.col("verdict") == BLOCK).cast("int").alias("label")
         examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
         examples = examples.select(text_or_empty("url").alias("url"), label)
-        examples = examples.distinct().orderBy(F.xxhash64("url", "label")).limit(max_examples)
-        examples = _with_parts(materialize(examples))
+        examples = _with_parts(materialize(bounded_sample(examples, "url", max_examples)))
         suffixes = materialize(_suffix_statistics(examples))
         described = _with_features(examples, suffixes, "features")
         return cls(BoostedClassifier.fit(described, boosting), suffixes)
