@@ -3,15 +3,14 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +24,9 @@ SLICE_BYTES = 2**20
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
+_SHIPPED_TO: set[str] = set()
+_SHIPPING_LOCK = Lock()
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of about ``limit`` bytes of text. A longer text stays whole."""
@@ -35,7 +37,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def per_text(rows: DataFrame, measure: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of what ``measure`` finds in the ``text`` of each row, null counting as empty."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -51,7 +53,7 @@ def per_partition(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields columns by name."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -65,17 +67,20 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
-    package = __name__.partition(".")[0]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(package), package):
-            archive.writestr(name, source)
-    target = scratch_folder(SparkSession.active(), "code") / f"{package}-tasks.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
+    package, application = __name__.partition(".")[0], spark.sparkContext.applicationId
+    with _SHIPPING_LOCK:
+        if application in _SHIPPED_TO:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(resources.files(package), package):
+                archive.writestr(name, source)
+        target = scratch_folder(spark, "code") / f"{package}-tasks.zip"
+        target.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri)
+        _SHIPPED_TO.add(application)
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
