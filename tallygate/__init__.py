@@ -9,4 +9,5 @@ Raw daily sales go in; checked, reconciled and access-controlled KPI tables come
 ``refresh``     the two gates and the publication behind them
 ``streaming``   Structured Streaming queries over arriving deliveries and requests
 ``plans``       ready-made jobs over a folder of tables
+``llm``         optional: filtering, deduplicating and packing text corpora for model training
 """

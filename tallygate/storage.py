@@ -156,7 +156,9 @@ class Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._folder._file_system.delete(self._folder._location, True)
+        file_system, own_folder = self._folder._file_system, self._folder._location
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tallygate-")
+        root = SharedPath(spark, tempfile.gettempdir()).new_temporary_folder("tallygate").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

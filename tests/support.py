@@ -62,9 +62,8 @@ def column(rows: DataFrame, name: str) -> list:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            database.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 
