@@ -6,14 +6,13 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from tallygate.llm import jobs, jobs_sql
 from tallygate.llm.tokens import Encoding, vocabulary_path
 from tests.llm.support import tokenized
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, run_sql
 
 STATED = {
     jobs.near_duplicates: jobs_sql.NEAR_DUPLICATES,
@@ -24,13 +23,6 @@ STATED = {
 }
 
 
-def run_sql(statement: str, data_dir: str):
-    with duckdb.connect() as database:
-        for table in ("documents", "benchmark", "pages"):
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.sql(statement).to_arrow_table()
-
-
 def read(data_dir: str, table: str, column: str) -> dict:
     rows = pq.read_table(Path(data_dir, f"{table}.parquet")).sort_by("doc_id")
     return dict(zip(rows["doc_id"].to_pylist(), rows[column].to_pylist()))
