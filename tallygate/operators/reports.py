@@ -14,7 +14,6 @@ from tallygate.functions.labels import count_label, money_label, percent_label
 from tallygate.operators.measures import ATTAINMENT, MARGIN, values_of
 from tallygate.operators.ordering import with_position
 from tallygate.operators.quality import BLOCKING
-from tallygate.storage import checkpoint
 
 MONEY_LABELS = {
     "revenue_label": "revenue",
@@ -36,12 +35,14 @@ def monthly_vs_target(kpis: DataFrame) -> DataFrame:
 
 def region_scorecard(kpis: DataFrame) -> DataFrame:
     """Every region's figures, numbered by revenue; of equal regions the older comes first."""
-    return _scorecard(kpis.groupBy("region").agg(*_totals(), F.min("month").alias("first_month")))
+    regions = kpis.groupBy("region").agg(*_totals(), F.min("month").alias("first_month"))
+    return _scorecard(with_position(regions, [], _by_revenue()))
 
 
 def dashboard_tables(kpis: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Roll the KPI rows up once, and give a builder for each report that is made from that."""
-    sections = checkpoint(_sections(kpis))
+    # Numbering stores the rows. Regions are sorted to the front, so that theirs start at 1.
+    sections = with_position(_sections(kpis), [], [F.col("section") != "region", *_by_revenue()])
     return {
         "headline": lambda: sections.where("section = 'total'").select(*_scores()),
         "monthly_vs_target": lambda: _month_series(sections.where("section = 'month'")),
@@ -122,9 +123,12 @@ def _month_series(months: DataFrame) -> DataFrame:
     return numbered.select("month", position, "revenue", "revenue_target", _on_target())
 
 
-def _scorecard(regions: DataFrame) -> DataFrame:
-    by_revenue = [F.desc("revenue"), "first_month", F.asc_nulls_last("region")]
-    return with_position(regions, [], by_revenue).select("region", "position", *_scores())
+def _by_revenue() -> list[Column | str]:
+    return [F.desc("revenue"), "first_month", F.asc_nulls_last("region")]
+
+
+def _scorecard(numbered_regions: DataFrame) -> DataFrame:
+    return numbered_regions.select("region", "position", *_scores())
 
 
 def _totals() -> list[Column]:
