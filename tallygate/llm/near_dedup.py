@@ -4,8 +4,8 @@ Documents that share a band bucket are candidates, but a bucket is never expande
 pairs, because only the components matter:
 
 1. Copies are reduced to one representative.
-2. Each member of a bucket is verified against one pivot. This joins up groups of near copies
-   with a number of comparisons that grows only in proportion to their size.
+2. Each member of a bucket is verified against its most central one, the pivot. This joins up
+   groups of near copies with a number of comparisons that grows only in proportion to their size.
 3. Where a bucket still holds several components, the members outside its largest one are
    compared with the rest, in blocks. No candidate that could change the result is left out.
 """
@@ -20,7 +20,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.llm import sketching
@@ -101,13 +101,13 @@ def near_duplicate_groups(
         texts = lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
         verified = partial(_verified, texts=work.store(texts.distinct()), similarity=similarity)
 
-        summaries = distinct.select(_SUMMARY)
-        groups = connected_components(verified(_pivot_pairs(members, summaries, similarity)), work)
+        links = verified(_pivot_pairs(members, similarity), ends="doc_id")
+        groups = connected_components(links.union(_copies(linkable)), work)
         undecided = work.store(_members_of_mixed_buckets(_with_component(members, groups)))
-        bridges = verified(_remaining_pairs(undecided, summaries, similarity, block_size))
-        groups = connected_components(groups.union(bridges).union(_copies(linkable)), work)
+        bridges = verified(_remaining_pairs(undecided, similarity, block_size), ends="component_id")
+        merged_groups = connected_components(bridges, work)
 
-        rows = _with_component(sketched.select("doc_id", "n_shingles"), groups)
+        rows = _with_component(sketched.select("doc_id", "n_shingles"), groups, merged_groups)
         return materialize(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
@@ -142,27 +142,34 @@ def _copies(linkable: DataFrame) -> DataFrame:
     return linkable.where("doc_id != original").select("doc_id", "original")
 
 
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = lookup(rows, groups.toDF("doc_id", "component_id"), ["doc_id"])
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _with_component(rows: DataFrame, *mergers: DataFrame) -> DataFrame:
+    """Follow each document through tables that lead from a component to the one it joined."""
+    rows = rows.withColumn("component_id", F.col("doc_id"))
+    for merger in mergers:
+        rows = lookup(rows, merger.toDF("component_id", "root"), ["component_id"])
+        rows = rows.withColumn("component_id", F.coalesce("root", "component_id")).drop("root")
+    return rows
 
 
 def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
-    """``doc_id``, ``bucket`` and the bucket's ``pivot``, where a bucket has several members.
+    """The members of buckets that have several, each with its summary and its ``centrality``.
 
-    All buckets rank their members by the same hash. The pivot is thus a typical member whatever
-    the order of the ids, and the buckets of one group mostly agree on it.
+    That is the total size of a document's buckets. It is highest for the text that the others
+    were derived from, which is also the one that most of them are linked with.
     """
     members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(
-        F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"), F.count("*").alias("size")
-    )
-    return lookup(members, pivots.where("size > 1").drop("size"), ["bucket"], "inner")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = lookup(members, shared, ["bucket"], "inner").join(distinct.select(_SUMMARY), "doc_id")
+    centrality = F.sum("size").over(Window.partitionBy("doc_id"))
+    return members.withColumn("centrality", centrality).drop("size")
 
 
-def _pivot_pairs(members: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.where("doc_id != pivot").select("doc_id", F.col("pivot").alias("other_doc_id"))
-    return _with_both_sides(pairs.distinct(), summaries).where(_may_be_linked(similarity))
+def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    summary = F.struct(*(F.col(name).alias(f"other_{name}") for name in _SUMMARY))
+    pivot = F.max_by(summary, F.struct("centrality", "doc_id")).alias("pivot")
+    pivots = members.groupBy("bucket").agg(pivot).select("bucket", "pivot.*")
+    pairs = lookup(members, pivots, ["bucket"], "inner").where("doc_id != other_doc_id")
+    return pairs.where(_may_be_linked(similarity))
 
 
 def _members_of_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -177,12 +184,10 @@ def _members_of_mixed_buckets(members: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return lookup(members.drop("pivot"), buckets.where("outsiders > 0"), ["bucket"], "inner")
+    return lookup(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
 
 
-def _remaining_pairs(
-    undecided: DataFrame, summaries: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
+def _remaining_pairs(members: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Pairs from different components of a bucket, found on a grid of blocks."""
 
     def own_block(count: str) -> Column:
@@ -191,7 +196,6 @@ def _remaining_pairs(
     def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / block_size) - 1))
 
-    members = undecided.join(summaries, "doc_id")
     outsiders = members.where("component_id != largest").withColumn("row", own_block("outsiders"))
     outsiders = outsiders.withColumn("column", every_block("size"))
     everyone = members.withColumn("column", own_block("size"))
@@ -201,11 +205,6 @@ def _remaining_pairs(
     return outsiders.join(everyone, [*same_cell, once, _may_be_linked(similarity)])
 
 
-def _with_both_sides(pairs: DataFrame, by_document: DataFrame) -> DataFrame:
-    one_side = lookup(pairs, by_document, ["doc_id"], "inner")
-    return lookup(one_side, prefixed(by_document, "other_"), ["other_doc_id"], "inner")
-
-
 def _may_be_linked(similarity: Similarity) -> Column:
     """Rule out pairs by their sizes, parities and sketches before their texts are fetched."""
 
@@ -221,8 +220,10 @@ def _may_be_linked(similarity: Similarity) -> Column:
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates whose full shingle sets reach the threshold."""
+def _verified(
+    candidates: DataFrame, ends: str, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Both sides' ``ends`` column, of the candidates whose full sets reach the threshold."""
     shared, whole = similarity.ratio
     width = similarity.shingle_words
 
@@ -237,7 +238,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -
 
         for batch in batches:
             passed = pa.array(map(linked, batch["text"], batch["other_text"]), pa.bool_())
-            yield {name: batch[name].filter(passed) for name in ("doc_id", "other_doc_id")}
+            yield {name: batch[name].filter(passed) for name in ("one", "other")}
 
-    pairs = _with_both_sides(candidates.select("doc_id", "other_doc_id").distinct(), texts)
-    return per_partition(pairs, verify, "doc_id bigint, other_doc_id bigint")
+    pairs = candidates.selectExpr("doc_id", "other_doc_id", f"{ends} one", f"other_{ends} other")
+    pairs = lookup(pairs.distinct(), texts, ["doc_id"], "inner")
+    pairs = lookup(pairs, prefixed(texts, "other_"), ["other_doc_id"], "inner")
+    return per_partition(pairs, verify, "one bigint, other bigint")
