@@ -4,7 +4,7 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from tallygate.llm.words import bytes_of, ranges, running_total, texts_of
 
 # Ids are handed out as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 500_000
+# The cache takes about 150 bytes per word in each Python worker.
+_CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 32
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 
 _IS_VISIBLE = np.array([0x21 <= code <= 0x7E for code in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
@@ -59,19 +60,17 @@ class _WordCachingEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._tokenizer.to_str()))
-        self._known: dict[str, bytes] = {}
+        self._cuts_at_words = _cuts_at_words(json.loads(self._tokenizer.to_str()))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = bytes_of(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(content[1:-1] == ord(" ")) + 1
-            at_word = _IS_VISIBLE[content[spaces - 1]] | _IS_ALPHANUMERIC[content[spaces + 1]]
-            is_cut[spaces[at_word]] = True
+        if self._cuts_at_words:
+            is_cut[_word_boundaries(content)] = True
         cuts = np.flatnonzero(is_cut)
-        words = texts_of(content, cuts).dictionary_encode()
+        words = texts_of(content, cuts).cast(pa.large_binary()).dictionary_encode()
 
         encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
@@ -80,21 +79,23 @@ class _WordCachingEncoder:
         ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
         return ids, running_total(sizes[codes])[cuts.searchsorted(text_bounds)]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, encoded) if ids is None]
-        new = {}
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(unknown), _WORDS_PER_CALL):
-            new.update(self._ask_tokenizer(unknown[first : first + _WORDS_PER_CALL]))
-        short = (entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_WORD)
-        self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
-        return [new[word] if ids is None else ids for word, ids in zip(words, encoded)]
-
-    def _ask_tokenizer(self, words: list[str]) -> dict[str, bytes]:
+            places = unknown[first : first + _WORDS_PER_CALL]
+            has_room = len(self._known) < _CACHED_WORDS
+            for place, ids in zip(places, self._ask_tokenizer([words[p].decode() for p in places])):
+                encoded[place] = ids
+                if has_room and len(words[place]) <= _LONGEST_CACHED_WORD:
+                    self._known[words[place]] = ids
+        return encoded
+
+    def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
         tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(tokens.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return {word: ids[a:b] for word, (a, b) in zip(words, pairwise(bounds.tolist()))}
+        return [ids[first:stop] for first, stop in pairwise(bounds.tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -102,8 +103,17 @@ def _encoder(path: str) -> _WordCachingEncoder:
     return _WordCachingEncoder(path)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer always starts a new token at a space that borders on a word."""
+def _word_boundaries(content: np.ndarray) -> np.ndarray:
+    """Where a space or line feed borders on a word, and where a full stop or comma follows one."""
+    places = np.flatnonzero(content[1:-1] <= ord(".")) + 1
+    before, at, after = (content[places + offset] for offset in (-1, 0, 1))
+    is_space, is_mark = np.isin(at, list(b" \n")), np.isin(at, list(b".,"))
+    at_word = _IS_VISIBLE[before] | _IS_ALPHANUMERIC[after]
+    return places[is_space & at_word | is_mark & _IS_ALPHANUMERIC[before]]
+
+
+def _cuts_at_words(definition: dict) -> bool:
+    """Whether a tokenizer is known to start a new token at all ``_word_boundaries``."""
 
     def steps(part: dict | None, key: str) -> list[dict]:
         return part.get(key, [part]) if part else []
@@ -111,7 +121,7 @@ def _cuts_at_spaces(definition: dict) -> bool:
     normalizers = steps(definition["normalizer"], "normalizers")
     for token in definition["added_tokens"]:
         text = token["content"]
-        if token["lstrip"] or token["rstrip"] or " " in text or text[:1].isalnum():
+        if token["lstrip"] or token["rstrip"] or set(text) & set(" \n.,") or text[:1].isalnum():
             return False
     match steps(definition["pre_tokenizer"], "pretokenizers"):
         case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
