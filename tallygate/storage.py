@@ -145,11 +145,15 @@ class Workspace:
         self._folder = scratch_folder(spark, purpose)
         self._numbers = itertools.count()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once, and free the shuffle files that it took."""
+    def store(self, rows: DataFrame, dictionary: bool = True) -> DataFrame:
+        """Compute rows once, and free the shuffle files that it took.
+
+        Values that seldom repeat are written faster without Parquet's ``dictionary`` encoding.
+        """
         spark, table = self._folder.spark, self._folder / f"table-{next(self._numbers)}"
+        options = {**_QUICK_COMPRESSION, "parquet.enable.dictionary": dictionary}
         with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-            rows.write.options(**_QUICK_COMPRESSION).parquet(table.path)
+            rows.write.options(**options).parquet(table.path)
         return spark.read.schema(rows.schema).parquet(table.path)
 
     def __enter__(self) -> Workspace:
