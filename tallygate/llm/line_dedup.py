@@ -104,6 +104,10 @@ class _Jaccard:
         spare = F.expr(f"bigint(size) * {self.whole - self.shared} DIV {self.whole}")
         return spare.cast("int") + 1
 
+    def in_short_prefix(self) -> Column:
+        """Whether a token can be the first that a line shares with a match of at least its size."""
+        return F.expr(f"rest * {self.whole + self.shared}L >= size * {2 * self.shared}L")
+
     def length_filter(self) -> Column:
         return self.reached_by(F.least("size", "other_size"))
 
@@ -234,7 +238,8 @@ def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     before = F.array(*(F.lag("other", steps + 1).over(window) for steps in range(_NEIGHBOURS)))
     pairs = lines.withColumn("neighbourhood", F.col("token") + salt).withColumn("before", before)
     pairs = pairs.select(*columns, F.inline("before"))
-    return pairs.where(jaccard.length_filter() & jaccard.bitmap_filter())
+    pairs = pairs.where(jaccard.length_filter() & jaccard.bitmap_filter())
+    return pairs.select(*_LINE, *_OTHER_LINE, _bitmap_distance().alias("distance"))
 
 
 def _prefix_candidates(
@@ -242,6 +247,9 @@ def _prefix_candidates(
 ) -> DataFrame:
     """Pair each line that is not settled with all earlier lines that pass the filters.
 
+    Two open lines meet when the larger one probes, so they are indexed by a prefix of about half
+    the length. Settled lines never probe, and are indexed by their whole prefix.
+
     A line is indexed under one salt of a common token, and probes all of them. Other tokens have
     a single salt, so most entries serve both sides of the join and are shuffled only once.
     """
@@ -269,26 +277,33 @@ def _prefix_candidates(
     # Plain filters would be pushed below the shuffle, and each side would then get its own.
     entries = entries.withColumn("only_role", F.explode(F.array("only_role")))
     probes = entries.where(f"only_role IS DISTINCT FROM {_INDEXED}")
-    index = entries.where(f"only_role IS DISTINCT FROM {_PROBES}")
-    return probes.join(
+    index = entries.where(F.coalesce(F.col("only_role") == _INDEXED, jaccard.in_short_prefix()))
+    line, other = F.struct(*_LINE), F.struct(*(F.col(f"other_{n}").alias(n) for n in _LINE))
+    goes_by_order = F.expr(f"other_only_role <=> {_INDEXED} OR other_size = size")
+    pairs = probes.join(
         prefixed(index, "other_").hint("merge"),
         [
             F.col("token") == F.col("other_token"),
             jaccard.positional_filter(),
             jaccard.length_filter(),
             jaccard.bitmap_filter(),
-            F.struct(*_OTHER_LINE) < F.struct(*_LINE),
+            F.when(goes_by_order, other < line).otherwise(F.expr("other_size < size")),
             # Lines that also share the token before this one have been paired there already.
             F.expr("(previous_token = other_previous_token) IS NOT TRUE"),
         ],
     )
+    return pairs.select(
+        *(F.greatest(line, other)[name].alias(name) for name in _LINE),
+        *(F.least(line, other)[name].alias(f"other_{name}") for name in _LINE),
+        _bitmap_distance().alias("distance"),
+    )
 
 
 def _confirmed(
     candidates: DataFrame, lines: DataFrame, jaccard: _Jaccard, work: Workspace
 ) -> DataFrame:
     """The lines that truly match one of their candidates. The likeliest one is tried first."""
-    distance = F.min(_bitmap_distance()).alias("distance")
+    distance = F.min("distance").alias("distance")
     pairs = work.store(candidates.groupBy(*_LINE, *_OTHER_LINE).agg(distance))
     ends = F.explode(F.array(F.xxhash64(*_LINE), F.xxhash64(*_OTHER_LINE)))
     involved = _broadcast_if_few(pairs.select(ends.alias("involved")).distinct())

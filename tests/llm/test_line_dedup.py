@@ -48,6 +48,25 @@ def test_removals_equal_those_of_comparing_all_pairs(threshold):
     assert bag(found) == by_brute_force(rows, Fraction(threshold))
 
 
+def test_the_index_alone_finds_matches_on_the_threshold_whichever_line_is_longer(monkeypatch):
+    neighbours = line_dedup._neighbour_candidates
+    monkeypatch.setattr(
+        line_dedup, "_neighbour_candidates", lambda *given: neighbours(*given).limit(0)
+    )
+    # Tokens of their own are the rarest, so two lines share one as late in the prefix as can be.
+    shapes = [(40, 0, 10), (40, 10, 0), (40, 5, 5), (40, 4, 6), (40, 6, 4), (4, 0, 1), (4, 1, 0)]
+    shapes += [(shared - 1, first, second) for shared, first, second in shapes]
+    rows = []
+    for pair, (shared, *own_counts) in enumerate(shapes):
+        for own in own_counts:
+            tokens = [f"s{pair}x{n}" for n in range(shared)]
+            tokens += [f"o{len(rows)}x{n}" for n in range(own)]
+            rows.append((len(rows), " ".join(tokens)))
+    found = bag(dedup_lines(documents(rows)))
+    assert found == by_brute_force(rows, Fraction("0.8"))
+    assert sum(removed for *_, removed in found) == 7
+
+
 def test_a_large_group_of_similar_lines_is_not_paired_up(monkeypatch):
     confirmed, pairs = line_dedup._confirmed, []
 
