@@ -65,9 +65,10 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     variant = _variant(documents)
     with Workspace(documents.sparkSession, "line-dedup") as work:
-        lines = work.store(_first_occurrences(documents, variant))
+        lines = work.store(_first_occurrences(documents, variant), dictionary=False)
         line_count = lines.count()
-        summaries = work.store(_summaries(lines, _rarity_levels(lines, line_count), jaccard))
+        levels = _rarity_levels(lines, line_count)
+        summaries = work.store(_summaries(lines, levels, jaccard), dictionary=False)
 
         neighbours = _neighbour_candidates(summaries, jaccard)
         settled = work.store(_confirmed(neighbours, lines, jaccard, work))
