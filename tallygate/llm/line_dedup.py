@@ -27,7 +27,7 @@ from tallygate.storage import Workspace, materialize
 
 # Tokens are counted by hash slot, so the table that orders them has this many bytes at most.
 RARITY_SLOTS = 2**20
-_SLOTS_PER_ROW = 2**10
+_SLOTS_PER_ROW = 8
 _LEVELS_PER_DOUBLING = 3
 _NEIGHBOURS = 8
 _NEIGHBOURHOOD_LINES = 1024
@@ -193,12 +193,12 @@ def _rarity_levels(lines: DataFrame, line_count: int) -> bytes:
     """
     slots = min(RARITY_SLOTS, 8 << line_count.bit_length())
     words = lines.select(F.explode(_words("line")).alias("word"))
-    used = words.select(_slot(F.xxhash64("word"), slots).alias("slot"))
-    counts = used.union(lines.sparkSession.range(slots)).groupBy("slot").count()
-    level = F.expr(f"char(least(floor(log2(count) * {_LEVELS_PER_DOUBLING}), 127)) AS level")
-    in_order = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
-    rows = counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(F.array_join(in_order, ""))
-    return "".join(levels for _, levels in sorted(rows.collect())).encode()
+    counts = words.groupBy(_slot(F.xxhash64("word"), slots).alias("slot")).count()
+    level = f"least(floor(log2(count + 1) * {_LEVELS_PER_DOUBLING}), 127)"
+    packed = F.expr(f"bit_or(shiftleft({level}, slot % {_SLOTS_PER_ROW} * 8))")
+    rows = dict(counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(packed).collect())
+    numbers = range(slots // _SLOTS_PER_ROW)
+    return b"".join(rows.get(number, 0).to_bytes(_SLOTS_PER_ROW, "little") for number in numbers)
 
 
 def _summaries(lines: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
