@@ -68,7 +68,7 @@ class _WordCachingEncoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         if self._cuts_at_words:
-            is_cut[_word_boundaries(content)] = True
+            is_cut[_word_boundaries(content, text_bounds)] = True
         cuts = np.flatnonzero(is_cut)
         words = texts_of(content, cuts).cast(pa.large_binary()).dictionary_encode()
 
@@ -103,12 +103,17 @@ def _encoder(path: str) -> _WordCachingEncoder:
     return _WordCachingEncoder(path)
 
 
-def _word_boundaries(content: np.ndarray) -> np.ndarray:
-    """Where a space or line feed borders on a word, and where a full stop or comma follows one."""
+def _word_boundaries(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where a space or line feed borders on a word, and where a full stop or comma follows one.
+
+    A word of the next text does not count: white space that ends a text may be a single token.
+    """
+    is_text_bound = np.zeros(len(content) + 1, bool)
+    is_text_bound[text_bounds] = True
     places = np.flatnonzero(content[1:-1] <= ord(".")) + 1
     before, at, after = (content[places + offset] for offset in (-1, 0, 1))
     is_space, is_mark = np.isin(at, list(b" \n")), np.isin(at, list(b".,"))
-    at_word = _IS_VISIBLE[before] | _IS_ALPHANUMERIC[after]
+    at_word = _IS_VISIBLE[before] | _IS_ALPHANUMERIC[after] & ~is_text_bound[places + 1]
     return places[is_space & at_word | is_mark & _IS_ALPHANUMERIC[before]]
 
 

@@ -1,5 +1,5 @@
 import json
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +38,17 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary):
     compare()
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_the_ids_of_a_text_do_not_depend_on_the_next_text(vocabulary):
+    encoding = Encoding(vocabulary_path(vocabulary), end_id=7)
+    short_texts = ["".join(parts) for parts in product(["", *" \n\t\u00a0a9.,"], repeat=4)]
+    followed = [text for short in short_texts for text in (short, "Next")]
+    for texts in (["end.\n\n", "Next"], ["end.\n\n", "", "9"], followed):
+        ids, bounds = encoding.encode(pa.array(texts))
+        found = [ids[first:stop].tolist() for first, stop in pairwise(bounds)]
+        assert found == tokenized(texts, encoding)
+
+
 def test_a_tokenizer_that_may_merge_across_spaces_gets_whole_texts(tmp_path):
     model = {"vocab": {"a": 0, " ": 1, "a ": 2}, "merges": [["a", " "]], "type": "BPE"}
     (tmp_path / "tokenizer.json").write_text(json.dumps({"model": model}))
