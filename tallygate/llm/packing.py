@@ -1,16 +1,17 @@
 """Packing tokenised documents into training sequences of a fixed capacity.
 
-The method is best-two-fit (Friesen and Langston, 1991). Pieces are dealt by hash into pools of
-bounded size, and each pool is packed by one task from the lengths alone. Pools are random samples
-of the corpus, so each has short pieces to fill its gaps, and little more than its last sequence
-is lost against packing everything at once.
+The method is best-two-fit (Friesen and Langston, 1991), applied to all pieces at once. It needs
+only the number of pieces of each length, and equal sequences are planned together, so the size of
+the plan depends on the capacity and not on the corpus. The pieces are then sorted by length, and
+each finds its place in the plan from its rank.
 """
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 from tallygate.llm.columns import text_or_empty
 from tallygate.llm.tasks import Columns, per_partition, slices
 from tallygate.llm.tokens import Encoding
-from tallygate.llm.words import ranges
-from tallygate.operators.joins import lookup
+from tallygate.llm.words import ranges, running_total
 from tallygate.storage import materialize
 
 POOL_PIECES = 32_768
@@ -63,7 +63,8 @@ def pack_documents(
     Only documents longer than that are cut, into full pieces and a remainder. A null or empty
     text is just the end id. Every row is packed on its own, whether its id is null or repeated,
     and other columns are ignored. Equal lengths are taken in order of id, so the result does not
-    depend on how the input is partitioned. No rows give no sequences.
+    depend on how the input is partitioned, nor on ``pool_pieces``, which is about how many pieces
+    one task sorts. No rows give no sequences.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -81,36 +82,61 @@ def pack_documents(
                 "ids": [ids[first:stop].tobytes() for first, stop in zip(firsts, stops)],
             }
 
-    def place(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in identity])
-        lengths = pool["length"].to_pylist()
-        numbers, offsets = np.zeros((2, len(lengths)), np.int64)
-        for number, members in enumerate(best_two_fit(lengths, capacity)):
-            offset = 0
-            for member in members:
-                numbers[member], offsets[member] = number, offset
-                offset += lengths[member]
-        sequence_ids = numbers * pools + pool["pool"][0].as_py()
-        return pa.table(
-            {"piece_key": pool["piece_key"], "sequence_id": sequence_ids, "offset": offsets}
-        )
-
     rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     marks = {"ids_crc32": F.crc32("ids"), "piece_key": F.monotonically_increasing_id()}
     pieces = materialize(per_partition(rows, cut, _PIECES).withColumns(marks))
+    return Packing(pieces, _places(pieces, capacity, pool_pieces))
+
+
+def _places(pieces: DataFrame, capacity: int, pool_pieces: int) -> DataFrame:
+    """The sequence and the offset of every piece."""
+    counts = dict(pieces.groupBy("length").count().collect())
+    first_ranks, first_sequences, first_offsets, widths = _plan(counts, capacity).T
+
+    # The key comes last so that the pieces of repeated rows need not all fall into one pool.
+    order = ["length", "doc_id", "piece", "ids_crc32", "piece_key"]
+    pools = max(math.ceil(sum(counts.values()) / pool_pieces), 1)
+    in_order = pieces.select(order).repartitionByRange(pools, *order).sortWithinPartitions(order)
+    marks = {"pool": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.select("piece_key", "length").withColumns(marks))
+    # Numbers are consecutive only within a pool; closing the gaps between pools gives the ranks.
+    extents = numbered.groupBy("pool").agg(F.min("number"), F.count("*")).collect()
+    _, first_numbers, sizes = np.array(sorted(extents), np.int64).reshape(-1, 3).T
+    gaps = first_numbers - running_total(sizes)[:-1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            numbers = batch["number"].to_numpy()
+            ranks = numbers - gaps[first_numbers.searchsorted(numbers, "right") - 1]
+            runs = first_ranks.searchsorted(ranks, "right") - 1
+            sequences, slots = np.divmod(ranks - first_ranks[runs], widths[runs])
+            yield {
+                "piece_key": batch["piece_key"],
+                "sequence_id": first_sequences[runs] + sequences,
+                "offset": first_offsets[runs] + slots * batch["length"].to_numpy(),
+            }
+
+    return per_partition(numbered, place, _PLACES)
 
-    identity = ["doc_id", "piece", "ids_crc32"]
-    pools = max(math.ceil(pieces.count() / pool_pieces), 1)
-    lengths = _with_copy_marks(pieces.select(*identity, "length", "piece_key"), identity)
-    lengths = lengths.withColumn("pool", F.pmod(F.xxhash64(*identity, "copy"), F.lit(pools)))
-    return Packing(pieces, materialize(lengths.groupBy("pool").applyInArrow(place, _PLACES)))
 
+def _plan(counts: Mapping[int, int], capacity: int) -> np.ndarray:
+    """Where the pieces go, in runs of equal length that are dealt to consecutive sequences.
 
-def _with_copy_marks(pieces: DataFrame, identity: list[str]) -> DataFrame:
-    """Tell the pieces of repeated rows apart, so that they do not all fall into one pool."""
-    repeated = pieces.groupBy(identity).count().where("count > 1")
-    copy = F.when(F.col("count").isNotNull(), F.col("piece_key"))
-    return lookup(pieces, repeated, identity).withColumn("copy", copy).drop("count")
+    A row holds a run's first rank, first sequence, first offset and pieces per sequence. Pieces
+    are ranked from the shortest, and the rows are in order of rank.
+    """
+    lengths = sorted(counts)
+    next_rank = dict(zip(lengths, running_total([counts[length] for length in lengths]).tolist()))
+    runs, sequence = [], 0
+    for layout, repeats in _layouts(counts, capacity):
+        offset = 0
+        for length, equals in groupby(layout):
+            width = len(list(equals))
+            runs.append((next_rank[length], sequence, offset, width))
+            next_rank[length] += width * repeats
+            offset += width * length
+        sequence += repeats
+    return np.array(sorted(runs), np.int64).reshape(-1, 4)
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
@@ -119,42 +145,64 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
     A bin is filled with the longest items that fit. If a gap is left, its shortest item is traded
     for the two unpacked items that fill the widened gap best, provided that they fill it better.
     """
-    unpacked = _Unpacked(lengths)
+    items = defaultdict(list)
+    for item in reversed(range(len(lengths))):
+        items[lengths[item]].append(item)
+    for layout, repeats in _layouts(Counter(lengths), capacity):
+        for _ in range(repeats):
+            yield [items[length].pop() for length in layout]
+
+
+def _layouts(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
+    """The bins of ``best_two_fit`` as lengths, each with the number of times that it repeats.
+
+    Taking items away never opens a better choice, so a bin repeats for as long as its items last.
+    """
+    unpacked = _Unpacked(counts)
     while unpacked:
-        members, gap = [], capacity
+        layout, gap, traded = [], capacity, None
         while length := unpacked.longest_up_to(gap):
-            members.append(unpacked.take(length))
+            layout.append(unpacked.take(length))
             gap -= length
-        shortest = lengths[members[-1]]
-        pair = unpacked.best_pair_up_to(gap + shortest) if gap and len(members) > 1 else ()
-        if sum(pair) > shortest:
-            replacements = [unpacked.take(length) for length in pair]
-            unpacked.put(members.pop(), shortest)
-            members += replacements
-        yield members
+        pair = unpacked.best_pair_up_to(gap + layout[-1]) if gap and len(layout) > 1 else ()
+        if sum(pair) > layout[-1]:
+            traded = layout.pop()
+            layout += [unpacked.take(length) for length in pair]
+        # Every repeat holds the traded item while it picks its pair, so that item returns last.
+        repeats = 1 + unpacked.take_repeatedly(layout)
+        if traded:
+            unpacked.put(traded)
+        yield layout, repeats
 
 
 class _Unpacked:
-    """The items that are in no bin yet, by length."""
+    """How many items of each length are in no bin yet."""
 
-    def __init__(self, lengths: Sequence[int]) -> None:
-        self._items: dict[int, list[int]] = defaultdict(list)
-        self._lengths: list[int] = []
-        for item in reversed(range(len(lengths))):
-            self.put(item, lengths[item])
+    def __init__(self, counts: Mapping[int, int]) -> None:
+        self._counts = dict(counts)
+        self._lengths = sorted(counts)
 
     def __bool__(self) -> bool:
         return bool(self._lengths)
 
-    def put(self, item: int, length: int) -> None:
-        if not self._items[length]:
+    def put(self, length: int) -> None:
+        if not self._counts[length]:
             insort(self._lengths, length)
-        self._items[length].append(item)
+        self._counts[length] += 1
 
-    def take(self, length: int) -> int:
-        if len(self._items[length]) == 1:
+    def take(self, length: int, count: int = 1) -> int:
+        self._counts[length] -= count
+        if count and not self._counts[length]:
             del self._lengths[bisect_left(self._lengths, length)]
-        return self._items[length].pop()
+        return length
+
+    def take_repeatedly(self, layout: list[int]) -> int:
+        """Take the items of a bin as often as all of them are there, and tell how often."""
+        needed = Counter(layout)
+        repeats = min(self._counts[length] // count for length, count in needed.items())
+        for length, count in needed.items():
+            self.take(length, count * repeats)
+        return repeats
 
     def longest_up_to(self, room: int) -> int | None:
         fitting = bisect_right(self._lengths, room)
@@ -166,7 +214,7 @@ class _Unpacked:
         while low <= high and sum(best) < room:
             short = self._lengths[low]
             high = bisect_right(self._lengths, room - short, low, high + 1) - 1
-            if high > low or (high == low and len(self._items[short]) > 1):
+            if high > low or (high == low and self._counts[short] > 1):
                 best = max(best, (self._lengths[high], short), key=sum)
             low += 1
         return best

@@ -28,6 +28,13 @@ def test_a_trade_needs_two_items_that_fit_more_tightly():
     assert packed_lengths([6, 5, 3, 2], 12) == [[6, 5], [3, 2]]
 
 
+def test_a_bin_is_repeated_only_while_its_items_last():
+    bins = packed_lengths([6] * 4 + [5] + [3] * 5, 12)
+    assert bins == [[6, 6], [6, 6], [5, 3, 3], [3, 3, 3]]
+    bins = packed_lengths([7] * 4 + [5] + [3] * 5, 13)
+    assert bins == [[7, 3, 3], [7, 3, 3], [7, 5], [7, 3]]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_item_is_packed_once_and_no_bin_overflows(seed):
     chance = random.Random(seed)
@@ -64,5 +71,14 @@ def test_partitioning_does_not_change_the_packing(encoding):
     assert bag(one) == bag(other)
 
 
+def test_pieces_of_different_pools_share_sequences(encoding):
+    lengths = [5, 4, 4, 3, 2, 2] + [7, 3] * 20
+    rows = documents([(doc_id, "a " * (length - 1)) for doc_id, length in enumerate(lengths)])
+    pooled, whole = (pack_documents(rows, encoding, 10, size).pieces() for size in (4, 1_000))
+    filled = pooled.groupBy("sequence_id").sum("length").collect()
+    assert sorted(filled) == [(sequence_id, 10) for sequence_id in range(22)]
+    assert bag(pooled) == bag(whole)
+
+
 def test_no_rows(encoding):
     assert pack_documents(documents([]), encoding, 64).sequences().collect() == []
