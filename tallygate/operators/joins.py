@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SALTS = 32
 HEAVY_KEY_ROWS = 500
 MOST_HEAVY_KEYS = 4096
+FILTER_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -66,6 +67,32 @@ def skewed_lookup(
     return lookup(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_possible_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Flag, without shuffling them, all rows whose key is in the table and those of some others.
+
+    Null matches null, and rows of one key get the same flag. The table's keys are broadcast as a
+    Bloom filter of at most ``FILTER_WORDS`` words. With five keys a word it flags about one other
+    key in a hundred, and with more keys more; an exact join has to follow.
+    """
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word = F.expr(f"(_hash >> 18) & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (0, 6, 12)))
+    hashes = table.select(key_hash.alias("_hash"))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_hash", key_hash).join(
+        F.broadcast(words), word == F.col("_word"), "left"
+    )
+    is_set = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.withColumn(name, is_set).drop("_hash", "_word", "_bits")
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``with_possible_match`` flags, so that a join need shuffle only those."""
+    return with_possible_match(rows, table, keys, "_possible").where("_possible").drop("_possible")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the ``order`` columns, nulls coming first.
 

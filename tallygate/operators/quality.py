@@ -1,9 +1,9 @@
 """The governed quality checks.
 
 All checks are counted on one way up: raw rows are reduced to distinct rows, and those to cells.
-Each check adds a counter at its own level. The feed is thus scanned once and shuffled twice
-however many checks there are, and the resulting *profile* also carries the row accounting and
-the sums that the KPI table is built from.
+Each check adds a counter at its own level. After a look at its keys for crowded cells, the feed
+is thus scanned and shuffled once however many checks there are, and the resulting *profile* also
+carries the row accounting and the sums that the KPI table is built from.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import figure_totals
 from tallygate.functions.text import is_padded
+from tallygate.operators.grouping import reduce_within_cells
 from tallygate.operators.kpis import attach_targets
 from tallygate.operators.staging import RULES, Rule, is_valid, quarantine, standardize, with_month
 from tallygate.schema import CELL, DAY_KEY, FIGURES, SALES_COLUMNS, UNIT
@@ -125,11 +126,11 @@ def distinct_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     as_padded = F.when(is_padded(*UNIT), F.lit([True, False])).otherwise(F.lit([None]))
     spelled = raw.select(*by, *SALES_COLUMNS, F.explode(as_padded).alias("_as_padded"))
     padding = F.when(F.col("_as_padded"), F.struct(*UNIT))
-    return (
-        standardize(spelled.withColumn("_padding", padding))
-        .groupBy(*by, *SALES_COLUMNS, "_padding")
-        .agg(F.count_if(F.coalesce("_as_padded", F.lit(True))).alias("_copies"))
-    )
+    rows = with_month(standardize(spelled.withColumn("_padding", padding)))
+    keys = [*by, *SALES_COLUMNS, "_padding"]
+    copies = F.count_if(F.coalesce("_as_padded", F.lit(True))).alias("_copies")
+    counted = reduce_within_cells(rows, lambda part: part.groupBy(*keys, "month").agg(copies))
+    return counted.drop("month")
 
 
 def staged_of(distinct: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

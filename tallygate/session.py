@@ -1,7 +1,8 @@
 """The Spark session that the command line and the tests run on."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TASK_BYTES = 16 * 2**20
+_TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
 
@@ -43,6 +46,21 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, before[key])
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, aim at ``TASK_BYTES`` of input a task, or less if the session does.
+
+    Compressed sales rows take some twenty times their size once they are sorted or hashed, so
+    tasks of Spark's usual size would spill.
+    """
+    large = [key for key in _TASK_SIZES if _bytes(spark.conf.get(key)) > TASK_BYTES]
+    return overridden(spark, dict.fromkeys(large, str(TASK_BYTES)))
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master and the resources to ``spark-submit``."""
     builder = SparkSession.builder.appName("tallygate")

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygate.observation import observed
-from tallygate.operators.joins import lookup, skewed_lookup
+from tallygate.operators.joins import lookup, possible_matches, skewed_lookup, with_possible_match
+from tallygate.session import small_tasks
 from tallygate.storage import SharedPath, Versions, Workspace
 
 PART_BYTES = 256 * 2**20
+# Parts that are smaller together, or whose files are smaller on average, are shuffled whole.
+SMALL_BYTES = 2**20
+SMALL_FILE_BYTES = 16 * 2**10
 _MARKER = "_parts.json"
 _PART = "_part"
 
@@ -28,6 +32,9 @@ class KeyedTable:
     version that holds each part. Reading is therefore a plain scan. The number of buckets at
     least doubles whenever the parts outgrow ``PART_BYTES``.
 
+    Rows that an upsert cannot concern are copied from file to file, without a shuffle. Only small
+    or fragmented parts are shuffled whole, which compacts their files.
+
     The key must determine the period and the ``bucket_by`` columns, which default to the key.
     Set ``repeated_keys`` if one key may have very many stored rows.
     """
@@ -43,7 +50,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, note: Mapping | None = None) -> KeyedTable:
         """Make these rows the whole content of the table."""
-        self._write(rows, buckets=1, untouched={}, note=note)
+        self._write(self._parted(rows, 1), buckets=1, untouched={}, note=note)
         return self._split_large_parts()
 
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> KeyedTable:
@@ -52,13 +59,11 @@ class KeyedTable:
             return self.replace(rows, note)
         marker = self._marker()
         parts = F.collect_set(self._part(marker["buckets"])).alias("parts")
-        with Workspace(self.folder.spark, "upsert") as work:
+        with small_tasks(self.folder.spark), Workspace(self.folder.spark, "upsert") as work:
             changes, seen = observed(rows, [parts], work.store)
             touched = set(seen["parts"])
-            join = skewed_lookup if self.repeated_keys else lookup
-            kept = join(self._read(marker, touched), changes.select(*self.key), self.key, "anti")
             untouched = {part: at for part, at in marker["parts"].items() if part not in touched}
-            self._write(kept.unionByName(changes), marker["buckets"], untouched, note)
+            self._write(self._merged(marker, touched, changes), marker["buckets"], untouched, note)
         return self._split_large_parts()
 
     def read(self) -> DataFrame:
@@ -69,8 +74,19 @@ class KeyedTable:
     def near(self, wanted: DataFrame) -> DataFrame:
         """The rows of the parts that the wanted rows fall into. No other part is opened."""
         marker = self._marker()
-        parts = wanted.select(self._part(marker["buckets"])).distinct().collect()
-        return self._read(marker, {part for (part,) in parts})
+        return self._read(marker, self._parts_of(wanted, marker))
+
+    def candidates(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``near``, less most groups of the columns ``on`` that no wanted row belongs to.
+
+        Those columns must determine the part. A group is given whole or not at all.
+        """
+        marker = self._marker()
+        parts = self._parts_of(wanted, marker)
+        stored = self._read(marker, parts)
+        if _bytes_of(marker, parts) < SMALL_BYTES:
+            return stored
+        return possible_matches(stored, self._within_stored(wanted, marker, parts), on)
 
     def note(self) -> Mapping | None:
         """What the last writer noted. It takes effect together with that writer's rows."""
@@ -86,6 +102,11 @@ class KeyedTable:
     def _versions(self) -> Versions:
         return Versions(self.folder, _MARKER)
 
+    @property
+    def _order(self) -> Column:
+        """Like rows compress better side by side."""
+        return F.hash(*(self.bucket_by or self.key))
+
     def _marker(self) -> dict:
         return json.loads((self._versions.current() / _MARKER).read_text())
 
@@ -95,6 +116,36 @@ class KeyedTable:
         bucket = F.pmod(F.xxhash64(*(self.bucket_by or self.key)), F.lit(buckets))
         return F.concat_ws("_", name, bucket)
 
+    def _parted(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_PART, self._part(buckets))
+
+    def _gathered(self, rows: DataFrame, buckets: int) -> DataFrame:
+        ordered = rows.sortWithinPartitions(self._order)
+        return self._parted(ordered, buckets).hint("rebalance", _PART)
+
+    def _parts_of(self, rows: DataFrame, marker: dict) -> set[str]:
+        return {part for (part,) in rows.select(self._part(marker["buckets"])).distinct().collect()}
+
+    def _within_stored(self, rows: DataFrame, marker: dict, parts: set[str]) -> DataFrame:
+        """Without the rows of new parts, which can match nothing."""
+        return rows.where(self._part(marker["buckets"]).isin(sorted(parts & set(marker["parts"]))))
+
+    def _merged(self, marker: dict, touched: set[str], changes: DataFrame) -> DataFrame:
+        stored, buckets = self._read(marker, touched), marker["buckets"]
+        keys = self._within_stored(changes, marker, touched).select(*self.key)
+        join = skewed_lookup if self.repeated_keys else lookup
+
+        def with_changes(rows: DataFrame) -> DataFrame:
+            return self._gathered(join(rows, keys, self.key, "anti").unionByName(changes), buckets)
+
+        least_bytes = max(SMALL_BYTES, SMALL_FILE_BYTES * len(stored.inputFiles()))
+        if _bytes_of(marker, touched) < least_bytes:
+            return with_changes(stored)
+        flagged = with_possible_match(stored, keys, self.key, "_at_risk")
+        safe = flagged.where("NOT _at_risk").drop("_at_risk")
+        at_risk = flagged.where("_at_risk").drop("_at_risk")
+        return self._parted(safe, buckets).unionByName(with_changes(at_risk))
+
     def _read(self, marker: dict, wanted: Collection[str]) -> DataFrame:
         paths = [
             (self.folder / version / f"{_PART}={part}").path
@@ -104,13 +155,15 @@ class KeyedTable:
         return self.folder.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*paths)
 
     def _write(self, rows: DataFrame, buckets: int, untouched: dict, note: Mapping | None) -> None:
-        version = self._versions.next()
-        parted = rows.withColumn(_PART, self._part(buckets)).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(version.path)
+        """Store rows that know their part as the next version, from the tasks that hold them."""
+        version, schema = self._versions.next(), rows.drop(_PART).schema
+        with small_tasks(self.folder.spark):
+            ordered = rows.sortWithinPartitions(_PART, self._order)
+            ordered.write.partitionBy(_PART).parquet(version.path, compression="zstd")
         written = [name.partition("=")[2] for name in version.child_names() if "=" in name]
         mean_bytes = version.size() // max(len(written), 1)
         parts = untouched | dict.fromkeys(written, (version.name, mean_bytes))
-        layout = {"schema": rows.schema.jsonValue(), "buckets": buckets, "parts": parts}
+        layout = {"schema": schema.jsonValue(), "buckets": buckets, "parts": parts}
         (version / _MARKER).write_text(json.dumps({**layout, "note": note}))
 
     def _split_large_parts(self) -> KeyedTable:
@@ -118,5 +171,10 @@ class KeyedTable:
         periods = {part.rpartition("_")[0] for part in marker["parts"]}
         period_bytes = sum(size for _, size in marker["parts"].values()) / max(len(periods), 1)
         if period_bytes > marker["buckets"] * PART_BYTES:
-            self._write(self.read(), math.ceil(2 * period_bytes / PART_BYTES), {}, marker["note"])
+            buckets = math.ceil(2 * period_bytes / PART_BYTES)
+            self._write(self._gathered(self.read(), buckets), buckets, {}, marker["note"])
         return self
+
+
+def _bytes_of(marker: dict, parts: Collection[str]) -> int:
+    return sum(size for part, (_, size) in marker["parts"].items() if part in parts)

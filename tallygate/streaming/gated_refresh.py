@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygate.concurrency import run_together
-from tallygate.operators.joins import lookup
+from tallygate.operators.joins import lookup, possible_matches
 from tallygate.operators.kpis import kpis_of_cells
 from tallygate.operators.quality import distinct_rows
 from tallygate.operators.security import grants
@@ -21,6 +21,7 @@ from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
 from tallygate.refresh.publication import GRANTS_TABLE, QUARANTINE_TABLE, Publication
 from tallygate.refresh.scheduled import RefreshStatus, attempt
 from tallygate.schema import CELL, SALES_COLUMNS, UNIT
+from tallygate.session import small_tasks
 from tallygate.sources.feeds import ACCESS
 from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.records import from_records
@@ -41,7 +42,7 @@ class GatedRefresh(LiveTable):
     """Publishes the feed, and then the feed plus all deliveries whenever they pass both gates.
 
     The feed is stored once, by month and bucket of units. A batch reads only the buckets that it
-    touches, profiles their cells again and moves the gates' running totals by the difference.
+    touches, profiles its own cells again and moves the gates' running totals by the difference.
     Once a bad delivery has arrived, the last good publication stays current until that delivery
     is withdrawn. If the files of the feed or of the plan have changed when the stream starts,
     they are loaded anew. Without an access mapping, publications grant nothing to anybody.
@@ -102,14 +103,14 @@ class GatedRefresh(LiveTable):
         spark, started = self.folder.spark, time.monotonic()
         if not self._records.exists():
             self._store_records(from_records(spark, [], SCHEMAS["sales_deliveries"]), batch_id=-1)
-        feed = self._sales.unionByName(self._in_force(self._records.read()).select("raw.*"))
-        with Workspace(spark, "cells") as work:
+        with small_tasks(spark), Workspace(spark, "cells") as work:
             steps = [
-                lambda: work.store(self._gates.profile(distinct_rows(feed), self._targets)),
                 lambda: self._base.replace(_by_cell(self._sales)),
                 lambda: self._rejected_base.replace(quarantine(self._sales, self._gates.rules)),
             ]
-            cells, *_ = run_together(spark, steps)
+            run_together(spark, steps)
+            feed = self._feed(self._base.read(), self._records.read())
+            cells = work.store(self._gates.profile(distinct_rows(feed), self._targets))
             totals = self._totals(cells)
             attempt(partial(self._publish_cells, cells, totals, started))
             self._cells.replace(cells, {"basis": basis, "totals": _as_text(totals)})
@@ -140,14 +141,15 @@ class GatedRefresh(LiveTable):
     def _profile_again(self, changed: DataFrame) -> None:
         """Replace the cells of the changed records, and the totals with them in one step."""
         spark, note = self.folder.spark, self._cells.note()
-        with Workspace(spark, "cells") as work:
+        with small_tasks(spark), Workspace(spark, "cells") as work:
             touched = work.store(changed.select(CELL).distinct())
             tables = self._base, self._records, self._cells
-            base, records, old = run_together(spark, [partial(t.near, touched) for t in tables])
-            rows = base.select("raw.*").union(self._in_force(records).select("raw.*"))
+            reads = [partial(table.candidates, touched, CELL) for table in tables]
+            base, records, old = run_together(spark, reads)
             months = touched.agg(F.collect_set("month")).first()[0]
-            targets = self._targets.where(F.col("month").isin(months))
-            profile = self._gates.profile(distinct_rows(rows), targets)
+            planned = self._targets.where(F.col("month").isin(months))
+            targets = possible_matches(planned, touched, CELL)
+            profile = self._gates.profile(distinct_rows(self._feed(base, records)), targets)
             # The lookup gives a cell that a withdrawal has emptied a blank row for its old one.
             new = work.store(lookup(touched, profile, CELL))
             sides = new, lookup(old, touched, CELL, "left_semi")
@@ -158,6 +160,9 @@ class GatedRefresh(LiveTable):
             }
             self._cells.upsert(new, {**note, "totals": _as_text(totals)})
 
+    def _feed(self, base: DataFrame, records: DataFrame) -> DataFrame:
+        return base.select("raw.*").union(self._in_force(records).select("raw.*"))
+
     def _totals(self, cells: DataFrame) -> dict[str, Decimal]:
         totals = cells.agg(*self._gates.totals()).first().asDict()
         return {name: Decimal(total or 0) for name, total in totals.items()}
