@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.dates import first_day, is_month, utc_midnight
 from tallygate.functions.text import is_padded
-from tallygate.operators.joins import latest
+from tallygate.operators.joins import latest, possible_matches
 from tallygate.operators.kpis import attach_targets, cell_totals, planned_cells
 from tallygate.operators.ordering import with_position, with_previous
+from tallygate.operators.staging import valid_rows, with_month
 from tallygate.schema import CELL, UNIT
+from tallygate.storage import materialize
 
 
 def uncovered_cells(staged: DataFrame, targets: DataFrame) -> DataFrame:
@@ -17,6 +19,17 @@ def uncovered_cells(staged: DataFrame, targets: DataFrame) -> DataFrame:
     return sold.join(planned_cells(targets), CELL, "left_anti")
 
 
+def possibly_uncovered(raw: DataFrame, targets: DataFrame) -> DataFrame:
+    """The valid rows of every cell without a target row, and of few other cells.
+
+    Only cells are shuffled to find them, so this holds for a plan too large to broadcast.
+    """
+    rows = with_month(valid_rows(raw))
+    cells = attach_targets(rows.select(CELL).distinct(), targets)
+    unplanned = materialize(cells.where("target_rows = 0").select(CELL))
+    return possible_matches(rows, unplanned, CELL).select(raw.columns)
+
+
 def audit_targets(targets: DataFrame, sales: DataFrame) -> DataFrame:
     """The cells of the plan that repeat, are unusable, or match none of the ``sales`` rows."""
     usable_amount = F.coalesce(F.col("revenue_target") > 0, F.lit(False))

@@ -6,7 +6,7 @@ from tallygate.operators import diagnostics, quality
 from tallygate.operators.kpis import attach_targets, cell_totals, kpis_of_cells
 from tallygate.operators.reconciliation import reconcile, unreconciled_cells
 from tallygate.operators.staging import stage, valid_rows, with_month
-from tallygate.operators.targets import audit_targets, uncovered_cells
+from tallygate.operators.targets import audit_targets, possibly_uncovered, uncovered_cells
 from tallygate.plans.support import plain_numbers
 from tallygate.sources.stored_table import StoredTable
 from tallygate.sources.tables import Tables
@@ -47,7 +47,8 @@ def quality_trend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_missing_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells that sold without a target, whose revenue flatters every attainment."""
     tables = Tables(spark, data_dir)
-    return plain_numbers(uncovered_cells(stage(tables.sales), tables.targets))
+    staged = stage(possibly_uncovered(tables.sales, tables.targets))
+    return plain_numbers(uncovered_cells(staged, tables.targets))
 
 
 def check_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:

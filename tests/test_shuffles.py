@@ -98,3 +98,12 @@ def test_a_batch_profiles_only_the_cells_that_it_touches(folder, large_parts, mo
     late = frame("sales_deliveries", [record(1, "2026-02-01", day="2026-01-20", region=REGIONS[0])])
     assert column(replay(live, late, "received_at", batches=1), "published_revenue") == [40_100]
     assert profiled == [400, 11]
+
+
+def test_only_the_rows_of_unplanned_cells_are_staged_to_list_them():
+    plan = frame("kpi_targets", [*PLAN[1:], target(region=None)])
+    raw = frame("sales_ops", [*SALES, sale(region=None), sale(region=f" {REGIONS[0]}")])
+    rows = targets.possibly_uncovered(raw, plan)
+    assert rows.count() == 12
+    cells = targets.uncovered_cells(stage(rows), plan).select("region", "staged_rows")
+    assert bag(cells) == {(REGIONS[0], 10): 1, (None, 1): 1}
