@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.dates import month_of
 from tallygate.functions.text import trim_spaces
+from tallygate.operators.grouping import reduce_within_cells
 from tallygate.schema import SALES_COLUMNS, UNIT
 
 
@@ -62,7 +63,8 @@ def stage(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Rows that share a day key but differ elsewhere all stay. Such a conflict has to stop a
     refresh, so it is never settled here by picking one of them.
     """
-    return with_month(valid_rows(raw, rules).select(SALES_COLUMNS).distinct())
+    rows = with_month(valid_rows(raw, rules).select(SALES_COLUMNS))
+    return reduce_within_cells(rows, lambda part: part.distinct())
 
 
 def quarantine(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -27,6 +27,7 @@ from tallygate.refresh.publication import EXTRACT, LOG_SCHEMA, Publication
 from tallygate.refresh.recovery import judge_in_order
 from tallygate.refresh.scheduled import RefreshStatus, attempt, run_refresh
 from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
+from tallygate.session import small_tasks
 from tallygate.sources.csv_files import read_source_folder, write_source_folder
 from tallygate.sources.feeds import Sources
 from tallygate.sources.records import from_records
@@ -158,8 +159,10 @@ def refresh_with_updates(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     merged = scratch_folder(spark, "merges")
-    merges = (updated_sales, updated_targets, updated_access)
-    sales, targets, access = run_together(spark, [partial(run, tables, merged) for run in merges])
+    updates = (updated_sales, updated_targets, updated_access)
+    merges = [partial(update, tables, merged) for update in updates]
+    with small_tasks(spark):
+        sales, targets, access = run_together(spark, merges)
     StoredTable(folder / "records_left_out").replace(SalesStore(merged).unusable.read())
     sources = Sources(sales.select(SALES_COLUMNS), targets.select(TARGET_COLUMNS), access)
     output = publications(spark, folder.path)

@@ -1,14 +1,18 @@
 """Helpers shared by the jobs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallygate.operators.grouping import in_unit_order
 from tallygate.operators.kpis import monthly_kpis
 from tallygate.operators.staging import stage
 from tallygate.refresh.merges import AccessStore, SalesStore, TargetStore
+from tallygate.session import small_tasks
 from tallygate.sources.tables import Tables
-from tallygate.storage import SharedPath, output_folder
+from tallygate.storage import SharedPath, Workspace, output_folder
 
 
 def kpis_of(tables: Tables) -> DataFrame:
@@ -16,11 +20,17 @@ def kpis_of(tables: Tables) -> DataFrame:
     return monthly_kpis(stage(tables.sales), tables.targets)
 
 
+def load_staged(tables: Tables, load: Callable[[DataFrame], None]) -> None:
+    """Hand the staged feed to a store. It is put in unit order first, to shrink its shuffle."""
+    with small_tasks(tables.spark), Workspace(tables.spark, "load") as work:
+        load(stage(work.store(in_unit_order(tables.sales))))
+
+
 def updated_sales(tables: Tables, folder: SharedPath) -> DataFrame:
     """The sales stored in a folder, or else the staged feed, after merging the deliveries."""
     store = SalesStore(folder)
     if not store.table.exists():
-        store.load(stage(tables.sales))
+        load_staged(tables, store.load)
     store.merge(tables.deliveries)
     return store.table.read()
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallygate.concurrency import run_together
 from tallygate.observation import observed
 from tallygate.operators import quality, reports
+from tallygate.operators.grouping import in_unit_order
 from tallygate.operators.kpis import KPI_DATASET, STAGED_VIEW, TARGETS_VIEW, kpis_of_cells
 from tallygate.operators.measures import ANALYTICS, DATA_ENGINEERING
 from tallygate.operators.security import grants
 from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
 from tallygate.refresh.publication import GRANTS_TABLE, KPI_EXTRACT, QUARANTINE_TABLE, Publication
+from tallygate.schema import SALES_COLUMNS
+from tallygate.session import small_tasks
 from tallygate.sources.csv_drop import load_feeds
 from tallygate.sources.feeds import FEEDS, Sources
 from tallygate.sources.records import from_records
@@ -107,13 +110,14 @@ def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STAND
     judged, even if a source changes meanwhile.
     """
     spark = output.spark
-    with Workspace(spark, "refresh") as work:
+    with small_tasks(spark), Workspace(spark, "refresh") as work:
         loads = [
-            lambda: work.store(quality.distinct_rows(sources.sales)),
+            lambda: work.store(in_unit_order(sources.sales.select(SALES_COLUMNS))),
             lambda: work.store(sources.targets),
             lambda: work.store(sources.access),
         ]
-        rows, targets, access = run_together(spark, loads)
+        sales, targets, access = run_together(spark, loads)
+        rows = work.store(quality.distinct_rows(sales))
         cells, totals = observed(gates.profile(rows, targets), gates.totals(), checkpoint)
         findings = gates.judge(totals)
         rejected = findings.rejected_rows

@@ -63,6 +63,15 @@ def test_the_distinct_rows_of_a_cell_end_up_in_one_task(settings):
     assert len(bag(rows.select("region", F.spark_partition_id(), "_copies"))) == len(REGIONS)
 
 
+def test_a_crowded_cell_is_spread_over_tasks_and_staged_exactly(settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = SALES + [sale(region=None, revenue=amount) for amount in range(15_000)]
+    staged = stage(frame("sales_ops", rows * 2)).drop("month")
+    found = staged.withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(found.drop("task")) == dict.fromkeys(rows, 1)
+    assert max(bag(found.select(["task"])).values()) < len(rows) / 3
+
+
 @pytest.mark.parametrize(("words", "most_rows"), [(1, 1_000), (joins.FILTER_WORDS, 110)])
 def test_a_key_filter_loses_no_match_however_full_it_is(monkeypatch, words, most_rows):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
@@ -107,3 +116,17 @@ def test_only_the_rows_of_unplanned_cells_are_staged_to_list_them():
     assert rows.count() == 12
     cells = targets.uncovered_cells(stage(rows), plan).select("region", "staged_rows")
     assert bag(cells) == {(REGIONS[0], 10): 1, (None, 1): 1}
+
+
+def test_a_refresh_stages_from_a_copy_in_unit_order(folder, monkeypatch):
+    distinct_rows, regions = quality.distinct_rows, []
+
+    def noting(rows):
+        regions.extend(column(rows, "region"))
+        return distinct_rows(rows)
+
+    monkeypatch.setattr(quality, "distinct_rows", noting)
+    sales = frame("sales_ops", SALES).coalesce(1)
+    refresh(Sources(sales, frame("kpi_targets", PLAN), frame("user_region", [])), folder)
+    assert regions == [region for region in dict.fromkeys(regions) for _ in range(10)]
+    assert Publication.current(folder).log_record()["staged_rows"] == len(SALES)
