@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.operators import kpis, measures
 from tallygate.operators.kpis import KPI_DATASET, REJECTED_VIEW, STAGED_VIEW, TARGETS_VIEW
@@ -21,6 +22,8 @@ from tallygate.refresh.publication import (
 )
 from tallygate.storage import SharedPath, Versions
 
+# Up to this many grants of one user are broadcast; more are joined by a shuffle.
+_MOST_BROADCAST_GRANTS = 1_000_000
 # The published table behind each name that analysts use.
 _TABLES = {
     STAGED_VIEW: STAGED_VIEW,
@@ -50,7 +53,11 @@ class CertifiedData:
     def datasets(self) -> dict[str, DataFrame]:
         """The user's staged, rejected, KPI and target rows, by the names that SQL knows."""
         table, grants = self.publication.table, self.publication.table(GRANTS_TABLE)
-        return {view: visible_to(table(name), grants, self.email) for view, name in _TABLES.items()}
+        own = grants.where(F.col("user_email") == F.lit(self.email))
+        # Spark would go by the size of all users' grants, and shuffle the sales to meet them.
+        if own.count() <= _MOST_BROADCAST_GRANTS:
+            own = F.broadcast(own)
+        return {view: visible_to(table(name), own, self.email) for view, name in _TABLES.items()}
 
     def expose_views(self) -> None:
         """Offer the datasets to the session's SQL, in place of any other user's."""

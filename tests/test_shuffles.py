@@ -130,3 +130,12 @@ def test_a_refresh_stages_from_a_copy_in_unit_order(folder, monkeypatch):
     refresh(Sources(sales, frame("kpi_targets", PLAN), frame("user_region", [])), folder)
     assert regions == [region for region in dict.fromkeys(regions) for _ in range(10)]
     assert Publication.current(folder).log_record()["staged_rows"] == len(SALES)
+
+
+def test_certified_sales_meet_the_grants_of_a_user_without_a_shuffle(folder):
+    # The users are made up for the test.
+    access = frame("user_region", [("lead", REGIONS[0]), ("other", REGIONS[1])])
+    refresh(Sources(frame("sales_ops", SALES), frame("kpi_targets", PLAN), access), folder)
+    visible = CertifiedData.current(folder, "lead").datasets[STAGED_VIEW]
+    assert "BroadcastHashJoin" in final_plan(visible)
+    assert column(visible, "region") == [REGIONS[0]] * 10
