@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.operators.deliveries import restatements
 from tallygate.operators.staging import stage
-from tallygate.plans.support import plain_numbers, updated_access, updated_sales, updated_targets
+from tallygate.plans.support import (
+    load_staged,
+    plain_numbers,
+    updated_access,
+    updated_sales,
+    updated_targets,
+)
 from tallygate.refresh.incremental import KpiStore
 from tallygate.schema import SALES_COLUMNS, TARGET_COLUMNS
 from tallygate.sources.tables import Tables
@@ -45,7 +51,7 @@ def refresh_incremental(
     tables = Tables(spark, data_dir)
     store = KpiStore(output_folder(spark, output_dir) / "incremental", tables.targets)
     if not store.table.exists():
-        store.load(stage(tables.sales))
+        load_staged(tables, store.load)
     store.apply(tables.deliveries)
     store.reconcile()
     return plain_numbers(store.table.read())

@@ -43,7 +43,7 @@ class KpiStore:
         between the two steps is thus completed by running it again.
         """
         winners = self.sales.merge(deliveries)
-        nearby = cell_totals(self.sales.table.near(winners))
+        nearby = cell_totals(self.sales.table.candidates(winners, CELL))
         touched = nearby.join(winners.select(CELL).distinct(), CELL, "left_semi")
         self.table.upsert(kpis_of_cells(attach_targets(touched, self._targets)))
 

@@ -139,3 +139,12 @@ def test_certified_sales_meet_the_grants_of_a_user_without_a_shuffle(folder):
     visible = CertifiedData.current(folder, "lead").datasets[STAGED_VIEW]
     assert "BroadcastHashJoin" in final_plan(visible)
     assert column(visible, "region") == [REGIONS[0]] * 10
+
+
+def test_only_the_sales_of_touched_cells_are_summed_again(folder, large_parts, monkeypatch):
+    store = incremental.KpiStore(folder, frame("kpi_targets", PLAN))
+    store.load(stage(frame("sales_ops", SALES)))
+    summed = rows_given_to(monkeypatch, incremental, "cell_totals")
+    store.apply(frame("sales_deliveries", [record(1, "2026-02-01", region=REGIONS[0], revenue=50)]))
+    assert bag(store.table.read().select("revenue")) == {(950,): 1, (1_000,): 39}
+    assert summed == [10]
