@@ -20,9 +20,10 @@ from tallygate.operators.joins import latest, lookup
 from tallygate.operators.kpis import planned_cells
 from tallygate.operators.security import grants
 from tallygate.schema import CELL, DAY_KEY, GRANT, UNIT
+from tallygate.session import small_tasks
 from tallygate.sources.keyed_table import KeyedTable
 from tallygate.sources.stored_table import StoredTable
-from tallygate.storage import SharedPath, checkpoint
+from tallygate.storage import SharedPath, materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -41,8 +42,10 @@ class SalesStore:
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Upsert the winning records, set the unusable ones aside, and return the winners."""
         self.unusable.upsert(with_received_month(unusable_records(deliveries)))
-        winners = checkpoint(winning_records(deliveries))
-        changes = _superseding(winners, self.table.near(winners), DAY_KEY, ARRIVAL_ORDER)
+        with small_tasks(deliveries.sparkSession):
+            winners = materialize(winning_records(deliveries))
+        stored = self.table.candidates(winners, DAY_KEY)
+        changes = _superseding(winners, stored, DAY_KEY, ARRIVAL_ORDER)
         status = F.when(F.col("stored.status").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         self.table.upsert(changes.withColumn("status", status).drop("stored"))
         return winners

@@ -148,3 +148,14 @@ def test_only_the_sales_of_touched_cells_are_summed_again(folder, large_parts, m
     store.apply(frame("sales_deliveries", [record(1, "2026-02-01", region=REGIONS[0], revenue=50)]))
     assert bag(store.table.read().select("revenue")) == {(950,): 1, (1_000,): 39}
     assert summed == [10]
+
+
+def test_a_merge_compares_only_the_stored_rows_of_delivered_days(folder, large_parts, monkeypatch):
+    store = merges.SalesStore(folder)
+    store.load(stage(frame("sales_ops", [*SALES, sale(region=REGIONS[0], revenue=70)])))
+    compared = rows_given_to(monkeypatch, merges, "latest")
+    correction = record(1, "2026-02-01", region=REGIONS[0])
+    store.merge(frame("sales_deliveries", [correction, record(2, "2026-03-02", day="2026-03-01")]))
+    statuses = bag(store.table.read().select("status"))
+    assert statuses == {("kept",): 399, ("updated",): 1, ("inserted",): 1}
+    assert compared == [2]
