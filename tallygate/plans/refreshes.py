@@ -227,7 +227,8 @@ def refresh_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _csv_sources(spark: SparkSession, data_dir: str) -> SharedPath:
     """The three source tables, exported as the CSV folder that a scheduled refresh reads."""
-    return write_source_folder(Tables(spark, data_dir).sources, scratch_folder(spark, "sources"))
+    sources = Tables(spark, data_dir).sources
+    return write_source_folder(sources, scratch_folder(spark, "sources"), compressed=True)
 
 
 def _extract(status: RefreshStatus, output: SharedPath) -> DataFrame:

@@ -28,13 +28,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A gzip file is read by one task, so its length is limited.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 1_000_000,
+}
 _SPLIT = ["file", "split_start"]
 
 
-def write_csv(rows: DataFrame, target: SharedPath, feed: Feed) -> None:
+def write_csv(rows: DataFrame, target: SharedPath, feed: Feed, compressed: bool = False) -> None:
     """Write rows as a new folder of CSV files under the feed's headers."""
     named = rows.select([F.col(field.name).alias(field.header) for field in feed.fields])
-    named.write.options(**_DIALECT).csv(target.path)
+    named.write.options(**_DIALECT, **(_COMPRESSED if compressed else {})).csv(target.path)
 
 
 def read_csv(source: SharedPath, feed: Feed) -> DataFrame:
@@ -51,10 +57,12 @@ def read_source_folder(folder: SharedPath) -> Sources:
     return Sources(*_read({feed: folder / f"{feed.table}.csv" for feed in FEEDS}))
 
 
-def write_source_folder(sources: Sources, folder: SharedPath) -> SharedPath:
+def write_source_folder(
+    sources: Sources, folder: SharedPath, compressed: bool = False
+) -> SharedPath:
     """Export the three feeds, unchanged, in the layout that ``read_source_folder`` reads."""
     writes = [
-        partial(write_csv, rows, folder / f"{feed.table}.csv", feed)
+        partial(write_csv, rows, folder / f"{feed.table}.csv", feed, compressed)
         for feed, rows in zip(FEEDS, sources)
     ]
     run_together(folder.spark, writes)

@@ -176,3 +176,11 @@ def test_recovery_weighs_only_delivered_days_and_rival_claims(monkeypatch):
     decided = sorted(verdicts.drop("failed_check").collect())
     assert decided == [(1, True, 0, 0), (2, False, 2, 200), (3, True, 0, 0)]
     assert (grouped, weighed) == ([1, 5], [2])
+
+
+def test_exported_sources_are_compressed_and_read_back_unchanged(spark, odd_data):
+    exported = refreshes._csv_sources(spark, odd_data)
+    files = (exported / "sales_ops.csv").child_names()
+    assert {Path(name).suffix for name in files if name.startswith("part-")} == {".gz"}
+    for found, given in zip(read_source_folder(exported), Tables(spark, odd_data).sources):
+        assert bag(found) == bag(given)
