@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.amounts import total
 from tallygate.functions.dates import month_of, utc_date
-from tallygate.operators.joins import latest, lookup
+from tallygate.operators.joins import latest, lookup, with_possible_match
 from tallygate.operators.staging import RULES, Rule, quarantine, valid_rows, with_month
 from tallygate.schema import CELL, DAY_KEY, FIGURES, SALES_COLUMNS
 from tallygate.storage import checkpoint
@@ -55,10 +55,16 @@ def restatements(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _cells_before_and_after(staged: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each cell's ``old_`` and ``new_`` figures. Both states meet per day key, without a join."""
+    """Each cell's ``old_`` and ``new_`` figures. Both states meet per day key, in one aggregate.
+
+    A cell that no winner touches counts as a single day, and so is shuffled as a single row.
+    """
+    keys = ["month", *DAY_KEY]
+    flagged = with_possible_match(staged, winners, CELL, "touched")
+    reported = flagged.withColumn("order_date", F.when(F.col("touched"), F.col("order_date")))
 
     def figures_of(rows: DataFrame, state: str) -> DataFrame:
-        return rows.select(*DAY_KEY, *[F.col(name).alias(f"{state}_{name}") for name in FIGURES])
+        return rows.select(*keys, *[F.col(name).alias(f"{state}_{name}") for name in FIGURES])
 
     sums = [
         (F.sum if name == "order_count" else total)(f"{state}_{name}").alias(f"{state}_{name}")
@@ -71,9 +77,9 @@ def _cells_before_and_after(staged: DataFrame, winners: DataFrame) -> DataFrame:
         for name in FIGURES
     }
     days = (
-        figures_of(staged, "old")
+        figures_of(reported, "old")
         .unionByName(figures_of(winners, "new"), allowMissingColumns=True)
-        .groupBy(DAY_KEY)
+        .groupBy(keys)
         .agg(*sums)
     )
-    return with_month(days.withColumns(merged)).groupBy(CELL).agg(*sums)
+    return days.withColumns(merged).groupBy(CELL).agg(*sums)

@@ -184,3 +184,18 @@ def test_exported_sources_are_compressed_and_read_back_unchanged(spark, odd_data
     assert {Path(name).suffix for name in files if name.startswith("part-")} == {".gz"}
     for found, given in zip(read_source_folder(exported), Tables(spark, odd_data).sources):
         assert bag(found) == bag(given)
+
+
+def test_restatements_keep_the_days_of_touched_cells_only(monkeypatch):
+    staged, days = stage(frame("sales_ops", SALES)), []
+    union = type(staged).unionByName
+
+    def noting(old, new, **options):
+        days.append(old.dropna(subset="order_date").count())
+        return union(old, new, **options)
+
+    monkeypatch.setattr(type(staged), "unionByName", noting)
+    late = frame("sales_deliveries", [record(1, "2026-02-01", region=REGIONS[0], revenue=50)])
+    changed = deliveries.restatements(staged, late).select(*CELL, "old_revenue", "new_revenue")
+    assert changed.collect() == [("2026-01", REGIONS[0], "Retail", 1_000, 950)]
+    assert days == [10]
