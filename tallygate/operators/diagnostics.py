@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallygate.functions.amounts import ratio, total
 from tallygate.functions.dates import utc_date
 from tallygate.functions.text import is_padded, trim_spaces
-from tallygate.operators.joins import lookup
-from tallygate.operators.quality import SENDER_CHECKS
+from tallygate.operators.joins import lookup, with_possible_match
+from tallygate.operators.quality import SENDER_CHECKS, Scope
 from tallygate.operators.spelling import with_nearest_name
 from tallygate.operators.staging import is_valid, stage, with_month
 from tallygate.schema import DAY_KEY, FIGURES, SALES_COLUMNS, UNIT
@@ -15,11 +15,17 @@ from tallygate.storage import checkpoint
 
 
 def blocking_rows(staged: DataFrame) -> DataFrame:
-    """Each staged row once for every blocking check that it fails."""
-    conflicts = (
-        staged.groupBy(DAY_KEY).agg(F.count("*").alias("staged_rows")).where("staged_rows > 1")
-    )
-    rows = lookup(staged, conflicts, DAY_KEY).fillna({"staged_rows": 1})
+    """Each staged row once for every blocking check that it fails.
+
+    Day keys are counted within the cells that staging brought together, and only rows that may
+    fail a check are shuffled again.
+    """
+    days = staged.groupBy("month", *DAY_KEY).agg(F.count("*").alias("staged_rows"))
+    conflicts = days.where("staged_rows > 1").drop("month")
+    on_rows = [f"({check.failing})" for check in SENDER_CHECKS if check.scope is Scope.STAGED_ROW]
+    flagged = with_possible_match(staged, conflicts, DAY_KEY, "may_conflict")
+    suspects = flagged.where(" OR ".join(["may_conflict", *on_rows]))
+    rows = lookup(suspects, conflicts, DAY_KEY).fillna({"staged_rows": 1})
     failed = F.array(*[F.when(F.expr(check.failing), check.name) for check in SENDER_CHECKS])
     return rows.select(
         F.explode(failed).alias("check_name"),

@@ -199,3 +199,11 @@ def test_restatements_keep_the_days_of_touched_cells_only(monkeypatch):
     changed = deliveries.restatements(staged, late).select(*CELL, "old_revenue", "new_revenue")
     assert changed.collect() == [("2026-01", REGIONS[0], "Retail", 1_000, 950)]
     assert days == [10]
+
+
+def test_only_suspect_rows_are_joined_to_the_conflicts(monkeypatch):
+    joined = rows_given_to(monkeypatch, diagnostics, "lookup")
+    faulty = [sale(region=REGIONS[0], revenue=70), sale(region=None), sale(profit=500)]
+    issues = diagnostics.blocking_rows(stage(frame("sales_ops", SALES + faulty)))
+    assert sorted(column(issues, "rows_at_key")) == [1, 1, 2, 2]
+    assert joined == [4]
