@@ -186,6 +186,11 @@ def test_exported_sources_are_compressed_and_read_back_unchanged(spark, odd_data
         assert bag(found) == bag(given)
 
 
+@pytest.mark.parametrize("build", [monthly_kpis, trends.daily_pacing])
+def test_sales_and_targets_are_shuffled_once_each(build):
+    assert shuffles(build(stage(frame("sales_ops", SALES)), frame("kpi_targets", PLAN))) == 2
+
+
 def test_restatements_keep_the_days_of_touched_cells_only(monkeypatch):
     staged, days = stage(frame("sales_ops", SALES)), []
     union = type(staged).unionByName
