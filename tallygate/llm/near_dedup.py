@@ -119,8 +119,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     name = unused_name(documents, "duplicate_id")
     duplicates = near_duplicate_groups(documents, similarity).where("NOT kept")
     duplicates = duplicates.select(F.col("doc_id").alias(name)).distinct()
-    once = documents.dropDuplicates(["doc_id", "text"])
-    return once.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
+    # In this order, a shuffle for the join also brings the repeated rows together.
+    kept = documents.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:

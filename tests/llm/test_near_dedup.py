@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 def roots_by_brute_force(nodes, links) -> dict:
@@ -122,3 +123,12 @@ def test_there_are_enough_bands_for_the_threshold():
         assert (1 - threshold**6) ** (similarity.sketch_size // 6) <= similarity.miss_probability
     with pytest.raises(ValueError):
         Similarity(threshold=0)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another")]
+    kept = drop_near_duplicates(frame("doc_id bigint, text string", rows))
+    plan = final_plan(kept)
+    assert "SortMergeJoin" in plan and not re.search(r"Exchange hashpartitioning.*text", plan)
+    assert sorted(kept.collect()) == [(1, "one text"), (3, "another")]
