@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.joins import MOST_HEAVY_KEYS
 from tallygate.schema import CELL, UNIT
+from tallygate.session import shuffle_partitions, tasks_for
 
 # A sound cell has a row a day. One with about this many rows is too large to leave to one task.
 CROWDED_CELL_ROWS = 5_000
@@ -21,16 +22,32 @@ def reduce_within_cells(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame
     go that way, which merges their copies early and spreads their other rows over all tasks.
 
     They are looked for right away, in a sample of the keys. It decides the route that a row
-    takes, and never the result.
+    takes and the number of tasks, and never the result.
     """
     cell = F.xxhash64(*CELL)
-    counts = rows.sample(_COUNTED_SHARE, seed=0).groupBy(cell.alias("cell")).count()
+    counts = rows.sample(_COUNTED_SHARE, seed=0).select(cell.alias("cell")).rollup("cell").count()
     large = counts.where(F.col("count") >= CROWDED_CELL_ROWS * _COUNTED_SHARE)
-    crowded = [row.cell for row in large.orderBy(F.desc("count")).take(MOST_HEAVY_KEYS)]
+    crowded = dict(large.orderBy(F.desc("count")).take(MOST_HEAVY_KEYS + 1))
+    # The rollup gives the count of all cells under a null one.
+    ordinary_rows = (crowded.pop(None, 0) - sum(crowded.values())) / _COUNTED_SHARE
     if not crowded:
-        return reduce(rows.repartition(*CELL))
-    ordinary = rows.where(~cell.isin(crowded)).repartition(*CELL)
-    return reduce(ordinary).union(reduce(rows.where(cell.isin(crowded))))
+        return reduce(_by_cell(rows, ordinary_rows))
+    is_crowded = cell.isin(list(crowded))
+    ordinary = _by_cell(rows.where(~is_crowded), ordinary_rows)
+    return reduce(ordinary).union(reduce(rows.where(is_crowded)))
+
+
+def _by_cell(rows: DataFrame, row_count: float) -> DataFrame:
+    """Shuffle by cell, so that a larger feed gets more tasks and not larger ones.
+
+    A small feed is left to adaptive execution. A large one never gets fewer partitions than the
+    session's, since a join with the plan would then shuffle it again.
+    """
+    spark = rows.sparkSession
+    tasks, usual = tasks_for(row_count), shuffle_partitions(spark)
+    if tasks <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*CELL)
+    return rows.repartition(max(tasks, usual), *CELL)
 
 
 def in_unit_order(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallygate.operators.security import grants
 from tallygate.refresh.gates import STANDARD_GATES, Findings, Gates
 from tallygate.refresh.publication import GRANTS_TABLE, KPI_EXTRACT, QUARANTINE_TABLE, Publication
 from tallygate.schema import SALES_COLUMNS
-from tallygate.session import small_tasks
+from tallygate.session import small_tasks, wide_shuffles
 from tallygate.sources.csv_drop import load_feeds
 from tallygate.sources.feeds import FEEDS, Sources
 from tallygate.sources.records import from_records
@@ -117,18 +117,19 @@ def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STAND
             lambda: work.store(sources.access),
         ]
         sales, targets, access = run_together(spark, loads)
-        rows = work.store(quality.distinct_rows(sales))
-        cells, totals = observed(gates.profile(rows, targets), gates.totals(), checkpoint)
-        findings = gates.judge(totals)
-        rejected = findings.rejected_rows
-        companions = {
-            STAGED_VIEW: lambda: quality.staged_of(rows, gates.rules),
-            QUARANTINE_TABLE: lambda: quality.quarantine_of(rows, gates.rules, rejected),
-            TARGETS_VIEW: lambda: targets,
-            GRANTS_TABLE: lambda: grants(access),
-        }
-        kpis = kpis_of_cells(cells.where("staged_rows > 0"))
-        return write_outputs(kpis, findings, companions, output)
+        with wide_shuffles(spark, sales.count()):
+            rows = work.store(quality.distinct_rows(sales))
+            cells, totals = observed(gates.profile(rows, targets), gates.totals(), checkpoint)
+            findings = gates.judge(totals)
+            rejected = findings.rejected_rows
+            companions = {
+                STAGED_VIEW: lambda: quality.staged_of(rows, gates.rules),
+                QUARANTINE_TABLE: lambda: quality.quarantine_of(rows, gates.rules, rejected),
+                TARGETS_VIEW: lambda: targets,
+                GRANTS_TABLE: lambda: grants(access),
+            }
+            kpis = kpis_of_cells(cells.where("staged_rows > 0"))
+            return write_outputs(kpis, findings, companions, output)
 
 
 def write_outputs(

@@ -1,5 +1,6 @@
 """The Spark session that the command line and the tests run on."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 TASK_BYTES = 16 * 2**20
+# The rows that one task groups. Each takes up to a kilobyte in its hash tables and sorts.
+TASK_ROWS = 400_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_SIZES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
 
@@ -56,6 +60,27 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, dict.fromkeys(large, str(TASK_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session starts a shuffle with."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or usual)
+
+
+def tasks_for(row_count: float) -> int:
+    """How many tasks it takes to give none of them more than ``TASK_ROWS`` rows."""
+    return math.ceil(row_count / TASK_ROWS)
+
+
+def wide_shuffles(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Within a ``with`` block, start shuffles with enough partitions for so many rows.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
+    """
+    tasks = tasks_for(row_count)
+    too_few = shuffle_partitions(spark) < tasks
+    return overridden(spark, {_INITIAL_PARTITIONS: str(tasks)} if too_few else {})
+
+
 def _bytes(size: str) -> int:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

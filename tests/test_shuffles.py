@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallygate import session
 from tallygate.operators import deliveries, diagnostics, joins, quality, targets, trends
 from tallygate.operators.kpis import STAGED_VIEW, monthly_kpis
 from tallygate.operators.staging import stage
@@ -212,3 +213,54 @@ def test_only_suspect_rows_are_joined_to_the_conflicts(monkeypatch):
     issues = diagnostics.blocking_rows(stage(frame("sales_ops", SALES + faulty)))
     assert sorted(column(issues, "rows_at_key")) == [1, 1, 2, 2]
     assert joined == [4]
+
+
+@pytest.fixture
+def large_feed(spark, monkeypatch):
+    """The 60,000 rows of 6,000 cells, where a task should group 5,000 rows."""
+    monkeypatch.setattr(session, "TASK_ROWS", 5_000)
+    days = frame("sales_ops", SALES[:: len(REGIONS)]).drop("region")
+    return spark.range(6_000).selectExpr("string(id) AS region").crossJoin(F.broadcast(days))
+
+
+def rows_per_task(rows) -> list[int]:
+    found = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    return list(bag(found.select(["task"])).values())
+
+
+def test_a_larger_feed_gets_more_tasks_and_not_larger_ones(large_feed):
+    sizes = rows_per_task(quality.distinct_rows(large_feed).drop("_padding"))
+    assert sum(sizes) == 60_000 and max(sizes) < 7_500
+
+
+@pytest.fixture
+def feed_tables(write_tables) -> str:
+    # The user is made up for the test.
+    access = [("lead", REGIONS[0])]
+    return write_tables({"sales_ops": SALES, "kpi_targets": PLAN, "user_region": access})
+
+
+def partitions_in(monkeypatch, spark, module, name: str) -> set[int]:
+    """Note the number of shuffle partitions in each call of a function."""
+    function, counts = getattr(module, name), set()
+
+    def noting(*given):
+        counts.add(session.shuffle_partitions(spark))
+        return function(*given)
+
+    monkeypatch.setattr(module, name, noting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refreshes.refresh_blocked_by_quality,
+    ],
+)
+def test_the_shuffles_of_a_refresh_widen_with_its_feed(spark, feed_tables, monkeypatch, job):
+    monkeypatch.setattr(session, "TASK_ROWS", 40)
+    usual = session.shuffle_partitions(spark)
+    counts = partitions_in(monkeypatch, spark, quality, "check_against_plan")
+    job(spark, feed_tables)
+    assert counts == {10} and session.shuffle_partitions(spark) == usual
