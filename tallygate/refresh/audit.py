@@ -16,6 +16,7 @@ from tallygate.concurrency import run_together
 from tallygate.operators.measures import MEASURES
 from tallygate.refresh.publication import KPI_EXTRACT, Publication, seal
 from tallygate.schema import CELL
+from tallygate.session import small_tasks, wide_shuffles
 from tallygate.sources.records import from_records
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ def audit(publication: Publication) -> DataFrame:
     """
     spark, log = publication.folder.spark, publication.log_record()
     audits = [partial(_audit_dataset, publication, logged, log) for logged in log["datasets"]]
-    figures = [figure for dataset in run_together(spark, audits) for figure in dataset]
+    with small_tasks(spark), wide_shuffles(spark, log["kpi_rows"]):
+        figures = [figure for dataset in run_together(spark, audits) for figure in dataset]
     return from_records(spark, figures, AUDIT_SCHEMA)
 
 

@@ -12,7 +12,7 @@ from tallygate.operators import deliveries, diagnostics, joins, quality, targets
 from tallygate.operators.kpis import STAGED_VIEW, monthly_kpis
 from tallygate.operators.staging import stage
 from tallygate.plans import refreshes
-from tallygate.refresh import incremental, merges, recovery
+from tallygate.refresh import audit, incremental, merges, recovery
 from tallygate.refresh.certified import CertifiedData
 from tallygate.refresh.full import refresh
 from tallygate.refresh.publication import Publication
@@ -264,3 +264,10 @@ def test_the_shuffles_of_a_refresh_widen_with_its_feed(spark, feed_tables, monke
     counts = partitions_in(monkeypatch, spark, quality, "check_against_plan")
     job(spark, feed_tables)
     assert counts == {10} and session.shuffle_partitions(spark) == usual
+
+
+def test_the_shuffle_of_an_audit_widens_with_the_extract(spark, feed_tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 8)
+    counts = partitions_in(monkeypatch, spark, audit, "_audit_dataset")
+    assert set(column(refreshes.audit_publication(spark, feed_tables), "passed")) == {True}
+    assert counts == {5}
