@@ -256,6 +256,7 @@ def partitions_in(monkeypatch, spark, module, name: str) -> set[int]:
     "job",
     [
         refreshes.refresh_blocked_by_quality,
+        refreshes.refresh_entry_point,
     ],
 )
 def test_the_shuffles_of_a_refresh_widen_with_its_feed(spark, feed_tables, monkeypatch, job):
