@@ -260,6 +260,7 @@ def partitions_in(monkeypatch, spark, module, name: str) -> set[int]:
         refreshes.refresh_log,
         refreshes.report_provenance,
         refreshes.refresh_end_to_end,
+        refreshes.refresh_blocked_by_reconciliation,
     ],
 )
 def test_the_shuffles_of_a_refresh_widen_with_its_feed(spark, feed_tables, monkeypatch, job):
