@@ -12,6 +12,7 @@ from tallygate.operators import deliveries, diagnostics, joins, quality, targets
 from tallygate.operators.kpis import STAGED_VIEW, monthly_kpis
 from tallygate.operators.staging import stage
 from tallygate.plans import refreshes
+from tallygate.plans.access import rls_entitlement_table
 from tallygate.refresh import audit, incremental, merges, recovery
 from tallygate.refresh.certified import CertifiedData
 from tallygate.refresh.full import refresh
@@ -21,6 +22,7 @@ from tallygate.session import TASK_BYTES, small_tasks
 from tallygate.sources import keyed_table
 from tallygate.sources.csv_files import read_source_folder
 from tallygate.sources.feeds import Sources
+from tallygate.sources.secured_table import SecuredTable
 from tallygate.sources.tables import Tables
 from tallygate.streaming import gated_refresh
 from tallygate.streaming.live_table import replay
@@ -276,3 +278,16 @@ def test_the_shuffle_of_an_audit_widens_with_the_extract(spark, feed_tables, mon
     counts = partitions_in(monkeypatch, spark, audit, "_audit_dataset")
     assert set(column(refreshes.audit_publication(spark, feed_tables), "passed")) == {True}
     assert counts == {5}
+
+
+def test_entitlements_are_written_in_small_tasks(spark, feed_tables, monkeypatch):
+    replace, sizes = SecuredTable.replace, []
+
+    def noting(table, rows):
+        sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        replace(table, rows)
+
+    monkeypatch.setattr(SecuredTable, "replace", noting)
+    found = rls_entitlement_table(spark, feed_tables).select("user_email", "region", "revenue")
+    assert found.collect() == [("lead", REGIONS[0], 1_000)]
+    assert sizes == [str(TASK_BYTES)]
