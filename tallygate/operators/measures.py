@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import StrEnum
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tallygate.functions.amounts import ratio, total
 from tallygate.functions.dates import first_day
 from tallygate.schema import CELL, FIGURES
+from tallygate.session import small_tasks
+from tallygate.storage import checkpoint
 
 
 class Grain(StrEnum):
@@ -193,11 +196,14 @@ def evaluate(
 
 def evaluate_every_grain(staged: DataFrame, targets: DataFrame) -> DataFrame:
     """All measures for every subset of month, region and department, named in ``grain``."""
-    # The cube copies each row once per grain, so it starts from cells and not from days.
-    cells = sales_and_targets(staged, targets).groupBy(CELL).agg(*sums_for())
+    # Grouping sets copy each row once per grain, so they start from cells and not from days.
+    with small_tasks(staged.sparkSession):
+        cells = checkpoint(sales_and_targets(staged, targets).groupBy(CELL).agg(*sums_for()))
+    coarser = [names for size in (1, 2) for names in combinations(CELL, size)]
     grain = F.concat_ws("+", *[F.when(F.grouping(name) == 0, name) for name in CELL])
-    groups = cells.cube(CELL).agg(grain.alias("grain"), *sums_for()).where(F.col("grain") != "")
-    # Unlike the cube, a global aggregate also gives its row when there is no input.
+    subtotals = cells.groupingSets(coarser, *CELL).agg(grain.alias("grain"), *sums_for())
+    groups = subtotals.unionByName(cells.withColumn("grain", F.lit("+".join(CELL))))
+    # Unlike a grouping set, a global aggregate also gives its row when there is no input.
     grand_total = cells.agg(F.lit("total").alias("grain"), *sums_for())
     everything = groups.unionByName(grand_total, allowMissingColumns=True)
     return everything.select("grain", *CELL, *values_of())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygate import session
 from tallygate.operators import deliveries, diagnostics, joins, quality, targets, trends
 from tallygate.operators.kpis import STAGED_VIEW, monthly_kpis
+from tallygate.operators.measures import evaluate_every_grain
 from tallygate.operators.staging import stage
 from tallygate.plans import refreshes
 from tallygate.plans.access import rls_entitlement_table
@@ -291,3 +292,10 @@ def test_entitlements_are_written_in_small_tasks(spark, feed_tables, monkeypatch
     found = rls_entitlement_table(spark, feed_tables).select("user_email", "region", "revenue")
     assert found.collect() == [("lead", REGIONS[0], 1_000)]
     assert sizes == [str(TASK_BYTES)]
+
+
+def test_subtotals_start_from_cells_that_are_summed_once():
+    staged, plan = stage(frame("sales_ops", SALES)), frame("kpi_targets", PLAN)
+    rows = evaluate_every_grain(staged, plan)
+    assert shuffles(rows) == 2
+    assert bag(rows.groupBy("grain").sum("revenue").drop("grain")) == {(40_000,): 8}
