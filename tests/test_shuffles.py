@@ -299,3 +299,9 @@ def test_subtotals_start_from_cells_that_are_summed_once():
     rows = evaluate_every_grain(staged, plan)
     assert shuffles(rows) == 2
     assert bag(rows.groupBy("grain").sum("revenue").drop("grain")) == {(40_000,): 8}
+
+
+def test_a_larger_feed_is_paced_in_more_tasks_and_not_larger_ones(large_feed):
+    plan = frame("kpi_targets", [target(region="7")])
+    sizes = rows_per_task(trends.daily_pacing(stage(large_feed), plan))
+    assert sum(sizes) == 60_000 and max(sizes) < 7_500
