@@ -13,27 +13,37 @@ Everything runs in built-in Spark functions.
 """
 
 import math
+import zlib
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.llm.columns import prefixed, unused_name
 from tallygate.operators.joins import SALTS, lookup
+from tallygate.session import overridden
 from tallygate.storage import Workspace, materialize
 
 # Tokens are counted by hash slot, so the table that orders them has this many bytes at most.
 RARITY_SLOTS = 2**20
 _SLOTS_PER_ROW = 8
+# Each task sends on a count for every slot that it meets, so it should meet them many times.
+_LINES_PER_COUNTING_TASK = 500_000
 _LEVELS_PER_DOUBLING = 3
 _NEIGHBOURS = 8
 _NEIGHBOURHOOD_LINES = 1024
 # A token that stands in more than this share of the lines is spread over several tasks.
 _COMMON_SHARE = 1 / 256
-_TOKEN_BITS = 40
+# Lines meet by size class under a token that stands in about this many of them or more.
+_FREQUENT_TOKEN_LINES = 256
+_TOKEN_BITS = 32
+# A level is kept as the byte whose CRC-32 begins with it. Spark's other ways to read a byte as a
+# number lead through a string and take several times as long.
+_LEVEL_CODES = bytes(sorted(range(256), key=lambda code: zlib.crc32(bytes([code]))))
 # Lines of more tokens than this would saturate 64 bits, and get a bitmap of 128.
 _SHORT_LINE = 80
 # The ids of up to this many lines are broadcast; more are joined by a shuffle.
@@ -67,14 +77,18 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     with Workspace(documents.sparkSession, "line-dedup") as work:
         lines = work.store(_first_occurrences(documents, variant), dictionary=False)
         line_count = lines.count()
-        levels = _rarity_levels(lines, line_count)
-        summaries = work.store(_summaries(lines, levels, jaccard), dictionary=False)
+        hashed = _token_hashes(lines).persist(StorageLevel.DISK_ONLY)
+        try:
+            levels = _rarity_levels(hashed, line_count)
+            summaries = work.store(_summaries(hashed, levels, jaccard), dictionary=False)
+        finally:
+            hashed.unpersist(blocking=True)
 
         neighbours = _neighbour_candidates(summaries, jaccard)
         settled = work.store(_confirmed(neighbours, lines, jaccard, work))
         candidates = _prefix_candidates(summaries, settled, jaccard, line_count)
         removed = settled.union(_confirmed(candidates, lines, jaccard, work))
-        kept = materialize(_numbers_by_row(lines.select(_LINE).join(removed, _LINE, "left_anti")))
+        kept = materialize(_numbers_by_row(lines, removed))
     return _rebuilt(documents, variant, kept)
 
 
@@ -105,34 +119,37 @@ class _Jaccard:
         spare = F.expr(f"bigint(size) * {self.whole - self.shared} DIV {self.whole}")
         return spare.cast("int") + 1
 
+    def least_size(self) -> Column:
+        """The size of the smallest line that a line can match."""
+        return F.col("size") - self.prefix_length() + 1
+
+    def reach(self) -> Column:
+        """The size of the largest line that a line can match by its tokens from ``position`` on."""
+        if not self.shared:
+            return F.lit(2**31 - 1)
+        return F.expr(f"(size - position) * {self.whole + self.shared}L DIV {self.shared} - size")
+
     def in_short_prefix(self) -> Column:
         """Whether a token can be the first that a line shares with a match of at least its size."""
-        return F.expr(f"rest * {self.whole + self.shared}L >= size * {2 * self.shared}L")
+        return F.expr("reach >= size")
 
     def length_filter(self) -> Column:
         return self.reached_by(F.least("size", "other_size"))
 
     def positional_filter(self) -> Column:
-        """Whether both lines have enough tokens from the shared one on.
+        """Whether both lines have enough tokens from the shared one on, and so have similar sizes.
 
         Nearly all pairs of a token end here, so both margins are tested by one sign and no branch.
         """
-        needed = f"(size + other_size) * {self.shared}L"
-        weight = self.whole + self.shared
-        own, other = (f"{rest} * {weight}L - {needed}" for rest in ("rest", "other_rest"))
-        return F.expr(f"({own}) | ({other}) >= 0")
+        return F.expr("(reach - other_size) | (other_reach - size) >= 0")
 
     def bitmap_filter(self) -> Column:
         return self.reached_by(F.shiftright(F.expr("size + other_size") - _bitmap_distance(), 1))
 
 
-def _words(line: str) -> Column:
-    """The pieces of a normalised line, among which runs of spaces leave empty ones."""
-    return F.split(line, " ")
-
-
 def _tokens(line: str) -> Column:
-    return F.array_distinct(F.array_remove(_words(line), ""))
+    """The distinct pieces of a normalised line, but for the empty one that runs of spaces leave."""
+    return F.array_except(F.split(line, " "), F.lit([""]))
 
 
 def _has_tokens(text: Column) -> Column:
@@ -153,9 +170,10 @@ def _broadcast_if_few(line_ids: DataFrame) -> DataFrame:
     return F.broadcast(line_ids) if line_ids.count() <= _MOST_BROADCAST_LINES else line_ids
 
 
-def _least_common_token(line_count: int) -> int:
-    level = math.ceil(math.log2(SALTS + line_count * _COMMON_SHARE) * _LEVELS_PER_DOUBLING)
-    return level << _TOKEN_BITS
+def _stands_in(line_count: float) -> Column:
+    """Whether the level of a prefix token is that of so many lines or more."""
+    level = math.ceil(math.log2(line_count) * _LEVELS_PER_DOUBLING)
+    return F.col("token") >= level << _TOKEN_BITS
 
 
 def _bitmap_distance() -> Column:
@@ -167,8 +185,9 @@ def _bitmap_distance() -> Column:
 
 def _first_occurrences(documents: DataFrame, variant: Column) -> DataFrame:
     """Each distinct normalised line where it first stands. Its later copies need no thought."""
-    # Looking for these characters is several times cheaper than running the pattern.
-    has_others = reduce(or_, map(F.col("text").contains, _OTHER_SPACES))
+    # Looking for these bytes is several times cheaper than running the pattern.
+    raw = F.col("text").cast("string").cast("binary")
+    has_others = reduce(or_, (F.contains(raw, F.lit(space.encode())) for space in _OTHER_SPACES))
     spaced = F.when(has_others, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " "))
     texts = documents.select(
         _document().alias("document"),
@@ -181,46 +200,52 @@ def _first_occurrences(documents: DataFrame, variant: Column) -> DataFrame:
     return firsts.select("at.*", "line")
 
 
-def _slot(token_hash: Column, slots: int) -> Column:
-    return token_hash.bitwiseAND(F.lit(slots - 1).cast("bigint")).cast("int")
+def _token_hashes(lines: DataFrame) -> DataFrame:
+    """A hash for each token of a line. Tokens that share a hash still count as two."""
+    return lines.select(*_LINE, F.transform(_tokens("line"), lambda t: F.hash(t)).alias("hashes"))
 
 
-def _rarity_levels(lines: DataFrame, line_count: int) -> bytes:
+def _rarity_levels(hashed: DataFrame, line_count: int) -> bytes:
     """For each hash slot, the logarithm of how often its tokens occur in all distinct lines.
 
     Tokens that share a slot look more common than they are. That costs time but no matches,
     since the filters hold for any order that all lines agree on.
     """
     slots = min(RARITY_SLOTS, 8 << line_count.bit_length())
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    counts = words.groupBy(_slot(F.xxhash64("word"), slots).alias("slot")).count()
+    cores = hashed.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((line_count + 1) / (cores * _LINES_PER_COUNTING_TASK))
+    tokens = hashed.coalesce(tasks).select(F.explode("hashes").alias("hash"))
+    counts = tokens.groupBy(F.col("hash").bitwiseAND(slots - 1).alias("slot")).count()
     level = f"least(floor(log2(count + 1) * {_LEVELS_PER_DOUBLING}), 127)"
     packed = F.expr(f"bit_or(shiftleft({level}, slot % {_SLOTS_PER_ROW} * 8))")
-    rows = dict(counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(packed).collect())
+    # Spark's quickest hash table for aggregates is given room for every slot.
+    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(slots.bit_length() - 1)}
+    with overridden(hashed.sparkSession, room if slots > 2**16 else {}):
+        rows = dict(counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(packed).collect())
     numbers = range(slots // _SLOTS_PER_ROW)
     return b"".join(rows.get(number, 0).to_bytes(_SLOTS_PER_ROW, "little") for number in numbers)
 
 
-def _summaries(lines: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
+def _summaries(hashed: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
     """Each line's size, bitmap and prefix. A prefix token is its level, followed by its hash."""
+    codes = F.lit(levels.translate(_LEVEL_CODES))
 
     def ranked(token_hash: Column) -> Column:
-        level = F.substring(F.lit(levels), _slot(token_hash, len(levels)) + 1, 1)
-        leading = F.shiftleft(F.ascii(level.cast("string")).cast("bigint"), _TOKEN_BITS)
-        return leading.bitwiseOR(F.shiftrightunsigned(token_hash, 64 - _TOKEN_BITS))
+        # With its upper bits set, a hash is its slot's position counted from the table's end.
+        code = F.substring(codes, token_hash.bitwiseOR(-len(levels)), 1)
+        leading = F.shiftleft(F.crc32(code), _TOKEN_BITS - 24)
+        return leading.bitwiseXOR(token_hash.bitwiseAND(2**_TOKEN_BITS - 1))
 
-    def parities(is_counted: str) -> Column:
-        flip = f"shiftleft({is_counted}, int(h & 63L))"
-        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> bits ^ {flip})")
+    def parities(bit: str) -> Column:
+        # A shift goes by the lowest six bits of the hash.
+        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({bit}, h))")
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    hashed = lines.select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
     rarest_first = F.sort_array(F.transform("hashes", ranked))
     return hashed.withColumn("size", F.size("hashes")).select(
         *_LINE,
         "size",
         parities("1L").alias("bits"),
-        F.when(F.col("size") > _SHORT_LINE, parities("h >>> 63")).alias("upper_bits"),
+        F.when(F.col("size") > _SHORT_LINE, parities("IF(h < 0, 1L, 0L)")).alias("upper_bits"),
         F.slice(rarest_first, 1, jaccard.prefix_length()).alias("prefix"),
     )
 
@@ -232,12 +257,13 @@ def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """
     columns = [*_LINE, "size", *_BITMAP]
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in columns)).alias("other")
-    lines = summaries.select(*columns, other, F.element_at("prefix", -1).alias("token"))
+    lines = summaries.select(*columns, F.element_at("prefix", -1).alias("token"))
     most_lines = F.pow(2.0, F.shiftright("token", _TOKEN_BITS) / _LEVELS_PER_DOUBLING)
     salt = F.pmod(F.xxhash64(*_LINE), F.ceil(most_lines / _NEIGHBOURHOOD_LINES))
     window = Window.partitionBy("neighbourhood").orderBy(*_LINE)
     before = F.array(*(F.lag("other", steps + 1).over(window) for steps in range(_NEIGHBOURS)))
-    pairs = lines.withColumn("neighbourhood", F.col("token") + salt).withColumn("before", before)
+    dealt = lines.select(*columns, (F.col("token") + salt).alias("neighbourhood"))
+    pairs = dealt.repartition("neighbourhood").select("*", other).withColumn("before", before)
     pairs = pairs.select(*columns, F.inline("before"))
     pairs = pairs.where(jaccard.length_filter() & jaccard.bitmap_filter())
     return pairs.select(*_LINE, *_OTHER_LINE, _bitmap_distance().alias("distance"))
@@ -253,25 +279,35 @@ def _prefix_candidates(
 
     A line is indexed under one salt of a common token, and probes all of them. Other tokens have
     a single salt, so most entries serve both sides of the join and are shuffled only once.
+
+    Under a frequent token, two lines meet in the size class of the smaller one. A line therefore
+    also visits the classes below its own that could hold a match, and is spared all the others.
     """
-    is_common = f"token >= {_least_common_token(line_count)}"
+    is_common = _stands_in(SALTS + line_count * _COMMON_SHARE)
+    is_frequent = _stands_in(_FREQUENT_TOKEN_LINES)
+    own_class, least_class = (F.floor(F.log2(size)) for size in ("size", jaccard.least_size()))
+    per_line = {
+        "own_salt": F.pmod(F.hash(*_LINE), SALTS),
+        "own_class": own_class,
+        "classes": F.sequence(least_class, own_class),
+    }
+    salts = F.expr(f"IF(settled, array(own_salt), sequence(0, {SALTS - 1}))")
+    key = f"token % {2**_TOKEN_BITS} + coalesce(salt, 0) + coalesce(size_class, 0) * {SALTS}"
+    is_visit = "salt != own_salt OR size_class != own_class"
     entries = (
         summaries.join(_broadcast_if_few(settled.withColumn("settled", F.lit(True))), _LINE, "left")
-        .withColumn("own_salt", F.pmod(F.hash(*_LINE), SALTS))
+        .withColumns(per_line)
         .select("*", F.posexplode("prefix").alias("position", "token"))
-        .selectExpr(
-            "*",
-            f"""explode_outer(CASE WHEN {is_common} THEN
-                    IF(settled, array(own_salt), sequence(0, {SALTS - 1})) END) AS salt""",
-        )
-        .selectExpr(
+        .withColumn("size_class", F.explode_outer(F.when(is_frequent, F.col("classes"))))
+        .withColumn("salt", F.explode_outer(F.when(is_common, salts)))
+        .select(
             *_LINE,
             *_BITMAP,
             "size",
-            "size - position AS rest",
-            f"IF({is_common}, get(prefix, position - 1), NULL) AS previous_token",
-            f"token % {2**_TOKEN_BITS} + coalesce(salt, 0) AS token",
-            f"IF(salt != own_salt, {_PROBES}, IF(settled, {_INDEXED}, NULL)) AS only_role",
+            jaccard.reach().alias("reach"),
+            F.when(is_common, F.expr("get(prefix, position - 1)")).alias("previous_token"),
+            F.expr(f"{key} AS token"),
+            F.expr(f"IF(settled, {_INDEXED}, IF({is_visit}, {_PROBES}, NULL)) AS only_role"),
         )
         .repartition("token")
     )
@@ -286,7 +322,6 @@ def _prefix_candidates(
         [
             F.col("token") == F.col("other_token"),
             jaccard.positional_filter(),
-            jaccard.length_filter(),
             jaccard.bitmap_filter(),
             F.when(goes_by_order, other < line).otherwise(F.expr("other_size < size")),
             # Lines that also share the token before this one have been paired there already.
@@ -323,19 +358,33 @@ def _confirmed(
     return at_first_try.union(matching(pairs.join(at_first_try, _LINE, "left_anti")))
 
 
-def _numbers_by_row(kept: DataFrame) -> DataFrame:
-    """The kept line numbers of each text: a list no longer than the text itself."""
-    variant = F.shiftright("place", 32).cast("int").alias("variant")
-    number = F.col("place").bitwiseAND(2**32 - 1).cast("int")
-    return kept.groupBy("document", variant).agg(F.collect_list(number).alias("numbers"))
+def _numbers_by_row(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """The kept line numbers of each text, as ``blocks`` of 64 bits with their ``first`` number."""
+    first = F.col("place").bitwiseAND(2**32 - 64).cast("int").alias("first")
+    block = ["document", F.shiftright("place", 32).cast("int").alias("variant"), first]
+    bit = F.expr("shiftleft(1L, int(place & 63))")
+    both = lines.select(*block, bit.alias("present")).unionByName(
+        removed.select(*block, bit.alias("removed")), allowMissingColumns=True
+    )
+    text = ["document", "variant"]
+    kept = F.expr("bit_or(present) & ~coalesce(bit_or(removed), 0) AS kept")
+    blocks = both.repartition(*text).groupBy(*text, "first").agg(kept)
+    return blocks.groupBy(text).agg(F.collect_list(F.struct("first", "kept")).alias("blocks"))
 
 
 def _rebuilt(documents: DataFrame, variant: Column, kept: DataFrame) -> DataFrame:
     found, lines, numbers = (unused_name(documents, n) for n in ("found", "lines", "numbers"))
     same_row = [_document() == F.col(found).document, variant == F.col(found).variant]
     rows = documents.join(kept.select(F.struct("*").alias(found)), same_row, "left")
-    blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~_has_tokens(line), i)))
-    staying = F.sort_array(F.concat(F.coalesce(F.col(found).numbers, F.array()), blank))
+
+    def numbers_in(block: Column) -> Column:
+        span = F.sequence(block["first"], F.least(block["first"] + 63, F.array_size(lines) - 1))
+        return F.filter(span, lambda i: F.getbit(block["kept"], i.bitwiseAND(63)) == 1)
+
+    listed = F.coalesce(F.flatten(F.transform(F.col(found).blocks, numbers_in)), F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), listed)
+    blank = F.filter(others, lambda i: ~_has_tokens(F.get(lines, i)))
+    staying = F.sort_array(F.concat(listed, blank))
     rows = rows.withColumn(lines, F.split("text", "\n")).withColumn(numbers, staying)
     results = {
         "text": F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n"),

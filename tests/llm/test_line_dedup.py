@@ -103,3 +103,34 @@ def test_no_rows_and_no_threshold():
     assert dedup_lines(documents([])).collect() == []
     with pytest.raises(ValueError):
         dedup_lines(documents([]), 0)
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_size_classes_lose_no_match_across_their_borders(monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "_FREQUENT_TOKEN_LINES", 1)
+    chance, lines = random.Random(threshold), []
+    for family in range(80):
+        border = chance.choice([2, 4, 8, 16, 64])
+        sizes = [chance.randint(border * 2 // 3, border * 4 // 3) for _ in range(5)]
+        lines += [" ".join(f"f{family}x{n}" for n in range(size)) for size in sizes]
+    lines += [" "] * 20
+    chance.shuffle(lines)
+    rows = [(at, "\n".join(lines[at::3])) for at in range(3)]
+    found = dedup_lines(documents(rows), float(threshold))
+    assert bag(found) == by_brute_force(rows, Fraction(threshold))
+
+
+def test_lines_are_cut_into_tokens_once_to_count_and_to_order_them(monkeypatch):
+    summaries, given, levels = line_dedup._summaries, [], []
+
+    def noting(hashed, *others):
+        given.append((hashed, hashed.storageLevel.useDisk))
+        found = summaries(hashed, *others)
+        levels.extend(row.prefix[0] >> line_dedup._TOKEN_BITS for row in found.collect())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_summaries", noting)
+    assert bag(dedup_lines(documents([(1, "a a a\nA\na  a")]))) == {(1, "a a a", 3, 2): 1}
+    [(hashed, was_kept)] = given
+    assert "line" not in hashed.columns and was_kept and not hashed.storageLevel.useDisk
+    assert levels == [2 * line_dedup._LEVELS_PER_DOUBLING] * 3
