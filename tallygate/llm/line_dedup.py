@@ -16,13 +16,14 @@ import math
 import zlib
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygate.llm.bulky_rows import BulkyRows
 from tallygate.llm.columns import prefixed, unused_name
 from tallygate.operators.joins import SALTS, lookup
 from tallygate.session import overridden
@@ -48,6 +49,8 @@ _LEVEL_CODES = bytes(sorted(range(256), key=lambda code: zlib.crc32(bytes([code]
 _SHORT_LINE = 80
 # The ids of up to this many lines are broadcast; more are joined by a shuffle.
 _MOST_BROADCAST_LINES = 1_000_000
+# The index is larger than the texts, so that of more lines is put on disk one half at a time.
+_MOST_LINES_IN_ONE_PASS = 1_000_000
 
 # A line is known by its document and its place: the text's variant, then the line number.
 _LINE = ["document", "place"]
@@ -86,7 +89,12 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
         neighbours = _neighbour_candidates(summaries, jaccard)
         settled = work.store(_confirmed(neighbours, lines, jaccard, work))
-        candidates = _prefix_candidates(summaries, settled, jaccard, line_count)
+        probe = partial(_prefix_candidates, summaries, settled, jaccard, line_count)
+        if line_count <= _MOST_LINES_IN_ONE_PASS:
+            candidates = probe(F.lit(True))
+        else:
+            halves = (F.col("token").bitwiseAND(1) == half for half in (0, 1))
+            candidates = reduce(DataFrame.union, (work.store(_once(probe(h))) for h in halves))
         removed = settled.union(_confirmed(candidates, lines, jaccard, work))
         kept = materialize(_numbers_by_row(lines, removed))
     return _rebuilt(documents, variant, kept)
@@ -95,7 +103,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``dedup_lines`` with only the caller's columns, and without the documents that it empties."""
     name = unused_name(documents, "row")
-    rows = documents.select("doc_id", "text", F.struct("*").alias(name))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    rows = documents.select("doc_id", "text", without_text.alias(name))
     cleaned = dedup_lines(rows, threshold)
     remaining = cleaned.where((F.col("n_removed") == 0) | _has_tokens(F.col("text")))
     return remaining.select(F.col(name).withField("text", F.col("text")).alias(name)).select(
@@ -251,13 +260,18 @@ def _summaries(hashed: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame
 
 
 def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Pair each line with the few before it whose prefix ends in the same token.
+    """Pair each line with the few before it whose prefix enters its last level by the same token.
+
+    The tokens of a group of similar lines have one level, so this token is the same however many
+    rarer ones a line has. A much edited line thus meets the little edited ones that it can match.
 
     The token's level bounds how many lines can share it, and they are dealt into windows by that.
     """
     columns = [*_LINE, "size", *_BITMAP]
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in columns)).alias("other")
-    lines = summaries.select(*columns, F.element_at("prefix", -1).alias("token"))
+    last_level = F.element_at("prefix", -1).bitwiseAND(-(2**_TOKEN_BITS))
+    entering = F.filter("prefix", lambda token: token >= last_level)[0]
+    lines = summaries.select(*columns, entering.alias("token"))
     most_lines = F.pow(2.0, F.shiftright("token", _TOKEN_BITS) / _LEVELS_PER_DOUBLING)
     salt = F.pmod(F.xxhash64(*_LINE), F.ceil(most_lines / _NEIGHBOURHOOD_LINES))
     window = Window.partitionBy("neighbourhood").orderBy(*_LINE)
@@ -270,10 +284,12 @@ def _neighbour_candidates(summaries: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _prefix_candidates(
-    summaries: DataFrame, settled: DataFrame, jaccard: _Jaccard, line_count: int
+    summaries: DataFrame, settled: DataFrame, jaccard: _Jaccard, line_count: int, tokens: Column
 ) -> DataFrame:
     """Pair each line that is not settled with all earlier lines that pass the filters.
 
+    Lines meet only under the prefix tokens that the condition ``tokens`` picks.
+
     Two open lines meet when the larger one probes, so they are indexed by a prefix of about half
     the length. Settled lines never probe, and are indexed by their whole prefix.
 
@@ -298,6 +314,7 @@ def _prefix_candidates(
         summaries.join(_broadcast_if_few(settled.withColumn("settled", F.lit(True))), _LINE, "left")
         .withColumns(per_line)
         .select("*", F.posexplode("prefix").alias("position", "token"))
+        .where(tokens)
         .withColumn("size_class", F.explode_outer(F.when(is_frequent, F.col("classes"))))
         .withColumn("salt", F.explode_outer(F.when(is_common, salts)))
         .select(
@@ -335,12 +352,15 @@ def _prefix_candidates(
     )
 
 
+def _once(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(*_LINE, *_OTHER_LINE).agg(F.min("distance").alias("distance"))
+
+
 def _confirmed(
     candidates: DataFrame, lines: DataFrame, jaccard: _Jaccard, work: Workspace
 ) -> DataFrame:
     """The lines that truly match one of their candidates. The likeliest one is tried first."""
-    distance = F.min("distance").alias("distance")
-    pairs = work.store(candidates.groupBy(*_LINE, *_OTHER_LINE).agg(distance))
+    pairs = work.store(_once(candidates))
     ends = F.explode(F.array(F.xxhash64(*_LINE), F.xxhash64(*_OTHER_LINE)))
     involved = _broadcast_if_few(pairs.select(ends.alias("involved")).distinct())
     texts = work.store(lines.join(involved, F.xxhash64(*_LINE) == F.col("involved"), "left_semi"))
@@ -374,14 +394,16 @@ def _numbers_by_row(lines: DataFrame, removed: DataFrame) -> DataFrame:
 
 def _rebuilt(documents: DataFrame, variant: Column, kept: DataFrame) -> DataFrame:
     found, lines, numbers = (unused_name(documents, n) for n in ("found", "lines", "numbers"))
-    same_row = [_document() == F.col(found).document, variant == F.col(found).variant]
-    rows = documents.join(kept.select(F.struct("*").alias(found)), same_row, "left")
+    stored = BulkyRows(documents, unused_name(documents, "row_key"))
+    texts = stored.rows.select(stored.key, _document().alias("document"), variant.alias("variant"))
+    blocks = texts.join(kept, ["document", "variant"], "left")
+    rows = stored.with_results(blocks.select(stored.key, F.col("blocks").alias(found)))
 
     def numbers_in(block: Column) -> Column:
         span = F.sequence(block["first"], F.least(block["first"] + 63, F.array_size(lines) - 1))
         return F.filter(span, lambda i: F.getbit(block["kept"], i.bitwiseAND(63)) == 1)
 
-    listed = F.coalesce(F.flatten(F.transform(F.col(found).blocks, numbers_in)), F.array())
+    listed = F.coalesce(F.flatten(F.transform(found, numbers_in)), F.array())
     others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), listed)
     blank = F.filter(others, lambda i: ~_has_tokens(F.get(lines, i)))
     staying = F.sort_array(F.concat(listed, blank))

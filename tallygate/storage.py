@@ -15,6 +15,7 @@ from tallygate.session import is_local, overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -152,10 +153,27 @@ class Workspace:
         """
         spark, table = self._folder.spark, self._folder / f"table-{next(self._numbers)}"
         options = {**_QUICK_COMPRESSION, "parquet.enable.dictionary": dictionary}
-        with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        with overridden(spark, _FREEING_SHUFFLES):
             rows.write.options(**options).parquet(table.path)
         return spark.read.schema(rows.schema).parquet(table.path)
 
+    def store_in_buckets(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Store rows so that tables with the same buckets join on ``column`` without a shuffle.
+
+        Spark knows buckets only from its catalog, where the table stands until it is opened.
+        """
+        spark, table = self._folder.spark, self._folder / f"table-{next(self._numbers)}"
+        name = f"tallygate_{uuid.uuid4().hex}"
+        # The catalog would take a relative path to lie in the warehouse.
+        path = table._file_system.makeQualified(table._location).toString()
+        writer = rows.write.format("parquet").options(**_QUICK_COMPRESSION, path=path)
+        with overridden(spark, _FREEING_SHUFFLES):
+            writer.bucketBy(buckets, column).saveAsTable(name)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
     def __enter__(self) -> Workspace:
         return self
 

@@ -15,7 +15,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def by_brute_force(rows: list[tuple[int, str]], threshold: Fraction) -> Counter:
@@ -134,3 +134,31 @@ def test_lines_are_cut_into_tokens_once_to_count_and_to_order_them(monkeypatch):
     [(hashed, was_kept)] = given
     assert "line" not in hashed.columns and was_kept and not hashed.storageLevel.useDisk
     assert levels == [2 * line_dedup._LEVELS_PER_DOUBLING] * 3
+
+
+def test_many_lines_are_joined_in_halves_and_their_texts_rebuilt_in_place(monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(line_dedup, "_MOST_LINES_IN_ONE_PASS", 10)
+    bases = [prose(20, seed) for seed in range(60)]
+    lines = [edited(base, seed % 4, seed) for seed, base in enumerate(bases * 3)]
+    rows = [(at, "\n".join(lines[at::7])) for at in range(7)]
+    found = dedup_lines(documents(rows))
+    assert "Exchange" not in final_plan(found)
+    assert bag(found) == by_brute_force(rows, Fraction("0.8"))
+
+
+def test_much_edited_lines_are_settled_by_little_edited_neighbours(monkeypatch):
+    confirmed, pairs = line_dedup._confirmed, []
+
+    def counting(candidates, *others):
+        pairs.append(candidates.count())
+        return confirmed(candidates, *others)
+
+    def line(seed: int) -> str:
+        changed = random.Random(seed).sample(range(74), 7 if seed % 2 else 1)
+        return " ".join(f"o{seed}x{n}" if n in changed else f"s{n}" for n in range(74))
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counting)
+    rows = [(seed, line(seed)) for seed in range(400)]
+    assert bag(dedup_lines(documents(rows)).select("n_removed")) == {(0,): 1, (1,): 399}
+    assert sum(pairs) < 12 * len(rows)
