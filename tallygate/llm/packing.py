@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.llm.bulky_rows import BulkyRows
 from tallygate.llm.columns import text_or_empty
 from tallygate.llm.tasks import Columns, per_partition, slices
 from tallygate.llm.tokens import Encoding
@@ -33,14 +34,12 @@ _PLACES = "piece_key bigint, sequence_id bigint, offset bigint"
 class Packing:
     """The pieces of a corpus and their places. ``ids`` are little-endian 32-bit integers."""
 
-    _pieces: DataFrame
-    _places: DataFrame
+    _placed: DataFrame
 
     def pieces(self) -> DataFrame:
         """Per piece: its document, its ids with their checksum, its sequence and its offset."""
         about = ["doc_id", "piece", "start", "length", "ids_crc32"]
-        placed = self._pieces.join(self._places, "piece_key")
-        return placed.select(*about, "sequence_id", "offset", "ids")
+        return self._placed.select(*about, "sequence_id", "offset", "ids")
 
     def sequences(self) -> DataFrame:
         """Per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
@@ -83,9 +82,9 @@ def pack_documents(
             }
 
     rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    marks = {"ids_crc32": F.crc32("ids"), "piece_key": F.monotonically_increasing_id()}
-    pieces = materialize(per_partition(rows, cut, _PIECES).withColumns(marks))
-    return Packing(pieces, _places(pieces, capacity, pool_pieces))
+    checked = per_partition(rows, cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = BulkyRows(checked, "piece_key")
+    return Packing(pieces.with_results(_places(pieces.rows, capacity, pool_pieces)))
 
 
 def _places(pieces: DataFrame, capacity: int, pool_pieces: int) -> DataFrame:

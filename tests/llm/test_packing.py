@@ -6,7 +6,7 @@ import pytest
 from tallygate.llm.packing import best_two_fit, pack_documents
 from tallygate.llm.tokens import Encoding, vocabulary_path
 from tests.llm.support import ODD_ROWS, documents, prose, tokenized, unpacked, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +82,11 @@ def test_pieces_of_different_pools_share_sequences(encoding):
 
 def test_no_rows(encoding):
     assert pack_documents(documents([]), encoding, 64).sequences().collect() == []
+
+
+def test_pieces_get_their_places_without_a_shuffle_of_their_ids(encoding, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pieces = pack_documents(documents([(1, "a a"), (2, "a a a a"), (3, "a")]), encoding, 8).pieces()
+    assert "Exchange" not in final_plan(pieces)
+    places = pieces.select("doc_id", "sequence_id", "offset")
+    assert sorted(places.collect()) == [(1, 0, 5), (2, 0, 0), (3, 1, 0)]
