@@ -4,19 +4,16 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tallygate.llm.word_cache import WordCache, word_keys
 from tallygate.llm.words import bytes_of, ranges, running_total, texts_of
 
 # Ids are handed out as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# The cache takes about 150 bytes per word in each Python worker.
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
 _WORDS_PER_CALL = 256
 
 _IS_VISIBLE = np.array([0x21 <= code <= 0x7E for code in range(256)])
@@ -60,8 +57,10 @@ class _WordCachingEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_words = _cuts_at_words(json.loads(self._tokenizer.to_str()))
-        self._known: dict[bytes, bytes] = {}
+        definition = json.loads(self._tokenizer.to_str())
+        self._cuts_at_words = _cuts_at_words(definition)
+        self._token_bytes = _token_bytes(definition) if self._cuts_at_words else None
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = bytes_of(texts)
@@ -70,32 +69,57 @@ class _WordCachingEncoder:
         if self._cuts_at_words:
             is_cut[_word_boundaries(content, text_bounds)] = True
         cuts = np.flatnonzero(is_cut)
-        words = texts_of(content, cuts).cast(pa.large_binary()).dictionary_encode()
+        keys = word_keys(content, cuts)
+        starts, sizes = self._cache.find(keys)
 
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        unknown = np.flatnonzero(starts == 0)
+        words = texts_of(content, cuts).take(unknown).dictionary_encode()
         codes = words.indices.to_numpy()
-        places = ranges(running_total(sizes)[codes], sizes[codes])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
-        return ids, running_total(sizes[codes])[cuts.searchsorted(text_bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            has_room = len(self._known) < _CACHED_WORDS
-            for place, ids in zip(places, self._ask_tokenizer([words[p].decode() for p in places])):
-                encoded[place] = ids
-                if has_room and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
-        tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(tokens.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[first:stop] for first, stop in pairwise(bounds.tolist())]
+        new_ids, new_starts, new_sizes = self._ask_tokenizer(words.dictionary)
+        places = np.empty(len(new_sizes), np.int64)
+        places[codes] = unknown
+        self._cache.add(keys[places], new_ids, new_starts, new_sizes)
+
+        sizes[unknown] = new_sizes[codes]
+        bounds = running_total(sizes)
+        ids = self._cache.ids.take(ranges(starts, sizes), mode="clip").astype(ID_TYPE, copy=False)
+        asked = new_ids[ranges(new_starts[codes], sizes[unknown])]
+        ids[ranges(bounds[unknown], sizes[unknown])] = asked
+        return ids, bounds[cuts.searchsorted(text_bounds)]
+
+    def _ask_tokenizer(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words, and where those of each start and how many they are."""
+        content, bounds = bytes_of(words)
+        joins = np.isin(content[bounds[:-1]], list(b" \n")) & _IS_VISIBLE[content[bounds[1:] - 1]]
+        joins &= self._token_bytes is not None
+        parts, used = [np.empty(0, ID_TYPE)], 0
+        starts, sizes = np.empty((2, len(words)), np.int64)
+        for chosen, ask in ((joins, self._ask_as_text), (~joins, self._ask_word_by_word)):
+            places = np.flatnonzero(chosen)
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                ids, id_bounds = ask(words.take(some))
+                starts[some], sizes[some] = used + id_bounds[:-1], np.diff(id_bounds)
+                parts.append(ids)
+                used += len(ids)
+        return np.concatenate(parts), starts, sizes
+
+    def _ask_as_text(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words that stay apart when joined are encoded as one text, in a third of the time."""
+        content, bounds = bytes_of(words)
+        text = content.tobytes().decode()
+        [tokens] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(tokens.ids, ID_TYPE)
+        token_bounds = running_total(self._token_bytes[ids])
+        if token_bounds[-1] != len(content):
+            return self._ask_word_by_word(words)
+        return ids, token_bounds.searchsorted(bounds)
+
+    def _ask_word_by_word(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        tokens = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
+        return np.array(tokens.ids, ID_TYPE), bounds
 
 
 @lru_cache(maxsize=1)
@@ -117,6 +141,18 @@ def _word_boundaries(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray
     return places[is_space & at_word | is_mark & _IS_ALPHANUMERIC[before]]
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is a plain byte-level BPE."""
+    model, marks = definition["model"], ("continuing_subword_prefix", "end_of_word_suffix")
+    if definition["pre_tokenizer"]["type"] != "ByteLevel" or model["type"] != "BPE":
+        return None
+    if any(model.get(option) for option in ("unk_token", "byte_fallback", *marks)):
+        return None
+    sizes = {id_: len(token) for token, id_ in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(id_, 0) for id_ in range(max(sizes, default=0) + 1)])
+
+
 def _cuts_at_words(definition: dict) -> bool:
     """Whether a tokenizer is known to start a new token at all ``_word_boundaries``."""
 

@@ -7,6 +7,7 @@ and following a position through the planes takes one rank or select operation p
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +15,8 @@ import numpy as np
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# So many ids are reordered at a time, which keeps their positions in the processor's cache.
+_STRETCH = 2**15
 _LOW_BITS = np.array([2**count - 1 for count in range(65)], np.uint64)
 
 
@@ -41,6 +44,16 @@ class BitPlane:
         content = self.blocks.view(np.uint8)
         return np.unpackbits(content, count=self.length, bitorder="little").view(bool)
 
+    def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """The reordering after this plane: a stretch, positions within it, and where they go."""
+        bits, ends = self.unpack(), [0, self.zeros]
+        for first in range(0, self.length, _STRETCH):
+            stretch = slice(first, first + _STRETCH)
+            for bit, chosen in enumerate((~bits[stretch], bits[stretch])):
+                [positions] = chosen.nonzero()
+                yield stretch, positions, slice(ends[bit], ends[bit] + len(positions))
+                ends[bit] += len(positions)
+
     @property
     def zeros(self) -> int:
         return self.length - int(self._ones_before[-1])
@@ -83,10 +96,12 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         largest = int(ids.max(initial=1))
         ids, planes = ids.astype(np.min_scalar_type(largest)), []
+        after = np.empty_like(ids)
         for shift in reversed(range(largest.bit_length())):
-            bits = (ids & (1 << shift)) != 0
-            planes.append(BitPlane.pack(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            planes.append(BitPlane.pack(np.bitwise_and(ids, 1 << shift, out=after) != 0))
+            for stretch, positions, target in planes[-1].moves():
+                ids[stretch].take(positions, out=after[target], mode="clip")
+            ids, after = after, ids
         return cls(planes)
 
     def __len__(self) -> int:
@@ -95,11 +110,12 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the reordering from the last plane to the first."""
         ids = np.zeros(len(self), np.min_scalar_type(2 ** len(self.planes) - 1))
+        before = np.empty_like(ids)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, before = plane.unpack(), np.empty_like(ids)
-            before[np.flatnonzero(~bits)] = ids[: plane.zeros]
-            before[np.flatnonzero(bits)] = ids[plane.zeros :] | 1 << shift
-            ids = before
+            ids[plane.zeros :] |= 1 << shift
+            for stretch, positions, target in plane.moves():
+                before[stretch][positions] = ids[target]
+            ids, before = before, ids
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

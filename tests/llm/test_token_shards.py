@@ -1,6 +1,7 @@
 import json
 from itertools import pairwise, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from tallygate.llm import wavelet
 from tallygate.llm.token_shards import Shard, TokenShards
-from tallygate.llm.tokens import Encoding, vocabulary_path
+from tallygate.llm.tokens import Encoding, _WordCachingEncoder, vocabulary_path
 from tallygate.llm.wavelet import WaveletMatrix
+from tallygate.llm.word_cache import WordCache
 from tests.llm.support import ODD_ROWS, documents, prose, tokenized, unpacked, with_clashing_columns
 
 FRAGMENTS = [*"  \t\n\r\u00a0\u2003\x1c\x85aZ9'.,<é\u0301Σİ茶😀\0", "'s", " the", "<|endoftext|>"]
@@ -107,3 +110,34 @@ def test_a_damaged_shard_is_refused():
     for damaged in (content[:10], content[:-1], flipped, b"ZIP!" + content[4:]):
         with pytest.raises(ValueError, match="damaged"):
             Shard.from_bytes(damaged)
+
+
+def test_new_words_are_encoded_as_one_text_and_only_once(encoding):
+    encoder, texts = _WordCachingEncoder(encoding.path), [f" {prose(100, 1)}", f"\n{prose(100, 2)}"]
+    encoder._tokenizer = tokenizer = Mock(wraps=encoder._tokenizer)
+    expected = [token for ids in tokenized(texts, encoding) for token in ids[:-1]]
+    assert [encoder.encode(pa.array(texts))[0].tolist() for _ in range(2)] == [expected] * 2
+    assert [name for name, *_ in tokenizer.method_calls] == ["encode_batch_fast", "encode"]
+    # Only words with a last letter outside ASCII are not known to stay apart from the next.
+    assert {word[-1] for word in tokenizer.encode.call_args.args[0]} == {"ö"}
+
+
+@pytest.mark.parametrize(("slot_bits", "most_ids"), [(2, 10_000), (12, 20), (12, 10_000)])
+def test_a_cache_of_any_size_tells_similar_words_apart(encoding, slot_bits, most_ids):
+    encoder = _WordCachingEncoder(encoding.path)
+    encoder._cache = WordCache(slot_bits, most_ids)
+    texts = [letter * size + end for letter in "a\0é" for size in range(28) for end in ("", "b")]
+    texts += [f" {text}" for text in texts]
+    for batch in (texts[::2], texts, texts[::-1], [""]):
+        ids, bounds = encoder.encode(pa.array(batch))
+        found = [[*ids[first:stop].tolist(), 2] for first, stop in pairwise(bounds)]
+        assert found == tokenized(batch, encoding)
+
+
+def test_reordering_in_stretches_gives_the_same_planes(monkeypatch):
+    ids = np.random.default_rng(0).integers(50_000, size=1_000)
+    whole = [plane.blocks.tobytes() for plane in WaveletMatrix.build(ids).planes]
+    monkeypatch.setattr(wavelet, "_STRETCH", 77)
+    matrix = WaveletMatrix.build(ids)
+    assert [plane.blocks.tobytes() for plane in matrix.planes] == whole
+    assert matrix.decode().tolist() == ids.tolist()
