@@ -138,7 +138,7 @@ class Publication:
         if name == KPI_EXTRACT:
             write_csv(rows, self._location(name), EXTRACT)
         else:
-            rows.write.parquet(self._location(name).path)
+            rows.write.parquet(self._location(name).path, compression="zstd")
 
 
 def seal(rows: DataFrame) -> list[Column]:

@@ -4,6 +4,7 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,3 +306,16 @@ def test_a_larger_feed_is_paced_in_more_tasks_and_not_larger_ones(large_feed):
     plan = frame("kpi_targets", [target(region="7")])
     sizes = rows_per_task(trends.daily_pacing(stage(large_feed), plan))
     assert sum(sizes) == 60_000 and max(sizes) < 7_500
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refreshes.refresh_entry_point,
+    ],
+)
+def test_published_sales_are_tightly_compressed(spark, feed_tables, tmp_path, job):
+    job(spark, feed_tables, str(tmp_path))
+    files = [pq.read_metadata(path) for path in tmp_path.glob(f"**/{STAGED_VIEW}/*.parquet")]
+    assert sum(file.num_rows for file in files) == len(SALES)
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
