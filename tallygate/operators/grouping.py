@@ -52,4 +52,5 @@ def _by_cell(rows: DataFrame, row_count: float) -> DataFrame:
 
 def in_unit_order(rows: DataFrame) -> DataFrame:
     """Put each task's rows of a unit side by side, so that files and shuffles compress well."""
-    return rows.sortWithinPartitions(F.hash(*UNIT))
+    department = F.shiftleft(F.hash("department").cast("bigint"), 32)
+    return rows.sortWithinPartitions(department.bitwiseOR(F.hash("region").bitwiseAND(2**32 - 1)))

@@ -118,7 +118,7 @@ def draft_publication(sources: Sources, output: SharedPath, gates: Gates = STAND
         ]
         sales, targets, access = run_together(spark, loads)
         with wide_shuffles(spark, sales.count()):
-            rows = work.store(quality.distinct_rows(sales))
+            rows = work.store(in_unit_order(quality.distinct_rows(sales)))
             cells, totals = observed(gates.profile(rows, targets), gates.totals(), checkpoint)
             findings = gates.judge(totals)
             rejected = findings.rejected_rows

@@ -308,6 +308,20 @@ def test_a_larger_feed_is_paced_in_more_tasks_and_not_larger_ones(large_feed):
     assert sum(sizes) == 60_000 and max(sizes) < 7_500
 
 
+def test_a_refresh_stores_its_distinct_rows_in_unit_order(folder, monkeypatch):
+    profile, regions = quality.profile_distinct_rows, []
+
+    def noting(rows, *others):
+        regions.extend(column(rows, "region"))
+        return profile(rows, *others)
+
+    monkeypatch.setattr(quality, "profile_distinct_rows", noting)
+    sales = frame("sales_ops", SALES).repartition(4, "order_date")
+    refresh(Sources(sales, frame("kpi_targets", PLAN), frame("user_region", [])), folder)
+    assert regions == [region for region in dict.fromkeys(regions) for _ in range(10)]
+    assert len(regions) == len(SALES)
+
+
 @pytest.mark.parametrize(
     "job",
     [
