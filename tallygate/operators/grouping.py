@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.dates import month_of
 from tallygate.operators.joins import MOST_HEAVY_KEYS
 from tallygate.schema import CELL, UNIT
 from tallygate.session import shuffle_partitions, tasks_for
@@ -12,6 +13,8 @@ from tallygate.session import shuffle_partitions, tasks_for
 # A sound cell has a row a day. One with about this many rows is too large to leave to one task.
 CROWDED_CELL_ROWS = 5_000
 _COUNTED_SHARE = 0.002
+# These columns vary most, and go last in a shuffled row. The others then compress as one stretch.
+_VARIED_COLUMNS = ["department", "region", "order_count", "revenue", "profit"]
 
 
 def reduce_within_cells(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -41,13 +44,16 @@ def _by_cell(rows: DataFrame, row_count: float) -> DataFrame:
     """Shuffle by cell, so that a larger feed gets more tasks and not larger ones.
 
     A small feed is left to adaptive execution. A large one never gets fewer partitions than the
-    session's, since a join with the plan would then shuffle it again.
+    session's, since a join with the plan would then shuffle it again. The month is not sent
+    along, as it follows from the date.
     """
     spark = rows.sparkSession
     tasks, usual = tasks_for(row_count), shuffle_partitions(spark)
-    if tasks <= min(usual, spark.sparkContext.defaultParallelism):
-        return rows.repartition(*CELL)
-    return rows.repartition(max(tasks, usual), *CELL)
+    is_small = tasks <= min(usual, spark.sparkContext.defaultParallelism)
+    count = [] if is_small else [max(tasks, usual)]
+    sent = rows.select(*rows.drop("month", *_VARIED_COLUMNS).columns, *_VARIED_COLUMNS)
+    month = month_of("order_date")
+    return sent.repartition(*count, month, *UNIT).withColumn("month", month).select(rows.columns)
 
 
 def in_unit_order(rows: DataFrame) -> DataFrame:

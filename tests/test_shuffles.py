@@ -308,6 +308,13 @@ def test_a_larger_feed_is_paced_in_more_tasks_and_not_larger_ones(large_feed):
     assert sum(sizes) == 60_000 and max(sizes) < 7_500
 
 
+def test_sales_are_paced_without_sending_their_month_along():
+    paced = trends.daily_pacing(stage(frame("sales_ops", SALES)), frame("kpi_targets", PLAN))
+    [sent] = re.findall(r"- Exchange .*REPARTITION_BY_COL.*\n(.*)", final_plan(paced))
+    assert "order_date" in sent and "month" not in sent
+    assert bag(paced.select("mtd_revenue")) == {(100 * day,): 40 for day in range(1, 11)}
+
+
 def test_a_refresh_stores_its_distinct_rows_in_unit_order(folder, monkeypatch):
     profile, regions = quality.profile_distinct_rows, []
 
