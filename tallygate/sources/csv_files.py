@@ -70,13 +70,10 @@ def write_source_folder(
 
 
 def _read(sources: Mapping[Feed, SharedPath]) -> list[DataFrame]:
-    """Look over all files in one job that parses nothing, and plan the parsing from that."""
+    """Look over all files in one pass that parses nothing, and plan the parsing from that."""
     spark = next(iter(sources.values())).spark
     lines = run_together(spark, [partial(_lines, *source) for source in sources.items()])
-    header = "min_by(line, IF(line IN ('', '\\r'), NULL, (split_start, read_order))) AS header"
-    counts = ["sum(toggles) AS toggles", "sum(headings) AS headings"]
-    by_file = reduce(DataFrame.union, lines).groupBy("feed", "file")
-    files = by_file.agg(*map(F.expr, [header, *counts])).dropna().collect()
+    files = _files(reduce(DataFrame.union, lines))
     plans = [
         partial(_rows, own_lines, [file for file in files if file.feed == feed.name], feed, source)
         for own_lines, (feed, source) in zip(lines, sources.items())
@@ -84,6 +81,30 @@ def _read(sources: Mapping[Feed, SharedPath]) -> list[DataFrame]:
     return run_together(spark, plans)
 
 
+def _files(lines: DataFrame) -> list[Row]:
+    """Each file that is not empty, with its first line as ``header`` and the sums of its marks.
+
+    Spark sorts the whole input of an aggregate that picks a text. The lines are therefore reduced
+    with numbers alone, to a row for each split and for each line that looks like the header.
+    """
+    filled = lines.where("line NOT IN ('', '\\r')").withColumn("digest", F.xxhash64("line"))
+    sums = [F.sum(mark).alias(mark) for mark in ("toggles", "headings")]
+
+    def by_file(is_candidate: Column) -> list[Row]:
+        parts = filled.groupBy("feed", *_SPLIT, F.when(is_candidate, F.col("line")).alias("header"))
+        earliest = [F.min_by(name, "read_order").alias(name) for name in ("read_order", "digest")]
+        place = F.struct("split_start", "read_order")
+        firsts = [F.min_by(name, place).alias(name) for name in ("header", "digest")]
+        return parts.agg(*earliest, *sums).groupBy("feed", "file").agg(*firsts, *sums).collect()
+
+    is_heading = F.col("headings") == 1
+    files = by_file(is_heading)
+    # A first line that does not look like the header is fetched too, to tell what is wrong with it.
+    if unknown := {file.digest for file in files if file.header is None}:
+        return by_file(is_heading | F.col("digest").isin(unknown))
+    return files
+
+
 def _lines(feed: Feed, source: SharedPath) -> DataFrame:
     """Lines with their place, and a 1 if they open or close a quote or look like the header."""
     names_all = reduce(and_, (F.col("value").contains(field.header) for field in feed.fields))

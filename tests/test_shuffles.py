@@ -343,3 +343,29 @@ def test_published_sales_are_tightly_compressed(spark, feed_tables, tmp_path, jo
     files = [pq.read_metadata(path) for path in tmp_path.glob(f"**/{STAGED_VIEW}/*.parquet")]
     assert sum(file.num_rows for file in files) == len(SALES)
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def inputs_of_sorts(plan: str) -> list[str]:
+    return re.findall(r"Sort \[.*\n[\s:+*()\d-]*(\w+)", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refreshes.report_provenance,
+    ],
+)
+def test_a_refresh_finds_its_headers_without_sorting_the_lines(
+    spark, feed_tables, monkeypatch, job
+):
+    kind, scans = type(spark.range(0)), []
+    collect = kind.collect
+
+    def noting(rows):
+        scans.extend([rows] if "header" in rows.columns else [])
+        return collect(rows)
+
+    monkeypatch.setattr(kind, "collect", noting)
+    assert not job(spark, feed_tables).isEmpty()
+    [scan] = scans
+    assert inputs_of_sorts(final_plan(scan)) == ["AQEShuffleRead", "HashAggregate"]
