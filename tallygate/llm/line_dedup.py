@@ -19,6 +19,7 @@ from fractions import Fraction
 from functools import partial, reduce
 from operator import or_
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from tallygate.storage import Workspace, materialize
 # Tokens are counted by hash slot, so the table that orders them has this many bytes at most.
 RARITY_SLOTS = 2**20
 _SLOTS_PER_ROW = 8
+# So many leading bits of a hash pick a page of that table. Spark would spell a single page out, in
+# hexadecimal, wherever it describes the plan; it does not do so for an array of them.
+_PAGE_BITS = 4
 # Each task sends on a count for every slot that it meets, so it should meet them many times.
 _LINES_PER_COUNTING_TASK = 500_000
 _LEVELS_PER_DOUBLING = 3
@@ -106,10 +110,10 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFra
     without_text = F.struct("*").withField("text", F.lit(""))
     rows = documents.select("doc_id", "text", without_text.alias(name))
     cleaned = dedup_lines(rows, threshold)
-    remaining = cleaned.where((F.col("n_removed") == 0) | _has_tokens(F.col("text")))
-    return remaining.select(F.col(name).withField("text", F.col("text")).alias(name)).select(
-        f"{name}.*"
-    )
+    stays = (F.col("n_removed") == 0) | _has_tokens(F.col("text"))
+    row = F.col(name).withField("text", F.col("text"))
+    # A plain filter would be pushed down with a copy of the rebuilding for each use of a column.
+    return cleaned.select(F.inline(F.when(stays, F.array(row))))
 
 
 @dataclass(frozen=True)
@@ -214,34 +218,42 @@ def _token_hashes(lines: DataFrame) -> DataFrame:
     return lines.select(*_LINE, F.transform(_tokens("line"), lambda t: F.hash(t)).alias("hashes"))
 
 
-def _rarity_levels(hashed: DataFrame, line_count: int) -> bytes:
-    """For each hash slot, the logarithm of how often its tokens occur in all distinct lines.
+def _rarity_levels(hashed: DataFrame, line_count: int) -> list[bytes]:
+    """By page and hash slot, the logarithm of how often its tokens occur in all distinct lines.
 
     Tokens that share a slot look more common than they are. That costs time but no matches,
     since the filters hold for any order that all lines agree on.
     """
-    slots = min(RARITY_SLOTS, 8 << line_count.bit_length())
+    slots = min(RARITY_SLOTS, _SLOTS_PER_ROW << max(line_count.bit_length(), _PAGE_BITS))
+    page_slots = slots >> _PAGE_BITS
     cores = hashed.sparkSession.sparkContext.defaultParallelism
     tasks = cores * math.ceil((line_count + 1) / (cores * _LINES_PER_COUNTING_TASK))
     tokens = hashed.coalesce(tasks).select(F.explode("hashes").alias("hash"))
-    counts = tokens.groupBy(F.col("hash").bitwiseAND(slots - 1).alias("slot")).count()
+    slot = _page(F.col("hash")) * page_slots + F.col("hash").bitwiseAND(page_slots - 1)
+    counts = tokens.groupBy(slot.alias("slot")).count()
     level = f"least(floor(log2(count + 1) * {_LEVELS_PER_DOUBLING}), 127)"
-    packed = F.expr(f"bit_or(shiftleft({level}, slot % {_SLOTS_PER_ROW} * 8))")
+    packed = F.expr(f"bit_or(shiftleft({level}, slot % {_SLOTS_PER_ROW} * 8)) AS levels")
     # Spark's quickest hash table for aggregates is given room for every slot.
     room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(slots.bit_length() - 1)}
     with overridden(hashed.sparkSession, room if slots > 2**16 else {}):
-        rows = dict(counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(packed).collect())
-    numbers = range(slots // _SLOTS_PER_ROW)
-    return b"".join(rows.get(number, 0).to_bytes(_SLOTS_PER_ROW, "little") for number in numbers)
+        rows = counts.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW} AS number")).agg(packed).toArrow()
+    table = np.zeros(slots // _SLOTS_PER_ROW, "<i8")
+    table[rows["number"].to_numpy()] = rows["levels"].to_numpy()
+    return [page.tobytes() for page in np.split(table, 2**_PAGE_BITS)]
+
+
+def _page(token_hash: Column) -> Column:
+    return F.shiftrightunsigned(token_hash, _TOKEN_BITS - _PAGE_BITS)
 
 
-def _summaries(hashed: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
+def _summaries(hashed: DataFrame, levels: list[bytes], jaccard: _Jaccard) -> DataFrame:
     """Each line's size, bitmap and prefix. A prefix token is its level, followed by its hash."""
-    codes = F.lit(levels.translate(_LEVEL_CODES))
+    pages = F.lit([page.translate(_LEVEL_CODES) for page in levels])
 
     def ranked(token_hash: Column) -> Column:
-        # With its upper bits set, a hash is its slot's position counted from the table's end.
-        code = F.substring(codes, token_hash.bitwiseOR(-len(levels)), 1)
+        # With its upper bits set, a hash is its slot's position counted from the page's end.
+        position = token_hash.bitwiseOR(-len(levels[0]))
+        code = F.substring(F.get(pages, _page(token_hash)), position, 1)
         leading = F.shiftleft(F.crc32(code), _TOKEN_BITS - 24)
         return leading.bitwiseXOR(token_hash.bitwiseAND(2**_TOKEN_BITS - 1))
 
@@ -362,20 +374,22 @@ def _confirmed(
     """The lines that truly match one of their candidates. The likeliest one is tried first."""
     pairs = work.store(_once(candidates))
     ends = F.explode(F.array(F.xxhash64(*_LINE), F.xxhash64(*_OTHER_LINE)))
-    involved = _broadcast_if_few(pairs.select(ends.alias("involved")).distinct())
+    involved = _broadcast_if_few(work.store(pairs.select(ends.alias("involved")).distinct()))
     texts = work.store(lines.join(involved, F.xxhash64(*_LINE) == F.col("involved"), "left_semi"))
 
-    def matching(tried: DataFrame) -> DataFrame:
-        both = lookup(tried, texts, _LINE, "inner")
-        both = lookup(both, prefixed(texts, "other_"), _OTHER_LINE, "inner")
+    def compared(with_own_text: DataFrame) -> DataFrame:
+        both = lookup(with_own_text, prefixed(texts, "other_"), _OTHER_LINE, "inner")
         sets = both.withColumns({"own": _tokens("line"), "other": _tokens("other_line")})
         sets = sets.withColumns({"size": F.size("own"), "other_size": F.size("other")})
-        matches = F.bool_or(jaccard.reached_by(F.size(F.array_intersect("own", "other"))))
-        return sets.groupBy(_LINE).agg(matches.alias("matches")).where("matches").select(_LINE)
+        matches = jaccard.reached_by(F.size(F.array_intersect("own", "other")))
+        return sets.select(*_LINE, matches.alias("matches"))
 
     likeliest = pairs.groupBy(_LINE).agg(F.min(F.struct("distance", *_OTHER_LINE)).alias("best"))
-    at_first_try = work.store(matching(likeliest.select(*_LINE, "best.*")))
-    return at_first_try.union(matching(pairs.join(at_first_try, _LINE, "left_anti")))
+    first_tries = work.store(compared(likeliest.select(*_LINE, "best.*").join(texts, _LINE)))
+    at_first_try = first_tries.where("matches").select(_LINE)
+    others = lookup(pairs.join(at_first_try, _LINE, "left_anti"), texts, _LINE, "inner")
+    later = compared(others).groupBy(_LINE).agg(F.bool_or("matches").alias("matches"))
+    return at_first_try.union(later.where("matches").select(_LINE))
 
 
 def _numbers_by_row(lines: DataFrame, removed: DataFrame) -> DataFrame:

@@ -162,3 +162,22 @@ def test_much_edited_lines_are_settled_by_little_edited_neighbours(monkeypatch):
     rows = [(seed, line(seed)) for seed in range(400)]
     assert bag(dedup_lines(documents(rows)).select("n_removed")) == {(0,): 1, (1,): 399}
     assert sum(pairs) < 12 * len(rows)
+
+
+def test_the_rarity_table_is_not_spelled_out_in_the_plan(monkeypatch):
+    summaries, plans = line_dedup._summaries, []
+
+    def noting(*given):
+        plans.append(final_plan(summaries(*given)))
+        return summaries(*given)
+
+    monkeypatch.setattr(line_dedup, "_summaries", noting)
+    text = "\n".join(f"w{number}" for number in range(5_000))
+    assert bag(dedup_lines(documents([(1, f"{text}\nW7 w7")]))) == {(1, text, 5_001, 1): 1}
+    assert [len(plan) < 20_000 for plan in plans] == [True]
+
+
+def test_dropping_emptied_documents_cuts_each_text_into_lines_once():
+    found = drop_repeated_lines(documents([(1, "a b\nc d"), (2, "b a"), (3, "e\nd c")]))
+    assert final_plan(found).count("split(") == 1
+    assert bag(found) == {(1, "a b\nc d"): 1, (3, "e"): 1}
