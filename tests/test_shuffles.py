@@ -350,14 +350,16 @@ def inputs_of_sorts(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "csv_reads"),
     [
-        refreshes.report_provenance,
-        refreshes.refresh_log,
+        (refreshes.report_provenance, 1),
+        (refreshes.refresh_log, 1),
+        (refreshes.refresh_end_to_end, 2),
     ],
+    ids=["report_provenance", "refresh_log", "refresh_end_to_end"],
 )
 def test_a_refresh_finds_its_headers_without_sorting_the_lines(
-    spark, feed_tables, monkeypatch, job
+    spark, feed_tables, monkeypatch, job, csv_reads
 ):
     kind, scans = type(spark.range(0)), []
     collect = kind.collect
@@ -368,5 +370,6 @@ def test_a_refresh_finds_its_headers_without_sorting_the_lines(
 
     monkeypatch.setattr(kind, "collect", noting)
     assert not job(spark, feed_tables).isEmpty()
-    [scan] = scans
-    assert inputs_of_sorts(final_plan(scan)) == ["AQEShuffleRead", "HashAggregate"]
+    monkeypatch.undo()
+    found = [inputs_of_sorts(final_plan(scan)) for scan in scans]
+    assert found == [["AQEShuffleRead", "HashAggregate"]] * csv_reads
